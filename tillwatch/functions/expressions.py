@@ -1,4 +1,4 @@
-"""Literals, conditions, and the two ways to turn named expressions into columns."""
+"""Literals, conditions, and the ways to turn named expressions into columns."""
 
 from __future__ import annotations
 
@@ -18,6 +18,21 @@ def assign(rows: DataFrame, /, **expressions: str) -> DataFrame:
     return rows.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
 
 
+def computed_once(**expressions: str) -> str:
+    """Named columns for ``selectExpr`` that are costly and that later filters will test.
+
+    Spark copies a column's expression into every condition that mentions it. What comes out of a
+    generator, here one that yields a single row, is not copied.
+    """
+    return f"inline(array({record(**expressions)}))"
+
+
+def record(**fields: str) -> str:
+    """A struct with the named fields."""
+    pairs = ", ".join(f"{quoted(name)}, {value}" for name, value in fields.items())
+    return f"named_struct({pairs})"
+
+
 def quoted(text: str | None) -> str:
     """A string literal that stands for exactly this text."""
     if text is None:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from tillwatch.functions.expressions import case, quoted
+from tillwatch.functions.expressions import case, quoted, record
 
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'damaged')"
 )
-_PLAIN_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)\z"
+_QUOTED_NUMBER = r'\A"([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++))"\z'
 
 # A string, an empty container, a punctuation mark, or a bare number or word.
 _TOKEN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|\{\s*+\}|\[\s*+\]|[{}\[\],:]|[^\s{}\[\],:"]++'
@@ -41,22 +41,20 @@ def sent_as(dtype: str) -> str:
 
 def typed(value: str, dtype: str) -> str:
     """A parsed field as a column of the type; null if it is junk or does not fit."""
-    if dtype == "string":
-        return value
-    text = f"CAST({value} AS string)"
-    converted = f"try_cast({text} AS {dtype})"
+    token = f"to_json({value})"
     if dtype.startswith("decimal"):
-        numeric = f"{text} RLIKE {quoted(_PLAIN_NUMBER)} OR schema_of_variant({value}) != 'STRING'"
-        return f"IF({numeric}, {converted}, NULL)"
+        unquoted = f"regexp_extract({token}, {quoted(_QUOTED_NUMBER)}, 1)"
+        digits = f"IF(schema_of_variant({value}) = 'STRING', {unquoted}, {token})"
+        return f"try_cast({digits} AS {dtype})"
     if dtype == "boolean":
-        return f"IF(schema_of_variant({value}) = 'BOOLEAN', {converted}, NULL)"
-    return converted
+        return f"IF(schema_of_variant({value}) = 'BOOLEAN', {token} = 'true', NULL)"
+    return f"try_cast({value} AS {dtype})"
 
 
-def record(**fields: str) -> str:
-    """A struct with the named fields."""
-    pairs = ", ".join(f"{quoted(name)}, {value}" for name, value in fields.items())
-    return f"named_struct({pairs})"
+def is_sent(value: str, dtype: str) -> str:
+    """True if a parsed field was there and was not null."""
+    is_null = f"is_variant_null({value})" if sent_as(dtype) == "variant" else "false"
+    return f"{value} IS NOT NULL AND NOT {is_null}"
 
 
 def json_object(**fields: str) -> str:

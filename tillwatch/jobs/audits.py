@@ -17,7 +17,7 @@ from tillwatch.operators.constraints import (
     split_checked,
 )
 from tillwatch.operators.findings import LOSS_KEY
-from tillwatch.operators.keys import first_per_key, unseen, with_unused_ids
+from tillwatch.operators.keys import first_per_key, with_unused_ids
 from tillwatch.policy import DEFAULT_POLICY, AuditPolicy
 from tillwatch.runtime.scratch import staged
 from tillwatch.runtime.threads import side_by_side
@@ -82,10 +82,10 @@ def audit_backlog(
     """Run both audits on all pending sales. Returns each with its marks and ``finding_count``."""
     with Store(spark, store_dir) as store:
         audit = (commission.pending(store.read(SALES)), *_rules(store), run_at, policy)
-        marked = marks.mark_sales(*audit)
+        marked, raised = marks.mark_sales(*audit), marks.all_findings(*audit)
         side_by_side(
             spark,
-            lambda: _record_and_alert(store, marks.all_findings(*audit), run_at, policy),
+            lambda: _alert(store, record_findings(store, raised, run_at), policy),
             lambda: store.upsert(SALES, marked),
         )
     return marked.selectExpr(
@@ -130,7 +130,7 @@ def answer_validation_requests(
     set_aside = assign(unanswered, violations=quoted(UNKNOWN_SALE))
     side_by_side(
         store.spark,
-        lambda: _record_and_alert(store, raised, run_at, policy),
+        lambda: _alert(store, record_findings(store, raised, run_at, of=marked), policy),
         lambda: store.append_new(VALIDATION_REQUESTS.quarantine, set_aside),
     )
     return verdicts
@@ -144,20 +144,34 @@ def capture_and_audit(
     store.create(SALES)
     store.create(FINDINGS)
     added = capture(store, posts, mark=lambda new: marks.mark_sales(new, *rules, run_at, policy))
-    raised = marks.all_findings(added.where("has_leakage"), *rules, run_at, policy)
-    _record_and_alert(store, raised.withColumnRenamed("sold_at", "created_at"), run_at, policy)
+    leaking = added.where("has_leakage")
+    raised = assign(marks.all_findings(leaking, *rules, run_at, policy), created_at="sold_at")
+    _alert(store, record_findings(store, raised, of=leaking), policy)
 
 
-def record_findings(store: Store, raised: DataFrame, run_at: datetime) -> DataFrame:
-    """Store as detected each raised finding whose sale and type are not stored, and return them."""
-    with staged(apply_defaults(raised, FINDINGS, run_at)) as candidates:
-        return _append_findings(store, candidates)
+def record_findings(
+    store: Store, raised: DataFrame, run_at: datetime | None = None, of: DataFrame | None = None
+) -> DataFrame:
+    """Store as detected each raised finding whose sale and type are new, and return those.
+
+    The archive counts too, so a loss that was recovered long ago is not raised again.
+
+    Args:
+        run_at: the time of the findings, unless they bring their own ``created_at``.
+        of: the sales that were audited. If they are few, Spark broadcasts their ids and the stored
+            findings need no shuffle.
+    """
+    stored = store.read(FINDINGS).unionByName(store.read(FINDINGS.archive))
+    known = stored.select(*LOSS_KEY)
+    if of is not None:
+        known = known.join(of.selectExpr("id AS transaction_id"), "transaction_id", "left_semi")
+    new = apply_defaults(raised.join(known.distinct(), LOSS_KEY, "left_anti"), FINDINGS, run_at)
+    return store.append(FINDINGS, with_unused_ids(new, stored, LOSS_KEY))
 
 
 def quarantine_requests(store: Store, parsed: DataFrame) -> None:
     """Keep each unusable discount request once, with its body and the reason."""
-    table = DISCOUNT_REQUESTS.quarantine
-    store.append_new(table, parsed.where("violations != ''").selectExpr(*table.columns).distinct())
+    store.append_new(DISCOUNT_REQUESTS.quarantine, parsed.where("violations != ''"))
 
 
 def _record_requested_issues(store: Store, uses: DataFrame, policy: AuditPolicy) -> DataFrame:
@@ -167,25 +181,16 @@ def _record_requested_issues(store: Store, uses: DataFrame, policy: AuditPolicy)
     earliest = first_per_key(issues, LOSS_KEY, order=["received_at", "request_id"])
     with staged(check_foreign_key(earliest, store.read(SALES))) as checked:
         raised, without_sale = split_checked(checked)
+        dated = assign(raised, created_at="received_at")
         added, _ = side_by_side(
             store.spark,
-            lambda: _append_findings(store, assign(raised, created_at="received_at")),
+            lambda: record_findings(store, dated, of=raised.selectExpr("transaction_id AS id")),
             lambda: store.append_new(ISSUES_WITHOUT_SALE, without_sale),
         )
     return added
 
 
-def _append_findings(store: Store, candidates: DataFrame) -> DataFrame:
-    stored = store.read(FINDINGS)
-    taken = stored.select("id").union(store.read(FINDINGS.archive).select("id"))
-    new = apply_defaults(unseen(candidates, stored, LOSS_KEY), FINDINGS)
-    return store.append(FINDINGS, with_unused_ids(new, taken, LOSS_KEY))
-
-
-def _record_and_alert(
-    store: Store, raised: DataFrame, run_at: datetime, policy: AuditPolicy
-) -> None:
-    added = record_findings(store, raised, run_at)
+def _alert(store: Store, added: DataFrame, policy: AuditPolicy) -> None:
     store.append_new(ALERT_OUTBOX, messages.alerts(added, policy.dashboard_url))
 
 

@@ -30,8 +30,9 @@ def screen_posts(spark: SparkSession, input_dir: str, store_dir: str) -> DataFra
     Returns each newly quarantined payload or unreadable body with its ``violations``.
     """
     posts = read_table(spark, input_dir, POSTS)
-    with Store(spark, store_dir) as store:
-        quarantined = _quarantine(store, posts, ingest.parse_posts(posts))
+    _, refused = split_checked(ingest.parse_posts(posts))
+    with Store(spark, store_dir) as store, staged(refused) as payloads:
+        quarantined = _quarantine(store, posts, payloads)
     return quarantined.selectExpr("post_id", "inline(rejections)")
 
 

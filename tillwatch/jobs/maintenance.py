@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.expressions import is_in, like_any, quoted
-from tillwatch.functions.times import timestamp
+from tillwatch.functions.times import timestamp, utc_now
 from tillwatch.operators import commission, marks
 from tillwatch.reports import integrity, lookups
 from tillwatch.runtime.scratch import materialize
@@ -110,3 +110,12 @@ def compact_store(spark: SparkSession, store_dir: str, min_folders: int = 8) ->
         with Store(spark, store_dir) as store:
             if store.has(table) and store.folders(table).increments >= min_folders:
                 store.rewrite(table, store.read(table))
+
+
+def list_unused_folders(spark: SparkSession, store_dir: str, keep_hours: int = 48) -> list[str]:
+    """The folders that no table has needed for ``keep_hours``, and that may now be deleted.
+
+    They are left by compaction, purges and stopped jobs. The library itself never deletes from a
+    store, so purged rows stay on disk until the owner of the storage removes these folders.
+    """
+    return Store(spark, store_dir).unused_folders(since=utc_now() - timedelta(hours=keep_hours))

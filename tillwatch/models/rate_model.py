@@ -13,8 +13,8 @@ from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from uuid import uuid4
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,7 +121,7 @@ def _effects(
 
 def _regress(rows: DataFrame, features: Mapping[str, str]) -> tuple[list[float], float]:
     effects = F.array(*(f"_effect_{feature}" for feature in features))
-    regression = GeneralizedLinearRegression(family="binomial", regParam=REGULARISATION)
+    regression = LogisticRegression(regParam=REGULARISATION)
     with staged(rows.select("label", effects.alias("effects"))) as examples:
         fitted = regression.fit(examples.withColumn("features", array_to_vector("effects")))
     return fitted.coefficients.toArray().tolist(), fitted.intercept

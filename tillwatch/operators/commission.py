@@ -11,8 +11,8 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
-from tillwatch.functions.expressions import assign, is_in
-from tillwatch.functions.json_text import json_object, record
+from tillwatch.functions.expressions import assign, is_in, record
+from tillwatch.functions.json_text import json_object
 from tillwatch.functions.money import RATE, as_money, dollars, percent_of, percentage, short_number
 from tillwatch.functions.text import fill
 from tillwatch.functions.times import timestamp

@@ -11,8 +11,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from tillwatch.functions.expressions import assign
-from tillwatch.functions.json_text import json_object, record
+from tillwatch.functions.expressions import assign, record
+from tillwatch.functions.json_text import json_object
 from tillwatch.functions.money import as_money, percent_of
 from tillwatch.functions.times import timestamp
 from tillwatch.operators.checks import every_match, tally_matches

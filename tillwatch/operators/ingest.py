@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from tillwatch.functions.expressions import assign, case, columns, quoted
+from tillwatch.functions.expressions import assign, case, columns, computed_once, quoted
 from tillwatch.functions.json_text import is_whole, parse_sealed, sent_as, typed
 from tillwatch.functions.money import MONEY, RATE
 from tillwatch.operators.constraints import apply_defaults, check_constraints, violations
@@ -68,7 +68,7 @@ def json_items(
 
 
 def parse_posts(posts: DataFrame) -> DataFrame:
-    """One typed row per payload of each post row, and one per body that is not ``readable``.
+    """One typed row per payload of each distinct post, and one per body that is not ``readable``.
 
     ``violations`` says why the sales table would refuse the row, and is empty if it would not.
     """
@@ -78,8 +78,8 @@ def parse_posts(posts: DataFrame) -> DataFrame:
     }
     values["discount_code"] = f"nullif({values['discount_code']}, '')"
     values["is_free_trial"] = f"coalesce({values['is_free_trial']}, false)"
-    payloads = json_items(posts, "body", PAYLOAD_FIELDS, arrays=True).select(
-        "post_id", "item_index", "received_at", *columns(**values, readable="item IS NOT NULL")
+    payloads = json_items(posts.distinct(), "body", PAYLOAD_FIELDS, arrays=True).selectExpr(
+        "post_id", "item_index", "received_at", computed_once(**values, readable="item IS NOT NULL")
     )
     return assign(payloads, violations=f"IF(readable, {violations(SALES)}, {quoted(UNREADABLE)})")
 
@@ -108,7 +108,7 @@ def dropped_repeats(posts: DataFrame, sales: DataFrame) -> DataFrame:
     ``conflicting`` says whether the payload differs from the sale that is kept.
     """
     facts = f"struct({', '.join(PAYLOAD_COLUMNS)})"
-    valid = parse_posts(posts.distinct()).where("violations = ''")
+    valid = parse_posts(posts).where("violations = ''")
     payloads = materialize(
         valid.selectExpr("id", f"struct({', '.join(ARRIVAL_ORDER)}) AS arrival", f"{facts} AS facts")
     )
@@ -133,9 +133,9 @@ def dropped_repeats(posts: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def parse_discount_requests(requests: DataFrame) -> DataFrame:
-    """Each request row with its typed fields and ``violations``, which is empty if it is usable.
+    """Each request once, with its typed fields and ``violations``, which is empty if it is usable.
 
-    A usable request names a sale and a code. Its amounts may be null.
+    A usable request names a sale and a code. Its amounts may be null. The others keep their body.
     """
     values = {name: typed(f"item.{name}", dtype) for name, dtype in DISCOUNT_REQUEST_FIELDS.items()}
     faults = case(
@@ -145,14 +145,15 @@ def parse_discount_requests(requests: DataFrame) -> DataFrame:
         ],
         otherwise="'missing_field'",
     )
-    return json_items(requests, "body", DISCOUNT_REQUEST_FIELDS).select(
-        "request_id", "received_at", "body", *columns(**values, violations=faults)
+    parsed = json_items(requests.distinct(), "body", DISCOUNT_REQUEST_FIELDS).selectExpr(
+        "request_id", "received_at", "body", computed_once(**values, violations=faults)
     )
+    return assign(parsed, body="IF(violations = '', NULL, body)")
 
 
 def requested_uses(parsed: DataFrame) -> DataFrame:
-    """Each usable request once, as a use of its code at the time when it was received."""
-    usable = parsed.where("violations = ''").drop("body", "violations").distinct()
+    """Each usable request as a use of its code at the time when it was received."""
+    usable = parsed.where("violations = ''").drop("body", "violations")
     return assign(usable, used_at="received_at")
 
 

@@ -11,8 +11,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from tillwatch.functions.expressions import assign
-from tillwatch.functions.money import as_money, percent_of
+from tillwatch.functions.expressions import assign, columns
+from tillwatch.functions.money import as_money, percent_of, total_of
 from tillwatch.functions.times import timestamp
 from tillwatch.operators import commission, discounts
 from tillwatch.operators.checks import first_match
@@ -29,10 +29,10 @@ _UNEXPLAINED = Check(
 )
 
 
-def commission_findings(
+def audit_commission(
     sales: DataFrame, rules: DataFrame, policy: AuditPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Every sale that falls short of the oldest active rule of its category.
+    """Every sale, with a finding if it falls short of the oldest active rule of its category.
 
     The loss is always the shortfall. One that no check explains has a null type and is graded low.
     """
@@ -41,20 +41,56 @@ def commission_findings(
     )
     oldest = first_per_key(terms, ["category"], order=["rule_id"])
     due = percent_of("expected_rate", "gross_amount")
-    short = assign(
-        sales.drop("expected_rate").join(oldest, "category"),
+    priced = assign(
+        sales.drop("expected_rate").join(oldest, "category", "left"),
         transaction_id="id",
-        commission_rate="coalesce(commission_rate, 0)",
         expected_commission=as_money(due),
         commission_gap=f"{due} - commission_amount",
-    ).where(f"commission_gap > {policy.tolerance}BD")
+    )
+    rate_is_low = "coalesce(commission_rate, 0) < expected_rate"
     checks = [
         commission.missing_commission(policy),
-        commission.wrong_rate(policy),
+        replace(commission.wrong_rate(policy), condition=rate_is_low),
         replace(commission.underpriced(), **commission.LOST_COMMISSION),
         replace(_UNEXPLAINED, **commission.LOST_COMMISSION),
     ]
-    return assign(first_match(short, checks), leakage_amount=as_money("leakage_amount"))
+    verdicts = first_match(priced, checks, only_if=f"commission_gap > {policy.tolerance}BD")
+    return assign(verdicts, leakage_amount=as_money("leakage_amount"))
+
+
+def commission_findings(
+    sales: DataFrame, rules: DataFrame, policy: AuditPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """The sales that have a finding under the older logic, each with that finding."""
+    return audit_commission(sales, rules, policy).where(f"commission_gap > {policy.tolerance}BD")
+
+
+def mark_sales(
+    sales: DataFrame, rules: DataFrame, run_at: datetime, policy: AuditPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """The sales that the older logic marks. It leaves a clean sale pending for ever."""
+    found = commission_findings(sales, rules, policy)
+    return assign(found, has_leakage="true", processed_at=timestamp(run_at))
+
+
+def differences(
+    sales: DataFrame, rules: DataFrame, run_at: datetime, policy: AuditPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """How the verdicts of the older logic and of the present audit pair up, with the money of each.
+
+    It shows a team that changes over where its numbers will move. A sale without a finding is
+    ``clean``, and an old finding without a type is ``unexplained``.
+    """
+    old_verdict = "IF(severity IS NULL, 'clean', coalesce(leakage_type, 'unexplained'))"
+    old = audit_commission(sales, rules, policy).selectExpr(
+        *sales.columns, f"{old_verdict} AS old_verdict", "leakage_amount AS old_amount"
+    )
+    both = commission.audit_commission(old, rules, run_at, policy)
+    figures = columns(
+        sales="count(*)", old_amount=total_of("old_amount"), new_amount=total_of("leakage_amount")
+    )
+    new_verdict = columns(new_verdict="coalesce(leakage_type, 'clean')")
+    return both.groupBy("old_verdict", *new_verdict).agg(*figures)
 
 
 def discount_findings(

@@ -111,6 +111,13 @@ def commission_findings_as_coded(spark: SparkSession, data_dir: str) -> DataFram
     return found.selectExpr("transaction_id", "rule_id", *_VERDICT, *_AMOUNTS)
 
 
+def commission_logic_differences(
+    spark: SparkSession, data_dir: str, run_at: datetime = SNAPSHOT_AT
+) -> DataFrame:
+    """How the verdicts on all sales move when the present audit replaces the older logic."""
+    return legacy.differences(*read_tables(spark, data_dir, SALES, PRICING_RULES), run_at)
+
+
 def miscalculated_commissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pending sales that lose commission although their stated rate is not too low."""
     sales, rules = read_tables(spark, data_dir, SALES, PRICING_RULES)

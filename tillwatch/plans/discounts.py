@@ -30,6 +30,12 @@ def discount_findings(
     return discounts.discount_findings(uses, rules, policy).selectExpr(*_FINDING)
 
 
+def parse_discount_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable request to check a discount code, as a typed row."""
+    parsed = ingest.parse_discount_requests(read_table(spark, data_dir, DISCOUNT_REQUESTS))
+    return ingest.requested_uses(parsed).drop("used_at")
+
+
 def discount_request_verdicts(
     spark: SparkSession, data_dir: str, policy: AuditPolicy = DEFAULT_POLICY
 ) -> DataFrame:

@@ -59,6 +59,13 @@ def health_check_job(
     return maintenance.check_health(spark, trial_store(spark, data_dir, *CORE_TABLES), run_at)
 
 
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows in each core table, without the joins of a full health check."""
+    names = [table.name for table in CORE_TABLES]
+    tables = read_tables(spark, data_dir, *CORE_TABLES)
+    return lookups.row_counts(dict(zip(names, tables)), "table_name")
+
+
 def purge_test_data_job(
     spark: SparkSession, data_dir: str, id_patterns: Sequence[str] = ("test_%", "sample_%")
 ) -> DataFrame:

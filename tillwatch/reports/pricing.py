@@ -9,8 +9,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.expressions import columns, is_in
-from tillwatch.functions.json_text import record
+from tillwatch.functions.expressions import columns, is_in, record
 from tillwatch.functions.money import TOTAL, UNROUNDED, percent_of, percentage, total_of
 from tillwatch.operators import commission
 from tillwatch.operators.commission import RULE_KEY

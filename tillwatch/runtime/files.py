@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -25,6 +26,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    system, location = locate(spark, pattern)
+    return [found.getPath().toString() for found in system.globStatus(location) or []]
+
+
+def modified_at(spark: SparkSession, path: str) -> datetime:
+    """When a file or folder last changed, in UTC."""
+    system, location = locate(spark, path)
+    milliseconds = system.getFileStatus(location).getModificationTime()
+    return datetime(1970, 1, 1) + timedelta(milliseconds=milliseconds)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = locate(spark, path)
     stream = system.open(location)

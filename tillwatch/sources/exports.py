@@ -6,8 +6,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.functions.expressions import any_of, assign, columns, quoted
-from tillwatch.functions.json_text import typed
+from tillwatch.functions.expressions import any_of, assign, computed_once, quoted
+from tillwatch.functions.json_text import is_sent, typed
 from tillwatch.operators.constraints import default_of, violations
 from tillwatch.operators.ingest import UNREADABLE, json_items
 from tillwatch.schema import Table
@@ -40,11 +40,12 @@ def read_export(spark: SparkSession, folder: str, table: Table, run_at: datetime
         for field in table.fields
     }
     mistyped = any_of(
-        f"{name} IS NULL AND CAST(item.{name} AS string) IS NOT NULL" for name in table.columns
+        f"{field.name} IS NULL AND {is_sent(f'item.{field.name}', field.dtype)}"
+        for field in table.fields
     )
     faults = violations(table, wrong_type=mistyped)
     checked = assign(
-        items.select("*", *columns(**values)),
+        items.selectExpr("*", computed_once(**values)),
         violations=f"IF(item IS NULL, {quoted(UNREADABLE)}, {faults})",
     )
     return assign(checked, line="IF(violations = '', NULL, line)").drop("item", "item_index", "sent")

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from bisect import bisect_left
 from dataclasses import asdict, dataclass, replace
+from datetime import datetime
 from functools import reduce
 from uuid import uuid4
 
@@ -46,6 +47,10 @@ class Folders:
     added: tuple[str, ...] = ()
     changed: tuple[str, ...] = ()
 
+    @property
+    def paths(self) -> tuple[str, ...]:
+        return (*filter(None, [self.base]), *self.added, *self.changed)
+
     @property
     def increments(self) -> int:
         return len(self.added) + len(self.changed)
@@ -75,6 +80,9 @@ class Store:
     def has(self, table: Table) -> bool:
         return table.name in self._tables
 
+    def has_files(self, table: Table) -> bool:
+        return bool(self.folders(table).paths)
+
     def folders(self, table: Table) -> Folders:
         if not self.has(table) and not table.starts_empty:
             raise MissingTable(f"the store at {self.root} has no table {table.name}")
@@ -126,7 +134,7 @@ class Store:
 
     def append_new(self, table: Table, rows: DataFrame) -> DataFrame:
         """Of rows with distinct keys, add those that the table lacks, and return them."""
-        if self.folders(table) != Folders():
+        if self.has_files(table):
             rows = unseen(rows, self.read(table), table.key)
         return self.append(table, rows)
 
@@ -168,6 +176,19 @@ class Store:
             raise ConcurrentWrite("another job has committed at the same moment") from error
         self._opened, self._tables = tables, dict(tables)
 
+    def unused_folders(self, since: datetime) -> list[str]:
+        """The store's folders that are older than a moment and in no list current since then."""
+        number, _ = self._latest_list()
+        used: set[str] = set()
+        while number > 0:
+            used.update(path for table in self._list(number).values() for path in table.paths)
+            if files.modified_at(self.spark, _list_path(self.root, number)) < since:
+                break
+            number -= 1
+        written = files.matching(self.spark, f"{self.root}/[a-z]*/{'[0-9a-f]' * 32}")
+        unlisted = sorted(set(written) - used)
+        return [folder for folder in unlisted if files.modified_at(self.spark, folder) < since]
+
     def _latest_list(self) -> tuple[int, dict[str, Folders]]:
         """Lists are numbered from 1 without gaps, so a few probes find the last of any number."""
 
@@ -178,10 +199,11 @@ class Store:
         while not is_free(free):
             free *= 2
         number = bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
-        if number == 0:
-            return 0, {}
+        return number, self._list(number) if number else {}
+
+    def _list(self, number: int) -> dict[str, Folders]:
         listed = json.loads(files.read_text(self.spark, _list_path(self.root, number)))
-        return number, {
+        return {
             name: Folders(entry["base"], tuple(entry["added"]), tuple(entry["changed"]))
             for name, entry in listed.items()
         }

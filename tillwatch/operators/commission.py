@@ -21,6 +21,7 @@ from tillwatch.policy import DEFAULT_POLICY, AuditPolicy, Check
 from tillwatch.tables import PRICING_RULES
 
 RULE_KEY = list(PRICING_RULES.key)
+IS_UNPAID_TRIAL = "is_free_trial AND gross_amount = 0"
 EFFECTIVE_RATE = percentage("commission_amount", "commission_base", places=2)
 
 LOST_COMMISSION = {
@@ -115,15 +116,11 @@ def miscalculated_commission(policy: AuditPolicy) -> Check:
     )
 
 
-def unpaid_free_trial(policy: AuditPolicy, run_at: datetime) -> Check:
-    """A free trial that earned nothing and whose days of grace, if any, are over."""
-    condition = "is_free_trial AND gross_amount = 0"
-    if policy.trial_grace_days:
-        age = f"datediff({timestamp(run_at)}, created_at)"
-        condition += f" AND coalesce({age} >= {policy.trial_grace_days}, true)"
+def unpaid_free_trial() -> Check:
+    """A free trial earned nothing."""
     return Check(
         "free_trial_unpaid",
-        condition=condition,
+        condition=IS_UNPAID_TRIAL,
         severity="medium",
         description="A free trial in {category} was given to {buyer_id} and earned nothing.",
         actual="0",
@@ -142,24 +139,33 @@ def underpriced() -> Check:
     )
 
 
-def commission_checks(policy: AuditPolicy, run_at: datetime) -> list[Check]:
+def commission_checks(policy: AuditPolicy) -> list[Check]:
     """All checks in the order in which they are tried, the user's own last."""
     return [
         missing_commission(policy),
         wrong_rate(policy),
         miscalculated_commission(policy),
-        unpaid_free_trial(policy, run_at),
+        unpaid_free_trial(),
         underpriced(),
         *policy.custom_checks,
     ]
 
 
+def is_audited(policy: AuditPolicy, run_at: datetime) -> str:
+    """SQL that is true unless a sale has no rule, is exempt, or is a trial in its days of grace."""
+    audited = f"expected_rate IS NOT NULL AND NOT {is_in('seller_id', policy.exempt_sellers)}"
+    if policy.trial_grace_days:
+        is_young = f"datediff({timestamp(run_at)}, created_at) < {policy.trial_grace_days}"
+        audited += f" AND ({IS_UNPAID_TRIAL} AND {is_young}) IS NOT TRUE"
+    return audited
+
+
 def classify(
     matched: DataFrame, run_at: datetime, policy: AuditPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Add to each matched sale its finding, or nulls if it is clean, exempt or has no rule."""
-    audited = f"expected_rate IS NOT NULL AND NOT {is_in('seller_id', policy.exempt_sellers)}"
-    verdicts = first_match(commission_gap(matched), commission_checks(policy, run_at), audited)
+    """Add to each matched sale its finding, or nulls if it is clean or is not audited."""
+    checks, audited = commission_checks(policy), is_audited(policy, run_at)
+    verdicts = first_match(commission_gap(matched), checks, only_if=audited)
     return assign(verdicts, transaction_id="id", leakage_amount=as_money("leakage_amount"))
 
 

@@ -16,6 +16,7 @@ from tillwatch.functions.times import (
     summed_micros,
     timestamp,
 )
+from tillwatch.operators.commission import IS_UNPAID_TRIAL
 from tillwatch.operators.ordering import running_min, top_ranked
 from tillwatch.operators.skew import splittable
 
@@ -155,7 +156,7 @@ def trial_conversions(sales: DataFrame, run_at: datetime) -> DataFrame:
     """
     pair = ["buyer_id", "seller_id"]
     events = sales.selectExpr(*pair, "id", "created_at", "is_free_trial", "gross_amount")
-    trials = events.where("is_free_trial AND gross_amount = 0")
+    trials = events.where(IS_UNPAID_TRIAL)
     payments = events.where("gross_amount > 0 AND created_at IS NOT NULL").join(
         splittable(trials.select(*pair).distinct()), pair, "left_semi"
     )

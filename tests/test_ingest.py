@@ -126,7 +126,7 @@ def test_an_export_line_gets_defaults_only_for_the_columns_it_lacks(spark, tmp_p
         {**facts, "id": "typo", "created_at": "soon"},
     ]
     (tmp_path / "sales.json").write_text("\n".join([*map(json.dumps, lines), "", '{"id": "cut']))
-    read = read_export(spark, str(tmp_path), SALES, NOW)
+    read = read_export(spark, str(tmp_path), NOW)
     assert listed(read, "id", "is_free_trial", "created_at", "violations") == [
         (None, None, None, "unreadable"),
         ("absent", False, NOW, ""),

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, timedelta
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -284,7 +285,7 @@ def test_the_whole_flow_fills_every_table_from_rules_and_a_team(spark, tmp_path,
         ("new", True, 15, 15, 15, NOW),
     ]
     assert rows(FINDINGS, "status", "created_at") == [("investigating", YESTERDAY)]
-    assert rows(SUMMARIES, "leakage_percentage", "critical_findings") == [(50, 1)]
+    assert rows(SUMMARIES, "leakage_percentage", "critical_findings") == [(Decimal("33.3"), 1)]
     assert rows(tables.REJECTED_POSTS, "post_id") == [(2,), (3,)]
     assert rows(ALERT_OUTBOX, "amount_text") == rows(REPORT_OUTBOX, "total_text") == [("$15.00",)]
     assert rows(TASK_OUTBOX, "recipient") == [("li@team.example",)]

@@ -1,12 +1,12 @@
 """Every ready-made query against its DuckDB statement, on example, odd and empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from pathlib import Path
 
 import duckdb
 import pytest
 
+from tests.ahead import worked_ahead
 from tests.rows import bag, comparable
 from tillwatch.plans.catalog import QUERIES
 
@@ -43,24 +43,19 @@ FREE_TEXT = {"description", "evidence", "body"}
 
 
 @pytest.fixture(scope="module")
-def results(request, spark):
-    """The columns and rows of each selected case, worked out several at a time to save time."""
+def folders(odd_dir, example_dir, empty_dir):
+    return {"odd": odd_dir, "example": example_dir, "empty": empty_dir}
 
-    def run(name, folder):
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    def run(name, data):
         # Not collect(), which can end early if another thread is the first to use MLlib.
-        result = QUERIES[name](spark, folder).toArrow()
+        result = QUERIES[name](spark, folders[data]).toArrow()
         return result.column_names, list(zip(*(column.to_pylist() for column in result.columns)))
 
-    cases = [
-        (item.callspec.params["name"], item.callspec.params["data"])
-        for item in request.session.items
-        if "results" in item.fixturenames
-    ]
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {
-        (name, data): pool.submit(run, name, request.getfixturevalue(data)) for name, data in cases
-    }
-    pool.shutdown(cancel_futures=True)
+    with worked_ahead(request, run, "name", "data") as futures:
+        yield futures
 
 
 def statement_of(name):
@@ -78,15 +73,15 @@ def run_in_duckdb(statement, folder):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("data", ["odd_dir", "example_dir", "empty_dir"])
-def test_query_returns_what_its_sql_states(request, results, name, data):
+@pytest.mark.parametrize("data", ["odd", "example", "empty"])
+def test_query_returns_what_its_sql_states(results, folders, name, data):
     columns, rows = results[name, data].result()
-    assert rows or data != "example_dir"
+    assert rows or data != "example"
     if name in WITHOUT_SQL:
-        assert bool(rows) == (data != "empty_dir")
+        assert bool(rows) == (data != "empty")
         return
 
-    stated, expected = run_in_duckdb(statement_of(name), request.getfixturevalue(data))
+    stated, expected = run_in_duckdb(statement_of(name), folders[data])
     assert columns[: len(stated)] == stated
     assert set(columns[len(stated) :]) <= FREE_TEXT
     assert bag(row[: len(stated)] for row in rows) == bag(expected)

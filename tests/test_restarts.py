@@ -6,6 +6,7 @@ from functools import reduce
 import pytest
 from pyspark.sql import DataFrame
 
+from tests.ahead import worked_ahead
 from tests.rows import NOW, store_with, write_tables
 from tests.shop import STORED, WAITING
 from tillwatch.cli import JOBS
@@ -14,8 +15,8 @@ from tillwatch.jobs.end_to_end import audit_end_to_end
 from tillwatch.sources.store import Store
 from tillwatch.tables import STORE_TABLES, TEAM
 
-READ_ONLY = (maintenance.check_health, maintenance.list_unused_folders)
-WRITING_JOBS = [job for job in JOBS if job not in (*READ_ONLY, maintenance.compact_store)]
+KEEPING_ROWS = (maintenance.check_health, maintenance.compact_store, maintenance.list_unused_folders)
+CHANGING_ROWS = [job for job in JOBS if job not in KEEPING_ROWS]
 
 
 class Stopped(Exception):
@@ -25,63 +26,76 @@ class Stopped(Exception):
 def contents(spark, store_dir):
     store = Store(spark, store_dir)
     tables = [
-        store.read(table).selectExpr(f"'{table.name}'", "to_json(struct(*))")
+        store.read(table).selectExpr(f"'{table.name}'", "CAST(struct(*) AS string)")
         for table in STORE_TABLES
         if store.has(table)
     ]
     return sorted(map(tuple, reduce(DataFrame.union, tables).collect()))
 
 
-@pytest.fixture
-def run(spark, tmp_path, monkeypatch):
-    """Run a job on the shop's input, and stop it just before a given commit if asked to."""
-    (tmp_path / "export").mkdir()
-    (tmp_path / "export" / "sales.json").write_text("junk")
+@pytest.fixture(scope="module")
+def run(spark, tmp_path_factory):
+    """Run a job on the shop's input, and stop it just before one of its commits if asked to."""
+    export_dir, input_dir = tmp_path_factory.mktemp("export"), tmp_path_factory.mktemp("input")
+    (export_dir / "sales.json").write_text("junk")
     options = {
-        "input_dir": write_tables(tmp_path / "input", {**WAITING, TEAM: STORED[TEAM][:1]}),
-        "export_dir": str(tmp_path / "export"),
+        "input_dir": write_tables(input_dir, {**WAITING, TEAM: STORED[TEAM][:1]}),
+        "export_dir": str(export_dir),
         "run_at": NOW,
         "id_patterns": ["test_%"],
         "code_patterns": ["TEST%"],
     }
-
-    def run_job(job, store_dir, stop_at_commit=None):
-        wanted = {name: options[name] for name in options.keys() & inspect.signature(job).parameters}
-        if stop_at_commit is None:
-            job(spark, store_dir=store_dir, **wanted)
-            return
-        commit, commits = Store.commit, []
-
-        def commit_or_stop(store):
-            commits.append(store)
-            if len(commits) == stop_at_commit:
-                raise Stopped
-            commit(store)
-
-        with monkeypatch.context() as patch, pytest.raises(Stopped):
-            patch.setattr(Store, "commit", commit_or_stop)
-            job(spark, store_dir=store_dir, **wanted)
-
-    return run_job
-
-
-@pytest.mark.parametrize("job", WRITING_JOBS, ids=lambda job: job.__name__)
-def test_a_job_takes_effect_once_or_not_at_all(spark, tmp_path, run, job):
-    store_dir = store_with(spark, tmp_path, STORED)
-    start = contents(spark, store_dir)
-    run(job, store_dir, stop_at_commit=1)
-    assert contents(spark, store_dir) == start
-    run(job, store_dir)
-    done = contents(spark, store_dir)
+    commit, commits_left = Store.commit, {}
+
+    def commit_or_stop(store):
+        commits_left[store.root] = commits_left.get(store.root, 0) - 1
+        if commits_left[store.root] == 0:
+            raise Stopped
+        commit(store)
+
+    def run_job(job, store_dir, stop_at_commit=0):
+        commits_left[store_dir] = stop_at_commit
+        wanted = options.keys() & inspect.signature(job).parameters
+        job(spark, store_dir=store_dir, **{name: options[name] for name in wanted})
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Store, "commit", commit_or_stop)
+        yield run_job
+
+
+@pytest.fixture(scope="module")
+def states(request, spark, tmp_path_factory, run):
+    """A store's contents at first, after a stopped run, after a whole run and after another."""
+    folder = tmp_path_factory.mktemp("stores")
+
+    def stop_then_run_twice(job):
+        store_dir = store_with(spark, folder / job.__name__, STORED)
+        seen = [contents(spark, store_dir)]
+        with pytest.raises(Stopped):
+            run(job, store_dir, stop_at_commit=1)
+        seen.append(contents(spark, store_dir))
+        for _ in range(2):
+            run(job, store_dir)
+            seen.append(contents(spark, store_dir))
+        return seen
+
+    with worked_ahead(request, stop_then_run_twice, "job") as futures:
+        yield futures
+
+
+@pytest.mark.parametrize("job", CHANGING_ROWS, ids=lambda job: job.__name__)
+def test_a_job_takes_effect_once_or_not_at_all(states, job):
+    start, stopped, done, repeated = states[(job,)].result()
+    assert stopped == start
     assert done != start
-    run(job, store_dir)
-    assert contents(spark, store_dir) == done
+    assert repeated == done
 
 
 def test_the_whole_flow_ends_the_same_after_a_stop_between_its_stages(spark, tmp_path, run):
     straight = store_with(spark, tmp_path / "straight", STORED)
     resumed = store_with(spark, tmp_path / "resumed", STORED)
     run(audit_end_to_end, straight)
-    run(audit_end_to_end, resumed, stop_at_commit=2)
+    with pytest.raises(Stopped):
+        run(audit_end_to_end, resumed, stop_at_commit=2)
     run(audit_end_to_end, resumed)
     assert contents(spark, resumed) == contents(spark, straight)

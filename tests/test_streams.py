@@ -11,6 +11,7 @@ from tests.rows import (
     YESTERDAY,
     discount_request,
     discount_rule,
+    listed,
     payload,
     post,
     pricing_rule,
@@ -23,6 +24,8 @@ from tests.rows import (
 from tests.shop import STORED
 from tillwatch import tables
 from tillwatch.jobs import rules
+from tillwatch.operators.marks import all_findings
+from tillwatch.sources.folders import read_tables, stream_table
 from tillwatch.sources.store import ConcurrentWrite, Store
 from tillwatch.streaming import audits, totals
 from tillwatch.tables import ALERT_OUTBOX, DISCOUNT_REQUESTS, FINDINGS, POSTS, SALES
@@ -134,6 +137,16 @@ def test_usage_counters_carry_on_across_restarts(play):
     assert table(tables.CODE_COUNTERS) == [("TEST1", 93, 102, 100, 2, NOW)]
 
 
+def test_the_audits_also_run_directly_on_a_stream_of_sales(spark, tmp_path, store_dir):
+    folder = write_tables(tmp_path / "input", {SALES: [sale(commission="0", discount_code="NOPE")]})
+    terms = read_tables(spark, store_dir, tables.PRICING_RULES, tables.DISCOUNT_RULES)
+    findings = all_findings(stream_table(spark, folder, SALES), *terms, NOW)
+    writer = findings.writeStream.trigger(availableNow=True)
+    writer.start(str(tmp_path / "out"), checkpointLocation=str(tmp_path / "done")).awaitTermination()
+    found = listed(spark.read.parquet(str(tmp_path / "out")), "leakage_type")
+    assert found == [("invalid_code",), ("missing_commission",)]
+
+
 def test_rule_edits_reach_running_streams(spark, tmp_path, store_dir):
     def send(number):
         requests = {

@@ -31,30 +31,19 @@ def is_whole(parsed: str) -> str:
     return f"coalesce({intact}, false)"
 
 
-def sent_as(dtype: str) -> str:
-    """The type to parse a field with before ``typed`` converts it.
+def typed(value: str, dtype: str) -> str:
+    """The JSON of one value as a column of the type; null if it is junk or does not fit.
 
-    A variant keeps the digits of a number as sent and remembers whether they were quoted.
+    A number may be quoted if it is plain digits. A value of type string is already what it says.
     """
-    return "variant" if dtype.startswith(("decimal", "boolean")) else "string"
-
-
-def typed(value: str, dtype: str) -> str:
-    """A parsed field as a column of the type; null if it is junk or does not fit."""
-    token = f"to_json({value})"
-    if dtype.startswith("decimal"):
-        unquoted = f"regexp_extract({token}, {quoted(_QUOTED_NUMBER)}, 1)"
-        digits = f"IF(schema_of_variant({value}) = 'STRING', {unquoted}, {token})"
-        return f"try_cast({digits} AS {dtype})"
+    if dtype == "string":
+        return value
     if dtype == "boolean":
-        return f"IF(schema_of_variant({value}) = 'BOOLEAN', {token} = 'true', NULL)"
-    return f"try_cast({value} AS {dtype})"
-
-
-def is_sent(value: str, dtype: str) -> str:
-    """True if a parsed field was there and was not null."""
-    is_null = f"is_variant_null({value})" if sent_as(dtype) == "variant" else "false"
-    return f"{value} IS NOT NULL AND NOT {is_null}"
+        return f"CASE {value} WHEN 'true' THEN true WHEN 'false' THEN false END"
+    if dtype.startswith("decimal"):
+        unquoted = f"regexp_extract({value}, {quoted(_QUOTED_NUMBER)}, 1)"
+        return f"""try_cast(IF(startswith({value}, '"'), {unquoted}, {value}) AS {dtype})"""
+    return f"""try_cast(btrim({value}, '"') AS {dtype})"""
 
 
 def json_object(**fields: str) -> str:

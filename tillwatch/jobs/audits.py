@@ -126,8 +126,8 @@ def answer_validation_requests(
     verdicts = verdicts_on(marked)
     raised = commission.with_evidence(verdicts.where("has_leakage")).selectExpr(*FINDING_COLUMNS)
     answered = marked.selectExpr("id AS transaction_id")
-    unanswered = requests.join(answered, "transaction_id", "left_anti").distinct()
-    set_aside = assign(unanswered, violations=quoted(UNKNOWN_SALE))
+    unanswered = requests.join(answered, "transaction_id", "left_anti")
+    set_aside = assign(unanswered.dropDuplicates(["request_id"]), violations=quoted(UNKNOWN_SALE))
     side_by_side(
         store.spark,
         lambda: _alert(store, record_findings(store, raised, run_at, of=marked), policy),
@@ -162,10 +162,10 @@ def record_findings(
             findings need no shuffle.
     """
     stored = store.read(FINDINGS).unionByName(store.read(FINDINGS.archive))
-    known = stored.select(*LOSS_KEY)
+    known = stored.select(*LOSS_KEY).distinct()
     if of is not None:
         known = known.join(of.selectExpr("id AS transaction_id"), "transaction_id", "left_semi")
-    new = apply_defaults(raised.join(known.distinct(), LOSS_KEY, "left_anti"), FINDINGS, run_at)
+    new = apply_defaults(raised.join(known, LOSS_KEY, "left_anti"), FINDINGS, run_at)
     return store.append(FINDINGS, with_unused_ids(new, stored, LOSS_KEY))
 
 

@@ -43,7 +43,7 @@ def insert_exported_sales(
 
     The first line with an id wins. Lines that cannot be read or stored go to quarantine.
     """
-    lines = read_export(spark, export_dir, SALES, run_at)
+    lines = read_export(spark, export_dir, run_at)
     with Store(spark, store_dir) as store, staged(lines) as checked:
         store.create(SALES)
         valid, refused = split_checked(checked)

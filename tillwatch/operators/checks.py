@@ -1,4 +1,8 @@
-"""Applying checks to rows. Each finding column is its own expression, so unused ones cost nothing."""
+"""Applying checks to rows.
+
+The conditions are tested once and give the number of a check. Each column of the finding is then
+an expression of its own over that number, so a description that nobody reads is never built.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tillwatch.functions.expressions import assign, case, quoted
+from tillwatch.functions.expressions import assign, case, computed_once, quoted
 from tillwatch.functions.money import as_money, as_total
 from tillwatch.functions.text import fill
 from tillwatch.policy import Check
@@ -26,16 +30,16 @@ FINDING_COLUMNS = (
 
 def first_match(rows: DataFrame, checks: Sequence[Check], only_if: str = "true") -> DataFrame:
     """Add to each row the finding of the first check that holds, or nulls if none does."""
-    conditions = [f"({only_if}) AND ({check.condition})" for check in checks]
-    return assign(rows, **_chosen_finding(conditions, checks))
+    first = case((check.condition, str(place)) for place, check in enumerate(checks))
+    matches = rows.selectExpr("*", computed_once(_check=f"IF({only_if}, {first}, NULL)"))
+    return _with_finding(matches, checks)
 
 
 def every_match(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row, with its finding, for each row and each check that holds for it."""
     held = ", ".join(f"IF({check.condition}, {place}, NULL)" for place, check in enumerate(checks))
     matches = rows.selectExpr("*", f"explode(array({held})) AS _check").where("_check IS NOT NULL")
-    conditions = [f"_check = {place}" for place in range(len(checks))]
-    return assign(matches, **_chosen_finding(conditions, checks)).drop("_check")
+    return _with_finding(matches, checks)
 
 
 def tally_matches(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
@@ -55,11 +59,13 @@ def tally_matches(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     )
 
 
-def _chosen_finding(conditions: Sequence[str], checks: Sequence[Check]) -> dict[str, str]:
+def _with_finding(matches: DataFrame, checks: Sequence[Check]) -> DataFrame:
     findings = [_finding(check) for check in checks]
-    return {
-        name: case(zip(conditions, (finding[name] for finding in findings))) for name in findings[0]
+    chosen = {
+        name: case((f"_check = {place}", finding[name]) for place, finding in enumerate(findings))
+        for name in findings[0]
     }
+    return assign(matches, **chosen).drop("_check")
 
 
 def _finding(check: Check) -> dict[str, str]:

@@ -22,7 +22,6 @@ from tillwatch.tables import PRICING_RULES
 
 RULE_KEY = list(PRICING_RULES.key)
 IS_UNPAID_TRIAL = "is_free_trial AND gross_amount = 0"
-EFFECTIVE_RATE = percentage("commission_amount", "commission_base", places=2)
 
 LOST_COMMISSION = {
     "amount": "commission_gap",
@@ -109,8 +108,8 @@ def miscalculated_commission(policy: AuditPolicy) -> Check:
         high_above=policy.high_commission_loss,
         description=(
             "The stated rate is {coalesce(concat(commission_rate, '%'), 'missing')}, but the"
-            " ${commission_amount} kept is {" + EFFECTIVE_RATE + "}% where the rule asks for"
-            " {expected_rate}%, or ${expected_commission}."
+            " ${commission_amount} kept is {round(100 * commission_amount / commission_base, 2)}%"
+            " where the rule asks for {expected_rate}%, or ${expected_commission}."
         ),
         **LOST_COMMISSION,
     )
@@ -219,7 +218,7 @@ def miscalculated_commissions(
         "seller_id",
         "commission_rate AS stated_rate",
         "expected_rate",
-        f"{EFFECTIVE_RATE} AS effective_rate",
+        f"{percentage('commission_amount', 'commission_base', places=2)} AS effective_rate",
         f"{as_money('leakage_amount')} AS leakage_amount",
         "severity",
     )

@@ -1,9 +1,8 @@
 """Connected components of an undirected graph by randomised contraction.
 
-In each pass every node merges into whichever of itself and its neighbours has the lowest hash.
-A constant share of the nodes disappears each time, so even one long chain takes a logarithmic
-number of ever smaller passes (Bögeholz, Brand and Todor, "In-database connected component
-analysis", 2020).
+Each pass ranks the nodes by a fresh hash and merges every node into a low-ranked one close by. A
+constant share of the nodes disappears each time, so even one long chain takes a logarithmic number
+of ever smaller passes (Bögeholz, Brand and Todor, "In-database connected component analysis").
 """
 
 from __future__ import annotations
@@ -11,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillwatch.functions.expressions import columns
+from tillwatch.operators.skew import splittable
 from tillwatch.runtime.scratch import materialize
 
 
@@ -41,9 +41,19 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _merges(edges: DataFrame, seed: int) -> DataFrame:
-    choices = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, choice)")
-    lowest = f"min_by(choice, struct(xxhash64({seed}, choice), choice))"
-    return choices.groupBy("node").agg(*columns(component=lowest))
+    """Each node goes to its lowest neighbour or, if that is lower still, to the neighbour's own.
+
+    The second step gathers a hub and all its leaves in one pass.
+    """
+
+    def rank(node: str) -> str:
+        return f"struct(xxhash64({seed}, {node}) AS hash, {node} AS node)"
+
+    ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    lowest = ends.groupBy("node").agg(*columns(near=f"min({rank('neighbour')}).node"))
+    onward = splittable(lowest.selectExpr("node AS near", "near AS far"))
+    lower = f"least({rank('near')}, {rank('far')}).node"
+    return lowest.join(onward, "near").selectExpr("node", f"{lower} AS component")
 
 
 def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:

@@ -8,16 +8,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tillwatch.functions.expressions import assign, case, columns, computed_once, quoted
-from tillwatch.functions.json_text import is_whole, parse_sealed, sent_as, typed
+from tillwatch.functions.json_text import typed
 from tillwatch.functions.money import MONEY, RATE
 from tillwatch.operators.constraints import apply_defaults, check_constraints, violations
+from tillwatch.operators.json_rows import UNREADABLE, explode_items, with_item
 from tillwatch.operators.keys import first_per_key
 from tillwatch.operators.skew import salted_join
 from tillwatch.runtime.scratch import materialize
 from tillwatch.tables import SALES
 
-UNREADABLE = "unreadable"
-
 # The fields of a sale payload, and the two whose columns in the sales table have other names.
 PAYLOAD_FIELDS = {
     "id": "string",
@@ -48,25 +47,6 @@ DISCOUNT_REQUEST_FIELDS = {
 ARRIVAL_ORDER = ("received_at", "post_id", "item_index")
 
 
-def json_items(
-    rows: DataFrame, text: str, fields: Mapping[str, str], arrays: bool = False
-) -> DataFrame:
-    """One row per JSON object in a text column, with the parsed ``item`` and its ``item_index``.
-
-    The text is one object or, if ``arrays`` is set, an array of objects. Any other text gives a
-    single row whose item is null. Each text is parsed once, whatever is selected afterwards.
-    """
-    shape = ", ".join(f"{name}: {sent_as(dtype)}" for name, dtype in fields.items())
-    is_object = f"{text} RLIKE " + quoted(r"\A\s*\{")
-    as_array = f"IF({is_object}, concat('[', {text}, ']'), {text if arrays else 'NULL'})"
-    parsed = rows.selectExpr("*", f"{parse_sealed(as_array, f'array<struct<{shape}>>')} AS _parsed")
-    items = "_parsed.content[0]"
-    all_objects = f"IF({is_object}, size({items}) = 1, forall({items}, item -> item IS NOT NULL))"
-    readable = f"IF({is_whole('_parsed')}, {all_objects}, false)"
-    exploded = f"posexplode(IF({readable}, {items}, array(NULL))) AS (item_index, item)"
-    return parsed.selectExpr("*", exploded).drop("_parsed")
-
-
 def parse_posts(posts: DataFrame) -> DataFrame:
     """One typed row per payload of each distinct post, and one per body that is not ``readable``.
 
@@ -78,7 +58,7 @@ def parse_posts(posts: DataFrame) -> DataFrame:
     }
     values["discount_code"] = f"nullif({values['discount_code']}, '')"
     values["is_free_trial"] = f"coalesce({values['is_free_trial']}, false)"
-    payloads = json_items(posts.distinct(), "body", PAYLOAD_FIELDS, arrays=True).selectExpr(
+    payloads = explode_items(posts.distinct(), "body", PAYLOAD_FIELDS).selectExpr(
         "post_id", "item_index", "received_at", computed_once(**values, readable="item IS NOT NULL")
     )
     return assign(payloads, violations=f"IF(readable, {violations(SALES)}, {quoted(UNREADABLE)})")
@@ -145,7 +125,7 @@ def parse_discount_requests(requests: DataFrame) -> DataFrame:
         ],
         otherwise="'missing_field'",
     )
-    parsed = json_items(requests.distinct(), "body", DISCOUNT_REQUEST_FIELDS).selectExpr(
+    parsed = with_item(requests.distinct(), "body", DISCOUNT_REQUEST_FIELDS).selectExpr(
         "request_id", "received_at", "body", computed_once(**values, violations=faults)
     )
     return assign(parsed, body="IF(violations = '', NULL, body)")

@@ -25,10 +25,10 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 def known_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The distinct keys of the rows that also occur in ``stored``.
 
-    Looking from the stored side lets Spark broadcast the keys of a small batch, so that a huge
-    table is scanned but not shuffled.
+    Looking from the stored side lets Spark broadcast the keys of a small batch and apply them
+    first, so that a huge table is scanned but not shuffled.
     """
-    return stored.select(*key).join(rows.select(*key), list(key), "left_semi").distinct()
+    return stored.select(*key).distinct().join(rows.select(*key), list(key), "left_semi")
 
 
 def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -29,6 +29,17 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tillwatch-{purpose}-{uuid4().hex}"
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A fresh folder for the length of a block, after which it is removed again."""
+    folder = fresh_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        system, location = files.locate(spark, folder)
+        system.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage.
 
@@ -40,13 +51,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """``materialize`` for the length of a block, after which the folder made here is removed."""
-    folder = fresh_folder(rows.sparkSession, "staged")
-    try:
+    """``materialize`` for the length of a block, so that a stream leaves nothing behind."""
+    with passing_folder(rows.sparkSession, "staged") as folder:
         yield _through(rows, folder)
-    finally:
-        system, location = files.locate(rows.sparkSession, folder)
-        system.delete(location, True)
 
 
 def _through(rows: DataFrame, folder: str) -> DataFrame:

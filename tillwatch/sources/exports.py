@@ -1,4 +1,4 @@
-"""Table rows from exported files that hold one JSON object per line."""
+"""Sales from exported files that hold one JSON object per line."""
 
 from __future__ import annotations
 
@@ -7,45 +7,39 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.expressions import any_of, assign, computed_once, quoted
-from tillwatch.functions.json_text import is_sent, typed
+from tillwatch.functions.json_text import typed
 from tillwatch.operators.constraints import default_of, violations
-from tillwatch.operators.ingest import UNREADABLE, json_items
-from tillwatch.schema import Table
+from tillwatch.operators.json_rows import UNREADABLE, with_item
+from tillwatch.tables import SALES
 
 # Sorts the lines of an export by file name and then by their place in the file.
 LINE_ORDER = ("file", "file_offset", "line_order")
 
 
-def read_export(spark: SparkSession, folder: str, table: Table, run_at: datetime) -> DataFrame:
-    """One row per line that is not blank, typed by the table's declared schema.
+def read_export(spark: SparkSession, folder: str, run_at: datetime) -> DataFrame:
+    """One row per line that is not blank, typed by the declared schema of the sales table.
 
     A column that a line lacks takes its default, whereas an explicit null stays null. Besides the
-    table's columns and those of ``LINE_ORDER`` a row has ``violations``, which is empty if it may
-    be stored, and otherwise the raw ``line``.
+    columns of a sale and of ``LINE_ORDER`` a row has ``violations``, which is empty if it may be
+    stored, and otherwise the raw ``line``.
     """
     lines = spark.read.text(folder).where("trim(value) != ''")
     lines = lines.selectExpr(
         "value AS line",
-        "json_object_keys(value) AS sent",
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS file_offset",
         "monotonically_increasing_id() AS line_order",
     )
-    items = json_items(lines, "line", {field.name: field.dtype for field in table.fields})
-    values = {
-        field.name: (
-            f"IF(item.{field.name} IS NULL AND NOT array_contains(sent, {quoted(field.name)}),"
-            f" {default_of(field, run_at)}, {typed(f'item.{field.name}', field.dtype)})"
-        )
-        for field in table.fields
-    }
-    mistyped = any_of(
-        f"{field.name} IS NULL AND {is_sent(f'item.{field.name}', field.dtype)}"
-        for field in table.fields
+    items = with_item(lines, "line", {field.name: field.dtype for field in SALES.fields})
+    values, mistyped = {}, []
+    for field in SALES.fields:
+        sent = f"item.{field.name}"
+        is_absent, default = f"item IS NOT NULL AND {sent} IS NULL", default_of(field, run_at)
+        values[field.name] = f"IF({is_absent}, {default}, {typed(sent, field.dtype)})"
+        if field.dtype != "string":
+            mistyped.append(f"{field.name} IS NULL AND {sent} != 'null'")
+    faults = violations(SALES, wrong_type=any_of(mistyped))
+    checked = items.selectExpr("*", computed_once(**values)).selectExpr(
+        "*", computed_once(violations=f"IF(item IS NULL, {quoted(UNREADABLE)}, {faults})")
     )
-    faults = violations(table, wrong_type=mistyped)
-    checked = assign(
-        items.selectExpr("*", computed_once(**values)),
-        violations=f"IF(item IS NULL, {quoted(UNREADABLE)}, {faults})",
-    )
-    return assign(checked, line="IF(violations = '', NULL, line)").drop("item", "item_index", "sent")
+    return assign(checked, line="IF(violations = '', NULL, line)").drop("item")

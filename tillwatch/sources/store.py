@@ -223,8 +223,9 @@ class Store:
         return first_per_key(changes, table.key, order=[f"-{_REVISION}"]).drop(_REVISION)
 
     def _scan(self, schema: str, *folders: str) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(*folders)
-        return rows if folders else rows.limit(0)
+        if not folders:
+            return self.spark.sql(f"SELECT inline(array(CAST(NULL AS struct<{schema}>))) LIMIT 0")
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def _write(self, table: Table, rows: DataFrame, *partitions: str) -> str:
         folder = f"{self.root}/{table.name}/{uuid4().hex}"

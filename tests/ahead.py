@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 @contextmanager
 def worked_ahead(request, work, *parameters):
-    """For a fixture: a future of ``work`` for each selected test that uses it, by its parameters."""
+    """A future of ``work`` for each selected test that uses a fixture, by its parameters."""
     cases = [
         tuple(item.callspec.params[name] for name in parameters)
         for item in request.session.items

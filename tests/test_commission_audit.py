@@ -114,7 +114,8 @@ def test_each_case_gets_its_verdict(spark, cases):
 
 
 def test_each_case_gets_its_verdict_under_the_older_logic(spark, cases):
-    audited = legacy.audit_commission(frame(spark, SALES, cases), frame(spark, PRICING_RULES, RULES))
+    rules = frame(spark, PRICING_RULES, RULES)
+    audited = legacy.audit_commission(frame(spark, SALES, cases), rules)
     assert verdicts(audited) == {name: case[2] for name, case in CASES.items()}
 
 

@@ -89,7 +89,8 @@ def test_each_case_gets_its_issues_under_the_older_logic(uses, rules):
 
 
 def test_a_verdict_lists_its_issues_in_the_order_of_the_checks(uses, rules):
-    verdicts = discounts.discount_verdicts(uses.where("id IN ('right', 'everything at once')"), rules)
+    chosen = uses.where("id IN ('right', 'everything at once')")
+    verdicts = discounts.discount_verdicts(chosen, rules)
     assert listed(verdicts, "issues", "issue_count", "issue_amount") == [
         ("", 0, 0),
         ("expired_code,exceeded_uses,below_minimum,incorrect_discount_amount", 4, 15),

@@ -82,8 +82,8 @@ def test_setup_fills_absent_columns_and_quarantines_faulty_rows(spark, tmp_path)
 
 def test_edits_keep_old_ids_and_give_new_rules_unused_ones(spark, input_dir, store_dir, table):
     rules.merge_pricing_edits(spark, input_dir, store_dir, NOW)
-    names = ("base_take_rate", "minimum_price", "maximum_price", "created_at", "updated_at", "id > 7")
-    assert table(tables.PRICING_RULES, "product_type", *names) == {
+    names = ("base_take_rate", "minimum_price", "maximum_price", "created_at", "updated_at")
+    assert table(tables.PRICING_RULES, "product_type", *names, "id > 7") == {
         "lesson": (20, None, 900, YESTERDAY, NOW, False),
         "kit": (15, 50, None, NOW, NOW, True),
     }
@@ -182,7 +182,8 @@ def test_the_daily_report_replaces_its_day_and_saves_the_breakdowns(spark, store
     assert day.leakage_by_type == {"missing_commission": (1, 15), "wrong_rate": (2, 10)}
     assert day.top_sellers == [("ann", 1, 5)]
     assert table(SUMMARIES, "id", "total_findings") == {1: (0,), 2: (3,)}
-    assert table(REPORT_OUTBOX, "report_date", "share_text") == {day.report_date: ("1 / 5 (20.0%)",)}
+    messages = table(REPORT_OUTBOX, "report_date", "share_text")
+    assert messages == {day.report_date: ("1 / 5 (20.0%)",)}
 
 
 def test_a_backfill_repairs_the_day_of_a_late_sale(spark, tmp_path, store_dir, table):
@@ -243,7 +244,10 @@ def test_a_purge_keeps_exactly_what_it_does_not_list(spark, store_dir, table):
 def test_archived_and_live_records_together_are_the_old_tables(spark, store_dir):
     before = {which: stored(spark, store_dir, which) for which in (FINDINGS, SUMMARIES)}
     moved = maintenance.archive_old_records(spark, store_dir, NOW)
-    assert listed(moved, "id", "record_date") == [(1, date(2025, 1, 1)), (90_000, date(2025, 3, 31))]
+    assert listed(moved, "id", "record_date") == [
+        (1, date(2025, 1, 1)),
+        (90_000, date(2025, 3, 31)),
+    ]
     for which, rows in before.items():
         archived = stored(spark, store_dir, which.archive)
         assert len(archived) == 1

@@ -44,7 +44,7 @@ def test_risk_scores_rank_later_sales_well_and_say_so(risk):
     assert scores.where("(risk_score BETWEEN 0 AND 1) IS NOT TRUE").isEmpty()
 
 
-def test_risk_scores_ignore_later_outcomes_and_the_order_of_rows(spark, example_dir, tmp_path, risk):
+def test_risk_scores_ignore_later_outcomes_and_row_order(spark, example_dir, tmp_path, risk):
     later = f"coalesce(created_at >= '{CUTOFF}', true)"
     altered = assign(
         read_table(spark, example_dir, SALES).repartition(5),

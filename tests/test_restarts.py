@@ -15,7 +15,11 @@ from tillwatch.jobs.end_to_end import audit_end_to_end
 from tillwatch.sources.store import Store
 from tillwatch.tables import STORE_TABLES, TEAM
 
-KEEPING_ROWS = (maintenance.check_health, maintenance.compact_store, maintenance.list_unused_folders)
+KEEPING_ROWS = (
+    maintenance.check_health,
+    maintenance.compact_store,
+    maintenance.list_unused_folders,
+)
 CHANGING_ROWS = [job for job in JOBS if job not in KEEPING_ROWS]
 
 

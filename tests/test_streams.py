@@ -141,8 +141,8 @@ def test_the_audits_also_run_directly_on_a_stream_of_sales(spark, tmp_path, stor
     folder = write_tables(tmp_path / "input", {SALES: [sale(commission="0", discount_code="NOPE")]})
     terms = read_tables(spark, store_dir, tables.PRICING_RULES, tables.DISCOUNT_RULES)
     findings = all_findings(stream_table(spark, folder, SALES), *terms, NOW)
-    writer = findings.writeStream.trigger(availableNow=True)
-    writer.start(str(tmp_path / "out"), checkpointLocation=str(tmp_path / "done")).awaitTermination()
+    writer = findings.writeStream.option("checkpointLocation", str(tmp_path / "progress"))
+    writer.trigger(availableNow=True).start(str(tmp_path / "out")).awaitTermination()
     found = listed(spark.read.parquet(str(tmp_path / "out")), "leakage_type")
     assert found == [("invalid_code",), ("missing_commission",)]
 
@@ -178,7 +178,7 @@ def test_rule_edits_reach_running_streams(spark, tmp_path, store_dir):
     assert stored(spark, store_dir, tables.DISCOUNT_ISSUES, "request_id") == [(2,)]
 
 
-def test_a_batch_that_loses_to_another_writer_is_tried_again(spark, tmp_path, store_dir, monkeypatch):
+def test_a_batch_that_loses_a_race_is_tried_again(spark, tmp_path, store_dir, monkeypatch):
     commit = Store.commit
 
     def lose_once(store):

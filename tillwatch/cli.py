@@ -109,7 +109,8 @@ def build_parser() -> argparse.ArgumentParser:
         ("stream", "keep an audit store up to date", STREAMS),
         ("query", "read a store or a folder of tables without changing it", QUERIES.values()),
     ]:
-        commands = kinds.add_parser(kind, help=purpose).add_subparsers(required=True, metavar="NAME")
+        group = kinds.add_parser(kind, help=purpose)
+        commands = group.add_subparsers(required=True, metavar="NAME")
         for function in functions:
             name = function.__name__.removeprefix("start_").replace("_", "-")
             about = inspect.getdoc(function).replace("``", "")

@@ -50,7 +50,7 @@ BELOW_MINIMUM = Check(
     "below_minimum",
     condition="code_is_active AND gross_amount < minimum_purchase",
     severity="medium",
-    description="Code {discount_code} needs a purchase of ${minimum_purchase}, not ${gross_amount}.",
+    description="Code {discount_code} needs a sale of ${minimum_purchase}, not ${gross_amount}.",
 )
 
 

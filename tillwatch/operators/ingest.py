@@ -87,11 +87,9 @@ def dropped_repeats(posts: DataFrame, sales: DataFrame) -> DataFrame:
 
     ``conflicting`` says whether the payload differs from the sale that is kept.
     """
-    facts = f"struct({', '.join(PAYLOAD_COLUMNS)})"
+    facts, arrival = (f"struct({', '.join(names)})" for names in (PAYLOAD_COLUMNS, ARRIVAL_ORDER))
     valid = parse_posts(posts).where("violations = ''")
-    payloads = materialize(
-        valid.selectExpr("id", f"struct({', '.join(ARRIVAL_ORDER)}) AS arrival", f"{facts} AS facts")
-    )
+    payloads = materialize(valid.select("id", *columns(arrival=arrival, facts=facts)))
     stored = sales.fillna({"is_free_trial": False}).selectExpr("id", f"{facts} AS stored")
     contested = (
         payloads.groupBy("id")

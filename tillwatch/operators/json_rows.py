@@ -11,7 +11,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from tillwatch.functions.expressions import computed_once, quoted, record
+from tillwatch.functions.expressions import assign, computed_once, quoted, record
 from tillwatch.functions.json_text import is_whole, parse_sealed
 
 UNREADABLE = "unreadable"
@@ -21,7 +21,7 @@ _VALUE = "get(_parsed.content, 0)"
 
 def with_item(rows: DataFrame, text: str, fields: Mapping[str, str]) -> DataFrame:
     """Add each row's ``item``, which is null unless the text is exactly one JSON object."""
-    parsed = rows.selectExpr("*", f"{parse_sealed(text, _shape(fields))} AS _parsed")
+    parsed = assign(rows, _parsed=parse_sealed(text, _shape(fields)))
     whole = computed_once(_object=f"IF({is_whole('_parsed')}, {_VALUE}, NULL)")
     return _as_item(parsed.selectExpr("*", whole), fields)
 
@@ -33,15 +33,16 @@ def explode_items(rows: DataFrame, text: str, fields: Mapping[str, str]) -> Data
     """
     is_object = f"{text} RLIKE " + quoted(r"\A\s*\{")
     as_array = f"IF({is_object}, concat('[', {text}, ']'), {text})"
-    parsed = rows.selectExpr("*", f"{parse_sealed(as_array, f'array<{_shape(fields)}>')} AS _parsed")
+    parsed = assign(rows, _parsed=parse_sealed(as_array, f"array<{_shape(fields)}>"))
     all_objects = f"IF({is_object}, size({_VALUE}) = 1, forall({_VALUE}, one -> one IS NOT NULL))"
     objects = f"IF({is_whole('_parsed')} AND {all_objects}, {_VALUE}, array(NULL))"
-    return _as_item(parsed.selectExpr("*", f"posexplode({objects}) AS (item_index, _object)"), fields)
+    exploded = parsed.selectExpr("*", f"posexplode({objects}) AS (item_index, _object)")
+    return _as_item(exploded, fields)
 
 
 def _shape(fields: Mapping[str, str]) -> str:
     """A variant keeps the digits of a number as sent, and whether they were quoted."""
-    types = (f"{name}: {dtype if dtype == 'string' else 'variant'}" for name, dtype in fields.items())
+    types = (f"{name}: {kind if kind == 'string' else 'variant'}" for name, kind in fields.items())
     return f"struct<{', '.join(types)}>"
 
 

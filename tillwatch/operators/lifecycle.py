@@ -65,7 +65,7 @@ def advance(findings: DataFrame, accepted: DataFrame) -> DataFrame:
 
 
 def _accepted_moves(findings: DataFrame, changes: DataFrame, hot: DataFrame) -> DataFrame:
-    """For each stored finding that has changes: its ``stored_status`` and its accepted ``moves``."""
+    """For each stored finding that has changes: its ``stored_status`` and accepted ``moves``."""
     progress = findings.selectExpr(
         "id AS finding_id", "status AS stored_status", f"CAST(array() AS {_MOVES}) AS moves"
     ).join(changes.select(*_KEY).distinct(), _KEY, "left_semi")

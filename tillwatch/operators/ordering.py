@@ -71,7 +71,8 @@ def _running(
     sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
     part = [*within, "_slice"]
 
-    earlier = Window.partitionBy(*within).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = Window.partitionBy(*within).orderBy("_slice")
+    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
     totals = sliced.groupBy(*part).agg(aggregate(value).alias("_total"))
     carries = totals.select(*part, aggregate("_total").over(earlier).alias("_carry"))
     # Only the first group of a slice can have begun earlier: at most one row per slice is left.

@@ -14,7 +14,7 @@ from tillwatch.functions.times import timestamp
 from tillwatch.operators.ordering import Order, numbered, top_ranked
 
 ROUND_SIZE = 20
-HOURS_BETWEEN_ROUNDS = 4
+TIME_BETWEEN_ROUNDS = "INTERVAL 4 HOURS"
 
 # How much each unit of a loss counts towards its priority. Any other severity counts once.
 PRIORITY_WEIGHTS = {"critical": 10, "high": 5, "medium": 2}
@@ -58,7 +58,7 @@ def assign_in_turn(
 def backlog_schedule(
     findings: DataFrame, team: DataFrame, run_at: datetime, limit: int = ROUND_SIZE
 ) -> DataFrame:
-    """When and to whom each waiting finding goes if rounds start at ``run_at`` and none is added."""
+    """When and to whom each waiting finding goes, if the first round is at ``run_at``."""
     member = _member_in_turn(team, f"(queue_position - 1) % {limit}", limit)
     backlog = waiting(findings).select("id", "leakage_amount", "created_at")
     rounds_before = f"((queue_position - 1) div {limit})"
@@ -66,7 +66,7 @@ def backlog_schedule(
         "id AS finding_id",
         "queue_position",
         f"{rounds_before} + 1 AS round_number",
-        f"{timestamp(run_at)} + {rounds_before} * INTERVAL {HOURS_BETWEEN_ROUNDS} HOURS AS round_at",
+        f"{timestamp(run_at)} + {rounds_before} * {TIME_BETWEEN_ROUNDS} AS round_at",
         f"{member['assigned_to']} AS assigned_to",
         "leakage_amount",
     )

@@ -1,7 +1,7 @@
 """Joins in which one key may hold a large part of all rows.
 
 Adaptive execution splits a skewed join by itself, but only if both sides come straight from a
-shuffle. It cannot when one side is an aggregate over the join key. The helpers here cover that case.
+shuffle. It cannot when one side is an aggregate over the join key. The helpers here cover that.
 """
 
 from __future__ import annotations
@@ -54,5 +54,6 @@ def salted_join(
     salts = f"IF({any_of(f'{name} IS NULL' for name in key)}, {MAX_SALTS}, coalesce(salts, 1))"
     salt = f"pmod(xxhash64({', '.join(spread_by)}), {salts})"
     spread = assign(many.join(hot, key, "left"), salt=salt)
-    copied = assign(one.join(hot, key, "left"), salt="explode(sequence(0L, coalesce(salts, 1) - 1))")
+    every_salt = "explode(sequence(0L, coalesce(salts, 1) - 1))"
+    copied = assign(one.join(hot, key, "left"), salt=every_salt)
     return spread.drop("salts").join(copied.drop("salts"), [*key, "salt"], how).drop("salt")

@@ -27,8 +27,8 @@ SELECT (SELECT count(*) FROM stored_transactions) AS total_transactions,
        {quotient("100 * leakage", "gross", 2, "DECIMAL(18,2)")} AS leakage_as_percent_of_revenue,
        (SELECT count(*) FROM found) AS total_findings_created,
        (SELECT count(*) FROM found WHERE status = 'recovered') AS findings_recovered,
-       (SELECT coalesce(sum(leakage_amount), 0)::DECIMAL(18,2) FROM found WHERE status = 'recovered')
-           AS amount_recovered
+       (SELECT coalesce(sum(leakage_amount), 0)::DECIMAL(18,2)
+        FROM found WHERE status = 'recovered') AS amount_recovered
 FROM sums
 """
 
@@ -48,7 +48,8 @@ FROM leakage_findings GROUP BY 1 ORDER BY 3 DESC, 1
 
 FINDINGS_BY_TYPE_AND_SEVERITY = """
 SELECT leakage_type, severity, count(*) AS finding_count,
-       count(*) FILTER (regexp_matches(transaction_id, '^(test|assign).', 's')) AS test_finding_count
+       count(*) FILTER (regexp_matches(transaction_id, '^(test|assign).', 's'))
+           AS test_finding_count
 FROM leakage_findings GROUP BY 1, 2
 """
 

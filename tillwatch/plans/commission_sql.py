@@ -24,7 +24,8 @@ COMMISSION_EVIDENCE_FACTS = rf"""
 SELECT transaction_id, leakage_type,
        shown_base || ' × ' || regexp_replace(base_take_rate::VARCHAR, '\.?0+$', '') || '% = $'
            || round(due, 2) AS calc_expected,
-       shown_base || ' × ' || coalesce(regexp_replace(commission_rate::VARCHAR, '\.?0+$', ''), 'null')
+       shown_base || ' × '
+           || coalesce(regexp_replace(commission_rate::VARCHAR, '\.?0+$', ''), 'null')
            || '% = $' || commission_amount AS calc_actual,
        '$' || leakage_amount AS calc_difference
 FROM (SELECT *, regexp_replace(base::VARCHAR, '\.?0+$', '') AS shown_base FROM {PENDING_FINDINGS})
@@ -63,7 +64,8 @@ def _old_findings(sales: str) -> str:
     return f"""
 WITH gaps AS (
     SELECT s.*, r.id AS rule_id, base_take_rate, minimum_price,
-           gross_amount::DECIMAL(20,2) * base_take_rate * 0.01 AS due, due - commission_amount AS gap
+           gross_amount::DECIMAL(20,2) * base_take_rate * 0.01 AS due,
+           due - commission_amount AS gap
     FROM {sales} s
     JOIN (FROM pricing_rules WHERE is_active QUALIFY id = min(id) OVER (PARTITION BY category)) r
          USING (category))

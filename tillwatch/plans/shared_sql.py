@@ -74,7 +74,8 @@ NEW_SALES = f"(SELECT * FROM {FIRST_PAYLOADS} WHERE id NOT IN (SELECT id FROM st
 PENDING_SALES = "(SELECT * FROM stored_transactions WHERE processed_at IS NULL)"
 
 REQUESTED_SALES = """(
-    SELECT * FROM stored_transactions WHERE id IN (SELECT transaction_id FROM validation_requests))"""
+    SELECT * FROM stored_transactions
+    WHERE id IN (SELECT transaction_id FROM validation_requests))"""
 
 ORIGINAL_FINDINGS = """(
     SELECT * FROM leakage_findings
@@ -162,7 +163,8 @@ def discount_issues(uses: str, rules: str = "discount_rules", counter: str = "cu
     FROM (SELECT *, unnest(raised) AS leakage_type
           FROM (SELECT u.*,
                        gross_amount - net_to_seller - commission_amount - CASE discount_type
-                           WHEN 'percentage' THEN gross_amount::DECIMAL(20,2) * discount_value * 0.01
+                           WHEN 'percentage'
+                           THEN gross_amount::DECIMAL(20,2) * discount_value * 0.01
                            ELSE discount_value END AS excess,
                        used_at < valid_from OR used_at > valid_until AS lapsed,
                        CASE WHEN is_active THEN [

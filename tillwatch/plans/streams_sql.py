@@ -24,7 +24,8 @@ WHERE leakage_type IS NOT NULL
 """
 
 STREAM_DISCOUNT_AUDIT = f"""
-SELECT request_id, leakage_type, transaction_id, discount_code, severity, leakage_amount, received_at
+SELECT request_id, leakage_type, transaction_id, discount_code, severity, leakage_amount,
+       received_at
 FROM {discount_issues(REQUESTED_USES)}
 """
 

@@ -10,7 +10,8 @@ from tillwatch.plans.shared_sql import (
 _VALID_DISCOUNT_EDITS = """(
     SELECT * FROM discount_rule_updates
     WHERE length(code) <= 50 AND discount_value >= 0
-      AND (discount_type = 'fixed_amount' OR discount_type = 'percentage' AND discount_value <= 100))"""
+      AND (discount_type = 'fixed_amount'
+           OR discount_type = 'percentage' AND discount_value <= 100))"""
 
 UPSERT_PRICING_RULES = f"""
 SELECT category, product_type, e.base_take_rate, e.minimum_price, maximum_price, e.is_active,

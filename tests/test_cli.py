@@ -33,3 +33,12 @@ def test_a_purge_must_be_told_what_to_delete(capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args(["job", "purge-sales", "--store-dir", "somewhere"])
     assert "--id-patterns" in capsys.readouterr().err
+
+
+def test_sql_sees_the_tables_and_views_of_a_store(spark, tmp_path):
+    store_dir, output = store_with(spark, tmp_path, STORED), str(tmp_path / "result")
+    statement = """
+        SELECT buyer_id, (SELECT count(*) FROM alert_outbox) AS alerts
+        FROM active_high_value_findings JOIN stored_transactions ON id = transaction_id"""
+    main(["sql", "--store-dir", store_dir, "--statement", statement, "--output", output], spark)
+    assert listed(spark.read.parquet(output)) == [("bob", 0)]

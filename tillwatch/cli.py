@@ -1,4 +1,4 @@
-"""The command line: ``tillwatch job|stream|query NAME [options]``.
+"""The command line: ``tillwatch job|stream|query NAME`` or ``tillwatch sql``, with options.
 
 Each command is a library function, and its options are that function's parameters.
 """
@@ -31,6 +31,7 @@ from tillwatch.jobs import (
 )
 from tillwatch.plans.catalog import QUERIES
 from tillwatch.policy import AuditPolicy
+from tillwatch.reports.views import run_sql
 from tillwatch.runtime.session import build_session
 from tillwatch.streaming import audits as audit_streams
 from tillwatch.streaming import totals
@@ -92,6 +93,7 @@ _OPTIONS: dict[Any, dict[str, Any]] = {
     str: {},
     str | None: {},
     int: {"type": int, "metavar": "N"},
+    int | None: {"type": int, "metavar": "N"},
     Decimal: {"type": Decimal},
     datetime: {"type": moment, "metavar": "TIME"},
     datetime | None: {"type": moment, "metavar": "TIME"},
@@ -116,6 +118,7 @@ def build_parser() -> argparse.ArgumentParser:
             about = inspect.getdoc(function).replace("``", "")
             command = commands.add_parser(name, help=about.splitlines()[0], description=about)
             _add_options(command, function)
+    _add_options(kinds.add_parser("sql", help="run Spark SQL over the tables of a store"), run_sql)
     return parser
 
 

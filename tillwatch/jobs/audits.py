@@ -15,6 +15,7 @@ from tillwatch.operators.constraints import (
     apply_defaults,
     check_foreign_key,
     split_checked,
+    unknown_sale_ids,
 )
 from tillwatch.operators.findings import LOSS_KEY
 from tillwatch.operators.keys import first_per_key, with_unused_ids
@@ -175,17 +176,22 @@ def quarantine_requests(store: Store, parsed: DataFrame) -> None:
 
 
 def _record_requested_issues(store: Store, uses: DataFrame, policy: AuditPolicy) -> DataFrame:
-    issues = discounts.discount_findings(uses, store.read(DISCOUNT_RULES), policy).selectExpr(
-        *FINDING_COLUMNS, "discount_code", "request_id", "received_at"
-    )
-    earliest = first_per_key(issues, LOSS_KEY, order=["received_at", "request_id"])
-    with staged(check_foreign_key(earliest, store.read(SALES))) as checked:
-        raised, without_sale = split_checked(checked)
-        dated = assign(raised, created_at="received_at")
+    rules = store.read(DISCOUNT_RULES)
+
+    def earliest_issues(chosen: DataFrame) -> DataFrame:
+        issues = discounts.discount_findings(chosen, rules, policy).selectExpr(
+            *FINDING_COLUMNS, "discount_code", "request_id", "received_at"
+        )
+        return first_per_key(issues, LOSS_KEY, order=["received_at", "request_id"])
+
+    with staged(unknown_sale_ids(uses, store.read(SALES))) as unknown_ids:
+        with_sale, without_sale = split_checked(check_foreign_key(uses, unknown_ids))
+        raised = assign(earliest_issues(with_sale), created_at="received_at")
+        refused = assign(earliest_issues(without_sale), violations=quoted(UNKNOWN_SALE))
         added, _ = side_by_side(
             store.spark,
-            lambda: record_findings(store, dated, of=raised.selectExpr("transaction_id AS id")),
-            lambda: store.append_new(ISSUES_WITHOUT_SALE, without_sale),
+            lambda: record_findings(store, raised, of=uses.selectExpr("transaction_id AS id")),
+            lambda: store.append_new(ISSUES_WITHOUT_SALE, refused),
         )
     return added
 

@@ -57,7 +57,7 @@ def purge_sales(spark: SparkSession, store_dir: str, id_patterns: Sequence[str])
 
     def purge(table: Table, sale_id: str) -> None:
         matches = like_any(sale_id, id_patterns)
-        store.rewrite(table, store.read(table).where(f"NOT {matches}"))
+        store.remove(table, matches)
         if left := store.read(table).where(matches).count():
             raise RuntimeError(f"{left} matching rows would remain in {table.name}")
 
@@ -77,11 +77,11 @@ def archive_old_records(
     cutoff = timestamp(run_at - timedelta(days=retention_days))
 
     def move(table: Table, aged: str, day: str, amount: str) -> DataFrame:
-        rows = store.read(table)
+        old = store.read(table).where(aged)
         moved, _ = side_by_side(
             spark,
-            lambda: store.append(table.archive, rows.where(aged)),
-            lambda: store.rewrite(table, rows.where(f"({aged}) IS NOT TRUE")),
+            lambda: store.append(table.archive, old),
+            lambda: store.remove(table, aged),
         )
         return moved.selectExpr(
             f"{quoted(table.name)} AS table_name",

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from tillwatch.functions.expressions import assign, case, columns, quoted
 from tillwatch.functions.times import timestamp
 from tillwatch.operators.commission import audit_commission
-from tillwatch.operators.skew import salted_join
 from tillwatch.runtime.scratch import materialize
 
 # What is measured on each sale, and the least spread that is assumed for it. Without that floor,
@@ -24,7 +23,7 @@ SIGNALS = {
     "code_use": ("IF(discount_code IS NULL, 0D, 1D)", 0.25),
 }
 
-_MARKET = ["signal", "is_recent", "category", "product_type"]
+_MARKET = ["is_recent", "category", "product_type"]
 
 
 def seller_shifts(
@@ -43,17 +42,22 @@ def seller_shifts(
     errors, and ``is_anomalous`` says whether it reaches the threshold in either direction. Both
     need ``min_sales`` sales in each period; with fewer the score is null and the flag false.
     """
-    cells = materialize(_cells(sales, rules, run_at, recent_days))
-    markets = cells.groupBy(*_MARKET).agg(*columns(market="sum(sales * level) / sum(sales)"))
-    adjusted = assign(salted_join(cells, markets, _MARKET, ["seller_id"]), offset="level - market")
+    values = _values(sales, rules, run_at, recent_days)
+    means = columns(**{f"market_{name}": f"avg({name})" for name in SIGNALS})
+    markets = materialize(values.groupBy(*_MARKET).agg(*means))
+    signals = ", ".join(f"{quoted(name)}, {name}, {name} - market_{name}" for name in SIGNALS)
+    measured = values.join(markets, _MARKET).selectExpr(
+        "seller_id", "is_recent", f"stack({len(SIGNALS)}, {signals}) AS (signal, value, offset)"
+    )
 
-    figures = {"squares": "sum(sales * (variance + offset * offset))"}
+    figures = {}
     for period, chosen in {"usual": "NOT is_recent", "recent": "is_recent"}.items():
-        weight = f"IF({chosen}, sales, 0)"
-        figures[f"{period}_sales"] = f"sum({weight})"
-        figures[f"{period}_level"] = f"try_divide(sum({weight} * level), sum({weight}))"
-        figures[f"{period}_offset"] = f"try_divide(sum({weight} * offset), sum({weight}))"
-    sellers = adjusted.groupBy("seller_id", "signal").agg(*columns(**figures))
+        figures[f"{period}_sales"] = f"count_if({chosen})"
+        figures[f"{period}_level"] = f"avg(value) FILTER (WHERE {chosen})"
+        figures[f"{period}_offset"] = f"avg(offset) FILTER (WHERE {chosen})"
+        figures[f"{period}_variance"] = f"var_pop(offset) FILTER (WHERE {chosen})"
+    groups = measured.where("value IS NOT NULL").groupBy("seller_id", "signal")
+    sellers = groups.agg(*columns(**figures))
 
     enough = f"least(usual_sales, recent_sales) >= {max(min_sales, 2)}"
     scored = assign(sellers, score=f"IF({enough}, {_shift_score()}, NULL)")
@@ -69,28 +73,22 @@ def seller_shifts(
     )
 
 
-def _cells(sales: DataFrame, rules: DataFrame, run_at: datetime, recent_days: int) -> DataFrame:
-    """The count, mean and variance of each signal per seller, product and period."""
-    clean = audit_commission(sales, rules, run_at).where("leakage_type IS NULL")
-    pairs = ", ".join(f"{quoted(name)}, {value}" for name, (value, _) in SIGNALS.items())
-    values = clean.selectExpr(
+def _values(sales: DataFrame, rules: DataFrame, run_at: datetime, recent_days: int) -> DataFrame:
+    """The signals of each sale that has a time and no commission finding."""
+    audited = audit_commission(sales.where("created_at IS NOT NULL"), rules, run_at)
+    return audited.where("leakage_type IS NULL").selectExpr(
         "seller_id",
         "category",
         "product_type",
         f"created_at >= {timestamp(run_at - timedelta(days=recent_days))} AS is_recent",
-        f"stack({len(SIGNALS)}, {pairs}) AS (signal, value)",
-    )
-    return (
-        values.where("is_recent IS NOT NULL AND value IS NOT NULL")
-        .groupBy("seller_id", *_MARKET)
-        .agg(*columns(sales="count(*)", level="avg(value)", variance="var_pop(value)"))
+        *(f"{value} AS {name}" for name, (value, _) in SIGNALS.items()),
     )
 
 
 def _shift_score() -> str:
     """The two-sample t statistic, with the spread pooled over both periods."""
-    between = "usual_sales * pow(usual_offset, 2) + recent_sales * pow(recent_offset, 2)"
-    pooled = f"(squares - ({between})) / (usual_sales + recent_sales - 2)"
+    squares = "usual_sales * usual_variance + recent_sales * recent_variance"
+    pooled = f"({squares}) / (usual_sales + recent_sales - 2)"
     floor = case((f"signal = {quoted(name)}", f"{low}D") for name, (_, low) in SIGNALS.items())
     variance = f"greatest({pooled}, pow({floor}, 2))"
     error = f"sqrt({variance} * (1 / usual_sales + 1 / recent_sales))"

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 
 from tillwatch.functions.expressions import any_of, assign, quoted
 from tillwatch.functions.times import timestamp, utc_now
-from tillwatch.operators.keys import known_keys
-from tillwatch.operators.skew import splittable
+from tillwatch.operators.keys import unseen
 from tillwatch.schema import RUN_TIME, Field, Table
 
 UNKNOWN_SALE = "unknown_transaction"
@@ -64,15 +63,21 @@ def check_constraints(rows: DataFrame, table: Table) -> DataFrame:
     return assign(cast, violations=violations(table, given, wrong_type="_lost")).drop("_lost")
 
 
-def check_foreign_key(rows: DataFrame, sales: DataFrame) -> DataFrame:
-    """Add to the ``violations`` of each row whose ``transaction_id`` is not the id of a sale."""
-    key = ["transaction_id"]
-    named = rows.select(*key).distinct()
-    known = known_keys(named, sales.selectExpr("id AS transaction_id"), key)
-    known = splittable(known.selectExpr("transaction_id", "true AS _known"))
+def unknown_sale_ids(rows: DataFrame, sales: DataFrame) -> DataFrame:
+    """Each ``transaction_id`` among the rows that is not the id of a sale, once."""
+    named = rows.select("transaction_id").distinct()
+    return unseen(named, sales.selectExpr("id AS transaction_id"), ["transaction_id"])
+
+
+def check_foreign_key(rows: DataFrame, unknown_ids: DataFrame) -> DataFrame:
+    """Add to the ``violations`` of each row that names one of the ``unknown_sale_ids``.
+
+    Those are usually few. Write them down first, and Spark can see that and broadcast them.
+    """
+    unknown = unknown_ids.selectExpr("transaction_id", f"{quoted(UNKNOWN_SALE)} AS _label")
     earlier = "nullif(violations, '')" if "violations" in rows.columns else "NULL"
-    labels = f"concat_ws(',', {earlier}, IF(_known, NULL, {quoted(UNKNOWN_SALE)}))"
-    return assign(rows.join(known, key, "left"), violations=labels).drop("_known")
+    labelled = rows.join(unknown, "transaction_id", "left")
+    return assign(labelled, violations=f"concat_ws(',', {earlier}, _label)").drop("_label")
 
 
 def split_checked(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

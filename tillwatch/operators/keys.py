@@ -22,18 +22,14 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return rows.groupBy(*key).agg(*columns(first=first)).selectExpr(*key, "first.*")
 
 
-def known_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The distinct keys of the rows that also occur in ``stored``.
+def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Of rows with distinct keys, those whose key is not that of a ``stored`` row.
 
-    Looking from the stored side lets Spark broadcast the keys of a small batch and apply them
-    first, so that a huge table is scanned but not shuffled.
+    Looking from the stored side first lets Spark broadcast the keys of a small batch, so that a
+    huge table is scanned but not shuffled.
     """
-    return stored.select(*key).distinct().join(rows.select(*key), list(key), "left_semi")
-
-
-def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Of rows with distinct keys, those whose key does not occur in ``stored``."""
-    return rows.join(known_keys(rows, stored, key), list(key), "left_anti")
+    taken = stored.select(*key).join(rows.select(*key), list(key), "left_semi")
+    return rows.join(taken, list(key), "left_anti")
 
 
 def overlay(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -1,0 +1,30 @@
+"""The tables and two standing views, made available to Spark SQL."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillwatch.reports.findings import active_high_value
+from tillwatch.reports.lookups import recent_daily_stats
+from tillwatch.sources.store import Store
+from tillwatch.tables import FINDINGS, SALES, STORE_TABLES, SUMMARIES
+
+
+def define_views(
+    sales: DataFrame, findings: DataFrame, summaries: DataFrame, run_at: datetime
+) -> None:
+    """Define ``active_high_value_findings`` and ``recent_daily_stats`` in the session."""
+    active_high_value(findings, sales).createOrReplaceTempView("active_high_value_findings")
+    recent_daily_stats(summaries, run_at).createOrReplaceTempView("recent_daily_stats")
+
+
+def run_sql(spark: SparkSession, store_dir: str, statement: str, run_at: datetime) -> DataFrame:
+    """Run Spark SQL over the tables of a store and its two views, as they are at this moment."""
+    store = Store(spark, store_dir)
+    for table in STORE_TABLES:
+        if store.has(table) or table.starts_empty:
+            store.read(table).createOrReplaceTempView(table.name)
+    define_views(store.read(SALES), store.read(FINDINGS), store.read(SUMMARIES), run_at)
+    return spark.sql(statement)

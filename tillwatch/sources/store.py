@@ -15,6 +15,7 @@ from datetime import datetime
 from functools import reduce
 from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.expressions import assign
@@ -66,9 +67,8 @@ class Store:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = files.absolute(spark, root)
-        _, self._opened = self._latest_list()
-        self._tables = dict(self._opened)
         self._bases: dict[str, DataFrame] = {}
+        self.refresh()
 
     def __enter__(self) -> Store:
         return self
@@ -77,6 +77,13 @@ class Store:
         if error_type is None:
             self.commit()
 
+    def refresh(self) -> None:
+        """Forget uncommitted writes and catch up with other jobs, without listing files again."""
+        _, self._opened = self._latest_list()
+        self._tables = dict(self._opened)
+        current = {folders.base for folders in self._opened.values()}
+        self._bases = {folder: rows for folder, rows in self._bases.items() if folder in current}
+
     def has(self, table: Table) -> bool:
         return table.name in self._tables
 
@@ -91,9 +98,12 @@ class Store:
     def verify(self, table: Table) -> None:
         """Fail unless a table's files have its declared columns, which else would read as null."""
         base = self.folders(table).base
-        if base is None or not self._base(table, base, None).inputFiles():
-            return
-        present = set(self.spark.read.parquet(base).columns)
+        try:
+            present = self.spark.read.parquet(base).columns if base else table.columns
+        except AnalysisException as error:
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                return  # A partitioned table without rows has no files.
+            raise MissingTable(f"the files of {table.name} at {base} cannot be read") from error
         absent = [f.name for f in table.fields if not f.derived and f.name not in present]
         if absent:
             raise MissingColumns(f"{table.name} at {base} has no column {', '.join(absent)}")
@@ -146,14 +156,22 @@ class Store:
         self._tables[table.name] = replace(folders, changed=(*folders.changed, folder))
         return self._scan(table.stored_schema, folder)
 
-    def rewrite(self, table: Table, rows: DataFrame) -> None:
-        """Make the rows the whole table. A busy day is spread over files of an even size."""
+    def rewrite(self, table: Table, rows: DataFrame, regroup: bool = True) -> None:
+        """Make the rows the whole table. ``regroup`` shuffles them into even files for each day."""
         rows = _conformed(rows, table)
         partitions = [_DAY] if table.dated_by else []
         if table.dated_by:
             rows = assign(rows, **{_DAY: f"CAST({table.dated_by} AS date)"})
-        folder = self._write(table, rows.hint("rebalance", *partitions), *partitions)
-        self._tables[table.name] = Folders(base=folder)
+        if regroup:
+            rows = rows.hint("rebalance", *partitions)
+        self._tables[table.name] = Folders(base=self._write(table, rows, *partitions))
+
+    def remove(self, table: Table, condition: str) -> None:
+        """Rewrite a table without some rows. One that is laid out by day needs no shuffle."""
+        base = self.folders(table).base
+        is_by_day = base is not None and _DAY in self._listed(table, base).columns
+        kept = self.read(table).where(f"({condition}) IS NOT TRUE")
+        self.rewrite(table, kept, regroup=not is_by_day)
 
     def commit(self) -> None:
         """Show all writes to other readers in one step."""
@@ -208,10 +226,13 @@ class Store:
             for name, entry in listed.items()
         }
 
-    def _base(self, table: Table, folder: str, days: Days | None) -> DataFrame:
+    def _listed(self, table: Table, folder: str) -> DataFrame:
         if folder not in self._bases:
             self._bases[folder] = self._scan(table.stored_schema, folder)
-        rows = self._bases[folder]
+        return self._bases[folder]
+
+    def _base(self, table: Table, folder: str, days: Days | None) -> DataFrame:
+        rows = self._listed(table, folder)
         if days and _DAY in rows.columns:
             rows = rows.where(f"{_DAY} BETWEEN DATE '{days.first}' AND DATE '{days.last}'")
         return rows.drop(_DAY)

@@ -21,7 +21,7 @@ def into_store(
 ) -> StreamingQuery:
     """Run a step on each micro-batch and commit its writes together.
 
-    The store is opened anew for every batch, which is how rule edits reach a running stream. Spark
+    The store is refreshed for every batch, which is how rule edits reach a running stream. Spark
     replays the last batch after a stop, so a step must add nothing when it sees its rows again.
 
     Args:
@@ -29,13 +29,14 @@ def into_store(
         interval: how often to look for input, such as ``"5 minutes"``. Without one, the stream
             works off what is there and ends.
     """
+    store = Store(stream.sparkSession, store_dir)
 
     def write(batch: DataFrame, _: int) -> None:
         for attempt in range(1, COMMIT_ATTEMPTS + 1):
+            store.refresh()
+            step(store, batch)
             try:
-                with Store(batch.sparkSession, store_dir) as store:
-                    step(store, batch)
-                return
+                return store.commit()
             except ConcurrentWrite:
                 if attempt == COMMIT_ATTEMPTS:
                     raise

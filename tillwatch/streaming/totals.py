@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.operators import code_usage, summaries
 from tillwatch.runtime.scratch import staged
+from tillwatch.runtime.session import shuffle_partitions
 from tillwatch.sources.folders import stream_table
 from tillwatch.sources.store import Store
 from tillwatch.streaming.sink import into_store
@@ -19,21 +20,36 @@ from tillwatch.tables import CODE_COUNTERS, DAILY_TOTALS, DISCOUNT_RULES, SALES
 
 
 def start_daily_totals(
-    spark: SparkSession, input_dir: str, store_dir: str, interval: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    store_dir: str,
+    interval: str | None = None,
+    state_partitions: int = 4,
 ) -> StreamingQuery:
-    """Keep one current row per day in ``daily_totals``. A late sale corrects its own day."""
+    """Keep one current row per day in ``daily_totals``. A late sale corrects its own day.
+
+    There are few days at any volume, so a few ``state_partitions`` are enough.
+    """
 
     def save(store: Store, days: DataFrame) -> None:
         store.upsert(DAILY_TOTALS, days)
 
     totals = summaries.sale_totals(stream_table(spark, input_dir, SALES))
-    return into_store(totals, store_dir, "daily_totals", save, interval)
+    with shuffle_partitions(spark, state_partitions):
+        return into_store(totals, store_dir, "daily_totals", save, interval)
 
 
 def start_discount_usage(
-    spark: SparkSession, input_dir: str, store_dir: str, interval: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    store_dir: str,
+    interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Keep one current row per known code in ``discount_counters``, with its uses over the cap."""
+    """Keep one current row per known code in ``discount_counters``, with its uses over the cap.
+
+    ``state_partitions`` is fixed at the first start, by default to the cluster's number of cores.
+    """
 
     def save(store: Store, touched: DataFrame) -> None:
         # State is saved only where a batch is read to its end, which a join would not guarantee.
@@ -41,4 +57,5 @@ def start_discount_usage(
             store.upsert(CODE_COUNTERS, code_usage.counters(counted, store.read(DISCOUNT_RULES)))
 
     counts = code_usage.count_uses(stream_table(spark, input_dir, SALES))
-    return into_store(counts, store_dir, "discount_usage", save, interval)
+    with shuffle_partitions(spark, state_partitions or spark.sparkContext.defaultParallelism):
+        return into_store(counts, store_dir, "discount_usage", save, interval)

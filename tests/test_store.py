@@ -55,7 +55,7 @@ def test_writes_are_seen_by_others_only_after_the_commit(spark, root, sales):
     assert earlier.count() == 3
 
 
-def test_of_two_jobs_on_one_table_the_slower_saves_nothing(spark, root, sales):
+def test_of_two_jobs_that_append_to_one_table_the_slower_saves_nothing(spark, root, sales):
     slower = Store(spark, root)
     slower.append(SALES, sales(sale("slower")))
     with Store(spark, root) as faster:
@@ -65,6 +65,26 @@ def test_of_two_jobs_on_one_table_the_slower_saves_nothing(spark, root, sales):
     assert stored(spark, root, SALES, "id") == [("a",), ("b",), ("c",), ("faster",)]
 
 
+@pytest.mark.parametrize("write", [Store.upsert, Store.rewrite])
+def test_a_long_job_keeps_the_rows_appended_while_it_ran(spark, root, sales, write):
+    with Store(spark, root) as slower:
+        write(slower, SALES, sales(sale("a", buyer_id="changed"), sale("b"), sale("c")))
+        with Store(spark, root) as faster:
+            faster.append(SALES, sales(sale("d")))
+    buyers = dict(stored(spark, root, SALES, "id", "buyer_id"))
+    assert buyers == {"a": "changed", "b": "bob", "c": "bob", "d": "bob"}
+
+
+def test_a_change_cannot_bring_back_a_row_removed_meanwhile(spark, root, sales):
+    slower = Store(spark, root)
+    slower.upsert(SALES, sales(sale("a", buyer_id="changed")))
+    with Store(spark, root) as faster:
+        faster.remove(SALES, f"created_at = '{YESTERDAY}'")
+    with pytest.raises(ConcurrentWrite):
+        slower.commit()
+    assert stored(spark, root, SALES, "id") == [("b",), ("c",)]
+
+
 def test_jobs_on_different_tables_do_not_disturb_each_other(spark, root, sales):
     with Store(spark, root) as slower:
         slower.rewrite(FINDINGS, apply_defaults(frame(spark, FINDINGS, [finding()]), FINDINGS))

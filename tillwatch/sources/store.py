@@ -175,18 +175,13 @@ class Store:
 
     def commit(self) -> None:
         """Show all writes to other readers in one step."""
-        written = {
-            name: folders
-            for name, folders in self._tables.items()
-            if folders != self._opened.get(name)
-        }
+        written = [name for name, now in self._tables.items() if now != self._opened.get(name)]
         if not written:
             return
-        number, latest = self._latest_list()
-        clashes = sorted(name for name in written if latest.get(name) != self._opened.get(name))
-        if clashes:
-            raise ConcurrentWrite(f"another job has changed {', '.join(clashes)}")
-        tables = latest | written
+        number, tables = self._latest_list()
+        for name in written:
+            before, theirs = self._opened.get(name, Folders()), tables.get(name, Folders())
+            tables[name] = _reconciled(name, before, self._tables[name], theirs)
         text = json.dumps({name: asdict(folders) for name, folders in tables.items()}, indent=1)
         try:
             files.write_new_text(self.spark, _list_path(self.root, number + 1), text)
@@ -259,6 +254,20 @@ def is_store(spark: SparkSession, folder: str) -> bool:
     return files.exists(spark, _list_path(folder, 1))
 
 
+def _reconciled(name: str, before: Folders, ours: Folders, theirs: Folders) -> Folders:
+    """Our table with the rows that others have appended meanwhile, so a stream blocks no job.
+
+    Two appends do clash, since each chose its new keys and ids without knowing the other's.
+    """
+    if theirs == before:
+        return ours
+    appended = theirs.added[len(before.added) :]
+    they_only_appended = theirs == replace(before, added=before.added + appended)
+    if not they_only_appended or set(ours.added) - set(before.added):
+        raise ConcurrentWrite(f"another job has changed {name}")
+    return replace(ours, added=ours.added + appended)
+
+
 def _list_path(root: str, number: int) -> str:
     return f"{root}/_contents/{number:010d}.json"
 

@@ -217,6 +217,13 @@ def test_each_round_takes_the_next_findings_and_starts_with_the_first_member(spa
     assert len(stored(spark, store_dir, TASK_OUTBOX, "finding_id")) == 4
 
 
+def test_a_round_by_priority_prefers_a_small_critical_loss(spark, tmp_path):
+    findings = [finding(1, "9", severity="low"), finding(2, "1", severity="critical")]
+    store_dir = store_with(spark, tmp_path, {**STORED, FINDINGS: findings})
+    assigned = recovery.assign_findings(spark, store_dir, NOW, limit=1, by_priority=True)
+    assert listed(assigned, "finding_id", "priority_score") == [(2, 10)]
+
+
 def test_an_empty_team_fails_the_round_before_any_write(spark, tmp_path, monkeypatch):
     store_dir = store_with(spark, tmp_path, {**STORED, tables.TEAM: []})
     monkeypatch.setattr("pyspark.sql.DataFrameWriter.parquet", pytest.fail)

@@ -10,8 +10,9 @@ from tests.rows import DAY, NOW, YESTERDAY, arrow_table, finding, frame, listed,
 from tillwatch.functions.times import Days, utc_now
 from tillwatch.operators.constraints import apply_defaults
 from tillwatch.runtime.scratch import materialize, shared_folder, staged
+from tillwatch.sources.contents import ConcurrentWrite
 from tillwatch.sources.folders import read_table, trial_store
-from tillwatch.sources.store import ConcurrentWrite, MissingColumns, MissingTable, Store
+from tillwatch.sources.store import MissingColumns, MissingTable, Store
 from tillwatch.tables import ALERT_OUTBOX, FINDINGS, SALES
 
 

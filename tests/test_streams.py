@@ -25,8 +25,9 @@ from tests.shop import STORED
 from tillwatch import tables
 from tillwatch.jobs import rules
 from tillwatch.operators.marks import all_findings
+from tillwatch.sources.contents import ConcurrentWrite
 from tillwatch.sources.folders import read_tables, stream_table
-from tillwatch.sources.store import ConcurrentWrite, Store
+from tillwatch.sources.store import Store
 from tillwatch.streaming import audits, totals
 from tillwatch.tables import ALERT_OUTBOX, DISCOUNT_REQUESTS, FINDINGS, POSTS, SALES
 

@@ -92,6 +92,7 @@ def policy_file(path: str) -> AuditPolicy:
 _OPTIONS: dict[Any, dict[str, Any]] = {
     str: {},
     str | None: {},
+    bool: {"action": "store_true"},
     int: {"type": int, "metavar": "N"},
     int | None: {"type": int, "metavar": "N"},
     Decimal: {"type": Decimal},

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +12,7 @@ from tillwatch.jobs.recovery import assign_round
 from tillwatch.jobs.reporting import rebuild_summaries
 from tillwatch.operators import messages
 from tillwatch.operators.findings import LOSS_KEY
-from tillwatch.operators.recovery import ROUND_SIZE
+from tillwatch.operators.recovery import ROUND_SIZE, recovery_queue
 from tillwatch.policy import DEFAULT_POLICY, AuditPolicy
 from tillwatch.reports.findings import with_day_totals
 from tillwatch.runtime.threads import side_by_side
@@ -40,7 +41,9 @@ def audit_end_to_end(
         store.upsert(REPORT_OUTBOX, messages.reports(days, policy.dashboard_url))
 
     def hand_out() -> None:
-        assign_round(store, run_at, ROUND_SIZE, policy, ties_by=LOSS_KEY)
+        # The ids of findings made in one batch are in no order, so they cannot break ties.
+        queue_of = partial(recovery_queue, ties_by=LOSS_KEY)
+        assign_round(store, queue_of, run_at, ROUND_SIZE, policy)
 
     with Store(spark, store_dir) as store:
         capture_and_audit(store, read_table(spark, input_dir, POSTS), run_at, policy)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,14 +39,17 @@ def assign_findings(
     store_dir: str,
     run_at: datetime,
     limit: int = ROUND_SIZE,
+    by_priority: bool = False,
     policy: AuditPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Hand the largest waiting findings to the team in turn. Returns the assignments.
 
-    The run time names the round: running it again returns the same assignments and makes no more.
+    ``by_priority`` weighs each loss by its severity first. The run time names the round: running
+    it again returns the same assignments and makes no more.
     """
+    queue_of = recovery.priority_queue if by_priority else recovery.recovery_queue
     with Store(spark, store_dir) as store:
-        return assign_round(store, run_at, limit, policy)
+        return assign_round(store, queue_of, run_at, limit, policy)
 
 
 def apply_status_changes(spark: SparkSession, input_dir: str, store_dir: str) -> DataFrame:
@@ -81,17 +84,17 @@ def reset_assignments(spark: SparkSession, store_dir: str, id_patterns: Sequence
 
 def assign_round(
     store: Store,
+    queue_of: Callable[[DataFrame, int], DataFrame],
     run_at: datetime,
     limit: int,
     policy: AuditPolicy,
-    ties_by: Sequence[str] = ("id",),
 ) -> DataFrame:
     """Assign one round with a task message per finding, unless that round is on record."""
     if store.has(ASSIGNMENTS):
         recorded = store.read(ASSIGNMENTS).where(f"assigned_at = {timestamp(run_at)}")
         if not recorded.isEmpty():
             return recorded
-    queue = recovery.recovery_queue(store.read(FINDINGS), limit, ties_by)
+    queue = queue_of(store.read(FINDINGS), limit)
     with staged(recovery.assign_in_turn(queue, store.read(TEAM), run_at, limit)) as assigned:
         recorded, _, _ = side_by_side(
             store.spark,

@@ -1,0 +1,114 @@
+"""A store's table of contents: numbered JSON files that say which folders make up each table.
+
+The file with the highest number is the present state. None is ever changed.
+"""
+
+from __future__ import annotations
+
+import json
+from bisect import bisect_left
+from dataclasses import asdict, dataclass, replace
+from datetime import datetime
+
+from pyspark.sql import SparkSession
+
+from tillwatch.runtime import files
+
+
+class ConcurrentWrite(RuntimeError):
+    """Another job changed the same table first. Nothing was saved, so the job can run again."""
+
+
+@dataclass(frozen=True)
+class Folders:
+    """Where the rows of one table lie: its last full copy, later new rows and later changes."""
+
+    base: str | None = None
+    added: tuple[str, ...] = ()
+    changed: tuple[str, ...] = ()
+
+    @property
+    def paths(self) -> tuple[str, ...]:
+        return (*filter(None, [self.base]), *self.added, *self.changed)
+
+    @property
+    def increments(self) -> int:
+        return len(self.added) + len(self.changed)
+
+
+Contents = dict[str, Folders]
+
+
+def is_store(spark: SparkSession, folder: str) -> bool:
+    """True if a job has committed to a store in this folder."""
+    return files.exists(spark, _path(folder, 1))
+
+
+def load_contents(spark: SparkSession, root: str) -> Contents:
+    """The folders of each table, by its name. A new store has none."""
+    return _read(spark, root, _last_number(spark, root))
+
+
+def save_contents(spark: SparkSession, root: str, before: Contents, after: Contents) -> None:
+    """Record how a job has changed the contents that it loaded, beside what others did since."""
+    written = [name for name, folders in after.items() if folders != before.get(name)]
+    if not written:
+        return
+    number = _last_number(spark, root)
+    tables = _read(spark, root, number)
+    for name in written:
+        loaded, theirs = before.get(name, Folders()), tables.get(name, Folders())
+        tables[name] = _reconciled(name, loaded, after[name], theirs)
+    text = json.dumps({name: asdict(folders) for name, folders in tables.items()}, indent=1)
+    try:
+        files.write_new_text(spark, _path(root, number + 1), text)
+    except FileExistsError as error:
+        raise ConcurrentWrite("another job has committed at the same moment") from error
+
+
+def paths_in_use(spark: SparkSession, root: str, since: datetime) -> set[str]:
+    """The folders that have been part of a table at any time since a moment."""
+    used: set[str] = set()
+    for number in range(_last_number(spark, root), 0, -1):
+        used.update(path for table in _read(spark, root, number).values() for path in table.paths)
+        if files.modified_at(spark, _path(root, number)) < since:
+            break
+    return used
+
+
+def _reconciled(name: str, before: Folders, ours: Folders, theirs: Folders) -> Folders:
+    """Our table with the rows that others have appended meanwhile, so a stream blocks no job.
+
+    Two appends do clash, since each chose its new keys and ids without knowing the other's.
+    """
+    if theirs == before:
+        return ours
+    appended = theirs.added[len(before.added) :]
+    they_only_appended = theirs == replace(before, added=before.added + appended)
+    if not they_only_appended or set(ours.added) - set(before.added):
+        raise ConcurrentWrite(f"another job has changed {name}")
+    return replace(ours, added=ours.added + appended)
+
+
+def _last_number(spark: SparkSession, root: str) -> int:
+    """Numbers run from 1 without gaps, so a few probes find the last however many there are."""
+
+    def is_free(number: int) -> bool:
+        return not files.exists(spark, _path(root, number))
+
+    free = 1
+    while not is_free(free):
+        free *= 2
+    return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
+
+
+def _read(spark: SparkSession, root: str, number: int) -> Contents:
+    listed = json.loads(files.read_text(spark, _path(root, number))) if number else {}
+    return {
+        name: Folders(entry["base"], tuple(entry["added"]), tuple(entry["changed"]))
+        for name, entry in listed.items()
+    }
+
+
+def _path(root: str, number: int) -> str:
+    return f"{root}/_contents/{number:010d}.json"

@@ -8,7 +8,8 @@ from tillwatch.functions.times import Days
 from tillwatch.runtime import files
 from tillwatch.runtime.scratch import fresh_folder
 from tillwatch.schema import Table
-from tillwatch.sources.store import Folders, Store, is_store
+from tillwatch.sources.contents import Folders, is_store
+from tillwatch.sources.store import Store
 
 # A stream works off a large backlog in batches of about this size, so a stop loses little work.
 BATCH_BYTES = 64 * 1024**3

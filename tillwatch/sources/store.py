@@ -8,9 +8,7 @@ or deleted, so a DataFrame keeps its rows and Spark can recompute any lost parti
 
 from __future__ import annotations
 
-import json
-from bisect import bisect_left
-from dataclasses import asdict, dataclass, replace
+from dataclasses import replace
 from datetime import datetime
 from functools import reduce
 from uuid import uuid4
@@ -23,6 +21,7 @@ from tillwatch.functions.times import Days
 from tillwatch.operators.keys import first_per_key, overlay, unseen
 from tillwatch.runtime import files
 from tillwatch.schema import Table
+from tillwatch.sources.contents import Folders, load_contents, paths_in_use, save_contents
 
 _DAY = "created_on"
 _REVISION = "revision"
@@ -36,27 +35,6 @@ class MissingColumns(LookupError):
     """The files of a table lack columns that it declares."""
 
 
-class ConcurrentWrite(RuntimeError):
-    """Another job changed the same table first. Nothing was saved, so the job can run again."""
-
-
-@dataclass(frozen=True)
-class Folders:
-    """Where the rows of one table lie: its last full copy, later new rows and later changes."""
-
-    base: str | None = None
-    added: tuple[str, ...] = ()
-    changed: tuple[str, ...] = ()
-
-    @property
-    def paths(self) -> tuple[str, ...]:
-        return (*filter(None, [self.base]), *self.added, *self.changed)
-
-    @property
-    def increments(self) -> int:
-        return len(self.added) + len(self.changed)
-
-
 class Store:
     """The store as it was when opened, together with what has been written through this object.
 
@@ -79,18 +57,21 @@ class Store:
 
     def refresh(self) -> None:
         """Forget uncommitted writes and catch up with other jobs, without listing files again."""
-        _, self._opened = self._latest_list()
+        self._opened = load_contents(self.spark, self.root)
         self._tables = dict(self._opened)
         current = {folders.base for folders in self._opened.values()}
         self._bases = {folder: rows for folder, rows in self._bases.items() if folder in current}
 
     def has(self, table: Table) -> bool:
+        """True if the table has been created or written."""
         return table.name in self._tables
 
     def has_files(self, table: Table) -> bool:
+        """False if the table is known to be empty without reading it."""
         return bool(self.folders(table).paths)
 
     def folders(self, table: Table) -> Folders:
+        """Where the rows of a table lie."""
         if not self.has(table) and not table.starts_empty:
             raise MissingTable(f"the store at {self.root} has no table {table.name}")
         return self._tables.get(table.name, Folders())
@@ -175,51 +156,14 @@ class Store:
 
     def commit(self) -> None:
         """Show all writes to other readers in one step."""
-        written = [name for name, now in self._tables.items() if now != self._opened.get(name)]
-        if not written:
-            return
-        number, tables = self._latest_list()
-        for name in written:
-            before, theirs = self._opened.get(name, Folders()), tables.get(name, Folders())
-            tables[name] = _reconciled(name, before, self._tables[name], theirs)
-        text = json.dumps({name: asdict(folders) for name, folders in tables.items()}, indent=1)
-        try:
-            files.write_new_text(self.spark, _list_path(self.root, number + 1), text)
-        except FileExistsError as error:
-            raise ConcurrentWrite("another job has committed at the same moment") from error
-        self._opened, self._tables = tables, dict(tables)
+        save_contents(self.spark, self.root, self._opened, self._tables)
+        self.refresh()
 
     def unused_folders(self, since: datetime) -> list[str]:
-        """The store's folders that are older than a moment and in no list current since then."""
-        number, _ = self._latest_list()
-        used: set[str] = set()
-        while number > 0:
-            used.update(path for table in self._list(number).values() for path in table.paths)
-            if files.modified_at(self.spark, _list_path(self.root, number)) < since:
-                break
-            number -= 1
+        """The store's folders that are older than a moment and in no table since then."""
         written = files.matching(self.spark, f"{self.root}/[a-z]*/{'[0-9a-f]' * 32}")
-        unlisted = sorted(set(written) - used)
-        return [folder for folder in unlisted if files.modified_at(self.spark, folder) < since]
-
-    def _latest_list(self) -> tuple[int, dict[str, Folders]]:
-        """Lists are numbered from 1 without gaps, so a few probes find the last of any number."""
-
-        def is_free(number: int) -> bool:
-            return not files.exists(self.spark, _list_path(self.root, number))
-
-        free = 1
-        while not is_free(free):
-            free *= 2
-        number = bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
-        return number, self._list(number) if number else {}
-
-    def _list(self, number: int) -> dict[str, Folders]:
-        listed = json.loads(files.read_text(self.spark, _list_path(self.root, number)))
-        return {
-            name: Folders(entry["base"], tuple(entry["added"]), tuple(entry["changed"]))
-            for name, entry in listed.items()
-        }
+        unused = sorted(set(written) - paths_in_use(self.spark, self.root, since))
+        return [folder for folder in unused if files.modified_at(self.spark, folder) < since]
 
     def _listed(self, table: Table, folder: str) -> DataFrame:
         if folder not in self._bases:
@@ -230,7 +174,7 @@ class Store:
         rows = self._listed(table, folder)
         if days and _DAY in rows.columns:
             rows = rows.where(f"{_DAY} BETWEEN DATE '{days.first}' AND DATE '{days.last}'")
-        return rows.drop(_DAY)
+        return rows.selectExpr(*table.columns)
 
     def _latest_changes(self, table: Table, folders: tuple[str, ...]) -> DataFrame:
         if len(folders) == 1:
@@ -249,29 +193,6 @@ class Store:
         return folder
 
 
-def is_store(spark: SparkSession, folder: str) -> bool:
-    """True if a job has committed to a store in this folder."""
-    return files.exists(spark, _list_path(folder, 1))
-
-
-def _reconciled(name: str, before: Folders, ours: Folders, theirs: Folders) -> Folders:
-    """Our table with the rows that others have appended meanwhile, so a stream blocks no job.
-
-    Two appends do clash, since each chose its new keys and ids without knowing the other's.
-    """
-    if theirs == before:
-        return ours
-    appended = theirs.added[len(before.added) :]
-    they_only_appended = theirs == replace(before, added=before.added + appended)
-    if not they_only_appended or set(ours.added) - set(before.added):
-        raise ConcurrentWrite(f"another job has changed {name}")
-    return replace(ours, added=ours.added + appended)
-
-
-def _list_path(root: str, number: int) -> str:
-    return f"{root}/_contents/{number:010d}.json"
-
-
 def _conformed(rows: DataFrame, table: Table) -> DataFrame:
     return rows.selectExpr(
         *(f"CAST({field.name} AS {field.stored_type}) AS {field.name}" for field in table.fields)

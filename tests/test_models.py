@@ -8,14 +8,15 @@ from random import Random
 import numpy as np
 import pytest
 
-from tests.rows import DAY, NOW, frame, listed, pricing_rule, sale
+from tests.rows import DAY, NOW, finding, frame, listed, pricing_rule, sale
 from tillwatch.functions.expressions import assign
 from tillwatch.models.leak_risk import score_sales
 from tillwatch.models.rate_model import RateModel
+from tillwatch.models.recovery_likelihood import score_findings
 from tillwatch.models.seller_anomalies import seller_shifts
 from tillwatch.plans import predictions
 from tillwatch.sources.folders import read_table
-from tillwatch.tables import PRICING_RULES, SALES
+from tillwatch.tables import FINDINGS, PRICING_RULES, SALES
 
 CUTOFF = datetime(2025, 6, 1)
 
@@ -80,6 +81,76 @@ def test_recovery_scores_rank_later_findings_well_and_say_so(spark, example_dir,
         assert expected == pytest.approx(probability * float(amount))
 
 
+def test_risk_scores_recover_planted_rates(spark, tmp_path):
+    draw, rates = Random(7), {"careless": 0.6, "": 0.3, "careful": 0.05}
+    history = [
+        sale(
+            f"{seller}{number}",
+            seller_id=seller,
+            buyer_id=f"only once {seller}{number}",
+            is_free_trial=draw.choice([None, False]),
+            has_leakage=draw.random() < rate,
+            created_at=CUTOFF - DAY,
+            processed_at=NOW,
+        )
+        for seller, rate in rates.items()
+        for number in range(1000)
+    ]
+    later = [sale(seller, seller_id=seller, created_at=None) for seller in rates]
+    scores = score_sales(frame(spark, SALES, history + later), CUTOFF, str(tmp_path))
+    assert dict(listed(scores, "id", "risk_score")) == pytest.approx(rates, abs=0.05)
+
+
+def test_recovery_scores_cover_orphans_open_cases_and_unseen_types(spark, tmp_path):
+    outcomes = {"pays": ["recovered"] * 9 + ["written_off"], "stalls": ["written_off"] * 10}
+    cases = [(sale_id, status) for sale_id, ends in outcomes.items() for status in ends * 20]
+    closed = [
+        finding(number, transaction_id=sale_id, status=status, created_at=CUTOFF - DAY)
+        for number, (sale_id, status) in enumerate(cases)
+    ]
+    others = [
+        finding(-3, transaction_id="pays", status=None, created_at=CUTOFF - DAY),
+        finding(-2, "-4", transaction_id="gone", leakage_type=""),
+        finding(-1, transaction_id="stalls", status="recovered", created_at=None),
+    ]
+    sales = frame(spark, SALES, [sale(name, seller_id=name) for name in outcomes])
+    scores = score_findings(frame(spark, FINDINGS, closed + others), sales, CUTOFF, str(tmp_path))
+    pays, orphan, stalls = scores.orderBy("finding_id").collect()
+    assert (pays.label, orphan.label, stalls.label) == (None, None, True)
+    assert pays.recovery_probability > 0.8 > orphan.recovery_probability > 0.1
+    assert stalls.recovery_probability < 0.1
+    assert orphan.expected_recovery < 0
+
+
+def test_a_shift_score_is_the_t_statistic_of_prices_against_the_market(spark):
+    draw = Random(8)
+    prices = {
+        (seller, age): np.array([draw.randrange(1, 500) for _ in range(draw.randrange(5, 30))])
+        for seller in ("a", "A", "")
+        for age in (1, 60)
+    }
+    sales = [
+        sale(gross=int(price), commission="0", seller_id=seller, created_at=NOW - age * DAY)
+        for (seller, age), group in prices.items()
+        for price in group
+    ]
+    sales += [sale(gross="0", commission="0", seller_id="a"), sale(seller_id="a", created_at=None)]
+
+    def offsets(seller, age):
+        market = np.concatenate([group for (_, when), group in prices.items() if when == age])
+        return np.log(prices[seller, age]) - np.log(market).mean()
+
+    expected = {}
+    for seller, _ in prices:
+        new, old = offsets(seller, 1), offsets(seller, 60)
+        pooled = (new.var() * new.size + old.var() * old.size) / (new.size + old.size - 2)
+        error = np.sqrt(pooled / new.size + pooled / old.size)
+        expected[seller] = (new.mean() - old.mean()) / error
+    shifts = seller_shifts(frame(spark, SALES, sales), frame(spark, PRICING_RULES, []), NOW)
+    scores = listed(shifts.where("signal = 'log_price'"), "seller_id", "shift_score")
+    assert dict(scores) == pytest.approx(expected)
+
+
 def test_only_sellers_who_change_against_the_market_are_flagged(spark):
     """Every price doubles in the recent period, and three sellers change on top of that."""
     draw, sales = Random(6), []

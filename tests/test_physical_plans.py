@@ -4,7 +4,15 @@ import re
 
 import pytest
 
+from tests.rows import NOW
+from tillwatch.operators import commission, ingest, marks, messages
 from tillwatch.plans.catalog import QUERIES
+from tillwatch.sources.exports import read_export
+from tillwatch.sources.folders import read_tables
+from tillwatch.tables import DISCOUNT_RULES, POSTS, PRICING_RULES, SALES
+
+# The JVM only interprets a method with more bytes than this.
+LARGEST_COMPILED_METHOD = 8000
 
 
 @pytest.fixture
@@ -71,3 +79,20 @@ def test_a_popular_code_is_split_when_the_rules_are_too_large_to_broadcast(plan_
     plan = plan_of("discount_request_verdicts", run=True)
     assert "Broadcast" not in plan
     assert "skew=true" in plan
+
+
+def test_the_widest_projections_stay_small_enough_to_be_compiled(
+    spark, example_dir, tmp_path, configure, capsys
+):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    tables = (SALES, PRICING_RULES, DISCOUNT_RULES, POSTS)
+    sales, pricing, codes, posts = read_tables(spark, example_dir, *tables)
+    for rows in (
+        marks.all_findings(sales, pricing, codes, NOW),
+        messages.alerts(commission.commission_findings(sales, pricing, NOW)),
+        ingest.parse_posts(posts).where("violations != ''"),
+        read_export(spark, str(tmp_path), NOW),
+    ):
+        rows.explain("codegen")
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+        assert 0 < max(map(int, sizes)) < LARGEST_COMPILED_METHOD

@@ -19,10 +19,11 @@ def assign(rows: DataFrame, /, **expressions: str) -> DataFrame:
 
 
 def computed_once(**expressions: str) -> str:
-    """Named columns for ``selectExpr`` that are costly and that later filters will test.
+    """Named columns for ``selectExpr`` that are costly and that later steps use again.
 
-    Spark copies a column's expression into every condition that mentions it. What comes out of a
-    generator, here one that yields a single row, is not copied.
+    Spark copies a column's expression into every condition that mentions it, which can grow the
+    generated code past what the JVM compiles. The output of a generator, here of a single row, is
+    not copied.
     """
     return f"inline(array({record(**expressions)}))"
 

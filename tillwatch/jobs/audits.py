@@ -127,8 +127,8 @@ def answer_validation_requests(
     verdicts = verdicts_on(marked)
     raised = commission.with_evidence(verdicts.where("has_leakage")).selectExpr(*FINDING_COLUMNS)
     answered = marked.selectExpr("id AS transaction_id")
-    unanswered = requests.join(answered, "transaction_id", "left_anti")
-    set_aside = assign(unanswered.dropDuplicates(["request_id"]), violations=quoted(UNKNOWN_SALE))
+    unanswered = requests.distinct().join(answered, "transaction_id", "left_anti")
+    set_aside = assign(unanswered, violations=quoted(UNKNOWN_SALE))
     side_by_side(
         store.spark,
         lambda: _alert(store, record_findings(store, raised, run_at, of=marked), policy),
@@ -188,9 +188,10 @@ def _record_requested_issues(store: Store, uses: DataFrame, policy: AuditPolicy)
         with_sale, without_sale = split_checked(check_foreign_key(uses, unknown_ids))
         raised = assign(earliest_issues(with_sale), created_at="received_at")
         refused = assign(earliest_issues(without_sale), violations=quoted(UNKNOWN_SALE))
+        named = uses.selectExpr("transaction_id AS id").distinct()
         added, _ = side_by_side(
             store.spark,
-            lambda: record_findings(store, raised, of=uses.selectExpr("transaction_id AS id")),
+            lambda: record_findings(store, raised, of=named),
             lambda: store.append_new(ISSUES_WITHOUT_SALE, refused),
         )
     return added

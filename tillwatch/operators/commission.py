@@ -11,7 +11,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
-from tillwatch.functions.expressions import assign, is_in, record
+from tillwatch.functions.expressions import assign, computed_once, is_in, record
 from tillwatch.functions.json_text import json_object
 from tillwatch.functions.money import RATE, as_money, dollars, percent_of, percentage, short_number
 from tillwatch.functions.text import fill
@@ -184,8 +184,7 @@ def commission_findings(
 
 def with_evidence(findings: DataFrame) -> DataFrame:
     """Add the worked calculation as three texts, and all facts behind a finding as JSON."""
-    worked = assign(
-        findings,
+    calculation = computed_once(
         calc_expected=_calculation("expected_rate", "expected_commission"),
         calc_actual=_calculation("commission_rate", "commission_amount"),
         calc_difference=dollars("leakage_amount"),
@@ -204,7 +203,7 @@ def with_evidence(findings: DataFrame) -> DataFrame:
             expected="calc_expected", actual="calc_actual", difference="calc_difference"
         ),
     )
-    return assign(worked, evidence=evidence)
+    return assign(findings.selectExpr("*", calculation), evidence=evidence)
 
 
 def miscalculated_commissions(

@@ -71,7 +71,9 @@ def rejected_posts(posts: DataFrame, payloads: DataFrame) -> DataFrame:
         .groupBy("post_id")
         .agg(*columns(rejections="sort_array(collect_set(struct(item_index, id, violations)))"))
     )
-    return posts.join(rejections, "post_id", "left_semi").distinct().join(rejections, "post_id")
+    # While the rejections are few, Spark applies this filter first and shuffles no other body.
+    bodies = posts.dropDuplicates(["post_id"]).join(rejections, "post_id", "left_semi")
+    return bodies.join(rejections, "post_id")
 
 
 def first_payloads(payloads: DataFrame) -> DataFrame:
@@ -90,7 +92,8 @@ def dropped_repeats(posts: DataFrame, sales: DataFrame) -> DataFrame:
     facts, arrival = (f"struct({', '.join(names)})" for names in (PAYLOAD_COLUMNS, ARRIVAL_ORDER))
     valid = parse_posts(posts).where("violations = ''")
     payloads = materialize(valid.select("id", *columns(arrival=arrival, facts=facts)))
-    stored = sales.fillna({"is_free_trial": False}).selectExpr("id", f"{facts} AS stored")
+    sent_again = sales.join(payloads.select("id").distinct(), "id", "left_semi")
+    stored = sent_again.fillna({"is_free_trial": False}).selectExpr("id", f"{facts} AS stored")
     contested = (
         payloads.groupBy("id")
         .agg(*columns(sent="count(*)", first="min_by(struct(arrival, facts), arrival)"))

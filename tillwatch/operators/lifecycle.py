@@ -69,9 +69,10 @@ def _accepted_moves(findings: DataFrame, changes: DataFrame, hot: DataFrame) ->
     progress = findings.selectExpr(
         "id AS finding_id", "status AS stored_status", f"CAST(array() AS {_MOVES}) AS moves"
     ).join(changes.select(*_KEY).distinct(), _KEY, "left_semi")
+    requested = changes.select(*_KEY, "changed_at", "change_id", "new_status").distinct()
 
     for source, targets in STEPS.items():
-        candidates = changes.where(is_in("new_status", targets))
+        candidates = requested.where(is_in("new_status", targets))
         is_later = f"coalesce({_MOVE} > try_element_at(moves, -1), true)"
         fits = f"{_status_after('moves')} = {quoted(source)} AND {is_later}"
         earliest = f"min({_MOVE}) FILTER (WHERE change_id IS NOT NULL AND {fits})"

@@ -10,21 +10,9 @@ from random import Random
 
 from tests.rows import DAY, NOW, TICK, team
 from tillwatch import tables
-from tillwatch.schema import Table, plain_fields
+from tillwatch.sources.orders import CUSTOMERS, ORDER_LINES, ORDERS
 from tillwatch.vocabulary import COMMISSION_TYPES, DISCOUNT_TYPES, SEVERITIES, STATUSES
 
-ORDER_LINES = Table(
-    "lineitem",
-    key=(),
-    fields=plain_fields(
-        l_orderkey="bigint", l_suppkey="bigint", l_extendedprice="double", l_tax="double"
-    ),
-)
-ORDERS = Table("orders", key=(), fields=plain_fields(o_orderkey="bigint", o_custkey="bigint"))
-CUSTOMERS = Table(
-    "customer", key=(), fields=plain_fields(c_custkey="bigint", c_mktsegment="string")
-)
-
 PEOPLE = ["ann", "Ann", "ann ", "", "é", "é", "😀", "～", "slr_sandbox", "slr_showroom"]
 CATEGORIES = ["pottery", "pottery", "Pottery", "it's \"odd\" \\ ${x} <&>", "", "unruled"]
 PRODUCTS = ["lesson", "lesson", "kit", "😀" * 50]

@@ -1,5 +1,6 @@
 """The store: what readers see, and when."""
 
+import re
 from datetime import timedelta
 from pathlib import Path
 
@@ -16,6 +17,10 @@ from tillwatch.sources.store import MissingColumns, MissingTable, Store
 from tillwatch.tables import ALERT_OUTBOX, FINDINGS, SALES
 
 
+def days_in(paths):
+    return sorted(re.findall(r"created_on=([\w-]+)", " ".join(paths)))
+
+
 @pytest.fixture
 def sales(spark):
     return lambda *rows: apply_defaults(frame(spark, SALES, rows), SALES)
@@ -95,16 +100,29 @@ def test_jobs_on_different_tables_do_not_disturb_each_other(spark, root, sales):
     assert len(stored(spark, root, FINDINGS, "id")) == 1
 
 
-def test_reading_some_days_skips_other_partitions_and_sees_changes(spark, root, sales, capsys):
+def test_reading_some_days_skips_other_partitions_and_sees_changes(spark, root, sales):
     with Store(spark, root) as store:
         store.upsert(SALES, sales(sale("a", created_at=NOW), sale("b", created_at=YESTERDAY)))
         store.append(SALES, sales(sale("d"), sale("e", created_at=NOW)))
     yesterday = read_table(spark, root, SALES, Days.before(NOW))
-    yesterday.explain("formatted")
-    assert "PartitionFilters: [isnotnull(created_on" in capsys.readouterr().out
+    assert days_in(yesterday.inputFiles()) == ["2025-06-29"]
     assert listed(yesterday, "id") == [("b",), ("d",)]
 
 
+def test_compaction_and_removal_rewrite_only_the_days_they_touch(spark, root, sales):
+    store = Store(spark, root)
+    first_written = set(store.folders(SALES).base)
+    store.upsert(SALES, sales(sale("a", created_at=NOW)))
+    store.append(SALES, sales(sale("d", created_at=NOW)))
+    store.compact(SALES)
+    assert days_in(first_written & set(store.folders(SALES).paths)) == ["2025-06-28", "unknown"]
+    assert listed(store.read(SALES), "id") == [("a",), ("b",), ("c",), ("d",)]
+    store.remove(SALES, "id IN ('c', 'd')")
+    assert days_in(first_written & set(store.folders(SALES).paths)) == ["2025-06-28"]
+    assert listed(store.read(SALES), "id", "created_at") == [("a", NOW), ("b", YESTERDAY - DAY)]
+    assert store.read(SALES).columns == SALES.columns
+
+
 def test_a_missing_core_table_is_an_error_but_a_missing_outbox_is_empty(spark, root):
     assert stored(spark, root, ALERT_OUTBOX) == []
     with pytest.raises(MissingTable, match=FINDINGS.name):
@@ -127,12 +145,20 @@ def test_a_trial_store_leaves_the_store_it_started_from_alone(spark, root, sales
 
 def test_a_folder_is_unused_once_no_recent_reader_can_need_it(spark, root, sales):
     store = Store(spark, root)
-    [replaced] = store.folders(SALES).paths
-    while_listed = utc_now()
+    oldest_day = store.folders(SALES).base[0]
+    while_listed, later = utc_now(), utc_now() + timedelta(hours=1)
+    store.upsert(SALES, sales(sale("b", buyer_id="changed", created_at=YESTERDAY - DAY)))
+    [change] = store.folders(SALES).changed
+    store.compact(SALES)
+    store.commit()
+    assert store.unused_folders(since=while_listed) == []
+    assert set(store.unused_folders(since=later)) == {oldest_day, change}
+
+    whole_writes = {day.rpartition("/")[0] for day in store.folders(SALES).base}
     store.rewrite(SALES, sales(sale("only")))
     store.commit()
     assert store.unused_folders(since=while_listed) == []
-    assert store.unused_folders(since=utc_now() + timedelta(minutes=1)) == [replaced]
+    assert set(store.unused_folders(since=later)) == {*whole_writes, change}
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_staged_ones_go(spark):

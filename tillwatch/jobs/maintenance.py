@@ -101,15 +101,16 @@ def archive_old_records(
     return findings.unionByName(summaries)
 
 
-def compact_store(spark: SparkSession, store_dir: str, min_folders: int = 8) -> None:
-    """Rewrite as one copy each table that has gained ``min_folders`` folders since its last one.
+def compact_store(spark: SparkSession, store_dir: str, min_folders: int = 1) -> None:
+    """Compact each table that has gained ``min_folders`` folders since the last time.
 
-    The rows stay the same. Reading them no longer merges changes, and skips whole days again.
+    The rows stay the same, but reading them no longer merges changes. Of the sales and findings,
+    only the days with new or changed rows are rewritten.
     """
     for table in STORE_TABLES:
         with Store(spark, store_dir) as store:
             if store.has(table) and store.folders(table).increments >= min_folders:
-                store.rewrite(table, store.read(table))
+                store.compact(table)
 
 
 def list_unused_folders(spark: SparkSession, store_dir: str, keep_hours: int = 48) -> list[str]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 # The default of a column that takes the time of the run that writes the row.
 RUN_TIME = "run time"
@@ -41,7 +41,7 @@ class Table:
     Attributes:
         key: the columns that tell one row from another.
         faults: for each further constraint, its label and the SQL condition that breaks it.
-        dated_by: the time column by whose day a rewritten table is partitioned.
+        dated_by: the time column by whose day the store partitions the table.
         starts_empty: the table reads as empty until a job first writes to it. Any other table
             must exist, so that a mistyped location cannot pass for a store without rules.
     """
@@ -76,7 +76,7 @@ class Table:
     @property
     def archive(self) -> Table:
         """The table that keeps the rows of this one after they have aged out."""
-        return Table(f"archived_{self.name}", self.key, self.fields, starts_empty=True)
+        return replace(self, name=f"archived_{self.name}", starts_empty=True)
 
 
 def plain_fields(**dtypes: str) -> tuple[Field, ...]:

@@ -21,15 +21,15 @@ class ConcurrentWrite(RuntimeError):
 
 @dataclass(frozen=True)
 class Folders:
-    """Where the rows of one table lie: its last full copy, later new rows and later changes."""
+    """Where the rows of one table lie: its compacted rows, later new rows and later changes."""
 
-    base: str | None = None
+    base: tuple[str, ...] = ()
     added: tuple[str, ...] = ()
     changed: tuple[str, ...] = ()
 
     @property
     def paths(self) -> tuple[str, ...]:
-        return (*filter(None, [self.base]), *self.added, *self.changed)
+        return self.base + self.added + self.changed
 
     @property
     def increments(self) -> int:
@@ -105,7 +105,7 @@ def _last_number(spark: SparkSession, root: str) -> int:
 def _read(spark: SparkSession, root: str, number: int) -> Contents:
     listed = json.loads(files.read_text(spark, _path(root, number))) if number else {}
     return {
-        name: Folders(entry["base"], tuple(entry["added"]), tuple(entry["changed"]))
+        name: Folders(**{part: tuple(paths) for part, paths in entry.items()})
         for name, entry in listed.items()
     }
 

@@ -57,7 +57,8 @@ def trial_store(spark: SparkSession, folder: str, *tables: Table) -> str:
             if source:
                 store.adopt(table, source.folders(table))
             else:
-                store.adopt(table, Folders(files.absolute(spark, table_path(folder, table))))
+                path = files.absolute(spark, table_path(folder, table))
+                store.adopt(table, Folders(base=(path,)))
     return store.root
 
 

@@ -4,8 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.functions.expressions import columns
+from tillwatch.functions.expressions import columns, computed_once
 from tillwatch.functions.money import MONEY, TOTAL
+from tillwatch.schema import Table, plain_fields
+from tillwatch.sources.folders import read_tables
+
+# The columns of the order book that the audit needs.
+ORDER_LINES = Table(
+    "lineitem",
+    key=(),
+    fields=plain_fields(
+        l_orderkey="bigint", l_suppkey="bigint", l_extendedprice="double", l_tax="double"
+    ),
+)
+ORDERS = Table(
+    "orders", key=("o_orderkey",), fields=plain_fields(o_orderkey="bigint", o_custkey="bigint")
+)
+CUSTOMERS = Table(
+    "customer", key=("c_custkey",), fields=plain_fields(c_custkey="bigint", c_mktsegment="string")
+)
 
 # How the rows of ``read_supplier_orders`` fill the columns of a sale.
 ORDER_MAPPING = {
@@ -26,21 +43,16 @@ def read_supplier_orders(spark: SparkSession, folder: str) -> DataFrame:
     The order book records no fee, so a line's tax rate stands in for the platform's share. A line
     without a supplier, or whose price or rate is no amount of money, cannot be audited.
     """
-
-    def read(name: str) -> DataFrame:
-        return spark.read.parquet(f"{folder}/{name}.parquet")
-
-    lines = read("lineitem").selectExpr(
-        "l_orderkey",
-        "l_suppkey",
-        f"try_cast(l_extendedprice AS {MONEY}) AS price",
-        f"try_cast(l_tax AS {MONEY}) AS share",
+    order_lines, orders, customers = read_tables(spark, folder, ORDER_LINES, ORDERS, CUSTOMERS)
+    amounts = computed_once(
+        price=f"try_cast(l_extendedprice AS {MONEY})", share=f"try_cast(l_tax AS {MONEY})"
     )
+    lines = order_lines.selectExpr("l_orderkey", "l_suppkey", amounts)
     sums = columns(
         price=f"try_cast(sum(price) AS {TOTAL})", fee=f"try_cast(sum(price * share) AS {TOTAL})"
     )
-    buyers = read("orders").selectExpr("o_orderkey AS l_orderkey", "o_custkey")
-    segments = read("customer").selectExpr("c_custkey AS o_custkey", "c_mktsegment")
+    buyers = orders.selectExpr("o_orderkey AS l_orderkey", "o_custkey")
+    segments = customers.selectExpr("c_custkey AS o_custkey", "c_mktsegment")
     return (
         lines.dropna(subset=["l_suppkey", "price", "share"])
         .groupBy("l_orderkey", "l_suppkey")

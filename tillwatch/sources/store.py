@@ -45,7 +45,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = files.absolute(spark, root)
-        self._bases: dict[str, DataFrame] = {}
+        self._listed: dict[tuple[str, tuple[str, ...]], DataFrame] = {}
         self.refresh()
 
     def __enter__(self) -> Store:
@@ -59,8 +59,13 @@ class Store:
         """Forget uncommitted writes and catch up with other jobs, without listing files again."""
         self._opened = load_contents(self.spark, self.root)
         self._tables = dict(self._opened)
-        current = {folders.base for folders in self._opened.values()}
-        self._bases = {folder: rows for folder, rows in self._bases.items() if folder in current}
+        current = {(name, folders.base) for name, folders in self._opened.items()}
+        self._listed = {base: rows for base, rows in self._listed.items() if base in current}
+
+    def commit(self) -> None:
+        """Show all writes to other readers in one step."""
+        save_contents(self.spark, self.root, self._opened, self._tables)
+        self.refresh()
 
     def has(self, table: Table) -> bool:
         """True if the table has been created or written."""
@@ -78,30 +83,28 @@ class Store:
 
     def verify(self, table: Table) -> None:
         """Fail unless a table's files have its declared columns, which else would read as null."""
-        base = self.folders(table).base
+        if not self.has_files(table):
+            return
+        oldest = self.folders(table).paths[0]
         try:
-            present = self.spark.read.parquet(base).columns if base else table.columns
+            present = self.spark.read.parquet(oldest).columns
         except AnalysisException as error:
-            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-                return  # A partitioned table without rows has no files.
-            raise MissingTable(f"the files of {table.name} at {base} cannot be read") from error
+            raise MissingTable(f"the files of {table.name} at {oldest} cannot be read") from error
         absent = [f.name for f in table.fields if not f.derived and f.name not in present]
         if absent:
-            raise MissingColumns(f"{table.name} at {base} has no column {', '.join(absent)}")
+            raise MissingColumns(f"{table.name} at {oldest} has no column {', '.join(absent)}")
 
     def read(self, table: Table, days: Days | None = None) -> DataFrame:
-        """The rows of a table, or only those of some days, skipping the other days' files."""
+        """The rows of a table, or only those of some days, skipping the other days' folders."""
         folders = self.folders(table)
-        parts = [self._base(table, folders.base, days)] if folders.base else []
-        if folders.added or not parts:
-            parts.append(self._scan(table.stored_schema, *folders.added))
-        rows = reduce(DataFrame.unionByName, parts)
-        if folders.changed:
-            rows = overlay(rows, self._latest_changes(table, folders.changed), table.key)
-        return rows.where(days.contain(table.dated_by)) if days else rows
+        if days is None:
+            return self._rows(table, folders)
+        first, last = days.first.isoformat(), days.last.isoformat()
+        needed = tuple(path for path in folders.base if first <= (_day_of(path) or first) <= last)
+        return self._rows(table, replace(folders, base=needed)).where(days.contain(table.dated_by))
 
     def read_added(self, table: Table) -> DataFrame:
-        """The rows appended since the last full copy of a table, as they were then."""
+        """The rows appended since a table was last compacted, as they were then."""
         return self._scan(table.stored_schema, *self._tables.get(table.name, Folders()).added)
 
     def create(self, table: Table) -> None:
@@ -137,50 +140,59 @@ class Store:
         self._tables[table.name] = replace(folders, changed=(*folders.changed, folder))
         return self._scan(table.stored_schema, folder)
 
-    def rewrite(self, table: Table, rows: DataFrame, regroup: bool = True) -> None:
-        """Make the rows the whole table. ``regroup`` shuffles them into even files for each day."""
-        rows = _conformed(rows, table)
-        partitions = [_DAY] if table.dated_by else []
-        if table.dated_by:
-            rows = assign(rows, **{_DAY: f"CAST({table.dated_by} AS date)"})
-        if regroup:
-            rows = rows.hint("rebalance", *partitions)
-        self._tables[table.name] = Folders(base=self._write(table, rows, *partitions))
+    def rewrite(self, table: Table, rows: DataFrame) -> None:
+        """Make the rows the whole table."""
+        self._tables[table.name] = Folders(self._write_base(table, rows))
 
-    def remove(self, table: Table, condition: str) -> None:
-        """Rewrite a table without some rows. One that is laid out by day needs no shuffle."""
-        base = self.folders(table).base
-        is_by_day = base is not None and _DAY in self._listed(table, base).columns
-        kept = self.read(table).where(f"({condition}) IS NOT TRUE")
-        self.rewrite(table, kept, regroup=not is_by_day)
+    def compact(self, table: Table) -> None:
+        """Fold a table's added and changed rows into the days to which they belong."""
+        self.remove(table, "false")
 
-    def commit(self) -> None:
-        """Show all writes to other readers in one step."""
-        save_contents(self.spark, self.root, self._opened, self._tables)
-        self.refresh()
+    def remove(self, table: Table, condition: str) -> None:
+        """Drop the rows that meet a condition, and compact. Other days keep their files."""
+        folders = self.folders(table)
+        kept = self._untouched_days(table, condition)
+        rest = replace(folders, base=tuple(path for path in folders.base if path not in kept))
+        rows = self._rows(table, rest).where(f"({condition}) IS NOT TRUE")
+        self._tables[table.name] = Folders(kept + self._write_base(table, rows))
 
     def unused_folders(self, since: datetime) -> list[str]:
         """The store's folders that are older than a moment and in no table since then."""
-        written = files.matching(self.spark, f"{self.root}/[a-z]*/{'[0-9a-f]' * 32}")
-        unused = sorted(set(written) - paths_in_use(self.spark, self.root, since))
+        used = paths_in_use(self.spark, self.root, since)
+        partly_used = {path.rpartition("/")[0] for path in used if _day_of(path)}
+        unused = []
+        for folder in files.matching(self.spark, f"{self.root}/[a-z]*/{'[0-9a-f]' * 32}"):
+            parts = self._day_folders(folder) if folder in partly_used else [folder]
+            unused += [part for part in parts if part not in used]
         return [folder for folder in unused if files.modified_at(self.spark, folder) < since]
 
-    def _listed(self, table: Table, folder: str) -> DataFrame:
-        if folder not in self._bases:
-            self._bases[folder] = self._scan(table.stored_schema, folder)
-        return self._bases[folder]
-
-    def _base(self, table: Table, folder: str, days: Days | None) -> DataFrame:
-        rows = self._listed(table, folder)
-        if days and _DAY in rows.columns:
-            rows = rows.where(f"{_DAY} BETWEEN DATE '{days.first}' AND DATE '{days.last}'")
-        return rows.selectExpr(*table.columns)
-
-    def _latest_changes(self, table: Table, folders: tuple[str, ...]) -> DataFrame:
-        if len(folders) == 1:
-            return self._scan(table.stored_schema, *folders)
-        changes = self._scan(f"{table.stored_schema}, {_REVISION} int", *folders)
-        return first_per_key(changes, table.key, order=[f"-{_REVISION}"]).drop(_REVISION)
+    def _rows(self, table: Table, folders: Folders) -> DataFrame:
+        base = (table.name, folders.base)
+        if base not in self._listed:
+            self._listed[base] = self._scan(table.stored_schema, *folders.base)
+        rows = self._listed[base].selectExpr(*table.columns)
+        if folders.added:
+            rows = rows.unionByName(self._scan(table.stored_schema, *folders.added))
+        if folders.changed:
+            changes = self._scan(f"{table.stored_schema}, {_REVISION} int", *folders.changed)
+            if len(folders.changed) > 1:
+                changes = first_per_key(changes, table.key, order=[f"-{_REVISION}"])
+            rows = overlay(rows, changes.drop(_REVISION), table.key)
+        return rows
+
+    def _untouched_days(self, table: Table, condition: str) -> tuple[str, ...]:
+        """The day folders in which no row is added, changed, or meets the condition."""
+        folders = self.folders(table)
+        dated = tuple(filter(_day_of, folders.base))
+        if not dated:
+            return ()
+        base = self._rows(table, Folders(folders.base))
+        added = self._scan(table.stored_schema, *folders.added)
+        changed = self._scan(table.stored_schema, *folders.changed)
+        replaced = base.join(changed.select(*table.key), list(table.key), "left_semi")
+        touched = reduce(DataFrame.unionByName, [base.where(condition), replaced, changed, added])
+        days = {day for (day,) in touched.selectExpr(_day(table)).distinct().collect()}
+        return tuple(path for path in dated if _day_of(path) not in days)
 
     def _scan(self, schema: str, *folders: str) -> DataFrame:
         if not folders:
@@ -192,6 +204,26 @@ class Store:
         rows.write.parquet(folder, partitionBy=list(partitions))
         return folder
 
+    def _write_base(self, table: Table, rows: DataFrame) -> tuple[str, ...]:
+        """Write files of even size, by day if the table is dated. A busy day gets many."""
+        rows = _conformed(rows, table)
+        if not table.dated_by:
+            return (self._write(table, rows.hint("rebalance")),)
+        by_day = assign(rows, **{_DAY: _day(table)}).hint("rebalance", _DAY)
+        return tuple(self._day_folders(self._write(table, by_day, _DAY)))
+
+    def _day_folders(self, folder: str) -> list[str]:
+        return files.matching(self.spark, f"{folder}/{_DAY}=*")
+
+
+def _day(table: Table) -> str:
+    return f"coalesce(CAST(CAST({table.dated_by} AS date) AS string), 'unknown')"
+
+
+def _day_of(path: str) -> str | None:
+    name = path.rpartition("/")[2]
+    return name.removeprefix(f"{_DAY}=") if name.startswith(f"{_DAY}=") else None
+
 
 def _conformed(rows: DataFrame, table: Table) -> DataFrame:
     return rows.selectExpr(

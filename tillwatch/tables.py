@@ -1,4 +1,4 @@
-"""Every table that the library reads or writes."""
+"""The platform's own tables: those of an audit store, and the input that feeds it."""
 
 from tillwatch.functions.expressions import is_in
 from tillwatch.functions.money import MONEY, RATE, TOTAL

@@ -74,7 +74,11 @@ def test_a_day_runs_from_its_midnight_to_just_before_the_next(spark):
 
 
 def test_valid_json_is_indented(spark):
-    documents = [{"z": [1, {"a": 'x,"y":{[\\'}], "empty": {}, "none": [], "n": None}, "é" * 50_000]
+    documents = [
+        {"z": [1, {"a": 'x,"y":{[\\'}], "empty": {}, "none": [], "n": None},
+        "é" * 50_000,
+        [{"n": number} for number in range(5_000)],
+    ]
     texts = [json.dumps(document, separators=(",", ":")) for document in documents]
     shown = values(spark, *(indented_json(quoted(text)) for text in texts))
     assert shown == [json.dumps(document, indent=2) for document in documents]

@@ -53,8 +53,18 @@ def json_object(**fields: str) -> str:
 
 def indented_json(text: str) -> str:
     """Valid JSON with one value per line, its digits and key order kept; other text as it is."""
+    valid = f"exists(array({parse_sealed(text, 'string')}), parsed -> {is_whole('parsed')})"
+    tokens = f"regexp_extract_all({text}, {quoted(_TOKEN)}, 0)"
+    return f"IF({valid}, transform(array({tokens}), tokens -> {_laid_out('tokens')})[0], {text})"
+
+
+def _laid_out(tokens: str) -> str:
+    """The tokens as indented text.
+
+    Adding to a text copies it, so the tokens are first gathered in blocks and then the blocks.
+    """
     opens, closes = "token IN ('{', '[')", "token IN ('}', ']')"
-    depth = f"done.depth + {case([(opens, '1'), (closes, '-1')], otherwise='0')}"
+    depth = f"block.depth + {case([(opens, '1'), (closes, '-1')], otherwise='0')}"
     new_line = f"concat('\\n', repeat('  ', {depth}))"
     piece = case(
         [
@@ -64,10 +74,13 @@ def indented_json(text: str) -> str:
         ],
         otherwise="token",
     )
-    laid_out = f"""aggregate(
-        regexp_extract_all({text}, {quoted(_TOKEN)}, 0),
-        {record(depth="0", text=quoted(""))},
-        (done, token) -> {record(depth=depth, text=f"concat(done.text, {piece})")},
-        done -> done.text)"""
-    valid = f"exists(array({parse_sealed(text, 'string')}), parsed -> {is_whole('parsed')})"
-    return f"IF({valid}, {laid_out}, {text})"
+    width = f"CAST(sqrt(size({tokens})) AS int)"
+    add_block = f"""aggregate(
+        slice({tokens}, start, {width}),
+        struct(done.depth AS depth, '' AS text),
+        (block, token) -> struct({depth} AS depth, concat(block.text, {piece}) AS text),
+        block -> struct(block.depth AS depth, concat(done.text, block.text) AS text))"""
+    return f"""aggregate(
+        sequence(1, size({tokens}), {width}),
+        struct(0 AS depth, '' AS text),
+        (done, start) -> {add_block}).text"""

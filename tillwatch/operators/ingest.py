@@ -116,7 +116,8 @@ def dropped_repeats(posts: DataFrame, sales: DataFrame) -> DataFrame:
 def parse_discount_requests(requests: DataFrame) -> DataFrame:
     """Each request once, with its typed fields and ``violations``, which is empty if it is usable.
 
-    A usable request names a sale and a code. Its amounts may be null. The others keep their body.
+    A usable request names a sale and a code, though its amounts may be null. Only an unusable one
+    keeps its raw ``body``.
     """
     values = {name: typed(f"item.{name}", dtype) for name, dtype in DISCOUNT_REQUEST_FIELDS.items()}
     faults = case(

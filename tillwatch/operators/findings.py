@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from tillwatch.functions.expressions import case, columns, is_in
 from tillwatch.operators.keys import first_per_key
-from tillwatch.operators.skew import salted_join
+from tillwatch.operators.skew import hottest, salted_join
 from tillwatch.policy import SeverityBands
+from tillwatch.runtime.scratch import materialize
 from tillwatch.vocabulary import POLICY_VIOLATIONS
 
 # Findings that agree in these columns report the same loss, whatever their ids.
@@ -21,13 +22,14 @@ def originals(findings: DataFrame, *kept: str) -> DataFrame:
 
 def duplicates(findings: DataFrame) -> DataFrame:
     """The findings that report a loss again, each with the id of the original."""
-    repeated = (
+    repeated = materialize(
         findings.groupBy(*LOSS_KEY)
         .agg(*columns(copies="count(*)", first_id="min(id)", amount="min_by(leakage_amount, id)"))
         .where("copies > 1")
     )
+    hot = hottest(repeated, LOSS_KEY, "copies")
     return (
-        salted_join(findings, repeated, LOSS_KEY, spread_by=["id"])
+        salted_join(findings, repeated, LOSS_KEY, spread_by=["id"], hot=hot)
         .where("id != first_id")
         .selectExpr(
             "id AS finding_id",

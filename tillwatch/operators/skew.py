@@ -28,9 +28,14 @@ def splittable(aggregate: DataFrame) -> DataFrame:
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The most frequent keys, each with the number of ``salts`` to spread it over."""
-    counts = rows.groupBy(*key).count().where(f"count > {ROWS_PER_SALT}")
-    hottest = counts.orderBy(F.desc("count"), *key).limit(MAX_HOT_KEYS)
-    return hottest.selectExpr(*key, f"least(ceil(count / {ROWS_PER_SALT}), {MAX_SALTS}) AS salts")
+    return hottest(rows.groupBy(*key).count(), key, "count")
+
+
+def hottest(groups: DataFrame, key: Sequence[str], size: str) -> DataFrame:
+    """``hot_keys`` without a second count, from groups that already know their size."""
+    largest = groups.where(f"{size} > {ROWS_PER_SALT}").orderBy(F.desc(size), *key)
+    salts = f"least(ceil({size} / {ROWS_PER_SALT}), {MAX_SALTS}) AS salts"
+    return largest.limit(MAX_HOT_KEYS).selectExpr(*key, salts)
 
 
 def salted_join(
@@ -46,7 +51,7 @@ def salted_join(
     Args:
         spread_by: columns of ``many`` that tell the rows of one key apart.
         how: ``inner``, ``left``, or ``right``, which may repeat a hot row of ``one`` unmatched.
-        hot: the result of ``hot_keys``, if several joins are to share it.
+        hot: the hot keys of ``many``, if they are known already.
     """
     key = list(key)
     hot = F.broadcast(hot_keys(many, key) if hot is None else hot)

@@ -42,3 +42,11 @@ def test_sql_sees_the_tables_and_views_of_a_store(spark, tmp_path):
         FROM active_high_value_findings JOIN stored_transactions ON id = transaction_id"""
     main(["sql", "--store-dir", store_dir, "--statement", statement, "--output", output], spark)
     assert listed(spark.read.parquet(output)) == [("bob", 0)]
+
+
+def test_a_mistyped_location_ends_with_a_plain_message(spark, tmp_path):
+    nowhere = str(tmp_path / "nowhere")
+    with pytest.raises(SystemExit, match="has no table stored_transactions"):
+        main(["job", "audit-backlog", "--store-dir", nowhere], spark)
+    with pytest.raises(SystemExit, match="to stream from"):
+        main(["stream", "capture", "--input-dir", nowhere, "--store-dir", nowhere], spark)

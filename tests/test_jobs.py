@@ -80,6 +80,19 @@ def test_setup_fills_absent_columns_and_quarantines_faulty_rows(spark, tmp_path)
     assert len(maintenance.check_health(spark, store_dir, NOW).collect()) == 10
 
 
+def test_setup_can_copy_another_store(spark, tmp_path, store_dir):
+    set_up_store(spark, store_dir, str(tmp_path / "copy"), NOW)
+    assert stored(spark, str(tmp_path / "copy"), SALES) == stored(spark, store_dir, SALES)
+
+
+def test_setup_numbers_rules_that_come_without_ids(spark, tmp_path):
+    codes = arrow_table(tables.DISCOUNT_RULES, STORED[tables.DISCOUNT_RULES]).drop_columns("id")
+    pq.write_table(codes, tmp_path / f"{tables.DISCOUNT_RULES.name}.parquet")
+    set_up_store(spark, str(tmp_path), str(tmp_path / "store"), NOW)
+    (first,), (second,) = stored(spark, str(tmp_path / "store"), tables.DISCOUNT_RULES, "id")
+    assert 0 < first < second
+
+
 def test_edits_keep_old_ids_and_give_new_rules_unused_ones(spark, input_dir, store_dir, table):
     rules.merge_pricing_edits(spark, input_dir, store_dir, NOW)
     names = ("base_take_rate", "minimum_price", "maximum_price", "created_at", "updated_at")

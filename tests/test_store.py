@@ -3,6 +3,7 @@
 import re
 from datetime import timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -171,3 +172,10 @@ def test_scratch_tables_lie_in_the_shared_folder_and_staged_ones_go(spark):
     shared = shared_folder(spark).removeprefix("file:")
     assert kept and all(file.is_relative_to(shared) and file.exists() for file in kept)
     assert passing and not any(file.exists() for file in passing)
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))

@@ -29,10 +29,13 @@ from tillwatch.jobs import (
     rules,
     setup,
 )
+from tillwatch.operators.recovery import EmptyTeam
 from tillwatch.plans.catalog import QUERIES
 from tillwatch.policy import AuditPolicy
 from tillwatch.reports.views import run_sql
 from tillwatch.runtime.session import build_session
+from tillwatch.sources.contents import ConcurrentWrite
+from tillwatch.sources.store import MissingColumns, MissingTable
 from tillwatch.streaming import audits as audit_streams
 from tillwatch.streaming import totals
 
@@ -130,7 +133,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("tillwatch").setLevel(logging.INFO)
 
-    result = function(spark or build_session(f"tillwatch {function.__name__}"), **options)
+    try:
+        result = function(spark or build_session(f"tillwatch {function.__name__}"), **options)
+    except (ConcurrentWrite, EmptyTeam, FileNotFoundError, MissingColumns, MissingTable) as error:
+        raise SystemExit(f"tillwatch: {error}") from error
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif isinstance(result, DataFrame) and output:

@@ -40,6 +40,8 @@ def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFr
 
 def stream_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """The rows of an input table as a stream that also picks up files added later."""
+    if not files.exists(spark, table_path(folder, table)):
+        raise FileNotFoundError(f"there is no table {table_path(folder, table)} to stream from")
     reader = spark.readStream.schema(table.input_schema).option("maxBytesPerTrigger", BATCH_BYTES)
     # A file source refuses the path of a single file, but accepts a pattern that matches one.
     return reader.parquet(f"{folder}/{{{table.name}.parquet}}")

@@ -2,7 +2,8 @@
 
 import json
 from datetime import datetime
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
+from random import Random
 
 import pytest
 
@@ -47,6 +48,36 @@ def test_only_an_object_or_an_array_of_objects_is_readable(spark):
     ]
 
 
+def test_damaged_bodies_are_read_as_the_standard_library_reads_them(spark):
+    def damaged(text):
+        for _ in range(draw.randrange(3)):
+            place = draw.randrange(len(text) + 1)
+            inserted = draw.choice(["", *'{}[]",:\\ \n.-e05'])
+            text = text[:place] + inserted + text[place + draw.randrange(2) :]
+        return text
+
+    def amount_in(item):
+        amount = item.get("amount")
+        fits = isinstance(amount, Decimal) and abs(amount) < Decimal("99999999.995")
+        return amount.quantize(Decimal("0.01"), ROUND_HALF_UP) if fits else None
+
+    def rows_of(number, body):
+        try:
+            value = json.loads(body, parse_float=Decimal, parse_int=Decimal)
+        except ValueError:
+            value = None
+        items = value if isinstance(value, list) else [value]
+        if not all(isinstance(item, dict) for item in items):
+            return [(number, 0, False, None)]
+        return [(number, index, True, amount_in(item)) for index, item in enumerate(items)]
+
+    draw = Random(9)
+    whole = '{"id":"a\\u00e9","amount":12.345,"more":{"x":[1,null]},"is_free_trial":true}'
+    bodies = [damaged(draw.choice([whole, f"[{whole},{{}}]"])) for _ in range(20_000)]
+    expected = [row for number, body in enumerate(bodies) for row in rows_of(number, body)]
+    assert parsed(spark, bodies, "item_index", "readable", "gross_amount") == expected
+
+
 def test_an_array_gives_one_payload_per_element(spark):
     bodies = ["[]", f"\n {json.dumps([payload('a'), {}, payload('a')], indent=2)}\n"]
     assert parsed(spark, bodies, "item_index", "id") == [(1, 0, "a"), (1, 1, None), (1, 2, "a")]

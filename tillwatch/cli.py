@@ -32,12 +32,12 @@ from tillwatch.jobs import (
 from tillwatch.operators.recovery import EmptyTeam
 from tillwatch.plans.catalog import QUERIES
 from tillwatch.policy import AuditPolicy
-from tillwatch.reports.views import run_sql
 from tillwatch.runtime.session import build_session
 from tillwatch.sources.contents import ConcurrentWrite
 from tillwatch.sources.store import MissingColumns, MissingTable
 from tillwatch.streaming import audits as audit_streams
 from tillwatch.streaming import totals
+from tillwatch.views import run_sql
 
 JOBS = (
     setup.set_up_store,

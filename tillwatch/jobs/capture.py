@@ -47,9 +47,10 @@ def insert_exported_sales(
     with Store(spark, store_dir) as store, staged(lines) as checked:
         store.create(SALES)
         valid, refused = split_checked(checked)
+        first = first_per_key(valid, SALES.key, LINE_ORDER, keep=SALES.columns)
         added, _ = side_by_side(
             spark,
-            lambda: store.append_new(SALES, first_per_key(valid, SALES.key, LINE_ORDER)),
+            lambda: store.append_new(SALES, first),
             lambda: store.append_new(REJECTED_LINES, refused[REJECTED_LINES.columns].distinct()),
         )
     return added

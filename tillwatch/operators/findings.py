@@ -16,8 +16,8 @@ LOSS_KEY = ["transaction_id", "leakage_type"]
 
 
 def originals(findings: DataFrame, *kept: str) -> DataFrame:
-    """The lowest-numbered finding of each loss, with its ``id`` and the columns in ``kept``."""
-    return first_per_key(findings.select(*LOSS_KEY, "id", *kept), LOSS_KEY, order=["id"])
+    """The lowest-numbered finding of each loss, with the columns in ``kept``."""
+    return first_per_key(findings, LOSS_KEY, order=["id"], keep=kept)
 
 
 def duplicates(findings: DataFrame) -> DataFrame:

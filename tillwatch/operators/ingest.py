@@ -65,7 +65,10 @@ def parse_posts(posts: DataFrame) -> DataFrame:
 
 
 def rejected_posts(posts: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Each post with a refused payload: its raw body, once, and the list of its ``rejections``."""
+    """Each post with a refused payload: its raw body, once, and the list of its ``rejections``.
+
+    The list cannot outgrow the one body that it comes from.
+    """
     rejections = (
         payloads.where("violations != ''")
         .groupBy("post_id")
@@ -78,10 +81,9 @@ def rejected_posts(posts: DataFrame, payloads: DataFrame) -> DataFrame:
 
 def first_payloads(payloads: DataFrame) -> DataFrame:
     """The first valid payload of each id, as a pending sale created when it was received."""
-    valid = payloads.where("violations = ''").selectExpr(*PAYLOAD_COLUMNS, *ARRIVAL_ORDER)
-    first = first_per_key(valid, ["id"], ARRIVAL_ORDER)
-    sales = first.selectExpr(*PAYLOAD_COLUMNS, "received_at AS created_at")
-    return apply_defaults(sales, SALES)
+    valid = assign(payloads.where("violations = ''"), created_at="received_at")
+    first = first_per_key(valid, ["id"], ARRIVAL_ORDER, keep=(*PAYLOAD_COLUMNS, "created_at"))
+    return apply_defaults(first, SALES)
 
 
 def dropped_repeats(posts: DataFrame, sales: DataFrame) -> DataFrame:

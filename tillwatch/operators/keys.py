@@ -12,12 +12,14 @@ from tillwatch.functions.expressions import assign, columns
 _ID_COUNTERS = 8192
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """For each key, the row that sorts first by the ``order`` expressions.
+def first_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], keep: Sequence[str] | None = None
+) -> DataFrame:
+    """For each key, the row that sorts first by ``order``, with all columns or those in ``keep``.
 
     This is an aggregate, so each task passes on one row per key however often the key occurs.
     """
-    others = ", ".join(f"`{name}`" for name in rows.columns if name not in key)
+    others = ", ".join(f"`{name}`" for name in keep or rows.columns if name not in key)
     first = f"min_by(struct({others}), struct({', '.join(order)}))"
     return rows.groupBy(*key).agg(*columns(first=first)).selectExpr(*key, "first.*")
 

@@ -45,7 +45,10 @@ def leakage_by_type(findings: DataFrame) -> DataFrame:
 
 
 def finding_totals(findings: DataFrame) -> DataFrame:
-    """Per day: the findings, their counts by severity, and a map of the figures per type."""
+    """Per day: the findings, their counts by severity, and a map of the figures per type.
+
+    The findings are summed by type first, so a day gathers one entry per type, not per finding.
+    """
     entry = "struct(leakage_type, struct(finding_count AS count, leakage_amount AS amount))"
     figures = columns(
         total_findings="sum(finding_count)",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +20,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Two threads that changed a setting at once could restore each other's value.
+_CHANGING_SETTINGS = RLock()
+
 
 def build_session(name: str = "tillwatch", extra: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master and the cluster's size are left to ``spark-submit``."""
@@ -30,9 +34,10 @@ def build_session(name: str = "tillwatch", extra: Mapping[str, str] | None = Non
 def shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
     """Change the setting for a block. A stream that first starts in it keeps the count for good."""
     name = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(name)
-    spark.conf.set(name, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, usual)
+    with _CHANGING_SETTINGS:
+        usual = spark.conf.get(name)
+        spark.conf.set(name, count)
+        try:
+            yield
+        finally:
+            spark.conf.set(name, usual)

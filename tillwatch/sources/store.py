@@ -181,7 +181,10 @@ class Store:
         return rows
 
     def _untouched_days(self, table: Table, condition: str) -> tuple[str, ...]:
-        """The day folders in which no row is added, changed, or meets the condition."""
+        """The day folders in which no row is added, changed, or meets the condition.
+
+        Only the distinct dates of such rows leave the cluster.
+        """
         folders = self.folders(table)
         dated = tuple(filter(_day_of, folders.base))
         if not dated:

@@ -48,7 +48,8 @@ def start_discount_usage(
 ) -> StreamingQuery:
     """Keep one current row per known code in ``discount_counters``, with its uses over the cap.
 
-    ``state_partitions`` is fixed at the first start, by default to the cluster's number of cores.
+    An edit to a rule shows in its row from the next use of the code. ``state_partitions`` is fixed
+    at the first start, by default to the cluster's number of cores.
     """
 
     def save(store: Store, touched: DataFrame) -> None:

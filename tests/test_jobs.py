@@ -27,6 +27,7 @@ from tillwatch.jobs import audits, capture, maintenance, recovery, reporting, ru
 from tillwatch.jobs.end_to_end import audit_end_to_end
 from tillwatch.jobs.setup import set_up_store
 from tillwatch.operators.recovery import EmptyTeam
+from tillwatch.policy import AuditPolicy
 from tillwatch.sources.store import MissingTable, Store
 from tillwatch.tables import ALERT_OUTBOX, FINDINGS, REPORT_OUTBOX, SALES, SUMMARIES, TASK_OUTBOX
 
@@ -180,6 +181,16 @@ def test_the_backlog_audit_leaves_no_sale_pending_and_history_alone(spark, store
     assert list(table(ALERT_OUTBOX, "transaction_id")) == ["unpaid"]
 
 
+def test_a_trial_in_grace_stays_pending_and_is_found_later(spark, tmp_path):
+    trial = sale(gross="0", commission="0", is_free_trial=True, created_at=NOW)
+    store_dir = store_with(spark, tmp_path, {**STORED, SALES: [trial], FINDINGS: []})
+    policy = AuditPolicy(trial_grace_days=7)
+    early = audits.audit_backlog(spark, store_dir, NOW + 6 * DAY, policy)
+    assert listed(early, "finding_count", "processed_at") == [(0, None)]
+    audits.audit_backlog(spark, store_dir, NOW + 7 * DAY, policy)
+    assert stored(spark, store_dir, FINDINGS, "leakage_type") == [("free_trial_unpaid",)]
+
+
 def test_an_archived_loss_is_not_raised_again_nor_its_id_used(spark, tmp_path):
     closed = {"leakage_type": "missing_commission", "status": "recovered"}
     old = finding(90_000, transaction_id="known", created_at=NOW - 91 * DAY, **closed)

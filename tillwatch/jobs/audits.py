@@ -121,7 +121,7 @@ def answer_validation_requests(
 
     def verdicts_on(sales: DataFrame) -> DataFrame:
         audited = commission.audit_commission(sales, rules, run_at, policy)
-        return marks.mark_commission(audited, run_at)
+        return marks.mark_commission(audited, run_at, policy)
 
     marked = store.upsert(SALES, verdicts_on(ingest.requested_sales(store.read(SALES), requests)))
     verdicts = verdicts_on(marked)

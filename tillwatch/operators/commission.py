@@ -150,13 +150,18 @@ def commission_checks(policy: AuditPolicy) -> list[Check]:
     ]
 
 
+def is_in_grace(policy: AuditPolicy, run_at: datetime) -> str:
+    """SQL that is true for an unpaid trial that is still too young to be audited."""
+    if not policy.trial_grace_days:
+        return "false"
+    is_young = f"datediff({timestamp(run_at)}, created_at) < {policy.trial_grace_days}"
+    return f"coalesce({IS_UNPAID_TRIAL} AND {is_young}, false)"
+
+
 def is_audited(policy: AuditPolicy, run_at: datetime) -> str:
     """SQL that is true unless a sale has no rule, is exempt, or is a trial in its days of grace."""
-    audited = f"expected_rate IS NOT NULL AND NOT {is_in('seller_id', policy.exempt_sellers)}"
-    if policy.trial_grace_days:
-        is_young = f"datediff({timestamp(run_at)}, created_at) < {policy.trial_grace_days}"
-        audited += f" AND ({IS_UNPAID_TRIAL} AND {is_young}) IS NOT TRUE"
-    return audited
+    is_exempt = is_in("seller_id", policy.exempt_sellers)
+    return f"expected_rate IS NOT NULL AND NOT {is_exempt} AND NOT {is_in_grace(policy, run_at)}"
 
 
 def classify(

@@ -29,13 +29,15 @@ def all_findings(
     return commission.with_evidence(priced).selectExpr(*kept).unionByName(coded.selectExpr(*kept))
 
 
-def mark_commission(verdicts: DataFrame, run_at: datetime) -> DataFrame:
+def mark_commission(
+    verdicts: DataFrame, run_at: datetime, policy: AuditPolicy = DEFAULT_POLICY
+) -> DataFrame:
     """Mark the sales that come out of the commission audit by its verdict alone."""
     return assign(
         verdicts,
         has_leakage="leakage_type IS NOT NULL",
         leakage_amount=as_money("coalesce(leakage_amount, 0)"),
-        processed_at=timestamp(run_at),
+        processed_at=_processed_at(run_at, policy),
     )
 
 
@@ -63,7 +65,7 @@ def mark_sales(
         finding_count=count,
         has_leakage=f"{count} > 0",
         leakage_amount=as_total("coalesce(leakage_amount, 0) + coalesce(issue_amount, 0)"),
-        processed_at=timestamp(run_at),
+        processed_at=_processed_at(run_at, policy),
     )
 
 
@@ -86,3 +88,8 @@ def repaired_marks(sales: DataFrame, findings: DataFrame) -> DataFrame:
     )
     agree = "has_leakage <=> previous_has_leakage AND leakage_amount <=> previous_leakage_amount"
     return marked.where(f"NOT ({agree})").drop("found_amount")
+
+
+def _processed_at(run_at: datetime, policy: AuditPolicy) -> str:
+    """A trial in its days of grace stays pending, so that a later backlog audit returns to it."""
+    return f"IF({commission.is_in_grace(policy, run_at)}, NULL, {timestamp(run_at)})"

@@ -42,7 +42,7 @@ class AuditPolicy:
         tolerance: the largest difference that is put down to rounding.
         high_commission_loss: a wrong rate that costs more than this is graded high.
         high_discount_loss: an excess discount of more than this is graded high.
-        trial_grace_days: how many calendar days a free trial may stay unpaid.
+        trial_grace_days: for how many calendar days an unpaid free trial is left pending.
         exempt_sellers: sellers, such as in-house accounts, who get no commission finding.
         custom_checks: further commission checks, tried in order after the built-in ones.
         dashboard_url: where the links in alerts, reports and tasks lead.

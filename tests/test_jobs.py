@@ -285,6 +285,22 @@ def test_archived_and_live_records_together_are_the_old_tables(spark, store_dir)
         assert sorted(stored(spark, store_dir, which) + archived) == rows
 
 
+def test_an_archived_finding_still_backs_its_mark_until_it_is_purged(spark, tmp_path):
+    then = NOW - 91 * DAY
+    marked = sale(has_leakage=True, leakage_amount="5", created_at=then, processed_at=then)
+    start = {SALES: [marked], FINDINGS: [finding(status="recovered", created_at=then)]}
+    store_dir = store_with(spark, tmp_path, {**STORED, SUMMARIES: [], **start})
+    for _ in range(2):
+        reporting.backfill_summaries(spark, store_dir, NOW)
+        maintenance.archive_old_records(spark, store_dir, NOW)
+    assert stored(spark, store_dir, SUMMARIES.archive, "total_findings") == [(1,)]
+    assert maintenance.repair_marks(spark, store_dir).isEmpty()
+    health = dict(listed(maintenance.check_health(spark, store_dir, NOW)))
+    assert health["leakage_findings"] == health["flagged_without_findings"] == 0
+    assert maintenance.purge_sales(spark, store_dir, ["s1"]).count() == 2
+    assert stored(spark, store_dir, FINDINGS.archive) == []
+
+
 def test_repaired_marks_need_no_second_repair(spark, store_dir, table):
     assert listed(maintenance.repair_marks(spark, store_dir), "id") == [("test_1",)]
     assert table(SALES, "id", "has_leakage", "leakage_amount")["test_1"] == (True, 5)

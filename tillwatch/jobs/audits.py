@@ -162,7 +162,7 @@ def record_findings(
         of: the sales that were audited. If they are few, Spark broadcasts their ids and the stored
             findings need no shuffle.
     """
-    stored = store.read(FINDINGS).unionByName(store.read(FINDINGS.archive))
+    stored = store.read_with_archive(FINDINGS)
     known = stored.select(*LOSS_KEY).distinct()
     if of is not None:
         known = known.join(of.selectExpr("id AS transaction_id"), "transaction_id", "left_semi")

@@ -31,11 +31,12 @@ def check_health(spark: SparkSession, store_dir: str, run_at: datetime) -> DataF
     side_by_side(spark, *(partial(store.verify, table) for table in CORE_TABLES))
     tables = {table.name: store.read(table) for table in CORE_TABLES}
     sales, findings, rules = tables[SALES.name], tables[FINDINGS.name], tables[PRICING_RULES.name]
+    ever_found = store.read_with_archive(FINDINGS)
     checks = {
         "pending_transactions": commission.pending(sales),
         "detected_findings": findings.where("status = 'detected'"),
         "orphaned_findings": integrity.orphaned_findings(findings, sales),
-        "flagged_without_findings": integrity.flagged_without_findings(sales, findings),
+        "flagged_without_findings": integrity.flagged_without_findings(sales, ever_found),
         "inactive_rules_in_use": integrity.inactive_rules_in_use(rules, sales, run_at),
     }
     return lookups.row_counts(tables | checks, "check_name")
@@ -44,7 +45,8 @@ def check_health(spark: SparkSession, store_dir: str, run_at: datetime) -> DataF
 def repair_marks(spark: SparkSession, store_dir: str) -> DataFrame:
     """Bring the marks of processed sales in line with their findings. Returns the changed sales."""
     with Store(spark, store_dir) as store:
-        repaired = materialize(marks.repaired_marks(store.read(SALES), store.read(FINDINGS)))
+        ever_found = store.read_with_archive(FINDINGS)
+        repaired = materialize(marks.repaired_marks(store.read(SALES), ever_found))
         store.upsert(SALES, repaired)
     return repaired
 
@@ -52,7 +54,8 @@ def repair_marks(spark: SparkSession, store_dir: str) -> DataFrame:
 def purge_sales(spark: SparkSession, store_dir: str, id_patterns: Sequence[str]) -> DataFrame:
     """Delete the sales whose id matches a LIKE pattern, with their findings. Returns the records.
 
-    Both tables change in one commit, and only after they have been read back without a match.
+    Archived findings go too. The tables change in one commit, and only after they have been read
+    back without a match.
     """
 
     def purge(table: Table, sale_id: str) -> None:
@@ -62,8 +65,11 @@ def purge_sales(spark: SparkSession, store_dir: str, id_patterns: Sequence[str])
             raise RuntimeError(f"{left} matching rows would remain in {table.name}")
 
     with Store(spark, store_dir) as store:
-        deleted = lookups.records_by_id(store.read(SALES), store.read(FINDINGS), id_patterns)
-        side_by_side(spark, partial(purge, SALES, "id"), partial(purge, FINDINGS, "transaction_id"))
+        ever_found = store.read_with_archive(FINDINGS)
+        deleted = lookups.records_by_id(store.read(SALES), ever_found, id_patterns)
+        holding_findings = filter(store.has, (FINDINGS, FINDINGS.archive))
+        purges = (partial(purge, table, "transaction_id") for table in holding_findings)
+        side_by_side(spark, partial(purge, SALES, "id"), *purges)
     return deleted.select("table_name", "record_id", "transaction_id")
 
 
@@ -78,9 +84,11 @@ def archive_old_records(
 
     def move(table: Table, aged: str, day: str, amount: str) -> DataFrame:
         old = store.read(table).where(aged)
+        # A backfill brings archived days back, and then the newer summary replaces the older.
+        archive = store.upsert if table is SUMMARIES else store.append
         moved, _ = side_by_side(
             spark,
-            lambda: store.append(table.archive, old),
+            lambda: archive(table.archive, old),
             lambda: store.remove(table, aged),
         )
         return moved.selectExpr(

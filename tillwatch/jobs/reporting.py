@@ -43,7 +43,8 @@ def backfill_summaries(spark: SparkSession, store_dir: str, run_at: datetime) ->
 
 def rebuild_summaries(store: Store, run_at: datetime) -> DataFrame:
     """Save a summary for each day from the first to the last sale or finding, and return them."""
-    with staged(summaries.daily_summaries(store.read(SALES), store.read(FINDINGS))) as active:
+    sales, findings = store.read(SALES), store.read_with_archive(FINDINGS)
+    with staged(summaries.daily_summaries(sales, findings)) as active:
         days = summaries.on_every_day(active, summaries.days_spanned(active))
         return save_summaries(store, days, run_at)
 

@@ -103,6 +103,11 @@ class Store:
         needed = tuple(path for path in folders.base if first <= (_day_of(path) or first) <= last)
         return self._rows(table, replace(folders, base=needed)).where(days.contain(table.dated_by))
 
+    def read_with_archive(self, table: Table) -> DataFrame:
+        """The rows of a table together with those that have aged out of it."""
+        rows = self.read(table)
+        return rows.unionByName(self.read(table.archive)) if self.has(table.archive) else rows
+
     def read_added(self, table: Table) -> DataFrame:
         """The rows appended since a table was last compacted, as they were then."""
         return self._scan(table.stored_schema, *self._tables.get(table.name, Folders()).added)

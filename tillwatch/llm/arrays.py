@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +34,25 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy(), owners.to_numpy())
 
 
+class WordMemo:
+    """A function of distinct words that remembers its results for the first few megabytes."""
+
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], limit: int = 6 * 1024**2) -> None:
+        self._compute, self._limit = compute, limit
+        self._words = pa.array([], pa.string())
+        self._results = compute(self._words)
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        unknown = np.flatnonzero(places < 0)
+        places[unknown] = len(self._words) + np.arange(len(unknown))
+        new = words.take(unknown)
+        results = pa.concat_arrays([self._results, self._compute(new)])
+        if self._words.nbytes < self._limit:
+            self._words, self._results = pa.concat_arrays([self._words, new]), results
+        return results.take(places)
+
+
 def utf8_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The offsets and the bytes of a string or binary array, without copying."""
     _, offsets, data = texts.buffers()
@@ -46,6 +66,15 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType) -> pa.Ar
     return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
 
 
+def cut_at(texts: pa.Array, places: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The parts of texts that are cut at some of their bytes, and where each text's parts lie."""
+    offsets, data = utf8_buffers(texts)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[places] = is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return cut_bytes(data, cuts, pa.string()).dictionary_encode(), np.searchsorted(cuts, offsets)
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string that is the same in every process."""
     items = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)

@@ -22,6 +22,9 @@ CHUNK_BYTES = 2 * 1024**2
 # What a row costs besides its text, so that many empty texts fill a chunk too.
 _ROW_BYTES = 256
 
+# Spark's strings may hold bytes that are not UTF-8, which Arrow's may not.
+_TEXT = "make_valid_utf8(CAST(text AS string))"
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -38,16 +41,27 @@ def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[sli
         start = stop
 
 
+def in_tasks(
+    spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result_type: str
+) -> Callable[[Column | str], Column]:
+    """A function of this library from one Arrow array to another, as a function of a column."""
+    _ship_library(spark)
+
+    def apply(values: pa.Array) -> pa.Array:
+        return compute(values)
+
+    return F.arrow_udf(apply, result_type)
+
+
 def from_text(
     spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Column:
     """The column that ``compute`` derives from ``text``, given a chunk of texts at a time."""
-    _ship_library(spark)
 
     def by_chunks(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(chunk) for _, chunk in text_chunks(texts)])
 
-    return F.arrow_udf(by_chunks, result_type)(F.col("text").cast("string"))
+    return in_tasks(spark, by_chunks, result_type)(F.expr(_TEXT))
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
@@ -58,7 +72,7 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """The two columns that tasks read, in the types that they expect."""
-    return docs.selectExpr("CAST(doc_id AS long) AS doc_id", "CAST(text AS string) AS text")
+    return docs.selectExpr("CAST(doc_id AS long) AS doc_id", f"{_TEXT} AS text")
 
 
 @cache

@@ -11,16 +11,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tillwatch.llm.arrays import as_lists, cut_bytes, offsets_of, utf8_buffers
+from tillwatch.llm.arrays import WordMemo, as_lists, cut_at, offsets_of, utf8_buffers
 from tillwatch.llm.tasks import Batches, text_chunks
 
 ID_TYPE = np.dtype("<u4")
 
 _CHUNK_BYTES = 4 * 1024**2
-_REMEMBERED_BYTES = 6 * 1024**2
 _WORDS_PER_CALL = 256
 
 
@@ -64,29 +62,16 @@ class Encoder:
         # A byte-level token is spelt with one character per byte.
         self._token_bytes = np.zeros(self.highest_id + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._known = pa.array([], pa.string())
-        self._known_ids = pa.array([], pa.list_(pa.uint32()))
+        self._ids_of_words = WordMemo(self._encode_words)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts in a row, and the offsets between which each text's lie."""
         if not self._by_word:
             each = [self._ids(text, False) for text in texts.to_pylist()]
             return np.fromiter(chain(*each), ID_TYPE), offsets_of([len(ids) for ids in each])
-        text_offsets, data = utf8_buffers(texts)
-        cuts = _word_offsets(text_offsets, data)
-        words = cut_bytes(data, cuts, pa.string()).dictionary_encode()
+        words, firsts = cut_at(texts, _word_starts(utf8_buffers(texts)[1]))
         ids = self._ids_of_words(words.dictionary).take(words.indices)
-        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
-
-    def _ids_of_words(self, words: pa.Array) -> pa.ListArray:
-        places = pc.index_in(words, self._known).fill_null(-1).to_numpy().copy()
-        unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self._known) + np.arange(len(unknown))
-        new = words.take(unknown)
-        all_ids = pa.concat_arrays([self._known_ids, self._encode_words(new)])
-        if self._known.nbytes < _REMEMBERED_BYTES:
-            self._known, self._known_ids = pa.concat_arrays([self._known, new]), all_ids
-        return all_ids.take(places)
+        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[firsts]
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         calls = batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
@@ -116,14 +101,11 @@ def _ends_tokens_at_spaces(definition: dict) -> bool:
     )
 
 
-def _word_offsets(text_offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
-    """The ends of the texts, and every space that certainly follows no other white space.
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Every space that certainly follows no other white space.
 
     White space outside ASCII is two bytes that start with C2, or three that start with E1 to E3.
     """
     spaces = np.flatnonzero(data == 0x20)
     last, second, third = (data.take(spaces - back, mode="clip") for back in (1, 2, 3))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[(last > 0x20) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))]] = True
-    is_cut[text_offsets] = True
-    return np.flatnonzero(is_cut)
+    return spaces[(last > 0x20) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))]

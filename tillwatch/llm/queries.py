@@ -3,23 +3,41 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillwatch.llm.embedding_dedup import embedding_duplicates
 from tillwatch.llm.line_dedup import dedup_lines
 from tillwatch.llm.near_dedup import near_duplicates
 from tillwatch.llm.packing import pack_documents
+from tillwatch.llm.pii import find_personal_data, fit_span_model
+from tillwatch.llm.pii_candidates import CERTAIN, DOUBTFUL, Generator
+from tillwatch.llm.pii_examples import made_up_examples
+from tillwatch.llm.quality_classifier import fit_quality, score_quality
+from tillwatch.llm.quality_rules import fit_line_model, judge_documents
+from tillwatch.llm.sentence_pieces import encode_n_best
 from tillwatch.llm.token_files import read_token_files, write_token_files
 from tillwatch.llm.tokenizing import vocabulary_file
+from tillwatch.llm.toxicity import fit_toxicity, score_toxicity
 from tillwatch.runtime.scratch import fresh_folder
 
 BYTE_BPE = "byte_bpe_50k.json"
 SENTENCE_PIECES = "piece_bpe_32k.model"
 
+# The documents whose labels the classifiers never see, so that they can be measured on them.
+TOXICITY_HELD_OUT = "crc32(CAST(doc_id AS string)) % 5 = 0"
+QUALITY_HELD_OUT = "crc32(CAST(doc_id AS string)) % 3 = 1"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """One of the tables ``documents``, ``labels`` and ``embeddings``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def best_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four best ways to spell every document in sentence pieces, each decoded as a check."""
+    return encode_n_best(read_corpus_table(spark, data_dir), vocabulary_file(SENTENCE_PIECES))
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier one, exactly or nearly."""
     return dedup_lines(read_corpus_table(spark, data_dir))
@@ -51,3 +69,58 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     write_token_files(docs, folder, vocabulary_file(BYTE_BPE), end_id=2)
     stored = read_token_files(spark, folder)
     return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector with its number of near copies under the same label, and their component."""
+    return embedding_duplicates(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of the certain ones."""
+
+    def of_kind(kind: str) -> str:
+        return f"filter(spans, span -> span.kind = '{kind}')"
+
+    def listed(generators: tuple[Generator, ...]) -> str:
+        spans = f"concat({', '.join(of_kind(each.kind) for each in generators)})"
+        entry = "span -> concat_ws(':', span.kind, span.start, span.end)"
+        return f"array_join(transform({spans}, {entry}), ',')"
+
+    model = fit_span_model(made_up_examples(spark))
+    return find_personal_data(read_corpus_table(spark, data_dir), model).selectExpr(
+        "doc_id",
+        *(f"bigint(size({of_kind(each.kind)})) AS n_{each.kind}" for each in CERTAIN),
+        f"sha2({listed(CERTAIN)}, 256) AS base_sha256",
+        f"{listed(CERTAIN + DOUBTFUL)} AS spans",
+        "redacted",
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts, its share of content, and whether it is good enough to keep."""
+    docs = read_corpus_table(spark, data_dir)
+    return judge_documents(docs, fit_line_model(docs))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learnt from the labels of those that are not held out."""
+    docs = read_corpus_table(spark, data_dir)
+    model = fit_toxicity(docs, _training_labels(spark, data_dir, "toxic", TOXICITY_HELD_OUT))
+    return _with_fold(score_toxicity(docs, model), TOXICITY_HELD_OUT)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, learnt from the labels of those that are not held out."""
+    docs = read_corpus_table(spark, data_dir)
+    model = fit_quality(docs, _training_labels(spark, data_dir, "quality", QUALITY_HELD_OUT))
+    return _with_fold(score_quality(docs, model), QUALITY_HELD_OUT)
+
+
+def _training_labels(spark: SparkSession, data_dir: str, column: str, held_out: str) -> DataFrame:
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return labels.where(~F.expr(held_out)).select("doc_id", F.col(column).alias("label"))
+
+
+def _with_fold(scores: DataFrame, held_out: str) -> DataFrame:
+    return scores.selectExpr("doc_id", f"{held_out} AS held_out", "score", "predicted")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from functools import partial
 from itertools import chain, pairwise
 from pathlib import Path
+from urllib.parse import quote
 from uuid import uuid4
 
 import numpy as np
@@ -74,10 +75,14 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return map_batches(one_per_task, read, _DOCUMENTS)
 
 
+def _locate(folder: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(quote(folder, safe="/:@"))
+
+
 def _write_shards(
     folder: str, definition: str, end_id: int, shard_ids: int, batches: Batches
 ) -> Batches:
-    system, root = FileSystem.from_uri(folder)
+    system, root = _locate(folder)
     bits = max(load_encoder(definition).highest_id, end_id, 1).bit_length()
     documents = tokenized(batches, definition, end_id)
     for first in documents:
@@ -102,7 +107,7 @@ def _write_shards(
 
 
 def _read_shards(folder: str, batches: Batches) -> Batches:
-    system, root = FileSystem.from_uri(folder)
+    system, root = _locate(folder)
     for shard in (row for batch in batches for row in batch.to_pylist()):
         with system.open_input_file(f"{root}/{shard['shard']}") as file:
             reader = ShardReader(file)

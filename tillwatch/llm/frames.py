@@ -26,6 +26,11 @@ def quoted(name: str) -> str:
     return f"`{name.replace('`', '``')}`"
 
 
+def hashed(narrow: DataFrame) -> DataFrame:
+    """A narrow table with unique keys, to be joined to texts without these being sorted."""
+    return narrow.hint("shuffle_hash")
+
+
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """Leave out rows without an id. Of rows that share one, keep that with the greatest content.
 

@@ -1,20 +1,29 @@
-"""Removing lines that repeat, exactly or nearly, anywhere in a corpus. No Python runs in tasks.
+"""Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
-Exact copies are counted first, so a line that is everywhere is signed once. Each distinct line gets
-a MinHash signature over all its character shingles. Lines that agree in a band are verified by
-their Jaccard similarity and merged by union-find, and each group keeps its first line.
+Every line gets a MinHash signature over all its character shingles where it is read, so no text is
+shuffled for that. Exact copies then collapse into one item. Items that agree in a band are verified
+by their Jaccard similarity and merged by union-find, and each group keeps its first line. With the
+usual ``sign_in_sql``, no Python runs in any task.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 from functools import partial
-from random import Random
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.frames import FINGERPRINT, fingerprint, free_name, let, one_row_per_id, quoted
+from tillwatch.llm.frames import (
+    FINGERPRINT,
+    fingerprint,
+    free_name,
+    hashed,
+    let,
+    one_row_per_id,
+    quoted,
+)
+from tillwatch.llm.line_signatures import LineMatching, shingle_hashes, sign_in_sql
 from tillwatch.llm.linking import Jaccard, group_similar
 from tillwatch.llm.workspace import keep, workspace
 from tillwatch.operators.skew import splittable
@@ -22,36 +31,12 @@ from tillwatch.operators.skew import splittable
 _LINES = r"split(text, '\n')"
 _WHITE_SPACE = " \t\n\v\f\r"
 
-# Lines are shingled as UTF-32, in which a character is found without scanning those before it.
-_CHAR_BYTES = 4
+Signer = Callable[[DataFrame, LineMatching], DataFrame]
 
 
-@dataclass(frozen=True)
-class LineMatching:
-    """When two lines count as the same, ignoring case and the white space around them.
-
-    Attributes:
-        shingle_chars: the characters in a shingle. A shorter line is its own only shingle.
-        threshold: the least Jaccard similarity of the lines' sets of shingles.
-        bands, band_rows: lines of similarity s become candidates with a probability of about
-            ``1 - (1 - s ** band_rows) ** bands``, by default 99.98% at the threshold.
-        min_chars: shorter lines always stay. Raise it to protect brackets in code.
-    """
-
-    shingle_chars: int = 8
-    threshold: float = 0.8
-    bands: int = 16
-    band_rows: int = 4
-    min_chars: int = 1
-    seed: int = 0
-
-    def __post_init__(self) -> None:
-        counts = self.shingle_chars, self.bands, self.band_rows, self.min_chars
-        if min(counts) < 1 or not 0 < self.threshold <= 1:
-            raise ValueError(f"cannot match lines with {self}")
-
-
-def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, matching: LineMatching = LineMatching(), sign: Signer = sign_in_sql
+) -> DataFrame:
     """Each ``doc_id`` with its remaining ``text`` and its ``removed_lines``, numbered from 0.
 
     Of each group of similar lines, the one with the smallest ``doc_id`` and then line number stays.
@@ -59,22 +44,24 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
     Lines of any length are compared whole. Rows without an id are left out, and of rows that share
     one only that with the greatest text counts. No documents give no rows.
     """
-    return _deduplicated(docs.select("doc_id", "text"), matching, "removed_lines")
+    return _deduplicated(docs.select("doc_id", "text"), matching, sign, "removed_lines")
 
 
-def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, matching: LineMatching = LineMatching(), sign: Signer = sign_in_sql
+) -> DataFrame:
     """``dedup_lines`` with all columns as they came, less the documents that lost every word."""
     removed = free_name(docs, "removed_lines")
     emptied = (F.size(removed) > 0) & (_trimmed(F.col("text")) == "")
-    return _deduplicated(docs, matching, removed).where(~emptied).drop(removed)
+    return _deduplicated(docs, matching, sign, removed).where(~emptied).drop(removed)
 
 
-def _deduplicated(docs: DataFrame, matching: LineMatching, removed: str) -> DataFrame:
+def _deduplicated(docs: DataFrame, matching: LineMatching, sign: Signer, removed: str) -> DataFrame:
     docs = one_row_per_id(docs)
-    losses = _repeated_lines(docs.select("doc_id", "text"), matching).toDF("doc_id", removed)
+    losses = _repeated_lines(docs.select("doc_id", "text"), matching, sign).toDF("doc_id", removed)
     staying = f"array_except(sequence(0, size(lines) - 1), {removed})"
     rest = let("lines", _LINES, rf"array_join(transform({staying}, n -> lines[n]), '\n')")
-    rewritten = docs.join(losses, "doc_id", "left").withColumns(
+    rewritten = docs.join(hashed(losses), "doc_id", "left").withColumns(
         {
             "text": F.expr(f"IF({removed} IS NULL, text, {rest})"),
             removed: F.expr(f"coalesce({removed}, array())"),
@@ -83,58 +70,40 @@ def _deduplicated(docs: DataFrame, matching: LineMatching, removed: str) -> Data
     return rewritten.select(*map(quoted, docs.columns), removed)
 
 
-def _repeated_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
+def _repeated_lines(docs: DataFrame, matching: LineMatching, sign: Signer) -> DataFrame:
     """Each document that loses lines, with their numbers."""
-    lines = _lines(docs, matching)
-    jaccard = Jaccard(matching.threshold, partial(_shingle_set, matching))
+    jaccard = Jaccard(matching.threshold, partial(shingle_hashes, matching))
     with workspace(docs.sparkSession) as work:
-        signed = work.save(_signed(lines, matching))
-        roots = group_similar(work, signed, partial(_texts_of, docs), jaccard)
-        keepers = work.save(_keepers(signed.drop("bands"), roots))
-        losers = lines.drop("line").join(keepers, FINGERPRINT)
+        signed = work.save(sign(_lines(docs, matching), matching))
+        distinct = work.save(_distinct(signed))
+        roots = group_similar(work, distinct, partial(_texts_of, docs), jaccard)
+        losers = signed.join(work.save(_keepers(distinct, roots)), FINGERPRINT)
         numbers = F.sort_array(F.collect_list("line_no")).alias("line_numbers")
         return keep(losers.where("(doc_id, line_no) != keeper").groupBy("doc_id").agg(numbers))
 
 
 def _lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     split = docs.selectExpr("doc_id", f"posexplode({_LINES}) AS (line_no, line)")
-    lines = split.withColumn("line", _trimmed(F.col("line")))
-    long_enough = F.substring("line", matching.min_chars, 1) != ""
-    return lines.where(long_enough).select("*", *fingerprint("line"))
-
+    lines = split.select("doc_id", "line_no", _trimmed(F.col("line")).alias("text"))
+    long_enough = F.substring("text", matching.min_chars, 1) != ""
+    return lines.where(long_enough).select("*", *fingerprint("text"))
 
-def _signed(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each distinct line with its first place, its number of ``copies`` and its ``bands``.
 
-    The shingles are rows that flow straight into an aggregate, which Spark compiles, unlike a
-    function over arrays. They are not shuffled: the lines are partitioned by fingerprint already.
-    A shingle is hashed once, and each row of the signature orders the hashes under its own mask.
-    """
-    distinct = lines.groupBy(*FINGERPRINT).agg(
-        F.expr("min(struct(doc_id, line_no, line)) AS first"), F.expr("count(*) AS copies")
+def _distinct(signed: DataFrame) -> DataFrame:
+    """Each distinct line with its first place, its number of ``copies`` and an ``id``."""
+    distinct = signed.groupBy(*FINGERPRINT).agg(
+        F.expr("min(struct(doc_id, line_no, bands)) AS first"), F.expr("count(*) AS copies")
     )
-    wide = distinct.selectExpr(
-        *FINGERPRINT, "first.doc_id", "first.line_no", "copies", f"{_wide('first.line')} AS wide"
-    )
-    starts = wide.selectExpr("*", f"explode({_shingle_starts(matching)}) AS start")
-    shingles = starts.selectExpr("*", f"{_shingle_hash(matching)} AS shingle")
-
-    random = Random(matching.seed)
-
-    def band(number: int) -> str:
-        masks = (random.randrange(1 - 2**63, 2**63) for _ in range(matching.band_rows))
-        return f"xxhash64({number}, {', '.join(f'min(shingle ^ {mask}L)' for mask in masks)})"
-
-    bands = F.expr(f"array({', '.join(map(band, range(matching.bands)))}) AS bands")
-    signed = shingles.groupBy(*FINGERPRINT, "doc_id", "line_no", "copies").agg(bands)
-    return signed.withColumn("id", F.monotonically_increasing_id())
+    lines = distinct.select(*FINGERPRINT, "first.*", "copies")
+    return lines.withColumn("id", F.monotonically_increasing_id())
 
 
 def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Fetch some lines from their documents, splitting each of those once."""
     places = wanted.groupBy("doc_id").agg(F.expr("collect_list(struct(id, line_no)) AS places"))
     picked = "transform(places, place -> struct(place.id AS id, lines[place.line_no] AS line))"
-    lines = docs.join(places, "doc_id").selectExpr(f"inline({let('lines', _LINES, picked)})")
+    holders = docs.join(hashed(places), "doc_id")
+    lines = holders.selectExpr(f"inline({let('lines', _LINES, picked)})")
     return lines.select("id", _trimmed(F.col("line")).alias("payload"))
 
 
@@ -148,22 +117,6 @@ def _keepers(lines: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _trimmed(text: Column) -> Column:
-    return F.btrim(text, F.lit(_WHITE_SPACE))
-
-
-def _wide(line: str) -> str:
-    return f"encode(lower({line}), 'UTF-32')"
-
-
-def _shingle_starts(matching: LineMatching) -> str:
-    last = f"greatest(length(wide) - {matching.shingle_chars * _CHAR_BYTES - 1}, 1)"
-    return f"sequence(1, {last}, {_CHAR_BYTES})"
-
-
-def _shingle_hash(matching: LineMatching) -> str:
-    return f"xxhash64(substring(wide, start, {matching.shingle_chars * _CHAR_BYTES}))"
-
-
-def _shingle_set(matching: LineMatching, line: str) -> str:
-    hashes = f"transform({_shingle_starts(matching)}, start -> {_shingle_hash(matching)})"
-    return let("wide", _wide(line), f"array_distinct({hashes})")
+    """Trimming by a set of characters walks the whole text, so the two ends are looked at first."""
+    ends = (F.substring(text.cast("binary"), place, 1) for place in (1, -1))
+    return F.when(F.least(*ends) > F.lit(b" "), text).otherwise(F.btrim(text, F.lit(_WHITE_SPACE)))

@@ -28,7 +28,9 @@ TILE_MEMBERS = 256
 
 # One item in so many is looked at to find the crowded buckets. This changes only the plan.
 _PROBE_EVERY = 64
-_BITMAP_WORDS = 32
+
+# A bitmap is plain columns, because comparing arrays makes more code than the JVM compiles.
+_BITMAP = [f"bits_{word}" for word in range(32)]
 
 
 @dataclass(frozen=True)
@@ -37,7 +39,8 @@ class Jaccard:
 
     Attributes:
         threshold: the least share of all their elements that both have.
-        elements: given SQL for an item's payload, SQL for the array of its distinct 64-bit hashes.
+        elements: given SQL for an item's payload, SQL for the array of its elements, which are
+            64-bit hashes. Repeats do not count.
     """
 
     threshold: float
@@ -58,20 +61,22 @@ def group_similar(
         signed: a written table of distinct items: ``id``, number of ``copies``, and ``bands``.
         load: fetches ``id`` and ``payload`` for some rows of ``signed``.
     """
-    members = work.save(_shared_buckets(signed))
-    if members.isEmpty():
-        return members.selectExpr("id", "id AS root")
-    items = work.save(load(signed.join(members.select("id").distinct(), "id")))
-    roots = find_roots(work, _verified(_pivot_pairs(members), items, jaccard))
-
-    unsettled = work.save(_unsettled(with_root(members.drop("copies"), roots)))
+    entries = work.save(_shared_buckets(signed))
+    if entries.isEmpty():
+        return entries.selectExpr("id", "id AS root")
+    candidates = work.save(signed.drop("bands").join(entries.select("id").distinct(), "id"))
+    members = entries.join(candidates.select("id", "copies"), "id")
+    items = work.save(load(candidates))
+    roots = find_roots(work, _verified(work, _pivot_pairs(members), items, jaccard))
+
+    unsettled = work.save(_unsettled(with_root(entries, roots)))
     if unsettled.isEmpty():
         return roots
     doubtful = items.join(unsettled.select("id").distinct(), "id")
-    profiles = work.save(_profiles(doubtful, jaccard))
+    sets = doubtful.selectExpr("id", f"array_distinct({jaccard.elements('payload')}) AS elements")
+    profiles = work.save(_profiles(work.save(sets), jaccard))
     pairs = work.save(_pairs_across_groups(unsettled.join(profiles, "id"), jaccard))
-    links = work.save(_verified(pairs, items, jaccard))
-    if links.isEmpty():
+    if pairs.isEmpty() or (links := _verified(work, pairs, items, jaccard)).isEmpty():
         return roots
     return find_roots(work, links.unionByName(roots.selectExpr("root AS a", "id AS b")))
 
@@ -80,7 +85,7 @@ def _shared_buckets(signed: DataFrame) -> DataFrame:
     """The members of buckets that have several, by a single shuffle that crowded buckets skip."""
 
     def entries(items: DataFrame) -> DataFrame:
-        return items.selectExpr("explode(bands) AS bucket", "id", "copies")
+        return items.selectExpr("explode(bands) AS bucket", "id")
 
     probed = entries(signed.where(f"pmod(xxhash64(id), {_PROBE_EVERY}) = 0"))
     sizes = probed.groupBy("bucket").count().where("count > 1")
@@ -100,15 +105,15 @@ def _pivot_pairs(members: DataFrame) -> DataFrame:
     return pairs.selectExpr("a", "id AS b").distinct()
 
 
-def _verified(pairs: DataFrame, items: DataFrame, jaccard: Jaccard) -> DataFrame:
-    enough = jaccard.reached("size(array_intersect(x, y))", "size(x) + size(y)")
-    similar = let("x", jaccard.elements("of_a"), let("y", jaccard.elements("of_b"), enough))
-    return (
+def _verified(work: Workspace, pairs: DataFrame, items: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """The sizes are written before they are filtered, or else each set would be built twice."""
+    sets = (
         pairs.join(items.selectExpr("id AS a", "payload AS of_a"), "a")
         .join(items.selectExpr("id AS b", "payload AS of_b"), "b")
-        .where(similar)
-        .select("a", "b")
+        .selectExpr("a", "b", f"{jaccard.elements('of_a')} x", f"{jaccard.elements('of_b')} y")
     )
+    sizes = sets.selectExpr("a", "b", "size(array_intersect(x, y)) n", "size(array_union(x, y)) m")
+    return work.save(sizes).where(jaccard.reached("n", "n + m")).select("a", "b")
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
@@ -120,25 +125,24 @@ def _unsettled(members: DataFrame) -> DataFrame:
     return members.join(splittable(buckets.where("mixed").drop("mixed")), "bucket")
 
 
-def _profiles(items: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """Each item's ``size``, how many of its elements are ``shared`` at all, and its ``bitmap``.
+def _profiles(sets: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """Each item's ``size``, how many of its elements are ``shared`` at all, and its bitmap.
 
     Every element flips one bit, so two bitmaps differ in no more bits than their sets in elements.
     Items that share too little to be similar to anything are left out.
     """
-    elements = items.selectExpr("id", f"explode({jaccard.elements('payload')}) AS element")
-    flips = elements.selectExpr(
-        "id",
-        f"pmod(shiftright(element, 6), {_BITMAP_WORDS}) AS word",
-        "shiftleft(1L, CAST(element & 63 AS int)) AS bit",
+    elements = sets.selectExpr("id", "explode(elements) AS element")
+    word = F.expr(f"pmod(shiftright(element, 6), {len(_BITMAP)}) AS word")
+    words = elements.groupBy("id", word).agg(
+        F.expr("bit_xor(shiftleft(1L, int(element & 63))) AS bits"), F.expr("count(*) AS n")
     )
-    words = ", ".join(f"bit_xor(IF(word = {word}, bit, 0L))" for word in range(_BITMAP_WORDS))
-    bitmaps = flips.groupBy("id").agg(F.expr("count(*) AS size"), F.expr(f"array({words}) bitmap"))
+    bitmap = (F.expr(f"bit_or(IF(word = {n}, bits, 0L)) {name}") for n, name in enumerate(_BITMAP))
+    bitmaps = words.groupBy("id").agg(F.expr("sum(n) AS size"), *bitmap)
 
     holders = elements.groupBy("element").agg(F.expr("count(*) AS n"), F.expr("min(id) AS id"))
     own = holders.where("n = 1").groupBy("id").agg(F.count("*").alias("own"))
     profiles = bitmaps.join(own, "id", "left").selectExpr(
-        "id", "size", "size - coalesce(own, 0) AS shared", "bitmap"
+        "id", "size", "size - coalesce(own, 0) AS shared", *_BITMAP
     )
     return profiles.where(jaccard.reached("shared", "size + shared"))
 
@@ -157,9 +161,7 @@ def _pairs_across_groups(members: DataFrame, jaccard: Jaccard) -> DataFrame:
     hosts = able.selectExpr("*", "pmod(xxhash64(id), tiles) AS tile")
 
     sizes = "v.size + h.size"
-    differing = " + ".join(
-        f"bit_count(v.bitmap[{word}] ^ h.bitmap[{word}])" for word in range(_BITMAP_WORDS)
-    )
+    differing = " + ".join(f"bit_count(v.{name} ^ h.{name})" for name in _BITMAP)
     possible = F.expr(
         "v.bucket = h.bucket AND v.tile = h.tile AND (h.root = h.main OR h.root < v.root)"
         f" AND {jaccard.reached('least(v.shared, h.shared)', sizes)}"

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm import arrays
 from tillwatch.llm.bag_minhash import MAX_SLOTS, Bags, signatures
-from tillwatch.llm.frames import FINGERPRINT, one_row_per_id, quoted
+from tillwatch.llm.frames import FINGERPRINT, hashed, one_row_per_id, quoted
 from tillwatch.llm.linking import Jaccard, group_similar
 from tillwatch.llm.tasks import from_text
 from tillwatch.llm.union_find import with_root
@@ -66,7 +66,7 @@ def drop_near_duplicates(docs: DataFrame, matching: NearMatching = NearMatching(
     """The documents that ``near_duplicates`` keeps, with all their columns."""
     docs = one_row_per_id(docs)
     losers = _classes(docs.select("doc_id", "text"), matching).where("NOT kept").select("doc_id")
-    return docs.join(losers, "doc_id", "left_anti").select(*map(quoted, docs.columns))
+    return docs.join(hashed(losers), "doc_id", "left_anti").select(*map(quoted, docs.columns))
 
 
 def shingle_bags(texts: pa.Array, width: int) -> Bags:
@@ -90,7 +90,7 @@ def _classes(docs: DataFrame, matching: NearMatching) -> DataFrame:
     occurrences = from_text(spark, partial(_occurrences, matching), "array<long>")
 
     def load(wanted: DataFrame) -> DataFrame:
-        texts = docs.selectExpr("doc_id AS id", "text").join(wanted.select("id"), "id")
+        texts = docs.selectExpr("doc_id AS id", "text").join(hashed(wanted.select("id")), "id")
         return texts.select("id", occurrences.alias("payload"))
 
     with workspace(spark) as work:

@@ -53,10 +53,10 @@ class SpanModel:
 def fit_span_model(examples: DataFrame, settings: SpanTraining = SpanTraining()) -> SpanModel:
     """Fit to rows of ``text`` and ``marked``, the ``start`` and ``end`` of its personal data.
 
-    A proposed span is right if it is exactly a marked one. Without examples, all are taken.
+    A proposed span is right if it covers a marked one. Without examples, all are taken.
     """
-    is_marked = "exists(marked, mark -> mark.start = span.start AND mark.end = span.end) IS TRUE"
-    described = f"struct(span.kind AS kind, {is_marked} AS label, {candidates.features()} AS values)"
+    right = "exists(marked, mark -> mark.start >= span.start AND mark.end <= span.end) IS TRUE"
+    described = f"struct(span.kind AS kind, {right} AS label, {candidates.features()} AS values)"
     each = in_document(f"transform({proposed(DOUBTFUL)}, span -> {described})")
     with workspace(examples.sparkSession) as work:
         spans = work.save(examples).selectExpr("xxhash64(text) AS draw", f"inline({each})")

@@ -129,7 +129,11 @@ DOUBTFUL = (
         cues="mrs?|ms|dr|dear|name|signed|patient",
     ),
     Generator(
-        "secret", r"[^\s\x22\x27,;]{6,}+", r"[=:] ?[\x22\x27]?", needs="true", cues=_SECRET_CUES
+        "secret",
+        r"[^\s\x22\x27,;]{6,}(?<!\.)",
+        lead=r"[=:] ?[\x22\x27]?",
+        needs="true",
+        cues=_SECRET_CUES,
     ),
     Generator(
         "access_key",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.embedding_dedup import embedding_duplicates
 from tillwatch.llm.line_dedup import dedup_lines
+from tillwatch.llm.line_signatures import sign_with_numpy
 from tillwatch.llm.near_dedup import near_duplicates
 from tillwatch.llm.packing import pack_documents
 from tillwatch.llm.pii import find_personal_data, fit_span_model
@@ -40,7 +41,7 @@ def best_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier one, exactly or nearly."""
-    return dedup_lines(read_corpus_table(spark, data_dir))
+    return dedup_lines(read_corpus_table(spark, data_dir), sign=sign_with_numpy)
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

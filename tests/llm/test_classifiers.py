@@ -76,7 +76,8 @@ def test_the_quality_model_tells_held_out_junk_from_prose():
 
 
 def test_log_count_ratios_worked_by_hand():
-    examples = Examples([np.array(row, np.int32) for row in ([1, 2], [1], [2])], np.array([1, 1, 0]))
+    rows = [np.array(row, np.int32) for row in ([1, 2], [1], [2])]
+    examples = Examples(rows, np.array([1, 1, 0]))
     model = quality.fit_model(examples, quality.QualityTraining(min_documents=1))
     assert model.ratios == pytest.approx(np.log([(3 / 5) / (1 / 3), (2 / 5) / (2 / 3)]))
 

@@ -88,10 +88,10 @@ def test_packed_pieces_carry_the_checksums_of_their_ids(results, ids):
 
 
 def test_stored_ids_follow_each_other_by_document(results, ids):
-    start, rows = 0, {row.pop("doc_id"): row for row in map(dict, results["stored_token_ids"])}
+    start, rows = 0, {row["doc_id"]: row for row in results["stored_token_ids"]}
     for doc_id in sorted(ids):
         whole = [*ids[doc_id], 2]
-        assert rows[doc_id] == {"start": start, "n_tokens": len(whole), "ids_crc32": checksum(whole)}
+        assert list(rows[doc_id].values()) == [doc_id, start, len(whole), checksum(whole)]
         start += len(whole)
 
 

@@ -14,6 +14,7 @@ from tillwatch.llm.sentence_pieces import decode_ids, encode_n_best, load_segmen
 from tillwatch.llm.tokenizing import vocabulary_file
 
 FRAGMENTS = ["the", "ing", "a", "aa", "station", " ", "  ", "\n", "é", "日", "𝔘", "▁", "1", "."]
+SHORT_TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -50,10 +51,7 @@ def score_of(model, ids):
 
 
 @settings(max_examples=150, deadline=None, database=None)
-@given(
-    st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=4),
-    st.sampled_from([1, 2, 4, 30]),
-)
+@given(st.lists(SHORT_TEXTS, min_size=1, max_size=4), st.sampled_from([1, 2, 4, 30]))
 def test_the_search_finds_the_best_segmentations_in_order(segmenter, library, texts, n):
     found = segmenter.n_best(pa.array(texts), n).to_pylist()
     for owner, text in enumerate(texts):

@@ -69,7 +69,8 @@ def packed_lengths(lengths, last=False, **setting):
 
 
 def test_a_piece_takes_the_tightest_window_and_the_fullest_makes_way():
-    assert packed_lengths([5, 7, 2, 6], max_padding=9) == [([7, 2], True), ([6], False), ([5], False)]
+    windows = packed_lengths([5, 7, 2, 6], max_padding=9)
+    assert windows == [([7, 2], True), ([6], False), ([5], False)]
 
 
 def test_a_window_with_much_room_is_filled_before_it_closes():

@@ -57,8 +57,10 @@ def embedding_duplicates(
             "vec_id",
             "coalesce(n_others + copies - 1, 0) AS n_links",
             "coalesce(root, vec_id) AS component_id",
+            "coalesce(root, vec_id) = vec_id AS kept",
+            f"{recall}D AS audited_recall",
         )
-        return keep(found.selectExpr("*", "vec_id = component_id kept", f"{recall}D audited_recall"))
+        return keep(found)
 
 
 def _search(work: Workspace, nodes: DataFrame, search: NeighbourSearch) -> tuple[DataFrame, float]:
@@ -85,7 +87,8 @@ def _linked(
     listed = graph.where(F.col("cosine") >= search.threshold)
     pairs = listed.drop("new").union(bridges).selectExpr("node AS a", "neighbour AS b")
     placed = with_root(nodes, find_roots(work, pairs))
-    links = listed.selectExpr("stack(2, node, neighbour, neighbour, node) AS (id, other)").distinct()
+    both_ways = "stack(2, node, neighbour, neighbour, node) AS (id, other)"
+    links = listed.selectExpr(both_ways).distinct()
 
     lengths = listed.groupBy(F.col("node").alias("id")).count()
     full = lengths.where(F.col("count") == search.max_neighbours)

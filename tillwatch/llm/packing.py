@@ -130,7 +130,8 @@ def best_fit(pieces: Iterable[Piece], packing: Packing, last: bool) -> Iterator[
     room = attrgetter("room")
     windows: list[Window] = []
     for piece in pieces:
-        if len(windows) == packing.open_windows and windows[-1].room < piece.length < packing.length:
+        all_open = len(windows) == packing.open_windows
+        if all_open and windows[-1].room < piece.length < packing.length:
             fullest = windows.pop(0)
             if fullest.room > packing.max_padding:
                 piece = _fill(fullest, piece)

@@ -90,8 +90,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     A null or empty text has no spans and stays as it is, and long texts are searched whole. Each
     row is handled by itself, whatever its id, null or repeated. No documents give no rows.
     """
-    both = in_document(let("spans", _spans(model), f"struct(spans AS spans, {_redacted()} AS rest)"))
-    found = docs.selectExpr("doc_id", "text IS NULL AS is_null", f"{both} AS found")
+    both = let("spans", _spans(model), f"struct(spans AS spans, {_redacted()} AS rest)")
+    found = docs.selectExpr("doc_id", "text IS NULL AS is_null", f"{in_document(both)} AS found")
     return found.selectExpr("doc_id", "found.spans", "IF(is_null, NULL, found.rest) AS redacted")
 
 

@@ -111,7 +111,7 @@ _GAPS = " | ~~~ ~~~~~ |. ^~~~ ~~ |, ~~~~~~~ ~~~~ ~~~ ~~~~~~ ~~ ~~~~~~~ ~~~~ | ~~
 
 
 def made_up_examples(spark: SparkSession, count: int = 6_000, seed: int = 0) -> DataFrame:
-    """Rows of ``text`` with two values each, and the ``marked`` spans of those that are personal."""
+    """Rows of ``text`` with two values each, of which the personal ones are ``marked``."""
     rows = spark.range(count).selectExpr(
         f"{_slot(f'id, {seed}, 1')} AS one", f"{_slot(f'id, {seed}, 2')} AS two"
     )
@@ -141,7 +141,8 @@ def _slot(key: str) -> str:
             for sign, chars in _ALPHABETS.items()
         )
         signs = f"split({one_of(f"split({shapes}, '[|]')", purpose)}, '')"
-        return f"array_join(transform({signs}, (sign, place) -> CASE sign {cases} ELSE sign END), '')"
+        filled = f"transform({signs}, (sign, place) -> CASE sign {cases} ELSE sign END)"
+        return f"array_join({filled}, '')"
 
     families = ", ".join(
         f"named_struct('kind', '{kind}', 'leads', '{leads}', 'shapes', '{shapes}')"

@@ -107,7 +107,8 @@ def hashed_terms(texts: pa.Array) -> pa.Array:
     terms = pc.utf8_trim(pc.utf8_lower(words.vocabulary), _OTHER_PUNCTUATION)
     stems = pc.utf8_slice_codeunits(terms, 0, _STEM_CHARS).dictionary_encode()
     stem_hashes = arrays.hash_strings(stems.dictionary)[stems.indices.to_numpy()]
-    grams = [(each[words.codes], words.owners) for each in (arrays.hash_strings(terms), stem_hashes)]
+    by_word = arrays.hash_strings(terms), stem_hashes
+    grams = [(hashes[words.codes], words.owners) for hashes in by_word]
     return arrays.hashed_sets(grams, len(texts), training.FEATURE_BITS)
 
 

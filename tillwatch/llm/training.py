@@ -60,7 +60,9 @@ def draw_examples(
     return Examples([lists[place] for place in order], table["label"].to_numpy()[order])
 
 
-def count_features(examples: Examples, min_documents: int) -> tuple[np.ndarray, Examples, np.ndarray]:
+def count_features(
+    examples: Examples, min_documents: int
+) -> tuple[np.ndarray, Examples, np.ndarray]:
     """The hashed features that recur, the examples as places among those, and counts by label."""
     every = np.concatenate([np.empty(0, np.int32), *examples.rows])
     every.sort()

@@ -24,6 +24,13 @@ def test_an_amount_is_rounded_from_the_digits_sent(spark):
         "1.005": "1.01",
         "-1.005": "-1.01",
         "1.00499999999999999999": "1.00",
+        f"1.004{'9' * 60}": "1.00",
+        "1.0049999999999999999e0": "1.00",
+        f"1005{'0' * 50}e-53": "1.01",
+        f'"{"0" * 60}1.005"': "1.01",
+        "1e-999999999": "0.00",
+        "0e400": "0.00",
+        "9" * 1001: None,
         "1.5e2": "150.00",
         "1e-9": "0.00",
         '"2.675"': "2.68",
@@ -41,7 +48,8 @@ def test_only_an_object_or_an_array_of_objects_is_readable(spark):
     bodies = [
         *[None, "", " ", "null", "7", '"text"', "<html>", "[1]", "[null]", "[{}, 2]", "[[{}]]"],
         *['{"id": "a"', '[{"id": "a"}', '{"id": "a",}', "{'id': 'a'}", '{"amount": NaN}'],
-        *["{} x", "{}{}", "{},{}", "[],[]", "{}]", "[]]}"],
+        *["{} x", "{}{}", "{},{}", "[],[]", "{}]", "[]]}", '{1: 2}', '{"id": 01}', '[{}, ""]'],
+        *['[{"id": "a"}]],"x":[1', '[{}],[{"_seal": "guess"}]],"x":[1', '{}]],"x":[[1'],
     ]
     assert parsed(spark, bodies, "item_index", "id", "violations") == [
         (number, 0, None, "unreadable") for number in range(len(bodies))
@@ -91,6 +99,27 @@ def test_fields_are_case_sensitive_and_the_last_of_a_name_counts(spark):
     ]
 
 
+def test_a_number_in_a_text_field_is_kept_as_sent(spark):
+    sent = ["1.10", "1.1", "1e3", "-0", "true", '{"a":[1.50,null]}']
+    read = parsed(spark, [f'{{"id": {value}, "discount_code": null}}' for value in sent], "id")
+    assert [value for _, value in read] == sent
+    body = {"id": 'a: 1, "b": null}', "buyer_id": None}
+    assert parsed(spark, [body], "id", "buyer_id") == [(0, body["id"], None)]
+
+
+def test_no_value_of_one_payload_costs_its_siblings(spark):
+    awkward = [
+        '"amount": {"a": 1, "a": 2}',
+        f'"amount": {"7" * 1001}',
+        f'"more": {"[" * 1100}{"]" * 1100}',
+        f'"buyer_id": "{"x" * 20_100_000}"',
+    ]
+    bodies = [f'[{json.dumps(payload("good"))}, {{"id": "bad", {field}}}]' for field in awkward]
+    assert parsed(spark, bodies, "id", "gross_amount") == [
+        row for number in range(4) for row in [(number, "bad", None), (number, "good", 100)]
+    ]
+
+
 def test_an_empty_code_is_none_and_only_true_makes_a_trial(spark):
     bodies = [payload(discount_code="", is_free_trial=sent) for sent in (True, "true", 1, None)]
     read = parsed(spark, bodies, "discount_code", "is_free_trial")

@@ -2,48 +2,89 @@
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from tillwatch.functions.expressions import case, quoted, record
 
-_STRICT = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
-    " 'columnNameOfCorruptRecord', 'damaged')"
+# Marks what the reader itself adds to a text. No sender can guess it, and it is in no result.
+_MARK = f"m{token_hex(7)}"
+SEAL_FIELD = "_seal"
+
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": f"{_MARK}_damaged",
+    **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1)),
+}
+
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_BARE_VALUE = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+|true|false|null"
+_NEXT_BARE_VALUE = rf'\G((?:[^"0-9tfn-]++|{_STRING})*+)({_BARE_VALUE})(?=\s*+(?:[,\]}}]|\z))'
+
+# A bare number or quoted digits. Trailing digits that cannot change a rounded amount are left off,
+# since 1e-999999999 would take ages to work out.
+_NUMBER = (
+    rf"\A(?:{_MARK}|(?=[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)\z))"
+    r"([+-]?(?:[0.]++(?=[eE])|[0-9.]++[eE][+-]?0*+[0-9]{0,5}|0*+[0-9]{0,40}(?:\.[0-9]{0,40})?))"
 )
-_QUOTED_NUMBER = r'\A"([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++))"\z'
 
 # A string, an empty container, a punctuation mark, or a bare number or word.
-_TOKEN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|\{\s*+\}|\[\s*+\]|[{}\[\],:]|[^\s{}\[\],:"]++'
+_TOKEN = _STRING + r'|\{\s*+\}|\[\s*+\]|[{}\[\],:]|[^\s{}\[\],:"]++'
+
+
+def with_bare_values_marked(text: str) -> str:
+    """JSON in which each number, true, false and null has become a string between two marks.
+
+    The parser then hands these on exactly as sent, for ``typed`` to pick up.
+    Text that is not JSON stays so.
+    """
+    return f"""regexp_replace({text}, {quoted(_NEXT_BARE_VALUE)}, '$1"{_MARK}$2{_MARK}"')"""
 
 
 def parse_sealed(text: str, dtype: str) -> str:
-    """Parse JSON text so that ``is_whole`` can tell whether all of it was one value.
+    """Parse JSON text so that ``whole_value`` can tell whether all of it was one value.
 
-    ``from_json`` stops after the first value and salvages what it can from damaged text. Inside
-    an envelope, anything cut off or left over breaks the seal. The value is ``.content[0]``.
+    ``from_json`` stops after the first value and salvages what it can from damaged text. So the
+    text is put in an array before a seal, which only a single whole value leaves in second place.
+    The type is a string, a struct with the field ``SEAL_FIELD``, or an array of those.
     """
-    envelope = f"""concat('{{"content":[', {text}, '],"sealed":true}}')"""
-    schema = quoted(f"content array<{dtype}>, sealed boolean, damaged string")
-    return f"from_json({envelope}, {schema}, {_STRICT})"
+    seal = f'"{_MARK}"' if dtype == "string" else f'{{"{SEAL_FIELD}":"{_MARK}"}}'
+    seal = f"[{seal}]" if dtype.startswith("array") else seal
+    envelope = f"""concat('{{"{_MARK}":[', {text}, ',{seal}]}}')"""
+    schema = quoted(f"{_MARK} array<{dtype}>, {_MARK}_damaged string")
+    options = ", ".join(f"'{name}', '{value}'" for name, value in _OPTIONS.items())
+    return f"from_json({envelope}, {schema}, map({options}))"
 
 
-def is_whole(parsed: str) -> str:
-    """True if a result of ``parse_sealed`` holds exactly one value of the type asked for."""
-    intact = f"{parsed}.sealed AND {parsed}.damaged IS NULL AND size({parsed}.content) = 1"
-    return f"coalesce({intact}, false)"
+def whole_value(parsed: str, dtype: str) -> str:
+    """The value in a result of ``parse_sealed``; null unless it is all there was, and undamaged."""
+    seal = f"get({parsed}.{_MARK}, 1)"
+    seal = f"get({seal}, 0)" if dtype.startswith("array") else seal
+    seal = seal if dtype == "string" else f"{seal}.{SEAL_FIELD}"
+    intact = f"{parsed}.{_MARK}_damaged IS NULL AND {seal} = '{_MARK}'"
+    return f"IF({intact}, get({parsed}.{_MARK}, 0), NULL)"
 
 
-def typed(value: str, dtype: str) -> str:
-    """The JSON of one value as a column of the type; null if it is junk or does not fit.
+def sent_as_null(field: str) -> str:
+    """True if a field of marked JSON is an explicit null, and null if it is absent."""
+    return f"{field} = '{_MARK}null{_MARK}'"
 
-    A number may be quoted if it is plain digits. A value of type string is already what it says.
+
+def typed(field: str, dtype: str) -> str:
+    """A field of marked JSON as a column of the type; null if it is junk or does not fit.
+
+    A number may be quoted if it is plain digits. As a string, any value is the text that was sent.
     """
-    if dtype == "string":
-        return value
     if dtype == "boolean":
-        return f"CASE {value} WHEN 'true' THEN true WHEN 'false' THEN false END"
+        return case((f"{field} = '{_MARK}{truth}{_MARK}'", truth) for truth in ("true", "false"))
     if dtype.startswith("decimal"):
-        unquoted = f"regexp_extract({value}, {quoted(_QUOTED_NUMBER)}, 1)"
-        return f"""try_cast(IF(startswith({value}, '"'), {unquoted}, {value}) AS {dtype})"""
-    return f"""try_cast(btrim({value}, '"') AS {dtype})"""
+        return f"try_cast(regexp_extract({field}, {quoted(_NUMBER)}, 1) AS {dtype})"
+    if dtype == "string":
+        text = f"IF({sent_as_null(field)}, NULL, {field})"
+        for added in (f'"{_MARK}', f'{_MARK}"', _MARK):
+            text = f"replace({text}, '{added}')"
+        return text
+    return f"try_cast({field} AS {dtype})"
 
 
 def json_object(**fields: str) -> str:
@@ -53,7 +94,8 @@ def json_object(**fields: str) -> str:
 
 def indented_json(text: str) -> str:
     """Valid JSON with one value per line, its digits and key order kept; other text as it is."""
-    valid = f"exists(array({parse_sealed(text, 'string')}), parsed -> {is_whole('parsed')})"
+    is_whole = f"parsed -> {whole_value('parsed', 'string')} IS NOT NULL"
+    valid = f"exists(array({parse_sealed(text, 'string')}), {is_whole})"
     tokens = f"regexp_extract_all({text}, {quoted(_TOKEN)}, 0)"
     return f"IF({valid}, transform(array({tokens}), tokens -> {_laid_out('tokens')})[0], {text})"
 

@@ -48,20 +48,24 @@ ARRIVAL_ORDER = ("received_at", "post_id", "item_index")
 
 
 def parse_posts(posts: DataFrame) -> DataFrame:
-    """One typed row per payload of each distinct post, and one per body that is not ``readable``.
+    """One typed row per payload of each post, and one per body that is not ``readable``.
 
     ``violations`` says why the sales table would refuse the row, and is empty if it would not.
+    Nothing is shuffled, so copies of a post give copies of its rows.
     """
     values = {
         RENAMED_FIELDS.get(name, name): typed(f"item.{name}", dtype)
         for name, dtype in PAYLOAD_FIELDS.items()
     }
-    values["discount_code"] = f"nullif({values['discount_code']}, '')"
-    values["is_free_trial"] = f"coalesce({values['is_free_trial']}, false)"
-    payloads = explode_items(posts.distinct(), "body", PAYLOAD_FIELDS).selectExpr(
+    payloads = explode_items(posts, "body", PAYLOAD_FIELDS).selectExpr(
         "post_id", "item_index", "received_at", computed_once(**values, readable="item IS NOT NULL")
     )
-    return assign(payloads, violations=f"IF(readable, {violations(SALES)}, {quoted(UNREADABLE)})")
+    return assign(
+        payloads,
+        discount_code="nullif(discount_code, '')",
+        is_free_trial="coalesce(is_free_trial, false)",
+        violations=f"IF(readable, {violations(SALES)}, {quoted(UNREADABLE)})",
+    )
 
 
 def rejected_posts(posts: DataFrame, payloads: DataFrame) -> DataFrame:
@@ -93,7 +97,7 @@ def dropped_repeats(posts: DataFrame, sales: DataFrame) -> DataFrame:
     """
     facts, arrival = (f"struct({', '.join(names)})" for names in (PAYLOAD_COLUMNS, ARRIVAL_ORDER))
     valid = parse_posts(posts).where("violations = ''")
-    payloads = materialize(valid.select("id", *columns(arrival=arrival, facts=facts)))
+    payloads = materialize(valid.select("id", *columns(arrival=arrival, facts=facts)).distinct())
     sent_again = sales.join(payloads.select("id").distinct(), "id", "left_semi")
     stored = sent_again.fillna({"is_free_trial": False}).selectExpr("id", f"{facts} AS stored")
     contested = (
@@ -115,6 +119,20 @@ def dropped_repeats(posts: DataFrame, sales: DataFrame) -> DataFrame:
     )
 
 
+def resent_sales(posts: DataFrame, sales: DataFrame) -> DataFrame:
+    """Each stored sale's last valid payload, as a pending sale, if it differs from what is stored.
+
+    The stored price comes along as ``previous_gross_amount``.
+    """
+    facts, arrival = (f"struct({', '.join(names)})" for names in (PAYLOAD_COLUMNS, ARRIVAL_ORDER))
+    valid = parse_posts(posts).where("violations = ''").groupBy("id")
+    last = valid.agg(*columns(sent=f"max_by({facts}, {arrival})", created_at="max(received_at)"))
+    stored = sales.fillna({"is_free_trial": False}).selectExpr("id", f"{facts} AS stored")
+    changed = last.join(stored, "id").where("NOT sent <=> stored")
+    resent = changed.selectExpr("sent.*", "created_at", "stored.gross_amount previous_gross_amount")
+    return apply_defaults(resent, SALES)
+
+
 def parse_discount_requests(requests: DataFrame) -> DataFrame:
     """Each request once, with its typed fields and ``violations``, which is empty if it is usable.
 
@@ -125,14 +143,14 @@ def parse_discount_requests(requests: DataFrame) -> DataFrame:
     faults = case(
         [
             ("item IS NULL", quoted(UNREADABLE)),
-            ("item.transaction_id != '' AND item.discount_code != ''", "''"),
+            (f"{values['transaction_id']} != '' AND {values['discount_code']} != ''", "''"),
         ],
         otherwise="'missing_field'",
     )
-    parsed = with_item(requests.distinct(), "body", DISCOUNT_REQUEST_FIELDS).selectExpr(
+    parsed = with_item(requests, "body", DISCOUNT_REQUEST_FIELDS).selectExpr(
         "request_id", "received_at", "body", computed_once(**values, violations=faults)
     )
-    return assign(parsed, body="IF(violations = '', NULL, body)")
+    return assign(parsed, body="IF(violations = '', NULL, body)").distinct()
 
 
 def requested_uses(parsed: DataFrame) -> DataFrame:

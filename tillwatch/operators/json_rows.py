@@ -1,55 +1,46 @@
 """From a column of JSON text to rows with one ``item`` per object.
 
-An item is a struct with one text per declared field, null if the field was not sent. For a field
-of type string this is its value. For any other it is the field's JSON, ready for ``typed``. Each
-text is parsed once, whatever is selected or filtered afterwards.
+An item is a struct with one text per declared field, ready for ``typed``, or null if the field was
+not sent. Each text is parsed once, whatever is selected or filtered afterwards.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
-from tillwatch.functions.expressions import assign, computed_once, quoted, record
-from tillwatch.functions.json_text import is_whole, parse_sealed
+from tillwatch.functions import json_text
+from tillwatch.functions.expressions import assign, computed_once, quoted
 
 UNREADABLE = "unreadable"
 
-_VALUE = "get(_parsed.content, 0)"
 
-
-def with_item(rows: DataFrame, text: str, fields: Mapping[str, str]) -> DataFrame:
+def with_item(rows: DataFrame, text: str, fields: Collection[str]) -> DataFrame:
     """Add each row's ``item``, which is null unless the text is exactly one JSON object."""
-    parsed = assign(rows, _parsed=parse_sealed(text, _shape(fields)))
-    whole = computed_once(_object=f"IF({is_whole('_parsed')}, {_VALUE}, NULL)")
-    return _as_item(parsed.selectExpr("*", whole), fields)
+    parsed, value = _parsed(rows, text, _shape(fields))
+    return parsed.selectExpr(*rows.columns, computed_once(item=value))
 
 
-def explode_items(rows: DataFrame, text: str, fields: Mapping[str, str]) -> DataFrame:
+def explode_items(rows: DataFrame, text: str, fields: Collection[str]) -> DataFrame:
     """One row, with ``item`` and ``item_index``, per object of an object or array of objects.
 
     Any other text gives a single row whose item is null.
     """
     is_object = f"{text} RLIKE " + quoted(r"\A\s*\{")
     as_array = f"IF({is_object}, concat('[', {text}, ']'), {text})"
-    parsed = assign(rows, _parsed=parse_sealed(as_array, f"array<{_shape(fields)}>"))
-    all_objects = f"IF({is_object}, size({_VALUE}) = 1, forall({_VALUE}, one -> one IS NOT NULL))"
-    objects = f"IF({is_whole('_parsed')} AND {all_objects}, {_VALUE}, array(NULL))"
-    exploded = parsed.selectExpr("*", f"posexplode({objects}) AS (item_index, _object)")
-    return _as_item(exploded, fields)
-
-
-def _shape(fields: Mapping[str, str]) -> str:
-    """A variant keeps the digits of a number as sent, and whether they were quoted."""
-    types = (f"{name}: {kind if kind == 'string' else 'variant'}" for name, kind in fields.items())
-    return f"struct<{', '.join(types)}>"
-
-
-def _as_item(rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:
-    texts = {
-        name: f"_object.{name}" if dtype == "string" else f"to_json(_object.{name})"
-        for name, dtype in fields.items()
-    }
-    item = computed_once(item=f"IF(_object IS NULL, NULL, {record(**texts)})")
-    return rows.selectExpr("*", item).drop("_parsed", "_object")
+    parsed, value = _parsed(rows, as_array, f"array<{_shape(fields)}>")
+    all_objects = f"IF({is_object}, size({value}) = 1, forall({value}, one -> one IS NOT NULL))"
+    objects = f"IF({all_objects}, {value}, array(NULL))"
+    return parsed.selectExpr(*rows.columns, f"posexplode({objects}) AS (item_index, item)")
+
+
+def _parsed(rows: DataFrame, text: str, dtype: str) -> tuple[DataFrame, str]:
+    """The rows with their parsed text, and SQL for its value."""
+    parsed = json_text.parse_sealed(json_text.with_bare_values_marked(text), dtype)
+    return assign(rows, _parsed=parsed), json_text.whole_value("_parsed", dtype)
+
+
+def _shape(fields: Collection[str]) -> str:
+    """Any value can be read as a string, so no field can spoil its object or that one's array."""
+    return f"struct<{', '.join(f'{name}: string' for name in (*fields, json_text.SEAL_FIELD))}>"

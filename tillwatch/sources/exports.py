@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.expressions import any_of, assign, computed_once, quoted
-from tillwatch.functions.json_text import typed
+from tillwatch.functions.json_text import sent_as_null, typed
 from tillwatch.operators.constraints import default_of, violations
 from tillwatch.operators.json_rows import UNREADABLE, with_item
 from tillwatch.tables import SALES
@@ -30,14 +30,16 @@ def read_export(spark: SparkSession, folder: str, run_at: datetime) -> DataFrame
         "_metadata.file_block_start AS file_offset",
         "monotonically_increasing_id() AS line_order",
     )
-    items = with_item(lines, "line", {field.name: field.dtype for field in SALES.fields})
+    items = with_item(lines, "line", SALES.columns)
     values, mistyped = {}, []
     for field in SALES.fields:
         sent = f"item.{field.name}"
-        is_absent, default = f"item IS NOT NULL AND {sent} IS NULL", default_of(field, run_at)
-        values[field.name] = f"IF({is_absent}, {default}, {typed(sent, field.dtype)})"
+        values[field.name] = value = typed(sent, field.dtype)
+        if field.default != "NULL":
+            is_absent = f"item IS NOT NULL AND {sent} IS NULL"
+            values[field.name] = f"IF({is_absent}, {default_of(field, run_at)}, {value})"
         if field.dtype != "string":
-            mistyped.append(f"{field.name} IS NULL AND {sent} != 'null'")
+            mistyped.append(f"{field.name} IS NULL AND NOT {sent_as_null(sent)}")
     faults = violations(SALES, wrong_type=any_of(mistyped))
     checked = items.selectExpr("*", computed_once(**values)).selectExpr(
         "*", computed_once(violations=f"IF(item IS NULL, {quoted(UNREADABLE)}, {faults})")

@@ -10,11 +10,9 @@ from pyspark.sql import DataFrame
 
 from tillwatch.functions.expressions import columns
 from tillwatch.functions.times import utc_now
+from tillwatch.operators.ordering import running_sum
 from tillwatch.runtime import files
 
-# Scores are compared in this many steps, which bounds the counts that leave the cluster.
-SCORE_STEPS = 10_000
-
 log = logging.getLogger(__name__)
 
 
@@ -34,18 +32,15 @@ def measure(scored: DataFrame, score: str) -> Quality:
         misses="count_if(NOT label)",
         error=f"sum(pow({score} - CAST(label AS int), 2))",
     )
-    labelled = scored.where("label IS NOT NULL")
-    steps = labelled.groupBy(*columns(step=f"floor({score} * {SCORE_STEPS})")).agg(*figures)
-    hits = misses = 0
-    ordered_pairs = error = 0.0
-    for step in sorted(steps.collect()):
-        ordered_pairs += step.hits * (misses + step.misses / 2)
-        hits, misses, error = hits + step.hits, misses + step.misses, error + step.error
-    return Quality(
-        labelled_rows=hits + misses,
-        area_under_roc=ordered_pairs / (hits * misses) if hits and misses else None,
-        brier_score=error / (hits + misses) if hits or misses else None,
+    ties = scored.where("label IS NOT NULL").groupBy(score).agg(*figures)
+    ranked = running_sum(ties, [], [score], "misses", "misses_so_far")
+    ordered_pairs = "sum(hits * (misses_so_far - misses / 2))"
+    totals = ranked.selectExpr(
+        "coalesce(sum(hits + misses), 0)",
+        f"try_divide({ordered_pairs}, 1D * sum(hits) * sum(misses))",
+        "try_divide(sum(error), sum(hits + misses))",
     )
+    return Quality(*totals.first())
 
 
 def report(scored: DataFrame, score: str, model_dir: str) -> Quality:

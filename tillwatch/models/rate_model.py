@@ -28,6 +28,7 @@ FOLDS = 5
 PRIOR_EXAMPLES = 10
 REGULARISATION = 0.001
 
+_NO_VALUE = "xxhash64(NULL)"
 _RATES_SCHEMA = "value bigint, effects array<double>, feature string"
 
 
@@ -108,14 +109,22 @@ def _rates(rows: DataFrame, features: Mapping[str, str], overall: float) -> Data
 def _effects(
     rows: DataFrame, features: Mapping[str, str], rates_folder: str, without_fold: str
 ) -> DataFrame:
-    """The rates are files, so Spark broadcasts a small feature and splits a hot value otherwise."""
+    """The rates are files, so Spark broadcasts a small feature and splits a hot value otherwise.
+
+    Most rows may lack a value, such as a discount code. That one entry per feature is looked up
+    beforehand, and such rows get keys that match nothing and are spread over all tasks.
+    """
     rates = rows.sparkSession.read.schema(_RATES_SCHEMA).parquet(rates_folder)
+    absent = dict(rates.where(f"value = {_NO_VALUE}").select("feature", "effects").collect())
+    anywhere = f"xxhash64({', '.join(_keys(features))})"
     for feature in features:
-        own = rates.where(f"feature = {quoted(feature)}").selectExpr(
-            f"value AS _key_{feature}", "effects"
-        )
-        effect = f"coalesce(effects[{without_fold}], 0) AS _effect_{feature}"
-        rows = rows.join(own, f"_key_{feature}", "left").selectExpr(*rows.columns, effect)
+        own = rates.where(f"feature = {quoted(feature)}").selectExpr("value AS _value", "effects")
+        lacks = f"_key_{feature} = {_NO_VALUE}"
+        keyed = assign(rows, _value=f"IF({lacks}, {anywhere}, _key_{feature})")
+        fixed = ", ".join(f"{effect!r}D" for effect in absent.get(feature, [0.0] * (FOLDS + 1)))
+        effect = f"coalesce(IF({lacks}, array({fixed}), effects)[{without_fold}], 0)"
+        joined = keyed.join(own, "_value", "left")
+        rows = joined.selectExpr(*rows.columns, f"{effect} AS _effect_{feature}")
     return rows
 
 

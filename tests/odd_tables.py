@@ -68,6 +68,8 @@ def odd_tables(seed):
         tables.PRICING_EDITS: _pricing_edits(draw),
         tables.DISCOUNT_EDITS: _discount_edits(draw),
         **_order_book(draw),
+        tables.RATE_HISTORY: _rate_history(draw),
+        tables.PARTNER_SALES: [{**sale, "sale_id": number} for number, sale in enumerate(sales)],
     }
 
 
@@ -104,6 +106,19 @@ def _sale(draw, sale_id):
     }
 
 
+def _rate_history(draw):
+    return [
+        {
+            "history_id": number,
+            "category": draw.choice(CATEGORIES),
+            "product_type": draw.choice(PRODUCTS),
+            "valid_from": draw.choice(TIMES),
+            **_pricing_terms(draw),
+        }
+        for number in range(90)
+    ]
+
+
 def _pricing_terms(draw):
     return {
         "base_take_rate": draw.choice(["0", "12.5", "15", "15", "15", "100"]),

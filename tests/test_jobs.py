@@ -3,6 +3,7 @@
 import json
 from datetime import date, timedelta
 from decimal import Decimal
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,23 +13,29 @@ from tests.rows import (
     NOW,
     YESTERDAY,
     arrow_table,
+    discount_rule,
     finding,
     listed,
     payload,
     post,
+    pricing_rule,
     sale,
     store_with,
     stored,
+    validation_request,
     write_tables,
 )
 from tests.shop import STORED, WAITING
 from tillwatch import tables
 from tillwatch.jobs import audits, capture, maintenance, recovery, reporting, rules
+from tillwatch.jobs.corrections import replace_resent_sales
 from tillwatch.jobs.end_to_end import audit_end_to_end
-from tillwatch.jobs.setup import set_up_store
+from tillwatch.jobs.setup import load_exports, set_up_store
 from tillwatch.operators.recovery import EmptyTeam
+from tillwatch.plans.catalog import QUERIES
 from tillwatch.policy import AuditPolicy
 from tillwatch.sources.store import MissingTable, Store
+from tillwatch.streaming.audits import start_live_audit
 from tillwatch.tables import ALERT_OUTBOX, FINDINGS, REPORT_OUTBOX, SALES, SUMMARIES, TASK_OUTBOX
 
 MARKS = ("has_leakage", "leakage_amount", "expected_commission", "expected_rate", "processed_at")
@@ -81,6 +88,40 @@ def test_setup_fills_absent_columns_and_quarantines_faulty_rows(spark, tmp_path)
     assert len(maintenance.check_health(spark, store_dir, NOW).collect()) == 10
 
 
+def test_a_load_enforces_every_key_as_if_row_by_row_and_can_be_repeated(spark, tmp_path):
+    codes = [(1, "A"), (1, "B"), (2, "B"), (3, "A"), (3, "C"), (2, "C"), (4, None), (4, "D")]
+    export = {
+        tables.DISCOUNT_RULES: [discount_rule(code, number) for number, code in codes],
+        tables.PRICING_RULES: [pricing_rule(1), pricing_rule(2), pricing_rule(3, category=None)],
+        SALES: [sale(net="200"), sale(gross="110"), sale(), sale(gross="110"), sale(None)],
+        SUMMARIES: [{**STORED[SUMMARIES][0], "id": number} for number in (1, 2)],
+    }
+    folder, store_dir = write_tables(tmp_path / "export", export), str(tmp_path / "store")
+    outcomes = listed(load_exports(spark, folder, store_dir, NOW))
+    assert outcomes == [
+        ("daily_leakage_summary", "duplicate_key", 1, 0),
+        ("daily_leakage_summary", "loaded", 1, 0),
+        ("discount_rules", "duplicate_id", 2, 20),
+        ("discount_rules", "duplicate_key", 1, 10),
+        ("discount_rules", "invalid", 1, 10),
+        ("discount_rules", "loaded", 4, 40),
+        ("pricing_rules", "duplicate_key", 1, 15),
+        ("pricing_rules", "invalid", 1, 15),
+        ("pricing_rules", "loaded", 1, 15),
+        ("stored_transactions", "duplicate_id", 2, 210),
+        ("stored_transactions", "invalid", 2, 200),
+        ("stored_transactions", "loaded", 1, 110),
+    ]
+    assert stored(spark, store_dir, tables.DISCOUNT_RULES, "id", "code") == [*enumerate("ABCD", 1)]
+
+    write_tables(folder, {SALES: [sale(gross="120"), sale("s2")]})
+    again = listed(load_exports(spark, folder, store_dir, NOW + DAY))
+    assert set(again) - set(outcomes) == {
+        ("stored_transactions", "duplicate_id", 3, 330),
+        ("stored_transactions", "loaded", 2, 210),
+    }
+
+
 def test_setup_can_copy_another_store(spark, tmp_path, store_dir):
     set_up_store(spark, store_dir, str(tmp_path / "copy"), NOW)
     assert stored(spark, str(tmp_path / "copy"), SALES) == stored(spark, store_dir, SALES)
@@ -167,6 +208,33 @@ def test_discount_validation_quarantines_what_it_cannot_store(spark, input_dir,
     assert table(ALERT_OUTBOX, "transaction_id") == {}
 
 
+def test_marks_that_cover_any_leakage_do_not_depend_on_the_order_of_validators(
+    spark, tmp_path, input_dir
+):
+    names = ["coded", "unpaid", "clean", "flagged"]
+    flagged = sale("flagged", has_leakage=True, leakage_amount="3")
+    start = {
+        **STORED,
+        SALES: [*STORED[SALES], flagged],
+        tables.VALIDATION_REQUESTS: [validation_request(*each) for each in enumerate(names)],
+    }
+    validators = [
+        partial(audits.validate_commissions, run_at=NOW),
+        partial(audits.validate_discounts, input_dir=input_dir),
+    ]
+    for order in (1, -1):
+        store_dir = store_with(spark, tmp_path / str(order), start)
+        for validate in validators[::order]:
+            validate(spark, store_dir=store_dir, mark_any_leakage=True)
+        audited = Store(spark, store_dir).read(SALES).where(f"processed_at = '{NOW}'")
+        assert listed(audited, "id", "has_leakage", "leakage_amount") == [
+            ("clean", False, 0),
+            ("coded", True, 0),
+            ("flagged", True, 3),
+            ("unpaid", True, 15),
+        ]
+
+
 def test_the_backlog_audit_leaves_no_sale_pending_and_history_alone(spark, store_dir, table):
     audits.audit_backlog(spark, store_dir, NOW)
     assert table(SALES, "id", *MARKS) == {
@@ -272,6 +340,58 @@ def test_a_purge_keeps_exactly_what_it_does_not_list(spark, store_dir, table):
     assert list(table(FINDINGS, "id")) == [1, 2, 90_000]
 
 
+@pytest.mark.parametrize("purge_first", [True, False])
+def test_a_sale_that_is_sent_again_loses_its_messages_and_gets_a_new_alert(
+    spark, tmp_path, purge_first
+):
+    queue = {tables.VALIDATION_REQUESTS: [validation_request(1, "s1")]}
+    start = {**STORED, **queue, SALES: [sale(commission="0")], FINDINGS: []}
+    store_dir = store_with(spark, tmp_path, start)
+    audits.audit_backlog(spark, store_dir, NOW)
+    [(old_id,)] = listed(recovery.assign_findings(spark, store_dir, NOW), "finding_id")
+
+    doubled = post(1, payload(amount=200, commission=0, net_to_seller=200), at=NOW)
+    folder = write_tables(tmp_path / "input", {tables.POSTS: [doubled]})
+    if purge_first:
+        maintenance.purge_sales(spark, store_dir, ["s1"])
+        start_live_audit(spark, folder, store_dir).awaitTermination()
+    else:
+        replace_resent_sales(spark, folder, store_dir, NOW)
+    rows = partial(stored, spark, store_dir)
+    assert rows(SALES, "gross_amount", "created_at") == [(200, NOW)]
+    assert rows(FINDINGS, "leakage_amount", "status", f"id > {old_id}") == [(30, "detected", True)]
+    assert rows(ALERT_OUTBOX, "amount_text") == [("$30.00",)]
+    assert rows(TASK_OUTBOX) == rows(tables.ASSIGNMENTS) == rows(tables.VALIDATION_REQUESTS) == []
+
+
+def test_a_removed_summary_can_be_saved_again(spark, store_dir, table):
+    assert listed(reporting.remove_summary(spark, store_dir, YESTERDAY.date()), "id") == [(1,)]
+    reporting.report_yesterday(spark, store_dir, NOW)
+    assert table(SUMMARIES, "report_date", "total_transactions")[YESTERDAY.date()] == (5,)
+
+
+def test_archiving_changes_no_dry_run_and_no_report_on_the_past(spark, tmp_path):
+    then = NOW - 91 * DAY
+    marks = {"has_leakage": True, "leakage_amount": "5", "processed_at": then}
+    old = {
+        SALES: [sale(commission="10", created_at=then, **marks)],
+        FINDINGS: [finding(status="recovered", created_at=then)],
+    }
+    store_dir = store_with(spark, tmp_path, {**STORED, **old})
+    names = (
+        "leakage_mark_repair flagged_without_findings reaudit_drift financial_impact report_outbox"
+        " seller_open_balances"
+    ).split()
+
+    def results():
+        return [listed(QUERIES[name](spark, store_dir)) for name in names]
+
+    before = results()
+    maintenance.archive_old_records(spark, store_dir, NOW)
+    assert stored(spark, store_dir, FINDINGS) == []
+    assert results() == before
+
+
 def test_archived_and_live_records_together_are_the_old_tables(spark, store_dir):
     before = {which: stored(spark, store_dir, which) for which in (FINDINGS, SUMMARIES)}
     moved = maintenance.archive_old_records(spark, store_dir, NOW)
@@ -311,9 +431,9 @@ def test_compaction_changes_the_files_and_not_the_rows(spark, store_dir):
     audits.audit_backlog(spark, store_dir, NOW)
     touched = (SALES, FINDINGS, ALERT_OUTBOX)
     before = [stored(spark, store_dir, which) for which in touched]
-    maintenance.compact_store(spark, store_dir, min_folders=1)
+    maintenance.compact_store(spark, store_dir)
     assert [stored(spark, store_dir, which) for which in touched] == before
-    assert [Store(spark, store_dir).folders(which).increments for which in touched] == [0, 0, 0]
+    assert [len(Store(spark, store_dir).folders(which)) for which in touched] == [2, 3, 1]
 
 
 def test_the_health_check_names_a_missing_table(spark, tmp_path):
@@ -340,3 +460,8 @@ def test_the_whole_flow_fills_every_table_from_rules_and_a_team(spark, tmp_path,
     assert rows(tables.REJECTED_POSTS, "post_id") == [(2,), (3,)]
     assert rows(ALERT_OUTBOX, "amount_text") == rows(REPORT_OUTBOX, "total_text") == [("$15.00",)]
     assert rows(TASK_OUTBOX, "recipient") == [("li@team.example",)]
+
+    today = write_tables(tmp_path / "today", {tables.POSTS: [post(9, payload("later"), at=NOW)]})
+    audit_end_to_end(spark, today, store_dir, NOW + DAY)
+    made_at = rows(SUMMARIES, "report_date", "created_at")
+    assert made_at == [(YESTERDAY.date(), NOW), (NOW.date(), NOW + DAY)]

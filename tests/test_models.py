@@ -8,15 +8,16 @@ from random import Random
 import numpy as np
 import pytest
 
-from tests.rows import DAY, NOW, finding, frame, listed, pricing_rule, sale
+from tests.rows import DAY, NOW, finding, frame, listed, pricing_rule, sale, write_tables
 from tillwatch.functions.expressions import assign
 from tillwatch.models.leak_risk import score_sales
 from tillwatch.models.rate_model import RateModel
 from tillwatch.models.recovery_likelihood import score_findings
 from tillwatch.models.seller_anomalies import seller_shifts
+from tillwatch.operators.commission import audit_commission
 from tillwatch.plans import predictions
 from tillwatch.sources.folders import read_table
-from tillwatch.tables import FINDINGS, PRICING_RULES, SALES
+from tillwatch.tables import FINDINGS, PARTNER_SALES, PRICING_RULES, RATE_HISTORY, SALES
 
 CUTOFF = datetime(2025, 6, 1)
 
@@ -122,33 +123,56 @@ def test_recovery_scores_cover_orphans_open_cases_and_unseen_types(spark, tmp_pa
     assert orphan.expected_recovery < 0
 
 
-def test_a_shift_score_is_the_t_statistic_of_prices_against_the_market(spark):
+def shifts_of(spark, sales, rules=()):
+    audited = audit_commission(frame(spark, SALES, sales), frame(spark, PRICING_RULES, rules), NOW)
+    return seller_shifts(audited, NOW)
+
+
+def test_a_seller_who_shifts_is_flagged_whatever_their_share_of_the_market(spark, many_slices):
     draw = Random(8)
-    prices = {
-        (seller, age): np.array([draw.randrange(1, 500) for _ in range(draw.randrange(5, 30))])
-        for seller in ("a", "A", "")
-        for age in (1, 60)
+    crowd = {f"crowd{n}": (30, 0.1) for n in range(6)}
+    markets = {
+        "alone": {"sole": (30, 0.1)},
+        "pair": {"giant": (900, 0.1), "neighbour": (20, 1)},
+        "several": {"dominant": (900, 4), **{f"small{n}": (20, 1) for n in range(4)}},
+        "falling": {**crowd, "holdout": (30, 1)},
     }
     sales = [
-        sale(gross=int(price), commission="0", seller_id=seller, created_at=NOW - age * DAY)
-        for (seller, age), group in prices.items()
-        for price in group
+        sale(
+            gross=round(draw.uniform(900, 1100) * factor),
+            commission="0",
+            seller_id=seller,
+            category=category,
+            created_at=NOW - age * DAY,
+        )
+        for category, sellers in markets.items()
+        for seller, (count, change) in sellers.items()
+        for age, factor in [(60, 1), (1, change)] * count
+    ]
+    future = sale(gross="90000", seller_id="small0", category="several", created_at=NOW + DAY)
+    flagged = shifts_of(spark, sales + [future] * 50).where("is_anomalous")
+    assert listed(flagged, "seller_id", "shift_score > 0") == [
+        ("dominant", True),
+        ("giant", False),
+        ("holdout", True),
+        ("sole", False),
     ]
-    sales += [sale(gross="0", commission="0", seller_id="a"), sale(seller_id="a", created_at=None)]
 
-    def offsets(seller, age):
-        market = np.concatenate([group for (_, when), group in prices.items() if when == age])
-        return np.log(prices[seller, age]) - np.log(market).mean()
 
-    expected = {}
-    for seller, _ in prices:
-        new, old = offsets(seller, 1), offsets(seller, 60)
-        pooled = (new.var() * new.size + old.var() * old.size) / (new.size + old.size - 2)
-        error = np.sqrt(pooled / new.size + pooled / old.size)
-        expected[seller] = (new.mean() - old.mean()) / error
-    shifts = seller_shifts(frame(spark, SALES, sales), frame(spark, PRICING_RULES, []), NOW)
-    scores = listed(shifts.where("signal = 'log_price'"), "seller_id", "shift_score")
-    assert dict(scores) == pytest.approx(expected)
+def test_a_partner_who_follows_a_new_list_rate_is_not_flagged(spark, tmp_path):
+    raised = NOW - 28 * DAY
+    history = [
+        {**pricing_rule(base_take_rate=rate), "history_id": rate, "valid_from": since}
+        for rate, since in [(10, NOW - 99 * DAY), (15, raised)]
+    ]
+    kept = {("follower", 60): 10, ("follower", 28): 15, ("payer", 60): 10, ("payer", 28): 25}
+    sales = [
+        sale(commission=amount, seller_id=seller, created_at=NOW - age * DAY)
+        for (seller, age), amount in kept.items()
+    ]
+    folder = write_tables(tmp_path, {PARTNER_SALES: sales * 20, RATE_HISTORY: history})
+    flagged = predictions.partner_seller_anomalies(spark, folder).where("is_anomalous")
+    assert listed(flagged, "seller_id", "signal") == [("payer", "take_rate")]
 
 
 def test_only_sellers_who_change_against_the_market_are_flagged(spark):
@@ -165,8 +189,7 @@ def test_only_sellers_who_change_against_the_market_are_flagged(spark):
             facts = {"seller_id": seller, "discount_code": code, "created_at": NOW - age * DAY}
             sales.append(sale(gross=price, commission=price * rate, **facts))
     sales += [sale(seller_id="newcomer"), *[sale(seller_id="steady0", commission="0")] * 20]
-    rules = frame(spark, PRICING_RULES, [pricing_rule()])
-    shifts = seller_shifts(frame(spark, SALES, sales), rules, NOW)
+    shifts = shifts_of(spark, sales, [pricing_rule()])
     assert listed(shifts.where("is_anomalous"), "seller_id", "signal", "shift_score > 0") == [
         ("cheaper", "log_price", False),
         ("codes", "code_use", True),

@@ -3,13 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.rows import NOW
+from tests.rows import NOW, frame, payload, post, store_with
+from tests.shop import STORED
+from tillwatch.jobs.audits import capture_and_audit
 from tillwatch.operators import commission, ingest, marks, messages
 from tillwatch.plans.catalog import QUERIES
+from tillwatch.policy import DEFAULT_POLICY
 from tillwatch.sources.exports import read_export
 from tillwatch.sources.folders import read_tables
-from tillwatch.tables import DISCOUNT_RULES, POSTS, PRICING_RULES, SALES
+from tillwatch.sources.store import Store
+from tillwatch.tables import ALERT_OUTBOX, DISCOUNT_RULES, FINDINGS, POSTS, PRICING_RULES, SALES
 
 # The JVM only interprets a method with more bytes than this.
 LARGEST_COMPILED_METHOD = 8000
@@ -31,13 +36,67 @@ def shuffles(plan):
     return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
 
 
-@pytest.mark.parametrize("name", ["commission_findings", "discount_findings", "backlog_audit_job"])
+@pytest.mark.parametrize("name", ["commission_findings", "discount_findings"])
 def test_an_audit_against_small_rules_needs_no_shuffle(plan_of, name):
     plan = plan_of(name)
     assert shuffles(plan) == 0
     assert re.search(r"PushedFilters: .*IsNull\(processed_at\)", plan)
 
 
+def test_marking_needs_no_shuffle_and_the_job_returns_what_it_wrote(
+    spark, example_dir, plan_of, capsys
+):
+    sales, *rules = read_tables(spark, example_dir, SALES, PRICING_RULES, DISCOUNT_RULES)
+    marks.mark_sales(commission.pending(sales), *rules, NOW).explain("formatted")
+    marking = capsys.readouterr().out
+    assert shuffles(marking) == 0
+    assert re.search(r"PushedFilters: .*IsNull\(processed_at\)", marking)
+    assert "Join" not in plan_of("backlog_audit_job")
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """Makes every write print its plan first."""
+    write = DataFrameWriter.parquet
+
+    def explained(writer, *arguments, **options):
+        writer._df.explain("formatted")
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+
+
+def scans(plans, table):
+    return re.findall(rf"Location: .*/{table}\b.*\n(.*)", plans)
+
+
+def test_the_recent_stats_read_only_recent_days(plan_of, written_plans):
+    filters = scans(plan_of("recent_daily_stats"), "(?:stored_transactions|leakage_findings)")
+    assert len(filters) == 3
+    assert all("GreaterThanOrEqual(created_at,2025-05-31" in pushed for pushed in filters)
+
+
+def test_the_status_changes_are_scanned_once(plan_of, written_plans):
+    assert len(scans(plan_of("rejected_status_changes"), "status_changes")) == 1
+
+
+def test_a_live_batch_reads_no_stored_finding_or_alert(spark, tmp_path, written_plans, capsys):
+    store = Store(spark, store_with(spark, tmp_path, STORED))
+    for number in (1, 2):
+        earlier = store.folders(FINDINGS) + store.folders(ALERT_OUTBOX)
+        capsys.readouterr()
+        posts = frame(spark, POSTS, [post(number, payload(f"n{number}", commission=0))])
+        capture_and_audit(store, posts, NOW, DEFAULT_POLICY)
+        store.commit()
+    plans = capsys.readouterr().out
+    assert len(earlier) == 3 and not any(folder in plans for folder in earlier)
+
+
+def test_notices_are_parsed_without_a_shuffle(spark, example_dir, capsys):
+    ingest.parse_posts(*read_tables(spark, example_dir, POSTS)).explain("formatted")
+    assert shuffles(capsys.readouterr().out) == 0
+
+
 def test_unused_columns_and_texts_are_never_computed(plan_of):
     plan = plan_of("commission_loss_by_category")
     assert "buyer_id" not in plan

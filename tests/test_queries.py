@@ -15,6 +15,7 @@ WITHOUT_SQL = {
     "approx_leakage_quantiles",
     "approx_affected_parties",
     "leak_risk_scores",
+    "partner_seller_anomalies",
     "recovery_likelihood_scores",
     "seller_anomaly_detection",
 }
@@ -34,6 +35,7 @@ SORTED = {
     "leakage_trend",
     "leaking_transactions",
     "recent_daily_stats",
+    "stored_summary_report",
     "transactions_per_day",
     "unassigned_urgent_findings",
     "weekly_summaries",
@@ -51,13 +53,18 @@ def folders(odd_dir, example_dir, empty_dir):
 def results(request, spark, folders):
     def run(name, data):
         # Not collect(), which can end early if another thread is the first to use MLlib.
-        result = QUERIES[name](spark, folders[data]).toArrow()
-        return result.column_names, list(zip(*(column.to_pylist() for column in result.columns)))
+        return as_tuples(QUERIES[name](spark, folders[data]).toArrow())
 
     with worked_ahead(request, run, "name", "data") as futures:
         yield futures
 
 
+def as_tuples(table):
+    """The name and type of each column, and the rows."""
+    columns = [(column.name, str(column.type)) for column in table.schema]
+    return columns, list(zip(*(column.to_pylist() for column in table.columns)))
+
+
 def statement_of(name):
     statements = vars(import_module(f"{QUERIES[name].__module__}_sql"))
     return statements.get(name.upper()) or statements[f"{name.upper()}_FACTS"]
@@ -68,8 +75,7 @@ def run_in_duckdb(statement, folder):
         for table in Path(folder).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             connection.execute(f"CREATE VIEW {table.stem} AS FROM '{files}'")
-        result = connection.execute(statement)
-        return [column[0] for column in result.description], result.fetchall()
+        return as_tuples(connection.execute(statement).to_arrow_table())
 
 
 @pytest.mark.parametrize("name", QUERIES)
@@ -83,7 +89,7 @@ def test_query_returns_what_its_sql_states(results, folders, name, data):
 
     stated, expected = run_in_duckdb(statement_of(name), folders[data])
     assert columns[: len(stated)] == stated
-    assert set(columns[len(stated) :]) <= FREE_TEXT
+    assert set(dict(columns[len(stated) :])) <= FREE_TEXT
     assert bag(row[: len(stated)] for row in rows) == bag(expected)
     if name in SORTED:
         assert list(map(comparable, rows)) == list(map(comparable, expected))

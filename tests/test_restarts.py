@@ -7,13 +7,13 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.ahead import worked_ahead
-from tests.rows import NOW, store_with, write_tables
+from tests.rows import NOW, YESTERDAY, payload, post, sale, store_with, write_tables
 from tests.shop import STORED, WAITING
 from tillwatch.cli import JOBS
 from tillwatch.jobs import maintenance
 from tillwatch.jobs.end_to_end import audit_end_to_end
 from tillwatch.sources.store import Store
-from tillwatch.tables import STORE_TABLES, TEAM
+from tillwatch.tables import POSTS, SALES, STORE_TABLES, TEAM, VALIDATION_REQUESTS
 
 KEEPING_ROWS = (
     maintenance.check_health,
@@ -42,8 +42,12 @@ def run(spark, tmp_path_factory):
     """Run a job on the shop's input, and stop it just before one of its commits if asked to."""
     export_dir, input_dir = tmp_path_factory.mktemp("export"), tmp_path_factory.mktemp("input")
     (export_dir / "sales.json").write_text("junk")
+    more = {TEAM: STORED[TEAM][:1], VALIDATION_REQUESTS: STORED[VALIDATION_REQUESTS]}
+    write_tables(input_dir, {**more, POSTS: [post(9, payload("known", amount=200))]})
+    write_tables(input_dir, {SALES: [sale("loaded"), sale("loaded"), sale(None)]})
     options = {
-        "input_dir": write_tables(input_dir, {**WAITING, TEAM: STORED[TEAM][:1]}),
+        "input_dir": write_tables(input_dir, WAITING),
+        "report_date": YESTERDAY.date(),
         "export_dir": str(export_dir),
         "run_at": NOW,
         "id_patterns": ["test_%"],

@@ -9,10 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.rows import DAY, NOW, YESTERDAY, arrow_table, finding, frame, listed, sale, stored
+from tillwatch.functions.expressions import assign
 from tillwatch.functions.times import Days, utc_now
 from tillwatch.operators.constraints import apply_defaults
 from tillwatch.runtime.scratch import materialize, shared_folder, staged
-from tillwatch.sources.contents import ConcurrentWrite
+from tillwatch.sources.markers import ConcurrentWrite
 from tillwatch.sources.folders import read_table, trial_store
 from tillwatch.sources.store import MissingColumns, MissingTable, Store
 from tillwatch.tables import ALERT_OUTBOX, FINDINGS, SALES
@@ -75,7 +76,8 @@ def test_of_two_jobs_that_append_to_one_table_the_slower_saves_nothing(spark, ro
 @pytest.mark.parametrize("write", [Store.upsert, Store.rewrite])
 def test_a_long_job_keeps_the_rows_appended_while_it_ran(spark, root, sales, write):
     with Store(spark, root) as slower:
-        write(slower, SALES, sales(sale("a", buyer_id="changed"), sale("b"), sale("c")))
+        others = sale("b", created_at=YESTERDAY - DAY), sale("c", created_at=None)
+        write(slower, SALES, sales(sale("a", buyer_id="changed"), *others))
         with Store(spark, root) as faster:
             faster.append(SALES, sales(sale("d")))
     buyers = dict(stored(spark, root, SALES, "id", "buyer_id"))
@@ -101,29 +103,67 @@ def test_jobs_on_different_tables_do_not_disturb_each_other(spark, root, sales):
     assert len(stored(spark, root, FINDINGS, "id")) == 1
 
 
-def test_reading_some_days_skips_other_partitions_and_sees_changes(spark, root, sales):
-    with Store(spark, root) as store:
-        store.upsert(SALES, sales(sale("a", created_at=NOW), sale("b", created_at=YESTERDAY)))
-        store.append(SALES, sales(sale("d"), sale("e", created_at=NOW)))
-    yesterday = read_table(spark, root, SALES, Days.before(NOW))
-    assert days_in(yesterday.inputFiles()) == ["2025-06-29"]
-    assert listed(yesterday, "id") == [("b",), ("d",)]
+def test_a_write_without_rows_changes_nothing_and_blocks_nobody(spark, root, sales):
+    nothing = sales(sale()).limit(0)
+    slower = Store(spark, root)
+    slower.append(SALES, sales(sale("d")))
+    with Store(spark, root) as faster:
+        faster.append(SALES, nothing)
+        faster.upsert(SALES, nothing)
+        faster.remove(SALES, "id = 'absent'")
+        faster.append(SALES.quarantine, nothing.selectExpr("*", "'' AS violations"))
+    assert len(list(Path(root.removeprefix("file:"), "_commits").glob("[0-9]*"))) == 1
+    slower.commit()
 
 
-def test_compaction_and_removal_rewrite_only_the_days_they_touch(spark, root, sales):
+def test_a_compaction_commits_while_a_stream_appends(spark, root, sales):
+    with Store(spark, root) as store:
+        store.append(SALES, sales(sale("d")))
+    with Store(spark, root) as slower:
+        slower.compact(SALES)
+        with Store(spark, root) as faster:
+            faster.append(SALES, sales(sale("e")))
+    assert stored(spark, root, SALES, "id") == [(name,) for name in "abcde"]
+
+
+def test_after_changes_one_day_is_still_a_plain_scan_of_that_day(spark, root, sales, capsys):
+    for buyer in ("first", "second"):
+        with Store(spark, root) as store:
+            store.append(SALES, sales(sale(buyer)))
+            changed = sale("a", buyer_id=buyer), sale("b", created_at=YESTERDAY - DAY)
+            store.upsert(SALES, sales(*changed))
+    yesterday = read_table(spark, root, SALES, Days.before(NOW)).select("buyer_id", "created_at")
+    assert set(days_in(yesterday.inputFiles())) == {"2025-06-29"}
+    assert listed(yesterday, "buyer_id") == [("bob",), ("bob",), ("second",)]
+    yesterday.explain("formatted")
+    plan = capsys.readouterr().out
+    [schema] = re.findall("ReadSchema: (.*)", plan)
+    assert schema == "struct<buyer_id:string,created_at:timestamp_ntz>"
+    assert "Exchange" not in plan
+
+
+def test_changes_and_compaction_rewrite_only_the_days_they_touch(spark, root, sales):
     store = Store(spark, root)
-    first_written = set(store.folders(SALES).base)
-    store.upsert(SALES, sales(sale("a", created_at=NOW)))
-    store.append(SALES, sales(sale("d", created_at=NOW)))
+    first_written = set(store.folders(SALES))
+    store.upsert(SALES, sales(sale("a", buyer_id="changed")))
+    store.append(SALES, sales(sale("d")))
     store.compact(SALES)
-    assert days_in(first_written & set(store.folders(SALES).paths)) == ["2025-06-28", "unknown"]
+    assert days_in(store.folders(SALES)) == ["2025-06-28", "2025-06-29", "unknown"]
+    assert days_in(first_written & set(store.folders(SALES))) == ["2025-06-28", "unknown"]
     assert listed(store.read(SALES), "id") == [("a",), ("b",), ("c",), ("d",)]
     store.remove(SALES, "id IN ('c', 'd')")
-    assert days_in(first_written & set(store.folders(SALES).paths)) == ["2025-06-28"]
-    assert listed(store.read(SALES), "id", "created_at") == [("a", NOW), ("b", YESTERDAY - DAY)]
+    assert days_in(first_written & set(store.folders(SALES))) == ["2025-06-28"]
+    assert listed(store.read(SALES), "id", "buyer_id") == [("a", "changed"), ("b", "bob")]
     assert store.read(SALES).columns == SALES.columns
 
 
+def test_days_since_a_moment_have_no_end(spark, root, sales):
+    distant = assign(sales(sale("distant")), created_at="timestamp_ntz '12025-01-01'")
+    with Store(spark, root) as store:
+        store.append(SALES, distant)
+    assert listed(store.read(SALES, Days.since(YESTERDAY)), "id") == [("a",), ("distant",)]
+
+
 def test_a_missing_core_table_is_an_error_but_a_missing_outbox_is_empty(spark, root):
     assert stored(spark, root, ALERT_OUTBOX) == []
     with pytest.raises(MissingTable, match=FINDINGS.name):
@@ -146,20 +186,18 @@ def test_a_trial_store_leaves_the_store_it_started_from_alone(spark, root, sales
 
 def test_a_folder_is_unused_once_no_recent_reader_can_need_it(spark, root, sales):
     store = Store(spark, root)
-    oldest_day = store.folders(SALES).base[0]
+    oldest_day = store.folders(SALES)[0]
     while_listed, later = utc_now(), utc_now() + timedelta(hours=1)
     store.upsert(SALES, sales(sale("b", buyer_id="changed", created_at=YESTERDAY - DAY)))
-    [change] = store.folders(SALES).changed
-    store.compact(SALES)
     store.commit()
     assert store.unused_folders(since=while_listed) == []
-    assert set(store.unused_folders(since=later)) == {oldest_day, change}
+    assert store.unused_folders(since=later) == [oldest_day]
 
-    whole_writes = {day.rpartition("/")[0] for day in store.folders(SALES).base}
+    other_days = store.folders(SALES)
     store.rewrite(SALES, sales(sale("only")))
     store.commit()
     assert store.unused_folders(since=while_listed) == []
-    assert set(store.unused_folders(since=later)) == {*whole_writes, change}
+    assert set(store.unused_folders(since=later)) == {oldest_day, *other_days}
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_staged_ones_go(spark):

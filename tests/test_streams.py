@@ -1,7 +1,9 @@
 """Streams over several batches, with stops, replays, late rows and rule edits in between."""
 
+import time
 from datetime import datetime
 from functools import partial
+from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -25,10 +27,10 @@ from tests.shop import STORED
 from tillwatch import tables
 from tillwatch.jobs import rules
 from tillwatch.operators.marks import all_findings
-from tillwatch.sources.contents import ConcurrentWrite
+from tillwatch.sources.markers import ConcurrentWrite
 from tillwatch.sources.folders import read_tables, stream_table
 from tillwatch.sources.store import Store
-from tillwatch.streaming import audits, totals
+from tillwatch.streaming import audits, chain, totals
 from tillwatch.tables import ALERT_OUTBOX, DISCOUNT_REQUESTS, FINDINGS, POSTS, SALES
 
 LONG_AGO = datetime(2020, 1, 1)
@@ -103,6 +105,50 @@ def test_the_live_audit_gives_each_sale_its_findings_and_alert_once(play):
     ]
 
 
+def test_a_waiting_backlog_is_one_batch_unless_it_is_cut_on_purpose(spark, tmp_path):
+    for number, at in enumerate([NOW, LONG_AGO]):
+        notice = post(number, payload(buyer_id=str(at.year)), at=at)
+        folder = write_tables(tmp_path / "input", {POSTS: [notice]})
+        time.sleep(0.05)
+    for batch_bytes, winner in [(None, "2020"), (1, "2025")]:
+        store_dir = store_with(spark, tmp_path / winner, {SALES: []})
+        audits.start_capture(spark, folder, store_dir, batch_bytes=batch_bytes).awaitTermination()
+        assert stored(spark, store_dir, SALES, "buyer_id") == [(winner,)]
+
+
+def test_the_chain_takes_a_notice_all_the_way_once_across_stops(
+    spark, tmp_path, store_dir, monkeypatch
+):
+    notice = post(1, payload("a", discount_code="TENOFF", commission=0, net_to_seller=90))
+    folder = write_tables(tmp_path / "input", {POSTS: [notice, notice]})
+    table, commit = partial(stored, spark, store_dir), Store.commit
+
+    def run(stop_after_commit):
+        commits = count(1)
+
+        def commit_then_stop(store):
+            commit(store)
+            if next(commits) == stop_after_commit:
+                raise RuntimeError("stopped")
+
+        monkeypatch.setattr(Store, "commit", commit_then_stop)
+        chain.start_chained_audit(spark, folder, store_dir, run_at=NOW).awaitTermination()
+
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        run(stop_after_commit=2)
+    assert ("a", None) in table(SALES, "id", "processed_at")
+    assert table(tables.VALIDATION_REQUESTS, "transaction_id") == [("a",)]
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        run(stop_after_commit=3)
+    run(stop_after_commit=None)
+
+    assert table(SALES, "id", "processed_at") == [("a", NOW), ("clean", None), ("unpaid", None)]
+    assert table(FINDINGS, "transaction_id") == table(ALERT_OUTBOX, "transaction_id") == [("a",)]
+    assert table(tables.DAILY_TOTALS, "total_transactions", "total_leakage_amount") == [(3, 13.5)]
+    assert table(tables.CODE_COUNTERS, "code", "total_uses") == [("TENOFF", 1)]
+    assert table(tables.VALIDATION_REQUESTS) == []
+
+
 def test_a_sale_requested_again_gets_no_second_finding_or_alert(play):
     first = [validation_request(1, "unpaid"), validation_request(2, "nowhere")]
     second = [*first, validation_request(3, "unpaid"), validation_request(4, "clean")]

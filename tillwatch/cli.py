@@ -9,7 +9,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 from typing import Any, get_type_hints
@@ -21,6 +21,7 @@ from tillwatch.functions.times import in_utc, utc_now
 from tillwatch.jobs import (
     audits,
     capture,
+    corrections,
     end_to_end,
     maintenance,
     outboxes,
@@ -33,14 +34,15 @@ from tillwatch.operators.recovery import EmptyTeam
 from tillwatch.plans.catalog import QUERIES
 from tillwatch.policy import AuditPolicy
 from tillwatch.runtime.session import build_session
-from tillwatch.sources.contents import ConcurrentWrite
+from tillwatch.sources.markers import ConcurrentWrite
 from tillwatch.sources.store import MissingColumns, MissingTable
 from tillwatch.streaming import audits as audit_streams
-from tillwatch.streaming import totals
+from tillwatch.streaming import chain, totals
 from tillwatch.views import run_sql
 
 JOBS = (
     setup.set_up_store,
+    setup.load_exports,
     recovery.load_team,
     rules.merge_pricing_edits,
     rules.merge_discount_edits,
@@ -48,13 +50,16 @@ JOBS = (
     capture.capture_sales,
     capture.screen_posts,
     capture.insert_exported_sales,
+    corrections.replace_resent_sales,
     audits.validate_commissions,
     audits.validate_discounts,
+    audits.validate_both,
     audits.audit_backlog,
     audits.record_backlog_findings,
     end_to_end.audit_end_to_end,
     reporting.report_yesterday,
     reporting.backfill_summaries,
+    reporting.remove_summary,
     recovery.assign_findings,
     recovery.apply_status_changes,
     recovery.reset_assignments,
@@ -74,6 +79,7 @@ STREAMS = (
     audit_streams.start_live_audit,
     audit_streams.start_commission_audit,
     audit_streams.start_discount_audit,
+    chain.start_chained_audit,
     totals.start_daily_totals,
     totals.start_discount_usage,
 )
@@ -99,6 +105,7 @@ _OPTIONS: dict[Any, dict[str, Any]] = {
     int: {"type": int, "metavar": "N"},
     int | None: {"type": int, "metavar": "N"},
     Decimal: {"type": Decimal},
+    date: {"type": date.fromisoformat, "metavar": "DATE"},
     datetime: {"type": moment, "metavar": "TIME"},
     datetime | None: {"type": moment, "metavar": "TIME"},
     Sequence[str]: {"nargs": "+", "metavar": "TEXT"},

@@ -46,10 +46,10 @@ def long_date(day: str) -> str:
 
 @dataclass(frozen=True)
 class Days:
-    """A run of calendar days that includes both ends."""
+    """A run of calendar days that includes both ends. Without a last day it never ends."""
 
     first: date
-    last: date
+    last: date | None
 
     @classmethod
     def before(cls, run_at: datetime, count: int = 1) -> Days:
@@ -62,10 +62,17 @@ class Days:
     @classmethod
     def since(cls, moment: datetime) -> Days:
         """The day of the moment and all later ones."""
-        return cls(in_utc(moment).date(), date.max)
+        return cls(in_utc(moment).date(), None)
+
+    def has(self, day: str) -> bool:
+        """True if a date, as Spark writes it, is one of the days. Years past 9999 start with +."""
+        if day.startswith("+"):
+            return self.last is None
+        return str(self.first) <= day <= str(self.last or date.max)
 
     def contain(self, moment: str) -> str:
         """True if the moment falls on one of the days."""
-        start = timestamp(datetime.combine(self.first, time.min))
-        end = timestamp(datetime.combine(self.last, time.max))
-        return f"{moment} >= {start} AND {moment} <= {end}"
+        has_begun = f"{moment} >= {timestamp(datetime.combine(self.first, time.min))}"
+        if self.last is None:
+            return has_begun
+        return f"{has_begun} AND {moment} <= {timestamp(datetime.combine(self.last, time.max))}"

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.expressions import assign, quoted
+from tillwatch.functions.times import timestamp
 from tillwatch.jobs.capture import capture
 from tillwatch.operators import commission, discounts, ingest, marks, messages
 from tillwatch.operators.checks import FINDING_COLUMNS
@@ -18,14 +20,15 @@ from tillwatch.operators.constraints import (
     unknown_sale_ids,
 )
 from tillwatch.operators.findings import LOSS_KEY
-from tillwatch.operators.keys import first_per_key, with_unused_ids
+from tillwatch.operators.keys import first_per_key, highest_id, with_unused_ids
 from tillwatch.policy import DEFAULT_POLICY, AuditPolicy
-from tillwatch.runtime.scratch import staged
+from tillwatch.runtime.scratch import materialize, staged
 from tillwatch.runtime.threads import side_by_side
-from tillwatch.sources.folders import read_table
+from tillwatch.sources.folders import read_table, read_tables
 from tillwatch.sources.store import Store
 from tillwatch.tables import (
     ALERT_OUTBOX,
+    ALL_FINDINGS,
     DISCOUNT_REQUESTS,
     DISCOUNT_RULES,
     FINDINGS,
@@ -35,17 +38,25 @@ from tillwatch.tables import (
     VALIDATION_REQUESTS,
 )
 
+# A counter of the store, which spares new findings a search of the old ones.
+HIGHEST_FINDING_ID = "highest finding id"
+
 
 def validate_commissions(
-    spark: SparkSession, store_dir: str, run_at: datetime, policy: AuditPolicy = DEFAULT_POLICY
+    spark: SparkSession,
+    store_dir: str,
+    run_at: datetime,
+    policy: AuditPolicy = DEFAULT_POLICY,
+    mark_any_leakage: bool = False,
 ) -> DataFrame:
     """Answer the validation requests that wait in the store, and take them off the queue.
 
+    A sale is marked by its commission alone or, with ``mark_any_leakage``, by all its findings.
     Returns the verdict on each sale that a request names.
     """
     with Store(spark, store_dir) as store:
         requests = store.read(VALIDATION_REQUESTS)
-        verdicts = answer_validation_requests(store, requests, run_at, policy)
+        verdicts = answer_validation_requests(store, requests, run_at, policy, mark_any_leakage)
         store.clear(VALIDATION_REQUESTS)
     return verdicts.selectExpr(
         "transaction_id",
@@ -59,36 +70,56 @@ def validate_commissions(
 
 
 def validate_discounts(
-    spark: SparkSession, input_dir: str, store_dir: str, policy: AuditPolicy = DEFAULT_POLICY
+    spark: SparkSession,
+    input_dir: str,
+    store_dir: str,
+    policy: AuditPolicy = DEFAULT_POLICY,
+    mark_any_leakage: bool = False,
 ) -> DataFrame:
     """Check the input's discount requests and store a finding for each new issue.
 
     Where several requests raise the same issue for a sale, the earliest gives the finding its
-    facts and its time. Unusable requests and issues of unknown sales go to quarantine. Returns
-    the added findings.
+    facts and its time. Unusable requests and issues of unknown sales go to quarantine. With
+    ``mark_any_leakage`` the named sales are marked by all their findings. Returns those added.
     """
-    requests = ingest.parse_discount_requests(read_table(spark, input_dir, DISCOUNT_REQUESTS))
-    with Store(spark, store_dir) as store, staged(requests) as parsed:
-        added, _ = side_by_side(
-            spark,
-            lambda: _record_requested_issues(store, ingest.requested_uses(parsed), policy),
-            lambda: quarantine_requests(store, parsed),
-        )
+    requests = read_table(spark, input_dir, DISCOUNT_REQUESTS)
+    with Store(spark, store_dir) as store:
+        with staged(ingest.parse_discount_requests(requests)) as parsed:
+            added = _answer_discount_requests(store, parsed, policy, mark_any_leakage)
     return assign(added, discount_code="get_json_object(evidence, '$.discount_code')")
 
 
+def validate_both(
+    spark: SparkSession,
+    input_dir: str,
+    store_dir: str,
+    run_at: datetime,
+    policy: AuditPolicy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Answer the input's commission and discount requests, so that a mark covers any leakage.
+
+    Returns each sale that either kind of request names, with its ``finding_count`` and its mark.
+    """
+    requests, code_checks = read_tables(spark, input_dir, VALIDATION_REQUESTS, DISCOUNT_REQUESTS)
+    parsed = materialize(ingest.parse_discount_requests(code_checks))
+    with Store(spark, store_dir) as store:
+        answer_validation_requests(store, requests, run_at, policy, mark_any_leakage=True)
+        _answer_discount_requests(store, parsed, policy, mark_any_leakage=True)
+    named = requests[["transaction_id"]].union(ingest.requested_uses(parsed)[["transaction_id"]])
+    touched = ingest.requested_sales(store.read(SALES), named)
+    counted = touched.join(marks.found_per_sale(store.read(ALL_FINDINGS)), "id", "left")
+    return counted.selectExpr(
+        "id", "coalesce(finding_count, 0) AS finding_count", "has_leakage", "leakage_amount"
+    )
+
+
 def audit_backlog(
     spark: SparkSession, store_dir: str, run_at: datetime, policy: AuditPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Run both audits on all pending sales. Returns each with its marks and ``finding_count``."""
     with Store(spark, store_dir) as store:
-        audit = (commission.pending(store.read(SALES)), *_rules(store), run_at, policy)
-        marked, raised = marks.mark_sales(*audit), marks.all_findings(*audit)
-        side_by_side(
-            spark,
-            lambda: _alert(store, record_findings(store, raised, run_at), policy),
-            lambda: store.upsert(SALES, marked),
-        )
+        waiting = commission.pending(store.read(SALES))
+        marked = audit_sales(store, waiting, run_at, policy, chosen_by=commission.IS_PENDING)
     return marked.selectExpr(
         "id",
         "finding_count",
@@ -110,44 +141,99 @@ def record_backlog_findings(
         return record_findings(store, raised, run_at)
 
 
+def audit_sales(
+    store: Store,
+    sales: DataFrame,
+    run_at: datetime,
+    policy: AuditPolicy,
+    chosen_by: str | None = None,
+    found_at: str | None = None,
+) -> DataFrame:
+    """Run both audits on some stored sales, and return these as written, with ``finding_count``.
+
+    Descriptions and evidence are then worked out only for the few that were marked as leaking.
+
+    Args:
+        chosen_by: a condition that exactly these of the stored sales meet, if there is one.
+        found_at: SQL for the time of a finding, such as ``sold_at``, if not the run time.
+    """
+    rules = _rules(store)
+    marked = store.write(SALES, marks.mark_sales(sales, *rules, run_at, policy), ["finding_count"])
+    leaking = marked.rows.where("has_leakage")
+    raised = marks.all_findings(leaking, *rules, run_at, policy)
+    dated = assign(raised, created_at=found_at or timestamp(run_at))
+    side_by_side(
+        store.spark,
+        lambda: store.put(SALES, marked, chosen_by),
+        lambda: _alert(store, record_findings(store, dated, of=leaking), policy),
+    )
+    return marked.rows
+
+
 def answer_validation_requests(
-    store: Store, requests: DataFrame, run_at: datetime, policy: AuditPolicy
+    store: Store,
+    requests: DataFrame,
+    run_at: datetime,
+    policy: AuditPolicy,
+    mark_any_leakage: bool = False,
 ) -> DataFrame:
     """Audit the commission of the requested sales, and set aside requests that name none.
 
-    The sales table is searched once. Everything else follows from the rows that were marked.
+    The sales table is searched once. Everything else follows from the rows that were found.
     """
     rules = store.read(PRICING_RULES)
+    requested = ingest.requested_sales(store.read(SALES), requests)
 
     def verdicts_on(sales: DataFrame) -> DataFrame:
         audited = commission.audit_commission(sales, rules, run_at, policy)
         return marks.mark_commission(audited, run_at, policy)
 
-    marked = store.upsert(SALES, verdicts_on(ingest.requested_sales(store.read(SALES), requests)))
-    verdicts = verdicts_on(marked)
-    raised = commission.with_evidence(verdicts.where("has_leakage")).selectExpr(*FINDING_COLUMNS)
-    answered = marked.selectExpr("id AS transaction_id")
-    unanswered = requests.distinct().join(answered, "transaction_id", "left_anti")
-    set_aside = assign(unanswered, violations=quoted(UNKNOWN_SALE))
-    side_by_side(
-        store.spark,
-        lambda: _alert(store, record_findings(store, raised, run_at, of=marked), policy),
-        lambda: store.append_new(VALIDATION_REQUESTS.quarantine, set_aside),
-    )
-    return verdicts
+    def record(sales: DataFrame) -> None:
+        raised = commission.with_evidence(verdicts_on(sales).where("has_leakage"))
+        added = record_findings(store, raised.selectExpr(*FINDING_COLUMNS), run_at, of=sales)
+        _alert(store, added, policy)
+
+    def set_aside(sales: DataFrame) -> None:
+        answered = sales.selectExpr("id AS transaction_id")
+        others = requests.distinct().join(answered, "transaction_id", "left_anti")
+        refused = assign(others, violations=quoted(UNKNOWN_SALE))
+        store.append_new(VALIDATION_REQUESTS.quarantine, refused)
+
+    if mark_any_leakage:
+        with staged(requested) as sales:
+            side_by_side(store.spark, partial(record, sales), partial(set_aside, sales))
+            audited = verdicts_on(assign(sales, mark="struct(has_leakage, leakage_amount)"))
+            stamped = audited.drop("has_leakage", "leakage_amount").select("*", "mark.*")
+            return verdicts_on(_mark_by_findings(store, stamped))
+    marked = store.write(SALES, verdicts_on(requested))
+    steps = (partial(step, marked.rows) for step in (record, set_aside))
+    side_by_side(store.spark, partial(store.put, SALES, marked), *steps)
+    return verdicts_on(marked.rows)
 
 
 def capture_and_audit(
     store: Store, posts: DataFrame, run_at: datetime, policy: AuditPolicy
-) -> None:
-    """Store the new sales in the posts already marked, with findings dated like their sales."""
+) -> DataFrame:
+    """Store and return the posts' new sales, already marked, with findings dated like them."""
     rules = _rules(store)
     store.create(SALES)
     store.create(FINDINGS)
     added = capture(store, posts, mark=lambda new: marks.mark_sales(new, *rules, run_at, policy))
-    leaking = added.where("has_leakage")
-    raised = assign(marks.all_findings(leaking, *rules, run_at, policy), created_at="sold_at")
-    _alert(store, record_findings(store, raised, of=leaking), policy)
+    record_first_findings(store, added, run_at, policy, found_at="sold_at")
+    return added
+
+
+def record_first_findings(
+    store: Store, marked: DataFrame, run_at: datetime, policy: AuditPolicy, found_at: str
+) -> None:
+    """Store the findings and alerts of sales that are new, for which none need be looked up."""
+    raised = marks.all_findings(marked.where("has_leakage"), *_rules(store), run_at, policy)
+    added = _append_findings(store, apply_defaults(assign(raised, created_at=found_at), FINDINGS))
+    side_by_side(
+        store.spark,
+        lambda: store.append(ALERT_OUTBOX, messages.alerts(added, policy.dashboard_url)),
+        lambda: _note_ids(store, added),
+    )
 
 
 def record_findings(
@@ -162,12 +248,18 @@ def record_findings(
         of: the sales that were audited. If they are few, Spark broadcasts their ids and the stored
             findings need no shuffle.
     """
-    stored = store.read_with_archive(FINDINGS)
-    known = stored.select(*LOSS_KEY).distinct()
+    known = store.read(ALL_FINDINGS).select(*LOSS_KEY).distinct()
     if of is not None:
         known = known.join(of.selectExpr("id AS transaction_id"), "transaction_id", "left_semi")
     new = apply_defaults(raised.join(known, LOSS_KEY, "left_anti"), FINDINGS, run_at)
-    return store.append(FINDINGS, with_unused_ids(new, stored, LOSS_KEY))
+    added = _append_findings(store, new)
+    _note_ids(store, added)
+    return added
+
+
+def highest_finding_id(store: Store) -> int:
+    """The highest id that a finding has had. It is searched for only until it has been noted."""
+    return store.counters.get(HIGHEST_FINDING_ID) or highest_id(store.read(ALL_FINDINGS))
 
 
 def quarantine_requests(store: Store, parsed: DataFrame) -> None:
@@ -175,28 +267,50 @@ def quarantine_requests(store: Store, parsed: DataFrame) -> None:
     store.append_new(DISCOUNT_REQUESTS.quarantine, parsed.where("violations != ''"))
 
 
-def _record_requested_issues(store: Store, uses: DataFrame, policy: AuditPolicy) -> DataFrame:
-    rules = store.read(DISCOUNT_RULES)
+def _append_findings(store: Store, new: DataFrame) -> DataFrame:
+    return store.append(FINDINGS, with_unused_ids(new, highest_finding_id(store), LOSS_KEY))
 
-    def earliest_issues(chosen: DataFrame) -> DataFrame:
-        issues = discounts.discount_findings(chosen, rules, policy).selectExpr(
-            *FINDING_COLUMNS, "discount_code", "request_id", "received_at"
-        )
-        return first_per_key(issues, LOSS_KEY, order=["received_at", "request_id"])
 
-    with staged(unknown_sale_ids(uses, store.read(SALES))) as unknown_ids:
-        with_sale, without_sale = split_checked(check_foreign_key(uses, unknown_ids))
-        raised = assign(earliest_issues(with_sale), created_at="received_at")
-        refused = assign(earliest_issues(without_sale), violations=quoted(UNKNOWN_SALE))
-        named = uses.selectExpr("transaction_id AS id").distinct()
+def _note_ids(store: Store, added: DataFrame) -> None:
+    if highest := highest_id(added):
+        store.counters[HIGHEST_FINDING_ID] = highest
+
+
+def _answer_discount_requests(
+    store: Store, parsed: DataFrame, policy: AuditPolicy, mark_any_leakage: bool
+) -> DataFrame:
+    uses = ingest.requested_uses(parsed)
+    added, _ = side_by_side(
+        store.spark,
+        lambda: _record_requested_issues(store, uses, policy),
+        lambda: quarantine_requests(store, parsed),
+    )
+    if mark_any_leakage:
+        with staged(ingest.requested_sales(store.read(SALES), uses)) as sales:
+            _mark_by_findings(store, sales)
+    return added
+
+
+def _record_requested_issues(store: Store, uses: DataFrame, policy: AuditPolicy) -> DataFrame:
+    issues = discounts.discount_findings(uses, store.read(DISCOUNT_RULES), policy).selectExpr(
+        *FINDING_COLUMNS, "discount_code", "request_id", "received_at"
+    )
+    earliest = first_per_key(issues, LOSS_KEY, order=["received_at", "request_id"])
+    with staged(check_foreign_key(earliest, unknown_sale_ids(uses, store.read(SALES)))) as checked:
+        with_sale, without_sale = split_checked(checked)
+        raised = assign(with_sale, created_at="received_at")
         added, _ = side_by_side(
             store.spark,
-            lambda: record_findings(store, raised, of=named),
-            lambda: store.append_new(ISSUES_WITHOUT_SALE, refused),
+            lambda: record_findings(store, raised, of=raised.selectExpr("transaction_id AS id")),
+            lambda: store.append_new(ISSUES_WITHOUT_SALE, without_sale),
         )
     return added
 
 
+def _mark_by_findings(store: Store, sales: DataFrame) -> DataFrame:
+    return store.upsert(SALES, marks.covering_marks(sales, store.read(ALL_FINDINGS)))
+
+
 def _alert(store: Store, added: DataFrame, policy: AuditPolicy) -> None:
     store.append_new(ALERT_OUTBOX, messages.alerts(added, policy.dashboard_url))
 

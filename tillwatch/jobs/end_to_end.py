@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.functions.times import Days
 from tillwatch.jobs.audits import capture_and_audit
 from tillwatch.jobs.recovery import assign_round
 from tillwatch.jobs.reporting import rebuild_summaries
@@ -18,7 +19,7 @@ from tillwatch.reports.findings import with_day_totals
 from tillwatch.runtime.threads import side_by_side
 from tillwatch.sources.folders import read_table
 from tillwatch.sources.store import Store
-from tillwatch.tables import FINDINGS, POSTS, REPORT_OUTBOX, SALES, SUMMARIES
+from tillwatch.tables import FINDINGS, POSTS, REPORT_OUTBOX, SALES, STALE_DAYS, SUMMARIES
 
 
 def audit_end_to_end(
@@ -28,7 +29,7 @@ def audit_end_to_end(
     run_at: datetime,
     policy: AuditPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Capture and audit the input's notices, then summarise every day and assign one round.
+    """Capture and audit the input's notices, then summarise their days and assign one round.
 
     The store needs only its rules and its team. The audit is committed before the rest, and no
     stage adds anything when it is repeated. Returns every finding with its seller and the totals
@@ -37,8 +38,11 @@ def audit_end_to_end(
 
     def summarise() -> None:
         store.create(SUMMARIES)
-        days = rebuild_summaries(store, run_at)
-        store.upsert(REPORT_OUTBOX, messages.reports(days, policy.dashboard_url))
+        first, last = store.read(STALE_DAYS).selectExpr("min(day)", "max(day)").first()
+        if first:
+            days = rebuild_summaries(store, run_at, Days(first, last))
+            store.upsert(REPORT_OUTBOX, messages.reports(days, policy.dashboard_url))
+            store.clear(STALE_DAYS)
 
     def hand_out() -> None:
         # The ids of findings made in one batch are in no order, so they cannot break ties.
@@ -46,7 +50,8 @@ def audit_end_to_end(
         assign_round(store, queue_of, run_at, ROUND_SIZE, policy)
 
     with Store(spark, store_dir) as store:
-        capture_and_audit(store, read_table(spark, input_dir, POSTS), run_at, policy)
+        added = capture_and_audit(store, read_table(spark, input_dir, POSTS), run_at, policy)
+        store.append_new(STALE_DAYS, added.selectExpr("date(created_at) AS day").distinct())
         store.commit()
         side_by_side(spark, summarise, hand_out)
     return with_day_totals(store.read(FINDINGS), store.read(SALES), store.read(SUMMARIES))

@@ -10,13 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.expressions import is_in, like_any, quoted
 from tillwatch.functions.times import timestamp, utc_now
+from tillwatch.jobs.corrections import delete_sales
 from tillwatch.operators import commission, marks
 from tillwatch.reports import integrity, lookups
 from tillwatch.runtime.scratch import materialize
 from tillwatch.runtime.threads import side_by_side
 from tillwatch.schema import Table
 from tillwatch.sources.store import Store
-from tillwatch.tables import CORE_TABLES, FINDINGS, PRICING_RULES, SALES, STORE_TABLES, SUMMARIES
+from tillwatch.tables import (
+    ALL_FINDINGS,
+    CORE_TABLES,
+    FINDINGS,
+    PRICING_RULES,
+    SALES,
+    STORE_TABLES,
+    SUMMARIES,
+)
 from tillwatch.vocabulary import CLOSED_STATUSES
 
 RETENTION_DAYS = 90
@@ -31,7 +40,7 @@ def check_health(spark: SparkSession, store_dir: str, run_at: datetime) -> DataF
     side_by_side(spark, *(partial(store.verify, table) for table in CORE_TABLES))
     tables = {table.name: store.read(table) for table in CORE_TABLES}
     sales, findings, rules = tables[SALES.name], tables[FINDINGS.name], tables[PRICING_RULES.name]
-    ever_found = store.read_with_archive(FINDINGS)
+    ever_found = store.read(ALL_FINDINGS)
     checks = {
         "pending_transactions": commission.pending(sales),
         "detected_findings": findings.where("status = 'detected'"),
@@ -45,7 +54,7 @@ def check_health(spark: SparkSession, store_dir: str, run_at: datetime) -> DataF
 def repair_marks(spark: SparkSession, store_dir: str) -> DataFrame:
     """Bring the marks of processed sales in line with their findings. Returns the changed sales."""
     with Store(spark, store_dir) as store:
-        ever_found = store.read_with_archive(FINDINGS)
+        ever_found = store.read(ALL_FINDINGS)
         repaired = materialize(marks.repaired_marks(store.read(SALES), ever_found))
         store.upsert(SALES, repaired)
     return repaired
@@ -54,22 +63,15 @@ def repair_marks(spark: SparkSession, store_dir: str) -> DataFrame:
 def purge_sales(spark: SparkSession, store_dir: str, id_patterns: Sequence[str]) -> DataFrame:
     """Delete the sales whose id matches a LIKE pattern, with their findings. Returns the records.
 
-    Archived findings go too. The tables change in one commit, and only after they have been read
-    back without a match.
+    Archived findings, messages and queued requests go too. The tables change in one commit, and
+    only after the sales and findings have been read back without a match.
     """
-
-    def purge(table: Table, sale_id: str) -> None:
-        matches = like_any(sale_id, id_patterns)
-        store.remove(table, matches)
-        if left := store.read(table).where(matches).count():
-            raise RuntimeError(f"{left} matching rows would remain in {table.name}")
-
     with Store(spark, store_dir) as store:
-        ever_found = store.read_with_archive(FINDINGS)
-        deleted = lookups.records_by_id(store.read(SALES), ever_found, id_patterns)
-        holding_findings = filter(store.has, (FINDINGS, FINDINGS.archive))
-        purges = (partial(purge, table, "transaction_id") for table in holding_findings)
-        side_by_side(spark, partial(purge, SALES, "id"), *purges)
+        deleted = lookups.records_by_id(store.read(SALES), store.read(ALL_FINDINGS), id_patterns)
+        delete_sales(store, partial(like_any, patterns=id_patterns))
+        left = lookups.records_by_id(store.read(SALES), store.read(ALL_FINDINGS), id_patterns)
+        if count := left.count():
+            raise RuntimeError(f"{count} matching records would remain")
     return deleted.select("table_name", "record_id", "transaction_id")
 
 
@@ -109,22 +111,21 @@ def archive_old_records(
     return findings.unionByName(summaries)
 
 
-def compact_store(spark: SparkSession, store_dir: str, min_folders: int = 1) -> None:
-    """Compact each table that has gained ``min_folders`` folders since the last time.
+def compact_store(spark: SparkSession, store_dir: str, min_folders: int = 2) -> None:
+    """Merge the small files of each day, or undated table, that lies in ``min_folders`` folders.
 
-    The rows stay the same, but reading them no longer merges changes. Of the sales and findings,
-    only the days with new or changed rows are rewritten.
+    The rows stay the same, and a stream may go on appending meanwhile.
     """
     for table in STORE_TABLES:
         with Store(spark, store_dir) as store:
-            if store.has(table) and store.folders(table).increments >= min_folders:
-                store.compact(table)
+            if store.has(table):
+                store.compact(table, min_folders)
 
 
 def list_unused_folders(spark: SparkSession, store_dir: str, keep_hours: int = 48) -> list[str]:
     """The folders that no table has needed for ``keep_hours``, and that may now be deleted.
 
-    They are left by compaction, purges and stopped jobs. The library itself never deletes from a
+    They are left by changes to rows and by stopped jobs. The library itself never deletes from a
     store, so purged rows stay on disk until the owner of the storage removes these folders.
     """
     return Store(spark, store_dir).unused_folders(since=utc_now() - timedelta(hours=keep_hours))

@@ -11,6 +11,7 @@ from tillwatch.policy import DEFAULT_POLICY, AuditPolicy
 from tillwatch.sources.store import Store
 from tillwatch.tables import (
     ALERT_OUTBOX,
+    ALL_FINDINGS,
     FINDINGS,
     PRICING_RULES,
     REPORT_OUTBOX,
@@ -35,7 +36,7 @@ def queue_reports(
 ) -> DataFrame:
     """Write or refresh the report of each day with a sale or finding. Returns the outbox."""
     with Store(spark, store_dir) as store:
-        days = summaries.daily_summaries(store.read(SALES), store.read(FINDINGS))
+        days = summaries.daily_summaries(store.read(SALES), store.read(ALL_FINDINGS))
         store.upsert(REPORT_OUTBOX, messages.reports(days, policy.dashboard_url))
     return store.read(REPORT_OUTBOX)
 

@@ -60,10 +60,10 @@ def apply_status_changes(spark: SparkSession, input_dir: str, store_dir: str) ->
     """
     with Store(spark, store_dir) as store:
         findings = store.read(FINDINGS)
-        changes = read_table(spark, input_dir, STATUS_CHANGES).distinct()
+        changes = read_table(spark, input_dir, STATUS_CHANGES)
         for verdicts in filter(store.has, (ACCEPTED_CHANGES, REJECTED_CHANGES)):
             changes = unseen(changes, store.read(verdicts), verdicts.key)
-        with staged(changes) as new, staged(lifecycle.judge_changes(findings, new)) as judged:
+        with staged(lifecycle.judge_changes(findings, changes)) as judged:
             moved = lifecycle.advance(findings, judged.where("reason IS NULL"))
             accepted, _, _ = side_by_side(
                 spark,

@@ -2,55 +2,64 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.expressions import assign
 from tillwatch.functions.times import Days, long_date, timestamp
 from tillwatch.operators import messages, summaries
-from tillwatch.operators.keys import with_unused_ids
+from tillwatch.operators.keys import highest_id, with_unused_ids
 from tillwatch.policy import DEFAULT_POLICY, AuditPolicy
 from tillwatch.runtime.scratch import staged
 from tillwatch.sources.store import Store
-from tillwatch.tables import FINDINGS, REPORT_OUTBOX, SALES, SUMMARIES
+from tillwatch.tables import ALL_FINDINGS, REPORT_OUTBOX, SALES, SUMMARIES
 
 
 def report_yesterday(
     spark: SparkSession, store_dir: str, run_at: datetime, policy: AuditPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Summarise the day before the run and prepare its report. Returns that one summary."""
-    yesterday = Days.before(run_at)
     with Store(spark, store_dir) as store:
-        active = summaries.daily_summaries(
-            store.read(SALES, yesterday), store.read(FINDINGS, yesterday)
-        )
-        day = summaries.on_every_day(active, summaries.calendar(spark, yesterday))
-        saved = save_summaries(store, day, run_at)
+        saved = rebuild_summaries(store, run_at, Days.before(run_at))
         store.upsert(REPORT_OUTBOX, messages.reports(saved, policy.dashboard_url))
     return assign(saved, display_date=long_date("report_date"))
 
 
-def backfill_summaries(spark: SparkSession, store_dir: str, run_at: datetime) -> DataFrame:
+def backfill_summaries(
+    spark: SparkSession, store_dir: str, run_at: datetime, since: datetime | None = None
+) -> DataFrame:
     """Rebuild the summary of every day that the data spans, which repairs days with late rows.
 
-    Returns the whole summary table, in which ``recomputed`` marks the rebuilt days.
+    With ``since``, earlier days are not read. Returns the whole summary table, in which
+    ``recomputed`` marks the rebuilt days.
     """
     with Store(spark, store_dir) as store:
-        rebuilt = rebuild_summaries(store, run_at).selectExpr("report_date", "true AS recomputed")
+        saved = rebuild_summaries(store, run_at, since and Days.since(since))
+    rebuilt = saved.selectExpr("report_date", "true AS recomputed")
     return store.read(SUMMARIES).join(rebuilt, "report_date", "left").fillna({"recomputed": False})
 
 
-def rebuild_summaries(store: Store, run_at: datetime) -> DataFrame:
-    """Save a summary for each day from the first to the last sale or finding, and return them."""
-    sales, findings = store.read(SALES), store.read_with_archive(FINDINGS)
-    with staged(summaries.daily_summaries(sales, findings)) as active:
-        days = summaries.on_every_day(active, summaries.days_spanned(active))
-        return save_summaries(store, days, run_at)
+def remove_summary(spark: SparkSession, store_dir: str, report_date: date) -> DataFrame:
+    """Delete one date's summary, if there is one. Returns the summaries that are left."""
+    with Store(spark, store_dir) as store:
+        store.remove(SUMMARIES, f"report_date = DATE '{report_date}'")
+    return store.read(SUMMARIES)
+
+
+def rebuild_summaries(store: Store, run_at: datetime, days: Days | None = None) -> DataFrame:
+    """Save and return a summary for each of the days, or as far as their sales and findings go."""
+    active = summaries.daily_summaries(store.read(SALES, days), store.read(ALL_FINDINGS, days))
+    if days and days.last:
+        every = summaries.on_every_day(active, summaries.calendar(store.spark, days))
+        return save_summaries(store, every, run_at)
+    with staged(active) as written:
+        every = summaries.on_every_day(written, summaries.days_spanned(written))
+        return save_summaries(store, every, run_at)
 
 
 def save_summaries(store: Store, days: DataFrame, run_at: datetime) -> DataFrame:
     """Let the summaries replace those of their dates, each date keeping its id, and return them."""
     stored = store.read(SUMMARIES).select("report_date", "id")
     dated = assign(days.join(stored, "report_date", "left"), created_at=timestamp(run_at))
-    return store.upsert(SUMMARIES, with_unused_ids(dated, stored, SUMMARIES.key))
+    return store.upsert(SUMMARIES, with_unused_ids(dated, highest_id(stored), SUMMARIES.key))

@@ -12,56 +12,59 @@ from pyspark.sql import DataFrame
 
 from tillwatch.functions.expressions import assign, case, columns, quoted
 from tillwatch.functions.times import timestamp
-from tillwatch.operators.commission import audit_commission
+from tillwatch.operators.commission import RULE_KEY
+from tillwatch.operators.ordering import numbered
+from tillwatch.operators.skew import splittable
 from tillwatch.runtime.scratch import materialize
 
-# What is measured on each sale, and the least spread that is assumed for it. Without that floor,
-# a cent of rounding would look dramatic for a seller who has never varied.
+# What is measured on each sale, how much of that the list rate explains, and the least spread that
+# is assumed. Without that floor, a cent of rounding would look dramatic for a very steady seller.
 SIGNALS = {
-    "log_price": ("ln(gross_amount)", 0.1),
-    "take_rate": ("try_divide(100D * commission_amount, commission_base)", 0.25),
-    "code_use": ("IF(discount_code IS NULL, 0D, 1D)", 0.25),
+    "log_price": ("ln(gross_amount)", "0", 0.1),
+    "take_rate": ("try_divide(100D * commission_amount, commission_base)", "expected_rate", 0.25),
+    "code_use": ("IF(discount_code IS NULL, 0D, 1D)", "0", 0.25),
 }
 
-_MARKET = ["is_recent", "category", "product_type"]
+_MARKET = [*RULE_KEY, "has_rate", "signal"]
 
 
 def seller_shifts(
-    sales: DataFrame,
-    rules: DataFrame,
+    audited: DataFrame,
     run_at: datetime,
     recent_days: int = 28,
     min_sales: int = 5,
+    min_peers: int = 3,
     threshold: float = 4.0,
 ) -> DataFrame:
     """Per seller and signal: the usual level, the recent level and how unlikely the shift is.
 
-    Sales with a commission finding are left out, since a rule covers them. Each sale is measured
-    against the mean for its product in the same period, so neither a market-wide change nor a
-    change of product mix is held against a seller. ``shift_score`` is the shift in standard
-    errors, and ``is_anomalous`` says whether it reaches the threshold in either direction. Both
-    need ``min_sales`` sales in each period; with fewer the score is null and the flag false.
-    """
-    values = _values(sales, rules, run_at, recent_days)
-    means = columns(**{f"market_{name}": f"avg({name})" for name in SIGNALS})
-    markets = materialize(values.groupBy(*_MARKET).agg(*means))
-    signals = ", ".join(f"{quoted(name)}, {name}, {name} - market_{name}" for name in SIGNALS)
-    measured = values.join(markets, _MARKET).selectExpr(
-        "seller_id", "is_recent", f"stack({len(SIGNALS)}, {signals}) AS (signal, value, offset)"
-    )
-
-    figures = {}
-    for period, chosen in {"usual": "NOT is_recent", "recent": "is_recent"}.items():
-        figures[f"{period}_sales"] = f"count_if({chosen})"
-        figures[f"{period}_level"] = f"avg(value) FILTER (WHERE {chosen})"
-        figures[f"{period}_offset"] = f"avg(offset) FILTER (WHERE {chosen})"
-        figures[f"{period}_variance"] = f"var_pop(offset) FILTER (WHERE {chosen})"
-    groups = measured.where("value IS NOT NULL").groupBy("seller_id", "signal")
-    sellers = groups.agg(*columns(**figures))
+    The sales come out of the commission audit. Those with a finding are left out, since a rule
+    covers them. A seller's recent sales of each product are compared with their own earlier ones,
+    so a change of product mix is no shift. The market's move is then taken off: the median shift
+    of the product's *other* sellers, one vote each, so that no large seller can drag it along.
+    With fewer than ``min_peers`` of those, the seller's own past is the only yardstick.
 
+    ``shift_score`` is the shift in standard errors, and ``is_anomalous`` says whether it reaches
+    the threshold in either direction. A score and a vote need ``min_sales`` sales in each period;
+    with fewer the score is null and the flag false.
+    """
+    offers = materialize(_offers(audited, run_at, recent_days))
     enough = f"least(usual_sales, recent_sales) >= {max(min_sales, 2)}"
-    scored = assign(sellers, score=f"IF({enough}, {_shift_score()}, NULL)")
-    return scored.selectExpr(
+    weight = "usual_sales * recent_sales / (usual_sales + recent_sales)"
+    compared = assign(_with_market_shift(offers, enough, min_peers), weight=weight)
+    figures = columns(
+        usual_sales="sum(usual_sales)",
+        recent_sales="sum(recent_sales)",
+        usual_level="try_divide(sum(usual_total), sum(usual_sales))",
+        recent_level="try_divide(sum(recent_total), sum(recent_sales))",
+        own_shift="sum(weight * (shift - market_shift))",
+        weight="sum(weight)",
+        variance=_at_least_floor("try_divide(sum(squares), sum(freedom))"),
+        market_variance="sum(weight * weight * market_variance)",
+    )
+    score = "try_divide(own_shift, sqrt(weight * variance + market_variance))"
+    sellers = compared.groupBy("seller_id", "signal").agg(*figures)
+    return assign(sellers, score=f"IF({enough}, {score}, NULL)").selectExpr(
         "seller_id",
         "signal",
         "usual_sales",
@@ -73,23 +76,63 @@ def seller_shifts(
     )
 
 
-def _values(sales: DataFrame, rules: DataFrame, run_at: datetime, recent_days: int) -> DataFrame:
-    """The signals of each sale that has a time and no commission finding."""
-    audited = audit_commission(sales.where("created_at IS NOT NULL"), rules, run_at)
-    return audited.where("leakage_type IS NULL").selectExpr(
+def _offers(audited: DataFrame, run_at: datetime, recent_days: int) -> DataFrame:
+    """Per seller, product and signal: each period's sales, their spread, and the ``shift``."""
+    signals = ", ".join(
+        f"{quoted(name)}, {value}, CAST({explained} AS double)"
+        for name, (value, explained, _) in SIGNALS.items()
+    )
+    clean = audited.where(f"leakage_type IS NULL AND created_at <= {timestamp(run_at)}")
+    values = clean.selectExpr(
         "seller_id",
-        "category",
-        "product_type",
+        *RULE_KEY,
         f"created_at >= {timestamp(run_at - timedelta(days=recent_days))} AS is_recent",
-        *(f"{value} AS {name}" for name, (value, _) in SIGNALS.items()),
+        f"stack({len(SIGNALS)}, {signals}) AS (signal, value, explained)",
+    ).where("value IS NOT NULL")
+    rests = assign(values, has_rate="explained IS NOT NULL", rest="value - coalesce(explained, 0)")
+
+    figures = {}
+    for period, chosen in {"usual": "NOT is_recent", "recent": "is_recent"}.items():
+        figures[f"{period}_sales"] = f"count_if({chosen})"
+        figures[f"{period}_total"] = f"sum(value) FILTER (WHERE {chosen})"
+        figures[f"{period}_rest"] = f"avg(rest) FILTER (WHERE {chosen})"
+        figures[f"{period}_variance"] = f"coalesce(var_pop(rest) FILTER (WHERE {chosen}), 0)"
+    return assign(
+        rests.groupBy("seller_id", *_MARKET).agg(*columns(**figures)),
+        shift="recent_rest - usual_rest",
+        squares="usual_sales * usual_variance + recent_sales * recent_variance",
+        freedom="greatest(usual_sales - 1, 0) + greatest(recent_sales - 1, 0)",
+    )
+
+
+def _with_market_shift(offers: DataFrame, votes: str, min_peers: int) -> DataFrame:
+    """Add the median shift of the other voting sellers of the product, and that median's variance.
+
+    Leaving one voter out moves the median by at most one place, so a market need hand on only the
+    three shifts in its middle, however many sellers it has.
+    """
+    variance = _at_least_floor("squares / freedom")
+    voters = assign(offers.where(votes), noise=f"{variance} * (1 / usual_sales + 1 / recent_sales)")
+    ranked = numbered(voters, _MARKET, ["shift", "seller_id"], "rank")
+    sizes = voters.groupBy(*_MARKET).agg(*columns(n_voters="count(*)", mean_noise="avg(noise)"))
+    central = ranked.join(splittable(sizes), _MARKET).where("abs(2 * rank - n_voters - 1) <= 2")
+    middles = central.groupBy(*sizes.columns).agg(
+        *columns(middle="map_from_entries(collect_list(struct(rank, shift)))")
+    )
+
+    def shift_at(place: str) -> str:
+        return f"middle[{place} + IF(rank <= {place}, 1, 0)]"
+
+    everyone = ranked.unionByName(offers.where(f"NOT {votes}"), allowMissingColumns=True)
+    joined = everyone.join(splittable(middles), _MARKET, "left")
+    median = f"({shift_at('(peers + 1) DIV 2')} + {shift_at('peers DIV 2 + 1')}) / 2"
+    return assign(
+        assign(joined, peers="n_voters - IF(rank IS NULL, 0, 1)"),
+        market_shift=f"IF(peers >= {max(min_peers, 1)}, {median}, 0)",
+        market_variance=f"IF(peers >= {max(min_peers, 1)}, pi() / 2 * mean_noise / peers, 0)",
     )
 
 
-def _shift_score() -> str:
-    """The two-sample t statistic, with the spread pooled over both periods."""
-    squares = "usual_sales * usual_variance + recent_sales * recent_variance"
-    pooled = f"({squares}) / (usual_sales + recent_sales - 2)"
-    floor = case((f"signal = {quoted(name)}", f"{low}D") for name, (_, low) in SIGNALS.items())
-    variance = f"greatest({pooled}, pow({floor}, 2))"
-    error = f"sqrt({variance} * (1 / usual_sales + 1 / recent_sales))"
-    return f"(recent_offset - usual_offset) / {error}"
+def _at_least_floor(variance: str) -> str:
+    floor = case((f"signal = {quoted(name)}", f"{low}D") for name, (*_, low) in SIGNALS.items())
+    return f"greatest({variance}, pow({floor}, 2))"

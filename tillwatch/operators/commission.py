@@ -21,6 +21,7 @@ from tillwatch.policy import DEFAULT_POLICY, AuditPolicy, Check
 from tillwatch.tables import PRICING_RULES
 
 RULE_KEY = list(PRICING_RULES.key)
+IS_PENDING = "processed_at IS NULL"
 IS_UNPAID_TRIAL = "is_free_trial AND gross_amount = 0"
 
 LOST_COMMISSION = {
@@ -32,7 +33,7 @@ LOST_COMMISSION = {
 
 def pending(sales: DataFrame) -> DataFrame:
     """The sales that no audit has seen yet."""
-    return sales.where("processed_at IS NULL")
+    return sales.where(IS_PENDING)
 
 
 def match_pricing_rule(sales: DataFrame, rules: DataFrame) -> DataFrame:
@@ -43,8 +44,8 @@ def match_pricing_rule(sales: DataFrame, rules: DataFrame) -> DataFrame:
     return sales.drop("expected_rate").join(terms, RULE_KEY, "left")
 
 
-def match_flat_rate(sales: DataFrame, rate: Decimal, only_if: str = "true") -> DataFrame:
-    """Like ``match_pricing_rule``, for a source with one rate and no limits on the price."""
+def match_flat_rate(sales: DataFrame, rate: Decimal | str, only_if: str = "true") -> DataFrame:
+    """Like ``match_pricing_rule``, given one rate or a column of them, and no limits on prices."""
     return assign(
         sales,
         expected_rate=f"IF({only_if}, CAST({rate} AS {RATE}), NULL)",

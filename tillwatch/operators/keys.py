@@ -1,4 +1,4 @@
-"""Keyed rows: keeping the first, skipping the known, replacing the old and numbering the new."""
+"""Keyed rows: keeping the first, skipping the known, and numbering the new."""
 
 from __future__ import annotations
 
@@ -34,19 +34,29 @@ def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.join(taken, list(key), "left_anti")
 
 
-def overlay(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows after each change has replaced the row with its key, or been added."""
-    kept = rows.join(changes.select(*key), list(key), "left_anti")
-    return kept.selectExpr(*rows.columns).unionByName(changes)
+def matching(rows: DataFrame, which: str | DataFrame) -> DataFrame:
+    """The rows that meet a condition, or that agree with a row of a table in all its columns."""
+    return rows.where(which) if isinstance(which, str) else rows.join(which, which.columns, "semi")
 
 
-def with_unused_ids(rows: DataFrame, taken: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Give each row that has no ``id`` one above every ``id`` in ``taken``.
+def other_than(rows: DataFrame, which: str | DataFrame) -> DataFrame:
+    """The rows that are not ``matching``."""
+    if isinstance(which, str):
+        return rows.where(f"({which}) IS NOT TRUE")
+    return rows.join(which, which.columns, "left_anti")
+
+
+def highest_id(rows: DataFrame) -> int:
+    """The greatest ``id`` of the rows, and at least 0."""
+    return rows.selectExpr("greatest(max(id), 0)").first()[0]
+
+
+def with_unused_ids(rows: DataFrame, highest: int, key: Sequence[str]) -> DataFrame:
+    """Give each row that has no ``id`` one above the ``highest`` in use.
 
     Rows are hashed by their unique key to counters that count in steps, each from its own start.
     That leaves gaps but needs no global order, and a retried task hands out the same ids.
     """
-    highest = taken.selectExpr("coalesce(max(id), 0)").first()[0]
     names = ", ".join(key)
     counter = f"pmod(xxhash64({names}), {_ID_COUNTERS})"
     step = f"row_number() OVER (PARTITION BY {counter} ORDER BY {names}) - 1"

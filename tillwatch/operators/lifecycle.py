@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from tillwatch.functions.expressions import assign, case, columns, is_in, quoted
 from tillwatch.operators.skew import hot_keys, salted_join
+from tillwatch.runtime.scratch import materialize
 from tillwatch.vocabulary import CLOSED_STATUSES, STATUSES
 
 # The statuses to which a finding may move from each open status, in the order of the lifecycle.
@@ -30,9 +31,10 @@ def judge_changes(findings: DataFrame, changes: DataFrame) -> DataFrame:
 
     The reason is null for an accepted change. A refused change does not block later ones.
     """
-    hot = hot_keys(changes, _KEY)
+    changes = materialize(changes.distinct())
+    hot = materialize(hot_keys(changes, _KEY))
     progress = _accepted_moves(findings, changes, hot)
-    joined = salted_join(changes.distinct(), progress, _KEY, ["change_id"], "left", hot)
+    joined = salted_join(changes, progress, _KEY, ["change_id"], "left", hot)
     reason = case(
         [
             ("moves IS NULL", "'unknown_finding'"),
@@ -69,7 +71,7 @@ def _accepted_moves(findings: DataFrame, changes: DataFrame, hot: DataFrame) ->
     progress = findings.selectExpr(
         "id AS finding_id", "status AS stored_status", f"CAST(array() AS {_MOVES}) AS moves"
     ).join(changes.select(*_KEY).distinct(), _KEY, "left_semi")
-    requested = changes.select(*_KEY, "changed_at", "change_id", "new_status").distinct()
+    requested = changes.select(*_KEY, "changed_at", "change_id", "new_status")
 
     for source, targets in STEPS.items():
         candidates = requested.where(is_in("new_status", targets))

@@ -74,20 +74,36 @@ def repaired_marks(sales: DataFrame, findings: DataFrame) -> DataFrame:
 
     The old marks are kept as ``previous_has_leakage`` and ``previous_leakage_amount``.
     """
-    found = (
-        originals(findings, "leakage_amount")
-        .groupBy(*columns(id="transaction_id"))
-        .agg(*columns(found_amount=total_of("leakage_amount")))
-    )
     marked = assign(
-        sales.where("processed_at IS NOT NULL").join(found, "id", "left"),
+        sales.where("processed_at IS NOT NULL").join(found_per_sale(findings), "id", "left"),
         previous_has_leakage="has_leakage",
         previous_leakage_amount="leakage_amount",
         has_leakage="found_amount IS NOT NULL",
         leakage_amount=as_total("coalesce(found_amount, 0)"),
     )
     agree = "has_leakage <=> previous_has_leakage AND leakage_amount <=> previous_leakage_amount"
-    return marked.where(f"NOT ({agree})").drop("found_amount")
+    return marked.where(f"NOT ({agree})").drop("found_amount", "finding_count")
+
+
+def covering_marks(sales: DataFrame, findings: DataFrame) -> DataFrame:
+    """The sales marked by all their findings, of either audit, with their ``finding_count``.
+
+    No flag is cleared: a sale that is flagged but has no finding keeps its mark.
+    """
+    own = findings.join(sales.selectExpr("id AS transaction_id"), "transaction_id", "left_semi")
+    return assign(
+        sales.join(found_per_sale(own), "id", "left"),
+        finding_count="coalesce(finding_count, 0)",
+        has_leakage="found_amount IS NOT NULL OR has_leakage IS TRUE",
+        leakage_amount=as_total("coalesce(found_amount, IF(has_leakage, leakage_amount, NULL), 0)"),
+    ).drop("found_amount")
+
+
+def found_per_sale(findings: DataFrame) -> DataFrame:
+    """Each sale's ``id``, ``finding_count`` and ``found_amount``. A repeated loss counts once."""
+    figures = columns(finding_count="count(*)", found_amount=total_of("leakage_amount"))
+    losses = originals(findings, "leakage_amount")
+    return losses.groupBy(*columns(id="transaction_id")).agg(*figures)
 
 
 def _processed_at(run_at: datetime, policy: AuditPolicy) -> str:

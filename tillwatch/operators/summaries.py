@@ -64,7 +64,7 @@ def top_sellers(sales: DataFrame, limit: int = TOP_SELLER_COUNT) -> DataFrame:
     Spark applies the limit in every task before the shuffle, so a day's sellers never meet in one.
     """
     rank = "row_number() OVER (PARTITION BY report_date ORDER BY leakage_amount DESC, seller_id)"
-    ranked = assign(_losses(sales, by="seller_id"), seller_rank=rank)
+    ranked = assign(_losses(sales, "seller_id"), seller_rank=rank)
     return ranked.where(f"seller_rank <= {limit}").select(
         "report_date", "seller_rank", "seller_id", "leaking_transactions", "leakage_amount"
     )
@@ -72,16 +72,17 @@ def top_sellers(sales: DataFrame, limit: int = TOP_SELLER_COUNT) -> DataFrame:
 
 def top_category_and_seller(sales: DataFrame) -> DataFrame:
     """Per day with a leaking sale: the worst category, the worst seller and the top sellers."""
-    worst = "min_by(category, struct(-leakage_amount, category))"
-    categories = _losses(sales, by="category").groupBy("report_date")
-    entry = "struct(seller_id, leaking_transactions AS count, leakage_amount AS amount)"
-    sellers = columns(
-        top_leakage_seller="min_by(seller_id, seller_rank)",
-        top_sellers=f"sort_array(collect_list(struct(seller_rank, {entry} AS entry))).entry",
-    )
-    return categories.agg(*columns(top_leakage_category=worst)).join(
-        top_sellers(sales).groupBy("report_date").agg(*sellers), "report_date", "left"
+    parties = sales.selectExpr("*", "stack(2, true, seller_id, false, category) AS (sells, name)")
+    rank = "row_number() OVER (PARTITION BY report_date, sells ORDER BY leakage_amount DESC, name)"
+    ranked = assign(_losses(parties, "sells", "name"), rank=rank)
+    entry = "struct(name AS seller_id, leaking_transactions AS count, leakage_amount AS amount)"
+    sellers = f"collect_list(struct(rank, {entry} AS entry)) FILTER (WHERE sells)"
+    figures = columns(
+        top_leakage_category="min_by(name, rank) FILTER (WHERE NOT sells)",
+        top_leakage_seller="min_by(name, rank) FILTER (WHERE sells)",
+        top_sellers=f"sort_array({sellers}).entry",
     )
+    return ranked.where(f"rank <= {TOP_SELLER_COUNT}").groupBy("report_date").agg(*figures)
 
 
 def daily_summaries(sales: DataFrame, findings: DataFrame) -> DataFrame:
@@ -111,9 +112,9 @@ def _dated(rows: DataFrame) -> DataFrame:
     return assign(rows.where("created_at IS NOT NULL"), report_date="CAST(created_at AS date)")
 
 
-def _losses(sales: DataFrame, by: str) -> DataFrame:
+def _losses(sales: DataFrame, *by: str) -> DataFrame:
     figures = columns(leaking_transactions="count(*)", leakage_amount=total_of("leakage_amount"))
-    return _dated(sales.where("has_leakage")).groupBy("report_date", by).agg(*figures)
+    return _dated(sales.where("has_leakage")).groupBy("report_date", *by).agg(*figures)
 
 
 def _zero_filled(summaries: DataFrame) -> DataFrame:

@@ -13,24 +13,24 @@ from tillwatch.plans import SNAPSHOT_AT
 from tillwatch.policy import RELAXED_BANDS, STANDARD_BANDS, SeverityBands
 from tillwatch.reports import findings, sales
 from tillwatch.sources.folders import read_table, read_tables
-from tillwatch.tables import FINDINGS, SALES
+from tillwatch.tables import ALL_FINDINGS, FINDINGS, SALES
 
 
 def findings_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and size of the findings of each severity."""
-    return findings.by_severity(read_table(spark, data_dir, FINDINGS))
+    return findings.by_severity(read_table(spark, data_dir, ALL_FINDINGS))
 
 
 def findings_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which leakage types occur most and cost most."""
-    return findings.by_type(read_table(spark, data_dir, FINDINGS))
+    return findings.by_type(read_table(spark, data_dir, ALL_FINDINGS))
 
 
 def findings_by_type_and_severity(
     spark: SparkSession, data_dir: str, test_patterns: Sequence[str] = ("test_%", "assign_%")
 ) -> DataFrame:
     """The findings per type and severity, overall and for test sales alone."""
-    return findings.by_type_and_severity(read_table(spark, data_dir, FINDINGS), test_patterns)
+    return findings.by_type_and_severity(read_table(spark, data_dir, ALL_FINDINGS), test_patterns)
 
 
 def severity_regrade(
@@ -46,7 +46,7 @@ def severity_regrade(
 
 def approx_leakage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and extreme losses per leakage type, from which to set severity bands."""
-    return findings.loss_quantiles(read_table(spark, data_dir, FINDINGS))
+    return findings.loss_quantiles(read_table(spark, data_dir, ALL_FINDINGS))
 
 
 def approx_affected_parties(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
@@ -56,7 +56,7 @@ def approx_affected_parties(spark: SparkSession, data_dir: str, days: int = 30)
 
 def leaking_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales marked as leaking, each with the number of its findings."""
-    return sales.leaking(*read_tables(spark, data_dir, SALES, FINDINGS))
+    return sales.leaking(*read_tables(spark, data_dir, SALES, ALL_FINDINGS))
 
 
 def leakage_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,9 +79,9 @@ def top_leaking_sellers(spark: SparkSession, data_dir: str, limit: int = 10) ->
 
 def financial_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overall revenue, commission, leakage found and money recovered."""
-    return sales.financial_impact(*read_tables(spark, data_dir, SALES, FINDINGS))
+    return sales.financial_impact(*read_tables(spark, data_dir, SALES, ALL_FINDINGS))
 
 
 def financial_impact_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overall totals as older reports gave them, with a sale summed once per finding."""
-    return sales.financial_impact(*read_tables(spark, data_dir, SALES, FINDINGS), legacy=True)
+    return sales.financial_impact(*read_tables(spark, data_dir, SALES, ALL_FINDINGS), legacy=True)

@@ -7,12 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.jobs import audits
+from tillwatch.jobs.corrections import replace_resent_sales
 from tillwatch.jobs.end_to_end import audit_end_to_end
 from tillwatch.plans import SNAPSHOT_AT
 from tillwatch.policy import DEFAULT_POLICY, AuditPolicy
 from tillwatch.reports import integrity
 from tillwatch.sources.folders import read_tables, trial_store
-from tillwatch.tables import DISCOUNT_RULES, FINDINGS, PRICING_RULES, SALES, TEAM
+from tillwatch.tables import ALL_FINDINGS, DISCOUNT_RULES, FINDINGS, PRICING_RULES, SALES, TEAM
 
 _AUDIT_TABLES = (SALES, FINDINGS, PRICING_RULES, DISCOUNT_RULES)
 
@@ -47,6 +48,40 @@ def append_new_findings(
     )
 
 
+def combined_validation_job(
+    spark: SparkSession,
+    data_dir: str,
+    run_at: datetime = SNAPSHOT_AT,
+    policy: AuditPolicy = DEFAULT_POLICY,
+) -> DataFrame:
+    """The sales that either validator touches, each marked by all the leakage found on it."""
+    store_dir = trial_store(spark, data_dir, *_AUDIT_TABLES)
+    return audits.validate_both(spark, data_dir, store_dir, run_at, policy)
+
+
+def resent_sales_job(
+    spark: SparkSession,
+    data_dir: str,
+    run_at: datetime = SNAPSHOT_AT,
+    policy: AuditPolicy = DEFAULT_POLICY,
+) -> DataFrame:
+    """The sales that came again with other values, as replacing and auditing leaves them."""
+    store_dir = trial_store(spark, data_dir, *_AUDIT_TABLES)
+    return replace_resent_sales(spark, data_dir, store_dir, run_at, policy).selectExpr(
+        "id",
+        "previous_gross_amount",
+        "gross_amount",
+        "commission_amount",
+        "net_to_seller",
+        "created_at",
+        "finding_count",
+        "has_leakage",
+        "leakage_amount",
+        "removed_findings",
+        "alerts",
+    )
+
+
 def end_to_end_audit_job(
     spark: SparkSession,
     data_dir: str,
@@ -65,4 +100,5 @@ def reaudit_drift(
     policy: AuditPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Where today's rules disagree with the stored findings of the processed sales."""
-    return integrity.reaudit_drift(*read_tables(spark, data_dir, *_AUDIT_TABLES), run_at, policy)
+    tables = read_tables(spark, data_dir, SALES, ALL_FINDINGS, PRICING_RULES, DISCOUNT_RULES)
+    return integrity.reaudit_drift(*tables, run_at, policy)

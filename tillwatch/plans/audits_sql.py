@@ -5,10 +5,16 @@ from tillwatch.plans.shared_sql import (
     DISCOUNT_TYPES,
     FIRST_PAYLOADS,
     ORIGINAL_FINDINGS,
+    PAYLOADS,
     PENDING_SALES,
+    REQUESTED_SALES,
+    REQUESTED_USES,
     RUN_AT,
+    SALE_FACTS,
     TEAM_SIZE,
     TURNS,
+    commission_verdicts,
+    discount_issues,
     findings_of,
     priced,
 )
@@ -57,3 +63,45 @@ SELECT transaction_id, leakage_type,
 FROM stored FULL JOIN {findings_of("processed")} fresh USING (transaction_id, leakage_type)
 WHERE stored.leakage_amount IS DISTINCT FROM fresh.leakage_amount
 """
+
+COMBINED_VALIDATION_JOB = f"""
+WITH uses AS MATERIALIZED {REQUESTED_USES},
+losses AS (
+    FROM (SELECT transaction_id, leakage_type, leakage_amount::DECIMAL(18,2) AS amount, 0 AS turn
+          FROM {ORIGINAL_FINDINGS}
+          UNION ALL
+          SELECT transaction_id, leakage_type, leakage_amount, 1
+          FROM {commission_verdicts(REQUESTED_SALES)} WHERE leakage_type IS NOT NULL
+          UNION ALL
+          SELECT transaction_id, leakage_type, leakage_amount,
+                 row_number() OVER (ORDER BY received_at, request_id)
+          FROM {discount_issues("uses")})
+    QUALIFY turn = min(turn) OVER (PARTITION BY transaction_id, leakage_type))
+SELECT id, count(amount) AS finding_count,
+       finding_count > 0 OR coalesce(s.has_leakage, false) AS has_leakage,
+       coalesce(sum(amount), if(s.has_leakage, s.leakage_amount, 0), 0)::DECIMAL(18,2)
+           AS leakage_amount
+FROM stored_transactions s LEFT JOIN losses ON id = transaction_id
+WHERE id IN (SELECT transaction_id FROM uses UNION SELECT transaction_id FROM validation_requests)
+GROUP BY id, s.has_leakage, s.leakage_amount
+"""
+
+RESENT_SALES_JOB = f"""
+WITH last_sent AS MATERIALIZED (
+    SELECT *, received_at AS created_at FROM {PAYLOADS} WHERE violations = ''
+    QUALIFY row_number() OVER (
+        PARTITION BY id ORDER BY received_at DESC, post_id DESC, item_index DESC) = 1),
+replaced AS (
+    SELECT id, {SALE_FACTS} IS TRUE FROM stored_transactions
+    EXCEPT SELECT id, {SALE_FACTS} FROM last_sent),
+resent AS MATERIALIZED (
+    SELECT last_sent.*, replaced.gross_amount AS previous_gross_amount
+    FROM last_sent JOIN replaced USING (id))
+SELECT id, previous_gross_amount, gross_amount, commission_amount, net_to_seller, created_at,
+       count(leakage_type) AS finding_count, finding_count > 0 AS has_leakage,
+       coalesce(sum(leakage_amount), 0)::DECIMAL(18,2) AS leakage_amount,
+       (SELECT count(*) FROM leakage_findings f WHERE f.transaction_id = resent.id)
+           AS removed_findings,
+       count(*) FILTER (leakage_type IN ({COMMISSION_TYPES}) AND severity != 'medium') AS alerts
+FROM resent LEFT JOIN {findings_of("resent")} ON id = transaction_id GROUP BY 1, 2, 3, 4, 5, 6
+"""

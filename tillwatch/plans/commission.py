@@ -16,7 +16,15 @@ from tillwatch.policy import DEFAULT_POLICY, AuditPolicy, Check
 from tillwatch.reports import pricing
 from tillwatch.reports.sales import trial_conversions
 from tillwatch.sources.folders import read_table, read_tables, trial_store
-from tillwatch.tables import FINDINGS, PRICING_EDITS, PRICING_RULES, SALES, VALIDATION_REQUESTS
+from tillwatch.tables import (
+    ALL_FINDINGS,
+    FINDINGS,
+    PRICING_EDITS,
+    PRICING_RULES,
+    RATE_HISTORY,
+    SALES,
+    VALIDATION_REQUESTS,
+)
 from tillwatch.vocabulary import COMMISSION_TYPES
 
 IN_HOUSE_SELLERS = ("slr_sandbox", "slr_showroom")
@@ -132,6 +140,14 @@ def commission_validation_job(
     return audits.validate_commissions(spark, store_dir, run_at)
 
 
+def rate_history_audit(
+    spark: SparkSession, data_dir: str, policy: AuditPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """Each short sale judged by the rate of its time, to tell missed faults from later rises."""
+    tables = read_tables(spark, data_dir, SALES, PRICING_RULES, RATE_HISTORY, ALL_FINDINGS)
+    return pricing.shortfalls_then_and_now(*tables, policy)
+
+
 def commission_shortfalls(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sales whose commission is below the list rate on their full price."""
     return pricing.shortfalls(*read_tables(spark, data_dir, SALES, PRICING_RULES))

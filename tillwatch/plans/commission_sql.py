@@ -165,3 +165,30 @@ FROM (FROM stored_transactions WHERE is_free_trial AND gross_amount = 0) t
 ASOF LEFT JOIN payments p
      ON t.buyer_id = p.buyer_id AND t.seller_id = p.seller_id AND t.created_at < p.created_at
 """
+
+RATE_HISTORY_AUDIT = f"""
+WITH entries AS (
+    FROM pricing_rate_history
+    QUALIFY history_id = max(history_id) OVER (PARTITION BY category, product_type, valid_from)),
+in_force AS (
+    SELECT id, h.base_take_rate AS rate
+    FROM (FROM stored_transactions WHERE created_at IS NOT NULL) s ASOF JOIN entries h
+         ON s.category = h.category AND s.product_type = h.product_type
+        AND s.created_at >= h.valid_from),
+gaps AS (
+    SELECT transaction_id, coalesce(rate, base_take_rate) AS rate_then, base_take_rate AS rate_now,
+           base::DECIMAL(20,2) * rate_then * 0.01 - commission_amount AS gap_then, gap,
+           transaction_id IN (
+               SELECT transaction_id FROM leakage_findings
+               WHERE leakage_type IN ('missing_commission', 'wrong_rate')) AS has_finding
+    FROM {priced("stored_transactions")} LEFT JOIN in_force ON id = transaction_id
+    WHERE base_take_rate IS NOT NULL)
+SELECT transaction_id, rate_then, rate_now,
+       if(gap_then > 0.01, round(gap_then, 2), 0)::DECIMAL(10,2) AS shortfall_then,
+       if(gap > 0.01, round(gap, 2), 0)::DECIMAL(10,2) AS shortfall_now,
+       has_finding,
+       CASE WHEN gap_then <= 0.01 THEN 'rate_raised_since' WHEN has_finding THEN 'reported'
+            WHEN transaction_id IN (SELECT id FROM {PENDING_SALES}) THEN 'pending'
+            ELSE 'missed' END AS verdict
+FROM gaps WHERE greatest(gap_then, gap) > 0.01
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +12,7 @@ from tillwatch.operators import summaries
 from tillwatch.plans import SNAPSHOT_AT
 from tillwatch.reports import lookups, sales
 from tillwatch.sources.folders import read_table, trial_store
-from tillwatch.tables import FINDINGS, SALES, SUMMARIES
+from tillwatch.tables import ALL_FINDINGS, FINDINGS, SALES, SUMMARIES
 
 _FIGURES = (
     "total_transactions",
@@ -50,13 +50,31 @@ def daily_summary_backfill(
 def recent_daily_stats(
     spark: SparkSession, data_dir: str, run_at: datetime = SNAPSHOT_AT
 ) -> DataFrame:
-    """The view of the last 30 days' stored summaries, after a backfill has refreshed them."""
-    return lookups.recent_daily_stats(daily_summary_backfill(spark, data_dir, run_at), run_at)
+    """The view of the last 30 days' stored summaries, after a backfill of just those days."""
+    store_dir = trial_store(spark, data_dir, SALES, FINDINGS, SUMMARIES)
+    days = reporting.backfill_summaries(spark, store_dir, run_at, run_at - timedelta(days=30))
+    return lookups.recent_daily_stats(days, run_at)
+
+
+def stored_summary_report(
+    spark: SparkSession, data_dir: str, run_at: datetime = SNAPSHOT_AT
+) -> DataFrame:
+    """What the daily runs have saved, from the summary table alone."""
+    return lookups.as_stored(read_table(spark, data_dir, SUMMARIES), run_at)
+
+
+def remove_daily_summary(
+    spark: SparkSession, data_dir: str, run_at: datetime = SNAPSHOT_AT
+) -> DataFrame:
+    """The summaries that are left once that of the day before the run has been deleted."""
+    store_dir = trial_store(spark, data_dir, SUMMARIES)
+    left = reporting.remove_summary(spark, store_dir, Days.before(run_at).first)
+    return left.selectExpr("id", "report_date", *_FIGURES, "created_at")
 
 
 def daily_leakage_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and amount of each day's findings per leakage type."""
-    by_type = summaries.leakage_by_type(read_table(spark, data_dir, FINDINGS))
+    by_type = summaries.leakage_by_type(read_table(spark, data_dir, ALL_FINDINGS))
     return by_type.selectExpr("report_date", "leakage_type", "finding_count", "leakage_amount")
 
 
@@ -95,6 +113,6 @@ def hourly_throughput(
 
 def _fresh_summaries(spark: SparkSession, data_dir: str, days: Days) -> DataFrame:
     active = summaries.daily_summaries(
-        read_table(spark, data_dir, SALES, days), read_table(spark, data_dir, FINDINGS, days)
+        read_table(spark, data_dir, SALES, days), read_table(spark, data_dir, ALL_FINDINGS, days)
     )
     return summaries.on_every_day(active, summaries.calendar(spark, days))

@@ -72,3 +72,13 @@ SELECT time_bucket(INTERVAL 1 HOUR, created_at) AS hour_start, count(*) AS trans
 FROM (SELECT *, epoch_us(processed_at) - epoch_us(created_at) AS delay FROM stored_transactions)
 WHERE delay IS NOT NULL AND created_at >= {RUN_AT}::DATE GROUP BY 1 ORDER BY 1 DESC
 """
+
+STORED_SUMMARY_REPORT = f"""
+SELECT {_TREND}, critical_findings, high_findings, top_leakage_category,
+       leakage_percentage || '%' AS leakage_pct, '$' || total_leakage_amount AS total_leakage,
+       {RUN_AT}::DATE - report_date <= 7 AS in_last_7_days,
+       {RUN_AT}::DATE - report_date <= 30 AS in_last_30_days
+FROM daily_leakage_summary ORDER BY report_date DESC
+"""
+
+REMOVE_DAILY_SUMMARY = f"FROM daily_leakage_summary WHERE report_date != {RUN_AT}::DATE - 1"

@@ -13,7 +13,7 @@ from tillwatch.plans import SNAPSHOT_AT
 from tillwatch.policy import DEFAULT_POLICY, AuditPolicy
 from tillwatch.reports import discounts as reports
 from tillwatch.sources.folders import read_table, read_tables, trial_store
-from tillwatch.tables import DISCOUNT_REQUESTS, DISCOUNT_RULES, FINDINGS, SALES
+from tillwatch.tables import ALL_FINDINGS, DISCOUNT_REQUESTS, DISCOUNT_RULES, FINDINGS, SALES
 
 _FINDING = ("transaction_id", "leakage_type", "discount_code", "severity", "leakage_amount")
 
@@ -101,7 +101,7 @@ def discount_usage_summary(
 
 def invalid_discount_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales with a stored finding for misusing a known code."""
-    return reports.misused_codes(*read_tables(spark, data_dir, SALES, FINDINGS))
+    return reports.misused_codes(*read_tables(spark, data_dir, SALES, ALL_FINDINGS))
 
 
 def discount_cost_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +113,7 @@ def discount_abuse_rings(
     spark: SparkSession, data_dir: str, min_shared_sales: int = 2
 ) -> DataFrame:
     """The groups of buyers and sellers that repeated discount misuse ties together."""
-    return reports.abuse_rings(*read_tables(spark, data_dir, SALES, FINDINGS), min_shared_sales)
+    return reports.abuse_rings(*read_tables(spark, data_dir, SALES, ALL_FINDINGS), min_shared_sales)
 
 
 def _requests_and_rules(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

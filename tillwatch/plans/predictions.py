@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.models.leak_risk import score_sales
 from tillwatch.models.recovery_likelihood import score_findings
 from tillwatch.models.seller_anomalies import seller_shifts
+from tillwatch.operators.commission import audit_commission, classify, match_flat_rate
+from tillwatch.operators.constraints import apply_defaults
+from tillwatch.operators.rate_history import with_rate_in_force
 from tillwatch.plans import SNAPSHOT_AT
 from tillwatch.runtime.scratch import fresh_folder
 from tillwatch.sources.folders import read_table, read_tables
-from tillwatch.tables import FINDINGS, PRICING_RULES, SALES
+from tillwatch.tables import ALL_FINDINGS, PARTNER_SALES, PRICING_RULES, RATE_HISTORY, SALES
 
 
 def leak_risk_scores(
@@ -33,7 +36,7 @@ def recovery_likelihood_scores(
     model_dir: str | None = None,
 ) -> DataFrame:
     """The probability that a loss comes back, for all findings but those the model learns from."""
-    findings, sales = read_tables(spark, data_dir, FINDINGS, SALES)
+    findings, sales = read_tables(spark, data_dir, ALL_FINDINGS, SALES)
     return score_findings(findings, sales, train_before, model_dir or fresh_folder(spark, "model"))
 
 
@@ -41,4 +44,14 @@ def seller_anomaly_detection(
     spark: SparkSession, data_dir: str, run_at: datetime = SNAPSHOT_AT, recent_days: int = 28
 ) -> DataFrame:
     """Each seller's recent prices, take rate and code use against that seller's own past."""
-    return seller_shifts(*read_tables(spark, data_dir, SALES, PRICING_RULES), run_at, recent_days)
+    audited = audit_commission(*read_tables(spark, data_dir, SALES, PRICING_RULES), run_at)
+    return seller_shifts(audited, run_at, recent_days)
+
+
+def partner_seller_anomalies(
+    spark: SparkSession, data_dir: str, run_at: datetime = SNAPSHOT_AT, recent_days: int = 28
+) -> DataFrame:
+    """The shifts of a partner storefront's sellers, of which following a new list rate is none."""
+    sales = with_rate_in_force(*read_tables(spark, data_dir, PARTNER_SALES, RATE_HISTORY))
+    audited = classify(match_flat_rate(apply_defaults(sales, SALES), "rate_in_force"), run_at)
+    return seller_shifts(audited, run_at, recent_days)

@@ -15,7 +15,7 @@ from tillwatch.operators.recovery import ROUND_SIZE
 from tillwatch.plans import SNAPSHOT_AT
 from tillwatch.reports import findings as reports
 from tillwatch.sources.folders import read_table, read_tables, trial_store
-from tillwatch.tables import FINDINGS, SALES, STATUS_CHANGES, TEAM
+from tillwatch.tables import ALL_FINDINGS, FINDINGS, SALES, STATUS_CHANGES, TEAM
 
 
 def recovery_assignment_job(
@@ -105,9 +105,9 @@ def active_high_value_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_open_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """One statement per seller of what is still open, recovered and written off."""
-    return reports.seller_balances(*read_tables(spark, data_dir, FINDINGS, SALES))
+    return reports.seller_balances(*read_tables(spark, data_dir, ALL_FINDINGS, SALES))
 
 
 def recovery_outcomes_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month and leakage type, how much of the money found came back and how fast."""
-    return reports.outcomes_by_month(read_table(spark, data_dir, FINDINGS))
+    return reports.outcomes_by_month(read_table(spark, data_dir, ALL_FINDINGS))

@@ -9,14 +9,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwatch.functions.expressions import columns
 from tillwatch.functions.money import as_money
 from tillwatch.operators.findings import LOSS_KEY
 from tillwatch.operators.ingest import PAYLOAD_COLUMNS
 from tillwatch.plans import SNAPSHOT_AT
 from tillwatch.schema import Table
-from tillwatch.sources.folders import trial_store
+from tillwatch.sources.folders import read_table, trial_store
 from tillwatch.sources.store import Store
-from tillwatch.streaming import audits, totals
+from tillwatch.streaming import audits, chain, totals
 from tillwatch.tables import (
     ALERT_OUTBOX,
     CODE_COUNTERS,
@@ -32,7 +33,7 @@ from tillwatch.tables import (
 def stream_transaction_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales that the capture stream adds to the store."""
     store = _play(spark, data_dir, audits.start_capture, SALES)
-    return store.read_added(SALES).selectExpr(*PAYLOAD_COLUMNS, "created_at")
+    return store.read_written(SALES).selectExpr(*PAYLOAD_COLUMNS, "created_at")
 
 
 def stream_commission_audit(
@@ -42,7 +43,7 @@ def stream_commission_audit(
     start = partial(audits.start_commission_audit, run_at=run_at)
     store = _play(spark, data_dir, start, SALES, PRICING_RULES, FINDINGS)
     alerts = store.read(ALERT_OUTBOX).groupBy(*LOSS_KEY).count()
-    alerted = store.read_added(FINDINGS).join(alerts, LOSS_KEY, "left")
+    alerted = store.read_written(FINDINGS).join(alerts, LOSS_KEY, "left")
     return alerted.selectExpr(
         *LOSS_KEY,
         "severity",
@@ -65,9 +66,9 @@ def stream_live_audit(
     """The sales that the live audit adds, with their findings, marks and alerts as stored."""
     start = partial(audits.start_live_audit, run_at=run_at)
     store = _play(spark, data_dir, start, SALES, PRICING_RULES, DISCOUNT_RULES)
-    findings = store.read_added(FINDINGS).selectExpr("transaction_id AS id").groupBy("id").count()
+    findings = store.read(FINDINGS).selectExpr("transaction_id AS id").groupBy("id").count()
     alerts = store.read(ALERT_OUTBOX).selectExpr("transaction_id AS id", "subject")
-    audited = store.read_added(SALES).join(findings, "id", "left").join(alerts, "id", "left")
+    audited = store.read_written(SALES).join(findings, "id", "left").join(alerts, "id", "left")
     return audited.selectExpr(
         "id",
         "created_at",
@@ -88,6 +89,44 @@ def stream_discount_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return _play(spark, data_dir, totals.start_discount_usage, DISCOUNT_RULES).read(CODE_COUNTERS)
 
 
+def stream_chained_audit_job(
+    spark: SparkSession, data_dir: str, run_at: datetime = SNAPSHOT_AT
+) -> DataFrame:
+    """The day totals and code counters of the chained live jobs, with what the notices added."""
+    start = partial(chain.start_chained_audit, run_at=run_at)
+    store = _play(spark, data_dir, start, SALES, PRICING_RULES, DISCOUNT_RULES)
+    days = store.read(DAILY_TOTALS).selectExpr(
+        "'day' AS counter", "CAST(report_date AS string) AS counter_key", "*"
+    )
+    codes = store.read(CODE_COUNTERS).selectExpr(
+        "'code' AS counter", "code AS counter_key", "new_uses AS total_transactions", "*"
+    )
+
+    added = store.read(SALES).join(read_table(spark, data_dir, SALES), "id", "left_anti")
+    for name, table in {"findings": FINDINGS, "alerts": ALERT_OUTBOX}.items():
+        counts = store.read(table).groupBy("transaction_id").count().toDF("id", name)
+        added = added.join(counts, "id", "left")
+    keys = "stack(2, 'day', string(date(created_at)), 'code', discount_code)"
+    news = (
+        added.selectExpr("*", f"{keys} AS (counter, counter_key)")
+        .groupBy("counter", "counter_key")
+        .agg(*columns(sales="count(*)", findings="sum(findings)", alerts="sum(alerts)"))
+    )
+    counters = days.unionByName(codes, allowMissingColumns=True)
+    return counters.join(news, ["counter", "counter_key"], "left").selectExpr(
+        "counter",
+        "counter_key",
+        "total_transactions",
+        "coalesce(sales, 0) AS new_transactions",
+        "coalesce(findings, 0) AS new_findings",
+        "coalesce(alerts, 0) AS new_alerts",
+        "transactions_with_leakage",
+        "total_leakage_amount",
+        "total_uses",
+        "uses_over_cap",
+    )
+
+
 def _play(
     spark: SparkSession,
     data_dir: str,

@@ -52,3 +52,26 @@ FROM (SELECT code, max_uses, s.created_at,
       FROM stored_transactions s JOIN discount_rules ON discount_code = code)
 GROUP BY code, max_uses
 """
+
+STREAM_CHAINED_AUDIT_JOB = f"""
+WITH sales AS MATERIALIZED (
+    SELECT created_at, discount_code, has_leakage, leakage_amount, 1 AS is_new, finding_count,
+           needs_alert
+    FROM ({STREAM_LIVE_AUDIT}) JOIN (SELECT id, discount_code FROM {NEW_SALES}) USING (id)
+    UNION ALL
+    SELECT created_at, discount_code, has_leakage, leakage_amount, 0, 0, false
+    FROM stored_transactions)
+SELECT 'day' AS counter, created_at::DATE::VARCHAR AS counter_key, count(*) AS total_transactions,
+       sum(is_new)::BIGINT AS new_transactions, sum(finding_count)::BIGINT AS new_findings,
+       count(*) FILTER (needs_alert) AS new_alerts,
+       count(*) FILTER (has_leakage) AS transactions_with_leakage,
+       coalesce(sum(leakage_amount), 0)::DECIMAL(18,2) AS total_leakage_amount,
+       NULL::BIGINT AS total_uses, NULL::BIGINT AS uses_over_cap
+FROM sales WHERE created_at IS NOT NULL GROUP BY 2
+UNION ALL
+SELECT 'code', code, count(*), sum(is_new)::BIGINT, sum(finding_count)::BIGINT,
+       count(*) FILTER (needs_alert), NULL, NULL, max(counter), count(*) FILTER (counter > max_uses)
+FROM (SELECT *, coalesce(current_uses, 0) + row_number() OVER (PARTITION BY code) AS counter
+      FROM sales JOIN discount_rules ON discount_code = code)
+GROUP BY code
+"""

@@ -15,7 +15,15 @@ from tillwatch.operators.findings import duplicates
 from tillwatch.plans import SNAPSHOT_AT
 from tillwatch.reports import integrity, lookups
 from tillwatch.sources.folders import read_table, read_tables, trial_store
-from tillwatch.tables import CORE_TABLES, DISCOUNT_RULES, FINDINGS, PRICING_RULES, SALES, SUMMARIES
+from tillwatch.tables import (
+    ALL_FINDINGS,
+    CORE_TABLES,
+    DISCOUNT_RULES,
+    FINDINGS,
+    PRICING_RULES,
+    SALES,
+    SUMMARIES,
+)
 
 
 def store_setup_job(
@@ -104,7 +112,7 @@ def orphaned_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flagged_without_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales that are marked as leaking but have no finding."""
-    return integrity.flagged_without_findings(*read_tables(spark, data_dir, SALES, FINDINGS))
+    return integrity.flagged_without_findings(*read_tables(spark, data_dir, SALES, ALL_FINDINGS))
 
 
 def inactive_rules_in_use(

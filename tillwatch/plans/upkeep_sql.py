@@ -7,7 +7,7 @@ from tillwatch.plans.shared_sql import (
     VALID_PRICING_EDITS,
 )
 
-_VALID_DISCOUNT_EDITS = """(
+VALID_DISCOUNT_EDITS = """(
     SELECT * FROM discount_rule_updates
     WHERE length(code) <= 50 AND discount_value >= 0
       AND (discount_type = 'fixed_amount'
@@ -26,11 +26,11 @@ FROM pricing_rules ANTI JOIN {VALID_PRICING_EDITS} USING (category, product_type
 UPSERT_DISCOUNT_RULES = f"""
 SELECT e.* EXCLUDE (update_id), if(id IS NULL, {RUN_AT}, created_at) AS created_at,
        if(id IS NULL, 'inserted', 'updated') AS outcome
-FROM (FROM {_VALID_DISCOUNT_EDITS} QUALIFY update_id = max(update_id) OVER (PARTITION BY code)) e
+FROM (FROM {VALID_DISCOUNT_EDITS} QUALIFY update_id = max(update_id) OVER (PARTITION BY code)) e
 LEFT JOIN discount_rules r ON e.code = r.code
 UNION ALL BY NAME
 SELECT * EXCLUDE (id), 'untouched' AS outcome
-FROM discount_rules ANTI JOIN {_VALID_DISCOUNT_EDITS} USING (code)
+FROM discount_rules ANTI JOIN {VALID_DISCOUNT_EDITS} USING (code)
 """
 
 RESET_DISCOUNT_USAGE = """
@@ -66,7 +66,7 @@ SELECT 'pricing_rules' AS table_name, count(*) AS row_count,
 FROM ({UPSERT_PRICING_RULES})
 UNION ALL
 SELECT 'discount_rules', count(*),
-       (SELECT count(*) FROM (FROM discount_rule_updates EXCEPT FROM {_VALID_DISCOUNT_EDITS}))
+       (SELECT count(*) FROM (FROM discount_rule_updates EXCEPT FROM {VALID_DISCOUNT_EDITS}))
 FROM ({UPSERT_DISCOUNT_RULES})
 UNION ALL
 SELECT 'stored_transactions', count(*), 0 FROM stored_transactions

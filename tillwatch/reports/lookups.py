@@ -25,6 +25,11 @@ TREND_COLUMNS = (
     "total_findings",
 )
 
+_AS_TEXT = (
+    "concat(leakage_percentage, '%') AS leakage_pct",
+    f"{dollars('total_leakage_amount')} AS total_leakage",
+)
+
 
 def row_counts(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
     """One ``row_count`` for each named DataFrame, with the name in the column ``label``."""
@@ -53,8 +58,7 @@ def for_display(summaries: DataFrame) -> DataFrame:
         "report_date",
         "total_transactions",
         "transactions_with_leakage",
-        "concat(leakage_percentage, '%') AS leakage_pct",
-        f"{dollars('total_leakage_amount')} AS total_leakage",
+        *_AS_TEXT,
         "total_findings",
         "critical_findings",
         "high_findings",
@@ -63,6 +67,17 @@ def for_display(summaries: DataFrame) -> DataFrame:
     return shown.orderBy(F.desc("report_date"))
 
 
+def as_stored(summaries: DataFrame, run_at: datetime) -> DataFrame:
+    """Stored summaries, newest first, marked if the weekly view or the 30-day trend shows them."""
+    recency = (
+        f"report_date >= DATE '{Days.before(run_at, days).first}' AS in_last_{days}_days"
+        for days in (7, 30)
+    )
+    details = "critical_findings", "high_findings", "top_leakage_category"
+    shown = summaries.selectExpr(*TREND_COLUMNS, *details, *_AS_TEXT, *recency)
+    return shown.orderBy(F.desc("report_date"))
+
+
 def active_rules(pricing_rules: DataFrame, discount_rules: DataFrame) -> DataFrame:
     """The pricing rules and discount codes that are switched on, whatever their dates and caps."""
     pricing = pricing_rules.where("is_active").selectExpr(

@@ -9,10 +9,11 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.expressions import columns, is_in, record
-from tillwatch.functions.money import TOTAL, UNROUNDED, percent_of, percentage, total_of
+from tillwatch.functions.expressions import assign, case, columns, is_in, record
+from tillwatch.functions.money import TOTAL, UNROUNDED, as_money, percent_of, percentage, total_of
 from tillwatch.operators import commission
 from tillwatch.operators.commission import RULE_KEY
+from tillwatch.operators.rate_history import with_rate_in_force
 from tillwatch.operators.rules import edited_rules
 from tillwatch.policy import DEFAULT_POLICY, AuditPolicy
 from tillwatch.runtime.scratch import materialize
@@ -120,3 +121,45 @@ def change_impact(
     )
     both = commission.audit_commission(before, edited, run_at, policy)
     return pairs.join(both.groupBy(*RULE_KEY).agg(*figures), RULE_KEY, "left").fillna(0)
+
+
+def shortfalls_then_and_now(
+    sales: DataFrame,
+    rules: DataFrame,
+    history: DataFrame,
+    findings: DataFrame,
+    policy: AuditPolicy = DEFAULT_POLICY,
+) -> DataFrame:
+    """The sales that fall short of the rate of their time or of today's, each with a ``verdict``.
+
+    It is ``rate_raised_since`` if the sale was right when it was made. A real fault is ``reported``
+    if it has a finding, ``pending`` if no audit has seen it, and otherwise ``missed``.
+    """
+
+    def shortfall(rate: str) -> str:
+        gap = f"{percent_of(rate, 'commission_base')} - commission_amount"
+        return as_money(f"IF({gap} > {policy.tolerance}BD, {gap}, 0)")
+
+    ruled = commission.match_pricing_rule(sales, rules).where("expected_rate IS NOT NULL")
+    rate_then = "coalesce(rate_in_force, expected_rate)"
+    figures = columns(
+        transaction_id="id",
+        rate_then=rate_then,
+        rate_now="expected_rate",
+        shortfall_then=shortfall(rate_then),
+        shortfall_now=shortfall("expected_rate"),
+    )
+    gaps = commission.commission_gap(with_rate_in_force(ruled, history))
+    short = gaps.select(*figures, "processed_at").where("shortfall_then > 0 OR shortfall_now > 0")
+    on_commission = findings.where("leakage_type IN ('missing_commission', 'wrong_rate')")
+    reported = on_commission.selectExpr("transaction_id", "true AS has_finding").distinct()
+    verdict = case(
+        [
+            ("shortfall_then = 0", "'rate_raised_since'"),
+            ("has_finding", "'reported'"),
+            (commission.IS_PENDING, "'pending'"),
+        ],
+        otherwise="'missed'",
+    )
+    joined = short.join(reported, "transaction_id", "left")
+    return assign(joined, has_finding="has_finding IS TRUE", verdict=verdict).drop("processed_at")

@@ -16,6 +16,6 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     The steps inherit the caller's job group and scheduler pool. If one fails, its error is raised
     after the others have ended.
     """
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+    with ThreadPoolExecutor(max_workers=len(steps) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

@@ -44,6 +44,7 @@ class Table:
         dated_by: the time column by whose day the store partitions the table.
         starts_empty: the table reads as empty until a job first writes to it. Any other table
             must exist, so that a mistyped location cannot pass for a store without rules.
+        includes_archive: reading also gives the rows that have aged out.
     """
 
     name: str
@@ -52,6 +53,7 @@ class Table:
     faults: Mapping[str, str] = field(default_factory=dict)
     dated_by: str | None = None
     starts_empty: bool = False
+    includes_archive: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -73,10 +75,22 @@ class Table:
         kept = (*self.fields, Field("violations", "string"))
         return Table(f"rejected_{self.name}", self.key, kept, starts_empty=True)
 
+    @property
+    def load_record(self) -> Table:
+        """The table that keeps a digest of every row that a load has stored or refused."""
+        fields = plain_fields(digest="binary", loaded="boolean")
+        return Table(f"loads_of_{self.name}", ("digest", "loaded"), fields, starts_empty=True)
+
     @property
     def archive(self) -> Table:
         """The table that keeps the rows of this one after they have aged out."""
-        return replace(self, name=f"archived_{self.name}", starts_empty=True)
+        name = f"archived_{self.name}"
+        return replace(self, name=name, starts_empty=True, includes_archive=False)
+
+    @property
+    def with_archive(self) -> Table:
+        """This table and its archive as one, for reading history."""
+        return replace(self, includes_archive=True)
 
 
 def plain_fields(**dtypes: str) -> tuple[Field, ...]:

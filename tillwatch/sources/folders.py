@@ -8,12 +8,9 @@ from tillwatch.functions.times import Days
 from tillwatch.runtime import files
 from tillwatch.runtime.scratch import fresh_folder
 from tillwatch.schema import Table
-from tillwatch.sources.contents import Folders, is_store
+from tillwatch.sources.markers import is_store
 from tillwatch.sources.store import Store
 
-# A stream works off a large backlog in batches of about this size, so a stop loses little work.
-BATCH_BYTES = 64 * 1024**3
-
 
 def table_path(folder: str, table: Table) -> str:
     """Where an input folder keeps a table, as one file or as a directory of files."""
@@ -38,11 +35,18 @@ def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFr
     return [_read_input(spark, folder, table) for table in tables]
 
 
-def stream_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """The rows of an input table as a stream that also picks up files added later."""
+def stream_table(
+    spark: SparkSession, folder: str, table: Table, batch_bytes: int | None = None
+) -> DataFrame:
+    """The rows of an input table as a stream that also picks up files added later.
+
+    Whatever waits is one batch, however large, unless ``batch_bytes`` cuts it by file time.
+    """
     if not files.exists(spark, table_path(folder, table)):
         raise FileNotFoundError(f"there is no table {table_path(folder, table)} to stream from")
-    reader = spark.readStream.schema(table.input_schema).option("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.schema(table.input_schema)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # A file source refuses the path of a single file, but accepts a pattern that matches one.
     return reader.parquet(f"{folder}/{{{table.name}.parquet}}")
 
@@ -51,16 +55,16 @@ def trial_store(spark: SparkSession, folder: str, *tables: Table) -> str:
     """Start a new store from some tables of a data folder and return its location.
 
     The files are read where they lie, so this takes no time at any size, and a job that runs on
-    the new store leaves the data folder as it is.
+    the new store leaves the data folder as it is. A table's archive comes with it.
     """
     source = Store(spark, folder) if is_store(spark, folder) else None
     with Store(spark, fresh_folder(spark, "store")) as store:
         for table in tables:
             if source:
-                store.adopt(table, source.folders(table))
+                for part in (table, *filter(source.has, [table.archive])):
+                    store.adopt(part, source.folders(part))
             else:
-                path = files.absolute(spark, table_path(folder, table))
-                store.adopt(table, Folders(base=(path,)))
+                store.adopt(table, [files.absolute(spark, table_path(folder, table))])
     return store.root
 
 

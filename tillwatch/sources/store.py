@@ -1,16 +1,17 @@
-"""The audit store: plain Parquet folders, and a list of which folders make up each table.
+"""The audit store: plain Parquet, by day for the large tables, and a commit marker.
 
-Parquet cannot be changed in place. A job therefore writes only what it adds or changes, each time
-into a new folder, and finishes by saving a new list. Until then nobody sees its folders, so a job
-that stops between two writes has changed nothing and can simply run again. Nothing is overwritten
-or deleted, so a DataFrame keeps its rows and Spark can recompute any lost partition.
+A job writes the rows that it adds, and anew the days that it changes, into folders of its own. It
+ends by writing a marker that lists the current folders. Until then nobody sees its work, so a job
+that stops has changed nothing and can run again. Reading is a plain scan of the wanted days.
+No row is overwritten or deleted, so Spark can always recompute a lost partition.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections import Counter
+from collections.abc import Collection, Sequence
 from datetime import datetime
-from functools import reduce
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.errors import AnalysisException
@@ -18,13 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.expressions import assign
 from tillwatch.functions.times import Days
-from tillwatch.operators.keys import first_per_key, overlay, unseen
+from tillwatch.operators.keys import matching, other_than, unseen
 from tillwatch.runtime import files
 from tillwatch.schema import Table
-from tillwatch.sources.contents import Folders, load_contents, paths_in_use, save_contents
+from tillwatch.sources.markers import Marker, folders_in_use, last_marker, write_marker
 
 _DAY = "created_on"
-_REVISION = "revision"
 
 
 class MissingTable(LookupError):
@@ -35,17 +35,24 @@ class MissingColumns(LookupError):
     """The files of a table lack columns that it declares."""
 
 
+class Written(NamedTuple):
+    """Rows in folders that are not yet part of their table."""
+
+    folders: list[str]
+    rows: DataFrame
+
+
 class Store:
     """The store as it was when opened, together with what has been written through this object.
 
     As a context manager it commits on leaving the block, unless the block fails. Several threads
-    may write at once if each keeps to its own tables.
+    may write at once if each keeps to its own tables. ``counters`` are committed with the tables.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = files.absolute(spark, root)
-        self._listed: dict[tuple[str, tuple[str, ...]], DataFrame] = {}
+        self._scans: dict[str, tuple[list[str], DataFrame]] = {}
         self.refresh()
 
     def __enter__(self) -> Store:
@@ -56,184 +63,193 @@ class Store:
             self.commit()
 
     def refresh(self) -> None:
-        """Forget uncommitted writes and catch up with other jobs, without listing files again."""
-        self._opened = load_contents(self.spark, self.root)
-        self._tables = dict(self._opened)
-        current = {(name, folders.base) for name, folders in self._opened.items()}
-        self._listed = {base: rows for base, rows in self._listed.items() if base in current}
+        """Forget uncommitted writes and catch up with other jobs."""
+        self._opened = last_marker(self.spark, self.root)
+        self._tables, self.counters = dict(self._opened.tables), dict(self._opened.counters)
 
     def commit(self) -> None:
-        """Show all writes to other readers in one step."""
-        save_contents(self.spark, self.root, self._opened, self._tables)
+        """Show all writes to other readers in one step. Writes without rows change nothing."""
+        if (changed := Marker(self._tables, self.counters)) != self._opened:
+            write_marker(self.spark, self.root, self._opened, changed)
         self.refresh()
 
     def has(self, table: Table) -> bool:
         """True if the table has been created or written."""
         return table.name in self._tables
 
-    def has_files(self, table: Table) -> bool:
-        """False if the table is known to be empty without reading it."""
-        return bool(self.folders(table).paths)
-
-    def folders(self, table: Table) -> Folders:
+    def folders(self, table: Table) -> list[str]:
         """Where the rows of a table lie."""
         if not self.has(table) and not table.starts_empty:
             raise MissingTable(f"the store at {self.root} has no table {table.name}")
-        return self._tables.get(table.name, Folders())
+        archived = self.folders(table.archive) if table.includes_archive else []
+        return self._tables.get(table.name, []) + archived
 
     def verify(self, table: Table) -> None:
         """Fail unless a table's files have its declared columns, which else would read as null."""
-        if not self.has_files(table):
-            return
-        oldest = self.folders(table).paths[0]
-        try:
-            present = self.spark.read.parquet(oldest).columns
-        except AnalysisException as error:
-            raise MissingTable(f"the files of {table.name} at {oldest} cannot be read") from error
-        absent = [f.name for f in table.fields if not f.derived and f.name not in present]
-        if absent:
-            raise MissingColumns(f"{table.name} at {oldest} has no column {', '.join(absent)}")
+        for folder in self.folders(table)[:1]:
+            try:
+                present = self.spark.read.parquet(folder).columns
+            except AnalysisException as error:
+                raise MissingTable(f"{table.name} at {folder} cannot be read") from error
+            if absent := [f.name for f in table.fields if not f.derived and f.name not in present]:
+                raise MissingColumns(f"{table.name} at {folder} has no column {', '.join(absent)}")
 
     def read(self, table: Table, days: Days | None = None) -> DataFrame:
         """The rows of a table, or only those of some days, skipping the other days' folders."""
         folders = self.folders(table)
-        if days is None:
-            return self._rows(table, folders)
-        first, last = days.first.isoformat(), days.last.isoformat()
-        needed = tuple(path for path in folders.base if first <= (_day_of(path) or first) <= last)
-        return self._rows(table, replace(folders, base=needed)).where(days.contain(table.dated_by))
+        if days:
+            needed = [path for path in folders if not _day_of(path) or days.has(_day_of(path))]
+            return self._scan(table.stored_schema, needed).where(days.contain(table.dated_by))
+        listed, rows = self._scans.get(table.name, (None, None))
+        if listed != folders:
+            rows = self._scan(table.stored_schema, folders)
+            self._scans[table.name] = folders, rows
+        return rows
 
-    def read_with_archive(self, table: Table) -> DataFrame:
-        """The rows of a table together with those that have aged out of it."""
-        rows = self.read(table)
-        return rows.unionByName(self.read(table.archive)) if self.has(table.archive) else rows
+    def read_written(self, table: Table) -> DataFrame:
+        """The rows of a table that jobs have written, as opposed to the adopted ones."""
+        own = [path for path in self.folders(table) if path.startswith(f"{self.root}/")]
+        return self._scan(table.stored_schema, own)
 
-    def read_added(self, table: Table) -> DataFrame:
-        """The rows appended since a table was last compacted, as they were then."""
-        return self._scan(table.stored_schema, *self._tables.get(table.name, Folders()).added)
+    def read_days_of(self, table: Table, rows: DataFrame) -> DataFrame:
+        """All rows of a dated table that share their day with one of the given rows."""
+        days = _days_of(table, rows)
+        nearby = self._scan(table.stored_schema, self._holding(table, days))
+        return nearby.where(f"{_day(table)} IN ({', '.join(map(repr, ['', *days]))})")
 
     def create(self, table: Table) -> None:
         """Add an empty table unless the store has it."""
-        self._tables.setdefault(table.name, Folders())
+        self._tables.setdefault(table.name, [])
+
+    def adopt(self, table: Table, folders: Sequence[str]) -> None:
+        """Make existing Parquet files the contents of a table without copying or touching them.
 
-    def adopt(self, table: Table, folders: Folders) -> None:
-        """Make existing Parquet files the contents of a table without copying or touching them."""
-        self._tables[table.name] = folders
+        Unless they lie by day, the table is changed as a whole until it has been compacted.
+        """
+        self._tables[table.name] = list(folders)
 
     def clear(self, table: Table) -> None:
         """Leave a table without rows."""
-        self._tables[table.name] = Folders()
+        self._swap(table, self.folders(table), [])
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows whose keys are known to be new, and return them as written."""
-        folders = self.folders(table)
-        folder = self._write(table, _conformed(rows, table))
-        self._tables[table.name] = replace(folders, added=(*folders.added, folder))
-        return self._scan(table.stored_schema, folder)
+        """Add rows whose keys are known to be new, and return them as written.
+
+        Two jobs cannot both append to a table, since neither knows the other's keys.
+        """
+        written = self.write(table, rows)
+        if written.folders:
+            self._swap(table, [], written.folders)
+            appends = f"appends to {table.name}"
+            self.counters[appends] = self.counters.get(appends, 0) + 1
+        return written.rows
 
     def append_new(self, table: Table, rows: DataFrame) -> DataFrame:
         """Of rows with distinct keys, add those that the table lacks, and return them."""
-        if self.has_files(table):
+        if self.folders(table):
             rows = unseen(rows, self.read(table), table.key)
         return self.append(table, rows)
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Let rows with distinct keys replace or join the stored ones, and return them."""
-        folders = self.folders(table)
-        revision = {_REVISION: str(len(folders.changed))}
-        folder = self._write(table, assign(_conformed(rows, table), **revision))
-        self._tables[table.name] = replace(folders, changed=(*folders.changed, folder))
-        return self._scan(table.stored_schema, folder)
+        """Let rows with distinct keys replace or join those of their days, and return them."""
+        written = self.write(table, rows)
+        self.put(table, written)
+        return written.rows
+
+    def write(self, table: Table, rows: DataFrame, also: Sequence[str] = ()) -> Written:
+        """The first half of ``upsert``. The columns in ``also`` come back with the rows."""
+        return self._write(table, rows, self._lies_by_day(table), also)
+
+    def put(self, table: Table, written: Written, instead_of: str | None = None) -> None:
+        """The second half of ``upsert``. A condition that just the old rows meet saves a join."""
+        old = self._holding(table, set(map(_day_of, written.folders)))
+        rest = self._without(table, old, instead_of or written.rows.select(*table.key))
+        self._swap(table, old, rest + written.folders)
+
+    def remove(self, table: Table, which: str | DataFrame) -> None:
+        """Drop the rows that meet a condition, or that match another row in all its columns."""
+        if self.folders(table):
+            old = self._holding(table, _days_of(table, matching(self.read(table), which)))
+            self._swap(table, old, self._without(table, old, which))
 
     def rewrite(self, table: Table, rows: DataFrame) -> None:
         """Make the rows the whole table."""
-        self._tables[table.name] = Folders(self._write_base(table, rows))
-
-    def compact(self, table: Table) -> None:
-        """Fold a table's added and changed rows into the days to which they belong."""
-        self.remove(table, "false")
+        self._tables[table.name] = self._write(table, rows, bool(table.dated_by)).folders
 
-    def remove(self, table: Table, condition: str) -> None:
-        """Drop the rows that meet a condition, and compact. Other days keep their files."""
+    def compact(self, table: Table, min_folders: int = 2) -> None:
+        """Merge the folders of each day that has so many. An undated table counts as one day."""
         folders = self.folders(table)
-        kept = self._untouched_days(table, condition)
-        rest = replace(folders, base=tuple(path for path in folders.base if path not in kept))
-        rows = self._rows(table, rest).where(f"({condition}) IS NOT TRUE")
-        self._tables[table.name] = Folders(kept + self._write_base(table, rows))
+        counts = Counter(map(_day_of, folders))
+        lay_out = table.dated_by and not self._lies_by_day(table)
+        if old := [path for path in folders if lay_out or counts[_day_of(path)] >= min_folders]:
+            rows = self._scan(table.stored_schema, old).hint("rebalance")
+            self._swap(table, old, self._write(table, rows, bool(table.dated_by)).folders)
 
     def unused_folders(self, since: datetime) -> list[str]:
         """The store's folders that are older than a moment and in no table since then."""
-        used = paths_in_use(self.spark, self.root, since)
-        partly_used = {path.rpartition("/")[0] for path in used if _day_of(path)}
-        unused = []
+        used, unused = folders_in_use(self.spark, self.root, since), []
         for folder in files.matching(self.spark, f"{self.root}/[a-z]*/{'[0-9a-f]' * 32}"):
-            parts = self._day_folders(folder) if folder in partly_used else [folder]
-            unused += [part for part in parts if part not in used]
+            unused += set(self._day_folders(folder) or [folder]) - used
         return [folder for folder in unused if files.modified_at(self.spark, folder) < since]
 
-    def _rows(self, table: Table, folders: Folders) -> DataFrame:
-        base = (table.name, folders.base)
-        if base not in self._listed:
-            self._listed[base] = self._scan(table.stored_schema, *folders.base)
-        rows = self._listed[base].selectExpr(*table.columns)
-        if folders.added:
-            rows = rows.unionByName(self._scan(table.stored_schema, *folders.added))
-        if folders.changed:
-            changes = self._scan(f"{table.stored_schema}, {_REVISION} int", *folders.changed)
-            if len(folders.changed) > 1:
-                changes = first_per_key(changes, table.key, order=[f"-{_REVISION}"])
-            rows = overlay(rows, changes.drop(_REVISION), table.key)
-        return rows
+    def _lies_by_day(self, table: Table) -> bool:
+        return all(map(_day_of, self.folders(table))) and bool(table.dated_by)
 
-    def _untouched_days(self, table: Table, condition: str) -> tuple[str, ...]:
-        """The day folders in which no row is added, changed, or meets the condition.
+    def _holding(self, table: Table, days: Collection[str | None]) -> list[str]:
+        """The folders that may have rows of the days."""
+        if days and not self._lies_by_day(table):
+            return self.folders(table)
+        return [path for path in self.folders(table) if _day_of(path) in days]
 
-        Only the distinct dates of such rows leave the cluster.
-        """
-        folders = self.folders(table)
-        dated = tuple(filter(_day_of, folders.base))
-        if not dated:
-            return ()
-        base = self._rows(table, Folders(folders.base))
-        added = self._scan(table.stored_schema, *folders.added)
-        changed = self._scan(table.stored_schema, *folders.changed)
-        replaced = base.join(changed.select(*table.key), list(table.key), "left_semi")
-        touched = reduce(DataFrame.unionByName, [base.where(condition), replaced, changed, added])
-        days = {day for (day,) in touched.selectExpr(_day(table)).distinct().collect()}
-        return tuple(path for path in dated if _day_of(path) not in days)
-
-    def _scan(self, schema: str, *folders: str) -> DataFrame:
+    def _without(self, table: Table, folders: list[str], which: str | DataFrame) -> list[str]:
+        if not folders:
+            return []
+        rest = other_than(self._scan(table.stored_schema, folders), which)
+        return self.write(table, rest).folders
+
+    def _swap(self, table: Table, old: list[str], new: list[str]) -> None:
+        if old or new:
+            self._tables[table.name] = sorted({*self.folders(table), *new} - set(old))
+
+    def _scan(self, schema: str, folders: list[str]) -> DataFrame:
         if not folders:
             return self.spark.sql(f"SELECT inline(array(CAST(NULL AS struct<{schema}>))) LIMIT 0")
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def _write(self, table: Table, rows: DataFrame, *partitions: str) -> str:
+    def _write(
+        self, table: Table, rows: DataFrame, by_day: bool, also: Sequence[str] = ()
+    ) -> Written:
+        """A busy day gets many files of even size. A write without rows leaves no folder."""
+        casts = (f"CAST({f.name} AS {f.stored_type}) AS {f.name}" for f in table.fields)
+        rows = rows.selectExpr(*casts, *also)
+        schema = ", ".join([table.stored_schema, *(f"{c} {dict(rows.dtypes)[c]}" for c in also)])
         folder = f"{self.root}/{table.name}/{uuid4().hex}"
-        rows.write.parquet(folder, partitionBy=list(partitions))
-        return folder
-
-    def _write_base(self, table: Table, rows: DataFrame) -> tuple[str, ...]:
-        """Write files of even size, by day if the table is dated. A busy day gets many."""
-        rows = _conformed(rows, table)
-        if not table.dated_by:
-            return (self._write(table, rows.hint("rebalance")),)
-        by_day = assign(rows, **{_DAY: _day(table)}).hint("rebalance", _DAY)
-        return tuple(self._day_folders(self._write(table, by_day, _DAY)))
+        if by_day:
+            dated = assign(rows, **{_DAY: _day(table)}).hint("rebalance", _DAY)
+            dated.write.parquet(folder, partitionBy=_DAY)
+        else:
+            rows.write.parquet(folder)
+        folders = self._day_folders(folder) if by_day else [folder]
+        written = self._scan(schema, folders)
+        if folders and (by_day or not written.isEmpty()):
+            return Written(folders, written)
+        system, location = files.locate(self.spark, folder)
+        system.delete(location, True)
+        return Written([], self._scan(schema, []))
 
     def _day_folders(self, folder: str) -> list[str]:
         return files.matching(self.spark, f"{folder}/{_DAY}=*")
 
 
 def _day(table: Table) -> str:
-    return f"coalesce(CAST(CAST({table.dated_by} AS date) AS string), 'unknown')"
+    return f"coalesce(CAST(CAST({table.dated_by or 'NULL'} AS date) AS string), 'unknown')"
+
+
+def _days_of(table: Table, rows: DataFrame) -> set[str]:
+    """Only the distinct dates leave the cluster."""
+    return {day for (day,) in rows.selectExpr(_day(table)).distinct().collect()}
 
 
 def _day_of(path: str) -> str | None:
     name = path.rpartition("/")[2]
     return name.removeprefix(f"{_DAY}=") if name.startswith(f"{_DAY}=") else None
-
-
-def _conformed(rows: DataFrame, table: Table) -> DataFrame:
-    return rows.selectExpr(
-        *(f"CAST({field.name} AS {field.stored_type}) AS {field.name}" for field in table.fields)
-    )

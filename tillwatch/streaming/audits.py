@@ -26,10 +26,18 @@ from tillwatch.tables import (
 
 
 def start_capture(
-    spark: SparkSession, input_dir: str, store_dir: str, interval: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    store_dir: str,
+    interval: str | None = None,
+    batch_bytes: int | None = None,
 ) -> StreamingQuery:
-    """Store each valid sale id once, as its notice arrives, and ask for its audit."""
-    posts = stream_table(spark, input_dir, POSTS)
+    """Store each valid sale id once, as its notice arrives, and ask for its audit.
+
+    ``batch_bytes`` works off a backlog in steps. Of notices with one id in different steps, the
+    one in the older file then wins, not the one that was received first.
+    """
+    posts = stream_table(spark, input_dir, POSTS, batch_bytes)
     return into_store(posts, store_dir, "capture", capture.capture_and_request, interval)
 
 
@@ -40,16 +48,18 @@ def start_live_audit(
     interval: str | None = None,
     run_at: datetime | None = None,
     policy: AuditPolicy = DEFAULT_POLICY,
+    batch_bytes: int | None = None,
 ) -> StreamingQuery:
     """Capture each notice, run both audits on its sale, mark it and raise any alert.
 
     Each batch takes the time at which it runs, unless ``run_at`` fixes one for all.
+    ``batch_bytes`` is as for the capture stream.
     """
 
     def audit(store: Store, posts: DataFrame) -> None:
         audits.capture_and_audit(store, posts, run_at or utc_now(), policy)
 
-    posts = stream_table(spark, input_dir, POSTS)
+    posts = stream_table(spark, input_dir, POSTS, batch_bytes)
     return into_store(posts, store_dir, "live_audit", audit, interval)
 
 

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.sources.contents import ConcurrentWrite
+from tillwatch.sources.markers import ConcurrentWrite
 from tillwatch.sources.store import Store
 
 COMMIT_ATTEMPTS = 3

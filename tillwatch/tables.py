@@ -110,6 +110,9 @@ FINDINGS = Table(
     dated_by="created_at",
 )
 
+# What reports on the past read, so that archiving changes none of their figures.
+ALL_FINDINGS = FINDINGS.with_archive
+
 BY_TYPE = f"map<string, struct<count: bigint, amount: {TOTAL}>>"
 TOP_SELLERS = f"array<struct<seller_id: string, count: bigint, amount: {TOTAL}>>"
 
@@ -208,6 +211,36 @@ TEAM = Table(
     fields=plain_fields(slot="bigint", email="string", member_name="string"),
 )
 
+# Tables that only queries read.
+
+RATE_HISTORY = Table(
+    "pricing_rate_history",
+    key=("history_id",),
+    fields=plain_fields(
+        history_id="bigint",
+        category="string",
+        product_type="string",
+        base_take_rate=RATE,
+        valid_from=TIME,
+    ),
+)
+
+PARTNER_SALES = Table(
+    "partner_sales",
+    key=("sale_id",),
+    fields=plain_fields(
+        sale_id="bigint",
+        seller_id="string",
+        category="string",
+        product_type="string",
+        gross_amount=MONEY,
+        commission_amount=MONEY,
+        net_to_seller=MONEY,
+        discount_code="string",
+        created_at=TIME,
+    ),
+)
+
 # Quarantines that need more than the refused row and its reasons.
 
 REJECTIONS = "array<struct<item_index: int, id: string, violations: string>>"
@@ -261,6 +294,9 @@ ACCEPTED_CHANGES = Table(
     starts_empty=True,
 )
 
+# The days that have gained sales since their summaries were made.
+STALE_DAYS = Table("stale_days", key=("day",), fields=plain_fields(day="date"), starts_empty=True)
+
 ASSIGNMENTS = Table(
     "assignments",
     key=("assigned_at", "finding_id"),
@@ -376,7 +412,9 @@ STORE_TABLES = (
     REJECTED_LINES,
     REJECTED_CHANGES,
     ISSUES_WITHOUT_SALE,
+    *(table.load_record for table in CORE_TABLES),
     ACCEPTED_CHANGES,
+    STALE_DAYS,
     ASSIGNMENTS,
     ALERT_OUTBOX,
     REPORT_OUTBOX,

@@ -116,14 +116,18 @@ def test_a_write_without_rows_changes_nothing_and_blocks_nobody(spark, root, sal
     slower.commit()
 
 
-def test_a_compaction_commits_while_a_stream_appends(spark, root, sales):
+def test_a_compaction_commits_while_a_stream_appends_and_changes_rows(spark, root, sales):
     with Store(spark, root) as store:
-        store.append(SALES, sales(sale("d")))
+        store.append(SALES, sales(sale("d"), sale("e", created_at=None)))
     with Store(spark, root) as slower:
+        with Store(spark, root) as faster:
+            faster.upsert(SALES, sales(sale("a", buyer_id="changed")))
         slower.compact(SALES)
         with Store(spark, root) as faster:
-            faster.append(SALES, sales(sale("e")))
-    assert stored(spark, root, SALES, "id") == [(name,) for name in "abcde"]
+            faster.append(SALES, sales(sale("f")))
+    buyers = dict(stored(spark, root, SALES, "id", "buyer_id"))
+    assert buyers == {"a": "changed", **dict.fromkeys("bcdef", "bob")}
+    assert (slower.read(SALES).count(), days_in(slower.folders(SALES)).count("unknown")) == (6, 1)
 
 
 def test_after_changes_one_day_is_still_a_plain_scan_of_that_day(spark, root, sales, capsys):
@@ -217,3 +221,9 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_one_machine_may_go_without_a_shared_folder():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    folder = shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+    assert Path(folder.removeprefix("file://")).is_dir()

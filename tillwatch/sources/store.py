@@ -177,13 +177,19 @@ class Store:
         self._tables[table.name] = self._write(table, rows, bool(table.dated_by)).folders
 
     def compact(self, table: Table, min_folders: int = 2) -> None:
-        """Merge the folders of each day that has so many. An undated table counts as one day."""
+        """Merge the folders of each day that has so many. An undated table counts as one day.
+
+        A day that another job has changed meanwhile is left for the next time.
+        """
         folders = self.folders(table)
-        counts = Counter(map(_day_of, folders))
-        lay_out = table.dated_by and not self._lies_by_day(table)
-        if old := [path for path in folders if lay_out or counts[_day_of(path)] >= min_folders]:
-            rows = self._scan(table.stored_schema, old).hint("rebalance")
-            self._swap(table, old, self._write(table, rows, bool(table.dated_by)).folders)
+        if table.dated_by and not self._lies_by_day(table):
+            return self.rewrite(table, self.read(table))
+        days = {day for day, n in Counter(map(_day_of, folders)).items() if n >= min_folders}
+        if old := self._holding(table, days):
+            new = self.write(table, self._scan(table.stored_schema, old).hint("rebalance")).folders
+            gone = set(old) - set(last_marker(self.spark, self.root).tables.get(table.name, ()))
+            days -= {_day_of(path) for path in gone & set(self._opened.tables.get(table.name, ()))}
+            self._swap(table, self._holding(table, days), [p for p in new if _day_of(p) in days])
 
     def unused_folders(self, since: datetime) -> list[str]:
         """The store's folders that are older than a moment and in no table since then."""

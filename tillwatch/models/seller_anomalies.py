@@ -45,8 +45,8 @@ def seller_shifts(
     With fewer than ``min_peers`` of those, the seller's own past is the only yardstick.
 
     ``shift_score`` is the shift in standard errors, and ``is_anomalous`` says whether it reaches
-    the threshold in either direction. A score and a vote need ``min_sales`` sales in each period;
-    with fewer the score is null and the flag false.
+    the threshold in either direction. A score and a vote need ``min_sales`` sales of the same
+    products in each period; with fewer the score is null and the flag false.
     """
     offers = materialize(_offers(audited, run_at, recent_days))
     enough = f"least(usual_sales, recent_sales) >= {max(min_sales, 2)}"
@@ -64,7 +64,8 @@ def seller_shifts(
     )
     score = "try_divide(own_shift, sqrt(weight * variance + market_variance))"
     sellers = compared.groupBy("seller_id", "signal").agg(*figures)
-    return assign(sellers, score=f"IF({enough}, {score}, NULL)").selectExpr(
+    comparable = f"{enough} AND 2 * weight >= {min_sales}"
+    return assign(sellers, score=f"IF({comparable}, {score}, NULL)").selectExpr(
         "seller_id",
         "signal",
         "usual_sales",

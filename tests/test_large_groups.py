@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.rows import NOW, TICK, finding, frame, listed, sale, status_change
 from tillwatch.operators import lifecycle, ordering, skew
 from tillwatch.operators.components import connected_components
-from tillwatch.operators.keys import with_unused_ids
+from tillwatch.operators.keys import highest_id, with_unused_ids
 from tillwatch.reports.sales import trial_conversions
 from tillwatch.tables import FINDINGS, SALES, STATUS_CHANGES
 from tillwatch.vocabulary import STATUSES
@@ -87,10 +87,11 @@ def test_keys_beyond_the_hottest_are_still_joined(spark, monkeypatch):
 
 def test_new_ids_are_unused_and_do_not_depend_on_the_partitioning(spark):
     rows, taken = spark.range(20_000).selectExpr("id AS name"), spark.range(100)
-    ids = dict(listed(with_unused_ids(rows, taken, ["name"])))
+    highest = highest_id(taken)
+    ids = dict(listed(with_unused_ids(rows, highest, ["name"])))
     assert len(set(ids.values())) == 20_000
     assert min(ids.values()) >= 100
-    assert dict(listed(with_unused_ids(rows.repartition(3), taken, ["name"]))) == ids
+    assert dict(listed(with_unused_ids(rows.repartition(3), highest, ["name"]))) == ids
 
 
 def test_components_follow_long_chains_and_hubs(spark):

@@ -75,7 +75,7 @@ def run_in_duckdb(statement, folder):
         for table in Path(folder).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             connection.execute(f"CREATE VIEW {table.stem} AS FROM '{files}'")
-        return as_tuples(connection.execute(statement).to_arrow_table())
+        return as_tuples(connection.sql(statement).to_arrow_table())
 
 
 @pytest.mark.parametrize("name", QUERIES)

@@ -76,7 +76,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _locate(folder: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(folder, safe="/:@"))
+    """Arrow wants a path escaped, and knows Hadoop's s3a scheme as s3."""
+    return FileSystem.from_uri(quote(folder.replace("s3a://", "s3://"), safe="/:@"))
 
 
 def _write_shards(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.operators import ingest
 from tillwatch.operators.constraints import split_checked
 from tillwatch.operators.keys import first_per_key, unseen
+from tillwatch.operators.skew import on_all_cores
 from tillwatch.runtime.scratch import staged
 from tillwatch.runtime.threads import side_by_side
 from tillwatch.sources.exports import LINE_ORDER, read_export
@@ -30,7 +31,7 @@ def screen_posts(spark: SparkSession, input_dir: str, store_dir: str) -> DataFra
     Returns each newly quarantined payload or unreadable body with its ``violations``.
     """
     posts = read_table(spark, input_dir, POSTS)
-    _, refused = split_checked(ingest.parse_posts(posts))
+    _, refused = split_checked(ingest.parse_posts(on_all_cores(posts)))
     with Store(spark, store_dir) as store, staged(refused) as payloads:
         quarantined = _quarantine(store, posts, payloads)
     return quarantined.selectExpr("post_id", "inline(rejections)")
@@ -70,7 +71,7 @@ def capture(
 
     ``mark`` may change the new sales on their way, which saves writing them a second time.
     """
-    with staged(ingest.parse_posts(posts)) as payloads:
+    with staged(ingest.parse_posts(on_all_cores(posts))) as payloads:
         new = unseen(ingest.first_payloads(payloads), store.read(SALES), SALES.key)
         added, _ = side_by_side(
             store.spark,

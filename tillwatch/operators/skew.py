@@ -26,6 +26,12 @@ def splittable(aggregate: DataFrame) -> DataFrame:
     return aggregate.hint("rebalance")
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread an input that has fewer partitions than there are cores. A larger one stays put."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.hint("rebalance") if rows.rdd.getNumPartitions() < cores else rows
+
+
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The most frequent keys, each with the number of ``salts`` to spread it over."""
     return hottest(rows.groupBy(*key).count(), key, "count")

@@ -26,6 +26,9 @@ from tillwatch.sources.markers import Marker, folders_in_use, last_marker, write
 
 _DAY = "created_on"
 
+# A write without rows is one file of nothing but a footer, which is well below this size.
+_FOOTER_BYTES = 16 * 1024
+
 
 class MissingTable(LookupError):
     """A table that a job needs is not in the store."""
@@ -237,9 +240,10 @@ class Store:
             rows.write.parquet(folder)
         folders = self._day_folders(folder) if by_day else [folder]
         written = self._scan(schema, folders)
-        if folders and (by_day or not written.isEmpty()):
-            return Written(folders, written)
         system, location = files.locate(self.spark, folder)
+        surely_has_rows = by_day or system.getContentSummary(location).getLength() > _FOOTER_BYTES
+        if folders and (surely_has_rows or not written.isEmpty()):
+            return Written(folders, written)
         system.delete(location, True)
         return Written([], self._scan(schema, []))
 

@@ -19,7 +19,6 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.llm.frames import let
 from tillwatch.llm.union_find import find_roots, with_root
 from tillwatch.llm.workspace import Workspace
 from tillwatch.operators.skew import MAX_HOT_KEYS, splittable
@@ -29,7 +28,7 @@ TILE_MEMBERS = 256
 # One item in so many is looked at to find the crowded buckets. This changes only the plan.
 _PROBE_EVERY = 64
 
-# A bitmap is plain columns, because comparing arrays makes more code than the JVM compiles.
+# A bitmap is plain columns, which a join compares faster than arrays.
 _BITMAP = [f"bits_{word}" for word in range(32)]
 
 

@@ -65,9 +65,14 @@ def from_text(
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` with a function of this library."""
+    """``mapInArrow`` with a function of this library. An idle worker keeps no spare memory."""
     _ship_library(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+
+    def then_release_memory(batches: Batches) -> Batches:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(then_release_memory, schema)
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:

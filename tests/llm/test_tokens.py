@@ -25,7 +25,7 @@ from tillwatch.llm.tokenizing import Encoder, vocabulary_file
 TEXTS = [*(prose(n, 1 + n * 7 % 90) for n in range(200)), prose("long", 30_000), *ODD_TEXTS]
 ROWS = list(zip(Random(0).sample(range(-300, 300), len(TEXTS)), TEXTS))
 REPEATED_AND_NAMELESS = [ROWS[0], (ROWS[1][0], ""), (None, "nameless")]
-FRAGMENTS = [*"ab'sé日1. \n\t  \x85\x1c", "  ", "<|endoftext|>", "'ll", "🙂"]
+FRAGMENTS = [*"ab'sé日1.,- \n\t  \x85\x1c", "  ", "<|endoftext|>", "'ll", "🙂"]
 
 
 @pytest.fixture(scope="module")

@@ -43,7 +43,10 @@ class WordMemo:
         self._results = compute(self._words)
 
     def __call__(self, words: pa.Array) -> pa.Array:
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        # Arrow builds its table anew for each call, so it is built from the smaller side.
+        asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
         unknown = np.flatnonzero(places < 0)
         places[unknown] = len(self._words) + np.arange(len(unknown))
         new = words.take(unknown)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import batched, chain
@@ -21,6 +22,10 @@ ID_TYPE = np.dtype("<u4")
 _CHUNK_BYTES = 4 * 1024**2
 _WORDS_PER_CALL = 256
 
+_SEPARATORS = " \n.,;:!?"
+_IS_SEPARATOR = np.isin(np.arange(256), list(_SEPARATORS.encode()))
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer's file in a folder, by default the one named in TOKENIZER_DIR."""
@@ -47,16 +52,16 @@ def load_encoder(definition: str) -> Encoder:
 class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    A byte-level tokenizer never merges across the place where a space follows a visible
-    character. Its texts are cut there, and the ids of the first words seen are remembered. Any
-    other tokenizer is given each text in one piece.
+    A byte-level tokenizer never merges a word with the white space or punctuation after it. Its
+    texts are cut there, and the ids of the first words seen are remembered. Any other tokenizer is
+    given each text in one piece.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _ends_tokens_at_spaces(json.loads(definition))
+        self._by_word = _ends_tokens_at_words(json.loads(definition))
         vocabulary = self._tokenizer.get_vocab()
         self.highest_id = max(vocabulary.values())
         # A byte-level token is spelt with one character per byte.
@@ -84,11 +89,11 @@ class Encoder:
         return encode([text], is_pretokenized=in_words, add_special_tokens=False)[0].ids
 
 
-def _ends_tokens_at_spaces(definition: dict) -> bool:
+def _ends_tokens_at_words(definition: dict) -> bool:
     splitter = definition["pre_tokenizer"] or {}
     plain_additions = all(
         token["content"].isascii()
-        and " " not in token["content"]
+        and set(_SEPARATORS).isdisjoint(token["content"])
         and not (token["lstrip"] or token["rstrip"])
         for token in definition["added_tokens"]
     )
@@ -102,10 +107,14 @@ def _ends_tokens_at_spaces(definition: dict) -> bool:
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Every space that certainly follows no other white space.
+    """Spaces and line breaks that follow no white space, and punctuation that follows a letter.
 
     White space outside ASCII is two bytes that start with C2, or three that start with E1 to E3.
+    A single line break is a word by itself.
     """
-    spaces = np.flatnonzero(data == 0x20)
-    last, second, third = (data.take(spaces - back, mode="clip") for back in (1, 2, 3))
-    return spaces[(last > 0x20) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))]
+    places = np.flatnonzero(_IS_SEPARATOR[data])
+    last, second, third, ahead = (data.take(places - n, mode="clip") for n in (1, 2, 3, -1))
+    after_visible = (last > 0x20) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))
+    starts = np.where(data[places] <= 0x20, after_visible, _IS_LETTER[last])
+    single_breaks = starts & (data[places] == ord("\n")) & _IS_LETTER[ahead]
+    return np.append(places[starts], places[single_breaks] + 1)

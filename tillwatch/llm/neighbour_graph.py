@@ -71,7 +71,8 @@ def first_meetings(nodes: DataFrame, search: NeighbourSearch, trees: int, seed:
     their sides of its hyperplanes. It is cut into even ranges, so no crowd can overload a task.
     """
     sides = in_tasks(nodes.sparkSession, partial(_codes, trees, seed), "array<long>")
-    coded = nodes.select("id", "space", "vector", F.posexplode(sides("vector")).alias("tree", "code"))
+    codes = F.posexplode(sides("vector")).alias("tree", "code")
+    coded = nodes.select("id", "space", "vector", codes)
     order = ["tree", "space", "code", "id"]
     leaves = coded.repartitionByRange(*order).sortWithinPartitions(*order)
     return map_batches(leaves, partial(_meet_in_leaves, search, trees), _MEETINGS)
@@ -113,7 +114,12 @@ def _introductions(nodes: DataFrame, graph: DataFrame, search: NeighbourSearch)
     """Compare the nodes that a host lists or is listed by, two lists' worth at most."""
     listed_by = graph.selectExpr("neighbour AS node", "node AS neighbour", "cosine", "new")
     guests = graph.unionByName(_trimmed(listed_by, search))
-    to_beat = F.when(F.count("*") >= search.neighbours, F.min("cosine")).otherwise(-1.0)
+    # A list of the greatest length wants no more, since that node's links are counted apart.
+    to_beat = (
+        F.when(F.count_if(F.col("cosine") >= search.threshold) == search.max_neighbours, 2.0)
+        .when(F.count("*") >= search.neighbours, F.least(F.min("cosine"), F.lit(search.threshold)))
+        .otherwise(-1.0)
+    )
     bars = graph.groupBy(F.col("node").alias("id")).agg(to_beat.alias("to_beat"))
     described = nodes.select("id", "space", "vector").join(bars, "id").hint("rebalance")
     parties = guests.selectExpr("node AS host", "neighbour AS id", "new").join(described, "id")
@@ -163,7 +169,7 @@ def _meet_at_hosts(search: NeighbourSearch, batches: Batches) -> Batches:
             parties = starts[sizes == size, None] + np.arange(size)
             cosines = (units[parties] @ units[parties].mT).reshape(-1, size)
             own, others = parties.reshape(-1, 1), np.repeat(parties, size, axis=0)
-            better = (cosines > to_beat[own]) | (cosines >= search.threshold)
+            better = cosines >= to_beat[own]
             cosines[~(better & (own != others) & (new[own] | new[others]))] = -np.inf
             rows, columns = _best_entries(cosines, search.neighbours, search)
             pairs = ids[own[rows, 0]], ids[others[rows, columns]]

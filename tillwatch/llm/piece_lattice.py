@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from heapq import heappop, heappush, nsmallest
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pandas as pd
@@ -43,10 +43,14 @@ class PieceModel:
             for piece in range(len(model))
             if not any(test(piece) for test in special)
         }
-        if any(" " in text.lstrip(" ") for text in self.pieces):
-            raise ValueError("the model must have no piece that spans two words")
         self.longest = max(map(len, self.pieces))
 
+        # Which byte may follow which within a piece or a character.
+        self._joinable = np.zeros((256, 256), bool)
+        self._joinable[:, 0x80:0xC0] = True
+        for pair in {pair for text in self.pieces for pair in pairwise(text.encode())}:
+            self._joinable[pair] = True
+
         ids = list(self.pieces.values())
         scores = np.array(model.get_score(ids))
         if (scores == scores.round()).all():
@@ -70,6 +74,13 @@ class PieceModel:
             self.piece_at[node] = piece
         self._steps = pd.Index(list(steps))
 
+    def words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """Put a space before each text that is not empty, and cut wherever no piece can span."""
+        spaced = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise("", texts, " "))
+        data = arrays.utf8_buffers(spaced)[1]
+        joined = self._joinable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        return arrays.cut_at(spaced, np.flatnonzero(~joined) + 1)
+
     def step(self, nodes: np.ndarray, code_points: np.ndarray) -> np.ndarray:
         """The trie's nodes one character further, or 0 where no piece goes on like that."""
         return self._steps.get_indexer(nodes << _CODE_POINT_BITS | code_points) + 1

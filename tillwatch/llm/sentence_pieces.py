@@ -1,9 +1,10 @@
 """The N best SentencePiece segmentations of whole documents, as for subword regularisation.
 
-No piece spans two words, so a document's lattice is a chain of its words' lattices, and forward
-Viterbi runs once per distinct word. Only the N - 1 words with the closest runners-up can deviate
-from their Viterbi path in the N best segmentations, since each of those alone makes a better
-alternative than any other word could. Backward A* searches the chain of these words.
+A text is cut into words wherever no piece can span, which works for scripts without spaces too.
+Its lattice is the chain of its words' lattices, and forward Viterbi runs once per distinct word.
+Only the N - 1 words with the closest runners-up can deviate from their Viterbi path in the N best
+segmentations, since each of those alone makes a better alternative than any other word could.
+Backward A* searches the chain of these words.
 """
 
 from __future__ import annotations
@@ -70,7 +71,7 @@ class Segmenter:
 
     def n_best(self, texts: pa.Array, n: int) -> pa.RecordBatch:
         """The ``owner``, ``rank``, ``score`` and ``ids`` of each text's segmentations."""
-        words, firsts = _words_with_spaces(texts)
+        words, firsts = self.model.words(texts)
         spellings = self._viterbi(words.dictionary).take(words.indices)
         best_ids, scores, margins = spellings.flatten()
         flat, offsets = best_ids.flatten().to_numpy(), best_ids.offsets.to_numpy()
@@ -114,13 +115,6 @@ def _encode(proto: bytes, n_best: int, batches: Batches) -> Batches:
             yield found.set_column(0, "doc_id", doc_ids).append_column("round_trip", same)
 
 
-def _words_with_spaces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Put a space before each text that is not empty, and cut before every run of spaces."""
-    spaced = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise("", texts, " "))
-    is_space = arrays.utf8_buffers(spaced)[1] == ord(" ")
-    return arrays.cut_at(spaced, np.flatnonzero(is_space[1:] & ~is_space[:-1]) + 1)
-
-
 def _smallest(values: np.ndarray, count: int) -> np.ndarray:
     """The places of the ``count`` smallest values, ascending. Of equal values the first win."""
     if len(values) <= count:

@@ -1,6 +1,7 @@
 """Fuzzy line dedup against a comparison of all pairs of lines."""
 
 from collections import Counter
+from itertools import combinations
 from random import Random
 
 import pyarrow as pa
@@ -17,7 +18,12 @@ from tests.llm.texts import (
     rows_of,
 )
 from tillwatch.llm.line_dedup import dedup_lines, drop_repeated_lines
-from tillwatch.llm.line_signatures import LineMatching, sign_in_sql, sign_with_numpy
+from tillwatch.llm.line_signatures import (
+    LineMatching,
+    measure_with_numpy,
+    sign_in_sql,
+    sign_with_numpy,
+)
 
 SIGNERS = [sign_in_sql, sign_with_numpy]
 FIRST, SECOND = prose("first", 20), prose("second", 20)
@@ -57,10 +63,13 @@ def results(spark):
     rows = [(3, FIRST), (1, f"{FIRST}\n}}"), (1, f"{FIRST}\n}}"), (None, SECOND), (4, None)]
     rows += [(2, f"{SECOND}\n\n{FIRST}\n}}"), (2, ""), (5, "")]
     protected = LineMatching(min_chars=2)
+    extremes = [(2**63 - 1, f"{FIRST}\n{SECOND}\n{SECOND}"), (-1, f"{FIRST}!")]
+    extremes += [(-(2**63), f"ok\n{FIRST}")]
     return at_once(
         sign_in_sql=lambda: by_id(dedup_lines(docs)),
         sign_with_numpy=lambda: by_id(dedup_lines(docs, sign=sign_with_numpy)),
         dropped=lambda: by_id(drop_repeated_lines(documents(spark, rows), protected)),
+        extremes=lambda: by_id(dedup_lines(documents(spark, extremes))),
         empty=lambda: rows_of(dedup_lines(documents(spark, []))),
     )
 
@@ -83,6 +92,11 @@ def test_emptied_repeated_and_nameless_rows_go_and_other_columns_stay(spark, res
     assert list(results["dropped"][4].items()) == list(unchanged.items())
 
 
+def test_the_first_place_is_found_over_the_whole_range_of_ids(results):
+    removed = {doc_id: row["removed_lines"] for doc_id, row in results["extremes"].items()}
+    assert removed == {-(2**63): [], -1: [0], 2**63 - 1: [0, 2]}
+
+
 def test_no_documents_give_no_rows(results):
     assert results["empty"] == []
 
@@ -101,6 +115,17 @@ def test_pairs_at_the_threshold_share_a_band_and_strangers_do_not(spark, sign):
     assert not any(meets[1::2])
 
 
+def test_overlaps_counted_with_numpy_equal_those_of_plain_sets(spark):
+    lines = [line for text in ODD_TEXTS for line in (text or "").split("\n") if line]
+    lines += [FIRST, FIRST.upper(), edited(FIRST, 2, seed=1), "ha " * 500, "ha " * 40]
+    sets = [{line.lower()[n : n + 8] for n in range(max(len(line) - 7, 1))} for line in lines]
+    pairs = list(combinations(range(len(lines)), 2))
+    rows = [{"a": a, "b": b, "of_a": lines[a], "of_b": lines[b]} for a, b in pairs]
+    sizes = measure_with_numpy(spark.createDataFrame(pa.Table.from_pylist(rows)), LineMatching())
+    expected = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in pairs]
+    assert sorted(map(tuple, sizes.collect())) == expected
+
+
 def test_signing_in_sql_needs_no_python(spark, capsys):
     sign_in_sql(documents(spark, ["a"]).select("text").repartition(2), LineMatching()).explain()
     assert "Python" not in capsys.readouterr().out

@@ -3,7 +3,7 @@
 Every line gets a MinHash signature over all its character shingles where it is read, so no text is
 shuffled for that. Exact copies then collapse into one item. Items that agree in a band are verified
 by their Jaccard similarity and merged by union-find, and each group keeps its first line. With the
-usual ``sign_in_sql``, no Python runs in any task.
+usual ``sign_in_sql``, no Python runs in any task. With ``sign_with_numpy``, numpy verifies too.
 """
 
 from __future__ import annotations
@@ -23,7 +23,13 @@ from tillwatch.llm.frames import (
     one_row_per_id,
     quoted,
 )
-from tillwatch.llm.line_signatures import LineMatching, shingle_hashes, sign_in_sql
+from tillwatch.llm.line_signatures import (
+    LineMatching,
+    measure_with_numpy,
+    shingle_hashes,
+    sign_in_sql,
+    sign_with_numpy,
+)
 from tillwatch.llm.linking import Jaccard, group_similar
 from tillwatch.llm.workspace import keep, workspace
 from tillwatch.operators.skew import splittable
@@ -72,7 +78,8 @@ def _deduplicated(docs: DataFrame, matching: LineMatching, sign: Signer, removed
 
 def _repeated_lines(docs: DataFrame, matching: LineMatching, sign: Signer) -> DataFrame:
     """Each document that loses lines, with their numbers."""
-    jaccard = Jaccard(matching.threshold, partial(shingle_hashes, matching))
+    measure = partial(measure_with_numpy, matching=matching) if sign is sign_with_numpy else None
+    jaccard = Jaccard(matching.threshold, partial(shingle_hashes, matching), measure)
     with workspace(docs.sparkSession) as work:
         signed = work.save(sign(_lines(docs, matching), matching))
         distinct = work.save(_distinct(signed))

@@ -99,6 +99,13 @@ def sign_with_numpy(lines: DataFrame, matching: LineMatching) -> DataFrame:
     return lines.withColumn("bands", bands).drop("text")
 
 
+def measure_with_numpy(pairs: DataFrame, matching: LineMatching) -> DataFrame:
+    """Count the shingles that the lines ``of_a`` and ``of_b`` share (n) and have together (m)."""
+    sizes = from_text(pairs.sparkSession, partial(_overlaps, matching), "struct<n: long, m: long>")
+    two_lines = pairs.selectExpr("a", "b", r"concat(of_a, '\n', of_b) AS text")
+    return two_lines.select("a", "b", sizes.alias("sizes")).select("a", "b", "sizes.*")
+
+
 def _wide(line: str) -> str:
     return f"encode(lower({line}), 'UTF-32')"
 
@@ -127,8 +134,34 @@ def _bands(matching: LineMatching, lines: pa.Array) -> pa.Array:
     return arrays.as_lists(bands.view(np.int64), np.bincount(owners))
 
 
+def _overlaps(matching: LineMatching, two_lines: pa.Array) -> pa.Array:
+    hashes, counts = _shingles(pc.split_pattern(two_lines, "\n").flatten(), matching.shingle_chars)
+    ends = arrays.offsets_of(counts).tolist()
+    shared, together = np.zeros((2, len(two_lines)), np.int64)
+    for pair in range(len(two_lines)):
+        start, middle, stop = ends[2 * pair : 2 * pair + 3]
+        apart = _count_distinct(hashes[start:middle]) + _count_distinct(hashes[middle:stop])
+        together[pair] = _count_distinct(hashes[start:stop])
+        shared[pair] = apart - together[pair]
+    return pa.StructArray.from_arrays([shared, together], ["n", "m"])
+
+
+def _count_distinct(hashes: np.ndarray) -> int:
+    ordered = np.sort(hashes)
+    return 1 + np.count_nonzero(ordered[1:] != ordered[:-1])
+
+
 def _sorted_shingles(lines: pa.Array, width: int) -> np.ndarray:
     """The distinct hashes of each line in order, each below the bits of the line's number."""
+    keys, counts = _shingles(lines, width)
+    keys >>= 64 - _HASH_BITS
+    keys |= np.repeat(np.arange(len(lines), dtype=np.uint64) << _HASH_BITS, counts)
+    keys.sort()
+    return keys[arrays.run_starts(keys)]
+
+
+def _shingles(lines: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all shingles, line after line, and how many each line has: at least one."""
     padded = pc.utf8_rpad(pc.utf8_lower(lines), width, "\n")
     lengths = pc.utf8_length(padded).to_numpy()
     text = arrays.utf8_buffers(padded)[1].tobytes().decode()
@@ -139,7 +172,4 @@ def _sorted_shingles(lines: pa.Array, width: int) -> np.ndarray:
         hashes[:-shift] += chars[shift:]
     whole = np.ones(len(chars), bool)
     whole[np.cumsum(lengths)[:, None] - np.arange(1, width)] = False
-    keys = arrays.scramble(hashes[whole]) >> 64 - _HASH_BITS
-    keys |= np.repeat(np.arange(len(lines), dtype=np.uint64) << _HASH_BITS, lengths - width + 1)
-    keys.sort()
-    return keys[arrays.run_starts(keys)]
+    return arrays.scramble(hashes[whole]), lengths - width + 1

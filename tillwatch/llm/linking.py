@@ -40,10 +40,21 @@ class Jaccard:
         threshold: the least share of all their elements that both have.
         elements: given SQL for an item's payload, SQL for the array of its elements, which are
             64-bit hashes. Repeats do not count.
+        measure: a faster way to the result of ``sizes``, if there is one.
     """
 
     threshold: float
     elements: Callable[[str], str]
+    measure: Callable[[DataFrame], DataFrame] | None = None
+
+    def sizes(self, pairs: DataFrame) -> DataFrame:
+        """Replace the payloads ``of_a`` and ``of_b`` by their overlap ``n`` and union ``m``."""
+        if self.measure:
+            return self.measure(pairs)
+        x, y = self.elements("of_a"), self.elements("of_b")
+        return pairs.selectExpr("a", "b", f"{x} AS x", f"{y} AS y").selectExpr(
+            "a", "b", "size(array_intersect(x, y)) AS n", "size(array_union(x, y)) AS m"
+        )
 
     def reached(self, overlap: str, both_sizes: str) -> str:
         """SQL, in whole numbers, for whether an overlap suffices for two sets of this total."""
@@ -106,13 +117,9 @@ def _pivot_pairs(members: DataFrame) -> DataFrame:
 
 def _verified(work: Workspace, pairs: DataFrame, items: DataFrame, jaccard: Jaccard) -> DataFrame:
     """The sizes are written before they are filtered, or else each set would be built twice."""
-    sets = (
-        pairs.join(items.selectExpr("id AS a", "payload AS of_a"), "a")
-        .join(items.selectExpr("id AS b", "payload AS of_b"), "b")
-        .selectExpr("a", "b", f"{jaccard.elements('of_a')} x", f"{jaccard.elements('of_b')} y")
-    )
-    sizes = sets.selectExpr("a", "b", "size(array_intersect(x, y)) n", "size(array_union(x, y)) m")
-    return work.save(sizes).where(jaccard.reached("n", "n + m")).select("a", "b")
+    for end in ("a", "b"):
+        pairs = pairs.join(items.selectExpr(f"id AS {end}", f"payload AS of_{end}"), end)
+    return work.save(jaccard.sizes(pairs)).where(jaccard.reached("n", "n + m")).select("a", "b")
 
 
 def _unsettled(members: DataFrame) -> DataFrame:

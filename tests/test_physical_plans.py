@@ -43,6 +43,14 @@ def test_an_audit_against_small_rules_needs_no_shuffle(plan_of, name):
     assert re.search(r"PushedFilters: .*IsNull\(processed_at\)", plan)
 
 
+def test_the_health_check_reads_no_column_of_the_sales_twice(plan_of):
+    plan = plan_of("health_check_job")
+    scans = re.findall(rf"Location: .*{SALES.name}.*\n(?:.+\n)*?ReadSchema: struct<(.*)>", plan)
+    read = [column for scan in scans for column in scan.split(",")]
+    assert len(scans) == 2
+    assert len(read) == len(set(read)) == 6
+
+
 def test_marking_needs_no_shuffle_and_the_job_returns_what_it_wrote(
     spark, example_dir, plan_of, capsys
 ):

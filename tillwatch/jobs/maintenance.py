@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.functions.expressions import is_in, like_any, quoted
 from tillwatch.functions.times import timestamp, utc_now
 from tillwatch.jobs.corrections import delete_sales
-from tillwatch.operators import commission, marks
+from tillwatch.operators import marks
 from tillwatch.reports import integrity, lookups
 from tillwatch.runtime.scratch import materialize
 from tillwatch.runtime.threads import side_by_side
@@ -39,16 +39,14 @@ def check_health(spark: SparkSession, store_dir: str, run_at: datetime) -> DataF
     store = Store(spark, store_dir)
     side_by_side(spark, *(partial(store.verify, table) for table in CORE_TABLES))
     tables = {table.name: store.read(table) for table in CORE_TABLES}
-    sales, findings, rules = tables[SALES.name], tables[FINDINGS.name], tables[PRICING_RULES.name]
-    ever_found = store.read(ALL_FINDINGS)
-    checks = {
-        "pending_transactions": commission.pending(sales),
-        "detected_findings": findings.where("status = 'detected'"),
-        "orphaned_findings": integrity.orphaned_findings(findings, sales),
-        "flagged_without_findings": integrity.flagged_without_findings(sales, ever_found),
-        "inactive_rules_in_use": integrity.inactive_rules_in_use(rules, sales, run_at),
-    }
-    return lookups.row_counts(tables | checks, "check_name")
+    sales, findings = tables.pop(SALES.name), tables.pop(FINDINGS.name)
+    report = lookups.row_counts(tables, "check_name")
+    for counts in (
+        integrity.sale_counts(sales, tables[PRICING_RULES.name], run_at),
+        integrity.finding_counts(sales, findings, store.read(ALL_FINDINGS)),
+    ):
+        report = report.unionByName(counts.unpivot([], counts.columns, *report.columns))
+    return report
 
 
 def repair_marks(spark: SparkSession, store_dir: str) -> DataFrame:

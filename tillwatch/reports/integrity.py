@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from tillwatch.functions.expressions import case, columns, is_in
 from tillwatch.functions.times import timestamp
-from tillwatch.operators.commission import RULE_KEY
+from tillwatch.operators.commission import IS_PENDING, RULE_KEY
 from tillwatch.operators.findings import LOSS_KEY, originals
 from tillwatch.operators.marks import all_findings
 from tillwatch.policy import DEFAULT_POLICY, AuditPolicy
 from tillwatch.vocabulary import COMMISSION_TYPES, DISCOUNT_TYPES
 
+RECENT_DAYS = 7
+
 
 def orphaned_findings(findings: DataFrame, sales: DataFrame) -> DataFrame:
     """The findings whose sale is not stored."""
@@ -32,7 +35,7 @@ def flagged_without_findings(sales: DataFrame, findings: DataFrame) -> DataFrame
 
 
 def inactive_rules_in_use(
-    rules: DataFrame, sales: DataFrame, run_at: datetime, days: int = 7
+    rules: DataFrame, sales: DataFrame, run_at: datetime, days: int = RECENT_DAYS
 ) -> DataFrame:
     """The pricing rules that are switched off and still had sales lately."""
     counted = (
@@ -43,6 +46,55 @@ def inactive_rules_in_use(
     return counted.join(rules.where("NOT is_active").select(*RULE_KEY), RULE_KEY, "left_semi")
 
 
+def sale_counts(
+    sales: DataFrame, rules: DataFrame, run_at: datetime, days: int = RECENT_DAYS
+) -> DataFrame:
+    """One row, from one scan, that counts all sales, the pending and ``inactive_rules_in_use``."""
+    is_recent = f"created_at >= {timestamp(run_at - timedelta(days=days))}"
+    products = sales.groupBy(*RULE_KEY).agg(
+        *columns(sold="count(*)", pending=f"count_if({IS_PENDING})", recent=f"bool_or({is_recent})")
+    )
+    inactive = rules.where("NOT is_active").selectExpr(*RULE_KEY, "true AS inactive").distinct()
+    return products.join(inactive, RULE_KEY, "left").agg(
+        *columns(
+            stored_transactions="coalesce(sum(sold), 0)",
+            pending_transactions="coalesce(sum(pending), 0)",
+            inactive_rules_in_use="count_if(inactive AND recent)",
+        )
+    )
+
+
+def finding_counts(sales: DataFrame, findings: DataFrame, ever_found: DataFrame) -> DataFrame:
+    """One row that counts all, waiting and orphaned findings, and ``flagged_without_findings``.
+
+    ``ever_found`` includes the archive, which still explains a mark. The tables meet in a single
+    aggregate, so a sale with very many findings is summed up before the shuffle.
+    """
+    parts = [
+        sales.selectExpr("id", "true AS stored", "has_leakage"),
+        findings.selectExpr("transaction_id AS id", "true AS live", "status"),
+        ever_found.selectExpr("transaction_id AS id", "true AS found"),
+    ]
+    mentions = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+    per_sale = mentions.groupBy("id").agg(
+        *columns(
+            stored="count(stored)",
+            flagged="count_if(has_leakage)",
+            live="count(live)",
+            detected="count_if(status = 'detected')",
+            found="count(found)",
+        )
+    )
+    return per_sale.agg(
+        *columns(
+            leakage_findings="coalesce(sum(live), 0)",
+            detected_findings="coalesce(sum(detected), 0)",
+            orphaned_findings="coalesce(sum(live) FILTER (WHERE stored = 0), 0)",
+            flagged_without_findings="coalesce(sum(flagged) FILTER (WHERE found = 0), 0)",
+        )
+    )
+
+
 def reaudit_drift(
     sales: DataFrame,
     findings: DataFrame,

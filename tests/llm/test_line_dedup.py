@@ -20,6 +20,7 @@ from tests.llm.texts import (
 from tillwatch.llm.line_dedup import dedup_lines, drop_repeated_lines
 from tillwatch.llm.line_signatures import (
     LineMatching,
+    expand_with_numpy,
     measure_with_numpy,
     sign_in_sql,
     sign_with_numpy,
@@ -126,6 +127,18 @@ def test_overlaps_counted_with_numpy_equal_those_of_plain_sets(spark):
     assert sorted(map(tuple, sizes.collect())) == expected
 
 
+def test_sets_listed_with_numpy_overlap_like_plain_sets(spark):
+    lines = [line for text in ODD_TEXTS for line in (text or "").split("\n") if line]
+    lines += [FIRST, FIRST.upper(), edited(FIRST, 2, seed=1), "ha " * 500, "ok", "ok"]
+    plain = [{line.lower()[n : n + 8] for n in range(max(len(line) - 7, 1))} for line in lines]
+    table = spark.createDataFrame(pa.table({"id": range(len(lines)), "payload": lines}))
+    rows = by_id(expand_with_numpy(table.coalesce(1), LineMatching()), "id")
+    listed = [rows[n]["elements"] for n in range(len(lines))]
+    assert list(map(len, listed)) == list(map(len, plain))
+    for a, b in combinations(range(len(lines)), 2):
+        assert len(set(listed[a]) & set(listed[b])) == len(plain[a] & plain[b])
+
+
 def test_signing_in_sql_needs_no_python(spark, capsys):
     sign_in_sql(documents(spark, ["a"]).select("text").repartition(2), LineMatching()).explain()
     assert "Python" not in capsys.readouterr().out

@@ -25,6 +25,7 @@ from tillwatch.llm.frames import (
 )
 from tillwatch.llm.line_signatures import (
     LineMatching,
+    expand_with_numpy,
     measure_with_numpy,
     shingle_hashes,
     sign_in_sql,
@@ -78,17 +79,22 @@ def _deduplicated(docs: DataFrame, matching: LineMatching, sign: Signer, removed
 
 def _repeated_lines(docs: DataFrame, matching: LineMatching, sign: Signer) -> DataFrame:
     """Each document that loses lines, with their numbers."""
-    measure = partial(measure_with_numpy, matching=matching) if sign is sign_with_numpy else None
-    jaccard = Jaccard(matching.threshold, partial(shingle_hashes, matching), measure)
     with workspace(docs.sparkSession) as work:
         signed = work.save(sign(_lines(docs, matching), matching))
         distinct = work.save(_distinct(signed))
-        roots = group_similar(work, distinct, partial(_texts_of, docs), jaccard)
+        roots = group_similar(work, distinct, partial(_texts_of, docs), _similarity(matching, sign))
         losers = signed.join(work.save(_keepers(distinct, roots)), FINGERPRINT)
         numbers = F.sort_array(F.collect_list("line_no")).alias("line_numbers")
         return keep(losers.where("(doc_id, line_no) != keeper").groupBy("doc_id").agg(numbers))
 
 
+def _similarity(matching: LineMatching, sign: Signer) -> Jaccard:
+    """Where numpy signs the lines, it also shingles the candidates."""
+    faster = (measure_with_numpy, expand_with_numpy) if sign is sign_with_numpy else ()
+    steps = (partial(step, matching=matching) for step in faster)
+    return Jaccard(matching.threshold, partial(shingle_hashes, matching), *steps)
+
+
 def _lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     split = docs.selectExpr("doc_id", f"posexplode({_LINES}) AS (line_no, line)")
     lines = split.select("doc_id", "line_no", _trimmed(F.col("line")).alias("text"))

@@ -106,6 +106,12 @@ def measure_with_numpy(pairs: DataFrame, matching: LineMatching) -> DataFrame:
     return two_lines.select("a", "b", sizes.alias("sizes")).select("a", "b", "sizes.*")
 
 
+def expand_with_numpy(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each ``id`` with the distinct hashed shingles of its ``payload``, as ``elements``."""
+    sets = from_text(lines.sparkSession, partial(_shingle_sets, matching), "array<long>")
+    return lines.selectExpr("id", "payload AS text").select("id", sets.alias("elements"))
+
+
 def _wide(line: str) -> str:
     return f"encode(lower({line}), 'UTF-32')"
 
@@ -146,6 +152,15 @@ def _overlaps(matching: LineMatching, two_lines: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([shared, together], ["n", "m"])
 
 
+def _shingle_sets(matching: LineMatching, lines: pa.Array) -> pa.Array:
+    hashes, counts = _shingles(lines, matching.shingle_chars)
+    for own in np.split(hashes, np.cumsum(counts)[:-1]):
+        own.sort()
+    owners = np.repeat(np.arange(len(lines)), counts)
+    firsts = arrays.run_starts(owners, hashes)
+    return arrays.as_lists(hashes[firsts].view(np.int64), np.bincount(owners[firsts]))
+
+
 def _count_distinct(hashes: np.ndarray) -> int:
     ordered = np.sort(hashes)
     return 1 + np.count_nonzero(ordered[1:] != ordered[:-1])

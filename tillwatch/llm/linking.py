@@ -5,9 +5,10 @@ bucket is expanded into its pairs:
 
 1. Each member is verified against its bucket's pivot, and the links are merged. This settles a
    group of near copies of any size with about one comparison per member.
-2. Only members of a bucket that now lie in different groups can still add a link. Those with too
-   many elements of their own are set aside, such as texts that share just a passage. The others
-   meet in tiles, where a bitmap bounds their overlap, and what passes is verified.
+2. Only members of a bucket that now lie in different groups can still add a link. They meet in
+   tiles, where a bitmap bounds their overlap, and what passes is verified.
+3. A bucket is *hard* if it has many such members, or sets too large for a bitmap. There, members
+   with too many elements of their own are set aside first, such as texts that share just a passage.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ _PROBE_EVERY = 64
 
 # A bitmap is plain columns, which a join compares faster than arrays.
 _BITMAP = [f"bits_{word}" for word in range(32)]
+_BITMAP_BITS = 64 * len(_BITMAP)
 
 
 @dataclass(frozen=True)
@@ -40,12 +42,19 @@ class Jaccard:
         threshold: the least share of all their elements that both have.
         elements: given SQL for an item's payload, SQL for the array of its elements, which are
             64-bit hashes. Repeats do not count.
-        measure: a faster way to the result of ``sizes``, if there is one.
+        measure, expand: faster ways to the results of ``sizes`` and ``sets``, if there are any.
     """
 
     threshold: float
     elements: Callable[[str], str]
     measure: Callable[[DataFrame], DataFrame] | None = None
+    expand: Callable[[DataFrame], DataFrame] | None = None
+
+    def sets(self, items: DataFrame) -> DataFrame:
+        """Each item's ``id`` with the distinct ``elements`` of its ``payload``."""
+        if self.expand:
+            return self.expand(items)
+        return items.selectExpr("id", f"array_distinct({self.elements('payload')}) AS elements")
 
     def sizes(self, pairs: DataFrame) -> DataFrame:
         """Replace the payloads ``of_a`` and ``of_b`` by their overlap ``n`` and union ``m``."""
@@ -82,10 +91,7 @@ def group_similar(
     unsettled = work.save(_unsettled(with_root(entries, roots)))
     if unsettled.isEmpty():
         return roots
-    doubtful = items.join(unsettled.select("id").distinct(), "id")
-    sets = doubtful.selectExpr("id", f"array_distinct({jaccard.elements('payload')}) AS elements")
-    profiles = work.save(_profiles(work.save(sets), jaccard))
-    pairs = work.save(_pairs_across_groups(unsettled.join(profiles, "id"), jaccard))
+    pairs = work.save(_pairs_across_groups(_profiled(work, unsettled, items, jaccard), jaccard))
     if pairs.isEmpty() or (links := _verified(work, pairs, items, jaccard)).isEmpty():
         return roots
     return find_roots(work, links.unionByName(roots.selectExpr("root AS a", "id AS b")))
@@ -131,26 +137,49 @@ def _unsettled(members: DataFrame) -> DataFrame:
     return members.join(splittable(buckets.where("mixed").drop("mixed")), "bucket")
 
 
-def _profiles(sets: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """Each item's ``size``, how many of its elements are ``shared`` at all, and its bitmap.
+def _profiled(work: Workspace, members: DataFrame, items: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """Add each member's ``size``, its bitmap, and how many elements may be ``shared`` at most.
+
+    Counting what an item has to itself shuffles its elements, so it is done for hard buckets only.
+    Members that share too little to be similar to anything are left out.
+    """
+
+    def elements_of(some: DataFrame) -> DataFrame:
+        sets = jaccard.sets(items.join(some.select("id").distinct(), "id"))
+        # No set is empty, but a plain explode would build each of them again to find that out.
+        return sets.selectExpr("id", "explode_outer(elements) AS element")
+
+    bitmaps = work.save(_bitmaps(elements_of(members)))
+    sized = members.join(bitmaps.select("id", "size"), "id")
+    is_hard = f"count_if(root != main) > {TILE_MEMBERS} OR max(size) > {_BITMAP_BITS} AS hard"
+    buckets = sized.groupBy("bucket").agg(F.expr(is_hard))
+    marked = work.save(sized.join(splittable(buckets), "bucket"))
+
+    counted = marked.join(_own_counts(elements_of(marked.where("hard"))), "id", "left")
+    sharing = counted.withColumn("shared", F.expr("size - IF(hard, coalesce(own, 0), 0)"))
+    able = work.save(sharing.where(jaccard.reached("shared", "size + shared")).drop("hard", "own"))
+    # Spark takes columns read from files as nullable, which doubles the code of a comparison.
+    words = (F.coalesce(name, F.lit(0)).alias(name) for name in _BITMAP)
+    return able.join(bitmaps.select("id", *words), "id")
+
+
+def _bitmaps(elements: DataFrame) -> DataFrame:
+    """Each item's ``size`` and bitmap.
 
     Every element flips one bit, so two bitmaps differ in no more bits than their sets in elements.
-    Items that share too little to be similar to anything are left out.
     """
-    elements = sets.selectExpr("id", "explode(elements) AS element")
     word = F.expr(f"pmod(shiftright(element, 6), {len(_BITMAP)}) AS word")
     words = elements.groupBy("id", word).agg(
         F.expr("bit_xor(shiftleft(1L, int(element & 63))) AS bits"), F.expr("count(*) AS n")
     )
     bitmap = (F.expr(f"bit_or(IF(word = {n}, bits, 0L)) {name}") for n, name in enumerate(_BITMAP))
-    bitmaps = words.groupBy("id").agg(F.expr("sum(n) AS size"), *bitmap)
+    return words.groupBy("id").agg(F.expr("sum(n) AS size"), *bitmap)
 
+
+def _own_counts(elements: DataFrame) -> DataFrame:
+    """How many elements are an item's ``own``, for those that have any."""
     holders = elements.groupBy("element").agg(F.expr("count(*) AS n"), F.expr("min(id) AS id"))
-    own = holders.where("n = 1").groupBy("id").agg(F.count("*").alias("own"))
-    profiles = bitmaps.join(own, "id", "left").selectExpr(
-        "id", "size", "size - coalesce(own, 0) AS shared", *_BITMAP
-    )
-    return profiles.where(jaccard.reached("shared", "size + shared"))
+    return holders.where("n = 1").groupBy("id").agg(F.count("*").alias("own"))
 
 
 def _pairs_across_groups(members: DataFrame, jaccard: Jaccard) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from tillwatch.functions.expressions import any_of, assign, quoted
 from tillwatch.functions.times import timestamp, utc_now
 from tillwatch.operators.keys import unseen
+from tillwatch.operators.sieve import sift
 from tillwatch.schema import RUN_TIME, Field, Table
 
 UNKNOWN_SALE = "unknown_transaction"
@@ -65,8 +66,9 @@ def check_constraints(rows: DataFrame, table: Table) -> DataFrame:
 
 def unknown_sale_ids(rows: DataFrame, sales: DataFrame) -> DataFrame:
     """Each ``transaction_id`` among the rows that is not the id of a sale, once."""
-    named = rows.select("transaction_id").distinct()
-    return unseen(named, sales.selectExpr("id AS transaction_id"), ["transaction_id"])
+    named = rows.select("transaction_id")
+    likely, _ = sift(sales.selectExpr("id AS transaction_id"), named)
+    return unseen(named.distinct(), likely, ["transaction_id"])
 
 
 def check_foreign_key(rows: DataFrame, unknown_ids: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from tillwatch.functions.money import MONEY, RATE
 from tillwatch.operators.constraints import apply_defaults, check_constraints, violations
 from tillwatch.operators.json_rows import UNREADABLE, explode_items, with_item
 from tillwatch.operators.keys import first_per_key
+from tillwatch.operators.sieve import sift
 from tillwatch.operators.skew import salted_join
 from tillwatch.runtime.scratch import materialize
 from tillwatch.tables import SALES
@@ -160,8 +161,10 @@ def requested_uses(parsed: DataFrame) -> DataFrame:
 
 
 def requested_sales(sales: DataFrame, requests: DataFrame) -> DataFrame:
-    """Each sale that a validation request names, once."""
-    return sales.join(requests.selectExpr("transaction_id AS id").distinct(), "id", "left_semi")
+    """Each sale that a validation request names, once. Hardly any other sale is shuffled."""
+    named = requests.selectExpr("transaction_id AS id")
+    likely, _ = sift(sales, named)
+    return likely.join(named.distinct(), "id", "left_semi")
 
 
 def validation_requests_for(sales: DataFrame) -> DataFrame:

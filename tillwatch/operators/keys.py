@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillwatch.functions.expressions import assign, columns
+from tillwatch.operators.sieve import sift
 
 # New ids are dealt out by this many independent counters.
 _ID_COUNTERS = 8192
@@ -40,10 +41,11 @@ def matching(rows: DataFrame, which: str | DataFrame) -> DataFrame:
 
 
 def other_than(rows: DataFrame, which: str | DataFrame) -> DataFrame:
-    """The rows that are not ``matching``."""
+    """The rows that are not ``matching``. Only those that may match are shuffled."""
     if isinstance(which, str):
         return rows.where(f"({which}) IS NOT TRUE")
-    return rows.join(which, which.columns, "left_anti")
+    doubtful, others = sift(rows, which)
+    return doubtful.join(which, which.columns, "left_anti").unionByName(others)
 
 
 def highest_id(rows: DataFrame) -> int:

@@ -196,7 +196,7 @@ def answer_validation_requests(
 
     def set_aside(sales: DataFrame) -> None:
         answered = sales.selectExpr("id AS transaction_id")
-        others = requests.distinct().join(answered, "transaction_id", "left_anti")
+        others = requests.join(answered, "transaction_id", "left_anti").distinct()
         refused = assign(others, violations=quoted(UNKNOWN_SALE))
         store.append_new(VALIDATION_REQUESTS.quarantine, refused)
 

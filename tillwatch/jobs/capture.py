@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.operators import ingest
 from tillwatch.operators.constraints import split_checked
 from tillwatch.operators.keys import first_per_key, unseen
+from tillwatch.operators.sieve import sift
 from tillwatch.operators.skew import on_all_cores
 from tillwatch.runtime.scratch import staged
 from tillwatch.runtime.threads import side_by_side
@@ -72,7 +73,8 @@ def capture(
     ``mark`` may change the new sales on their way, which saves writing them a second time.
     """
     with staged(ingest.parse_posts(on_all_cores(posts))) as payloads:
-        new = unseen(ingest.first_payloads(payloads), store.read(SALES), SALES.key)
+        likely_resent, _ = sift(store.read(SALES), payloads.select("id"))
+        new = unseen(ingest.first_payloads(payloads), likely_resent, SALES.key)
         added, _ = side_by_side(
             store.spark,
             lambda: store.append(SALES, mark(new) if mark else new),

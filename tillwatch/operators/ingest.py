@@ -74,13 +74,13 @@ def rejected_posts(posts: DataFrame, payloads: DataFrame) -> DataFrame:
 
     The list cannot outgrow the one body that it comes from.
     """
-    rejections = (
-        payloads.where("violations != ''")
-        .groupBy("post_id")
-        .agg(*columns(rejections="sort_array(collect_set(struct(item_index, id, violations)))"))
+    refused = payloads.where("violations != ''")
+    rejections = refused.groupBy("post_id").agg(
+        *columns(rejections="sort_array(collect_set(struct(item_index, id, violations)))")
     )
+    likely, _ = sift(posts, refused.select("post_id"))
     # While the rejections are few, Spark applies this filter first and shuffles no other body.
-    bodies = posts.dropDuplicates(["post_id"]).join(rejections, "post_id", "left_semi")
+    bodies = likely.dropDuplicates(["post_id"]).join(rejections, "post_id", "left_semi")
     return bodies.join(rejections, "post_id")
 
 

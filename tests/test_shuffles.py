@@ -20,6 +20,7 @@ from tests.rows import (
     write_tables,
 )
 from tillwatch.jobs import audits
+from tillwatch.jobs.setup import load_exports
 from tillwatch.operators import sieve
 from tillwatch.operators.keys import other_than
 from tillwatch.sources.folders import trial_store
@@ -136,3 +137,14 @@ def test_the_chain_does_not_shuffle_the_sales_that_were_there_before(spark, shop
     totals = stored(spark, root, DAILY_TOTALS, "total_transactions", "transactions_with_leakage")
     assert totals == [(MANY + FEW, FEW)]
     assert stored(spark, root, REJECTED_POSTS, "post_id") == [(0,)]
+
+
+def test_a_load_shuffles_unique_rows_only_to_count_keys_and_sort_by_day(spark, tmp_path, shuffled):
+    sales = [sale(f"s{n}") for n in range(MANY)] + [sale(f"s{n}", "200") for n in range(FEW)]
+    folder = write_tables(tmp_path / "exports", {SALES: sales})
+    outcomes = load_exports(spark, folder, str(tmp_path / "store"), NOW)
+    assert sum(count >= MANY / 4 for count in shuffled()) == 2
+    assert listed(outcomes, "outcome", "row_count", "control_total") == [
+        ("duplicate_id", FEW, 200 * FEW),
+        ("loaded", MANY, 100 * MANY),
+    ]

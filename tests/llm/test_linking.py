@@ -5,6 +5,7 @@ from random import Random
 
 import pyarrow as pa
 
+from tillwatch.llm import linking
 from tillwatch.llm.linking import TILE_MEMBERS, Jaccard, group_similar
 from tillwatch.llm.workspace import workspace
 
@@ -49,3 +50,28 @@ def test_links_that_no_pivot_sees_are_found_in_easy_and_hard_buckets(spark):
             work, signed, lambda wanted: wanted.select("id", "payload"), Jaccard(0.8, elements=str)
         )
         assert {(row.id, row.root) for row in roots.collect()} == expected
+
+
+def test_a_crowd_that_its_pivot_misses_is_linked_by_few_pairs(spark, monkeypatch):
+    crowd, tile, made = 400, 16, []
+    sets = [list(range(-50, 0)), *([*range(20), 100 + n] for n in range(crowd))]
+    # Each of these is similar to just one other, in whichever tile that lies.
+    sets += [[*range(1000 * (1 + n // 2), 1000 * (1 + n // 2) + 20 + n % 2)] for n in range(20)]
+    verified = linking._verified
+
+    def counted(work, pairs, *others):
+        made.append(pairs.count())
+        return verified(work, pairs, *others)
+
+    monkeypatch.setattr(linking, "TILE_MEMBERS", tile)
+    monkeypatch.setattr(linking, "_verified", counted)
+    rows = [{"id": n, "copies": 1, "bands": [7, 8, 9], "payload": it} for n, it in enumerate(sets)]
+    with workspace(spark) as work:
+        signed = work.save(spark.createDataFrame(pa.Table.from_pylist(rows)))
+        roots = group_similar(
+            work, signed, lambda wanted: wanted.select("id", "payload"), Jaccard(0.8, elements=str)
+        )
+        found = sorted((row.id, row.root) for row in roots.collect())
+    couples = [(n + 1, n) for n in range(crowd + 1, len(sets), 2)]
+    assert found == [(n, 1) for n in range(2, crowd + 1)] + couples
+    assert sum(made) < 2 * tile * crowd

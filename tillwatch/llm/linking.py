@@ -6,7 +6,9 @@ bucket is expanded into its pairs:
 1. Each member is verified against its bucket's pivot, and the links are merged. This settles a
    group of near copies of any size with about one comparison per member.
 2. Only members of a bucket that now lie in different groups can still add a link. They meet in
-   tiles, where a bitmap bounds their overlap, and what passes is verified.
+   tiles, where a bitmap bounds their overlap, and what passes is verified. A pair comes only from
+   the first bucket that it shares. In a large bucket, members visit one tile first and more in each
+   pass, and stop once their groups have merged, so not all similar members are paired.
 3. A bucket is *hard* if it has many such members, or sets too large for a bitmap. There, members
    with too many elements of their own are set aside first, such as texts that share just a passage.
 """
@@ -20,12 +22,16 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.llm.union_find import find_roots, with_root
+from tillwatch.llm.union_find import find_roots, with_links, with_root
 from tillwatch.llm.workspace import Workspace
 from tillwatch.operators.skew import MAX_HOT_KEYS, splittable
 
 TILE_MEMBERS = 256
 
+# Each pass visits so many times as many tiles as the one before. A pass has a fixed cost, so a
+# bucket that the next one would finish is visited whole at once.
+_WIDENING = 8
+
 # One item in so many is looked at to find the crowded buckets. This changes only the plan.
 _PROBE_EVERY = 64
 
@@ -88,13 +94,22 @@ def group_similar(
     items = work.save(load(candidates))
     roots = find_roots(work, _verified(work, _pivot_pairs(members), items, jaccard))
 
-    unsettled = work.save(_unsettled(with_root(entries, roots)))
+    # A bucket of two is settled by its pivot.
+    unsettled = work.save(_unsettled(with_root(entries, roots), min_members=3))
     if unsettled.isEmpty():
         return roots
-    pairs = work.save(_pairs_across_groups(_profiled(work, unsettled, items, jaccard), jaccard))
-    if pairs.isEmpty() or (links := _verified(work, pairs, items, jaccard)).isEmpty():
-        return roots
-    return find_roots(work, links.unionByName(roots.selectExpr("root AS a", "id AS b")))
+    profiles = work.save(_profiles(unsettled, items, jaccard))
+    tiled = work.save(_tiled(_able(work, unsettled, profiles, items, jaccard), jaccard))
+    reach = 1
+    while True:
+        pairs = work.save(_pairs_across_groups(tiled, profiles, reach, jaccard))
+        if not pairs.isEmpty() and not (links := _verified(work, pairs, items, jaccard)).isEmpty():
+            roots = with_links(work, roots, links)
+        reach *= _WIDENING
+        larger = tiled.where(f"tiles > {reach}").drop("root", "main")
+        if larger.isEmpty():
+            return roots
+        tiled = work.save(_unsettled(with_root(larger, roots), min_members=2))
 
 
 def _shared_buckets(signed: DataFrame) -> DataFrame:
@@ -128,39 +143,45 @@ def _verified(work: Workspace, pairs: DataFrame, items: DataFrame, jaccard: Jacc
     return work.save(jaccard.sizes(pairs)).where(jaccard.reached("n", "n + m")).select("a", "b")
 
 
-def _unsettled(members: DataFrame) -> DataFrame:
+def _unsettled(members: DataFrame, min_members: int) -> DataFrame:
     """The members of buckets with a pair left to decide, and the bucket's ``main`` group."""
     groups = members.groupBy("bucket", "root").agg(F.count("*").alias("n"))
     buckets = groups.groupBy("bucket").agg(
-        F.expr("max(struct(n, root)).root AS main"), F.expr("count(*) > 1 AND sum(n) > 2 AS mixed")
+        F.expr("max(struct(n, root)).root AS main"),
+        F.expr(f"count(*) > 1 AND sum(n) >= {min_members} AS mixed"),
     )
     return members.join(splittable(buckets.where("mixed").drop("mixed")), "bucket")
 
 
-def _profiled(work: Workspace, members: DataFrame, items: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """Add each member's ``size``, its bitmap, and how many elements may be ``shared`` at most.
+def _elements(members: DataFrame, items: DataFrame, jaccard: Jaccard) -> DataFrame:
+    sets = jaccard.sets(items.join(members.select("id").distinct(), "id"))
+    # No set is empty, but a plain explode would build each of them again to find that out.
+    return sets.selectExpr("id", "explode_outer(elements) AS element")
+
+
+def _profiles(members: DataFrame, items: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """Each item's ``size``, its bitmap, and the ``buckets`` that it is a member of."""
+    buckets = members.groupBy("id").agg(F.collect_list("bucket").alias("buckets"))
+    return _bitmaps(_elements(members, items, jaccard)).join(buckets, "id")
+
+
+def _able(
+    work: Workspace, members: DataFrame, profiles: DataFrame, items: DataFrame, jaccard: Jaccard
+) -> DataFrame:
+    """Add each member's ``size``, and how many elements may be ``shared`` at most.
 
     Counting what an item has to itself shuffles its elements, so it is done for hard buckets only.
     Members that share too little to be similar to anything are left out.
     """
-
-    def elements_of(some: DataFrame) -> DataFrame:
-        sets = jaccard.sets(items.join(some.select("id").distinct(), "id"))
-        # No set is empty, but a plain explode would build each of them again to find that out.
-        return sets.selectExpr("id", "explode_outer(elements) AS element")
-
-    bitmaps = work.save(_bitmaps(elements_of(members)))
-    sized = members.join(bitmaps.select("id", "size"), "id")
+    sized = members.join(profiles.select("id", "size"), "id")
     is_hard = f"count_if(root != main) > {TILE_MEMBERS} OR max(size) > {_BITMAP_BITS} AS hard"
     buckets = sized.groupBy("bucket").agg(F.expr(is_hard))
     marked = work.save(sized.join(splittable(buckets), "bucket"))
 
-    counted = marked.join(_own_counts(elements_of(marked.where("hard"))), "id", "left")
+    own = _own_counts(_elements(marked.where("hard"), items, jaccard))
+    counted = marked.join(own, "id", "left")
     sharing = counted.withColumn("shared", F.expr("size - IF(hard, coalesce(own, 0), 0)"))
-    able = work.save(sharing.where(jaccard.reached("shared", "size + shared")).drop("hard", "own"))
-    # Spark takes columns read from files as nullable, which doubles the code of a comparison.
-    words = (F.coalesce(name, F.lit(0)).alias(name) for name in _BITMAP)
-    return able.join(bitmaps.select("id", *words), "id")
+    return work.save(sharing.where(jaccard.reached("shared", "size + shared")).drop("hard", "own"))
 
 
 def _bitmaps(elements: DataFrame) -> DataFrame:
@@ -182,8 +203,8 @@ def _own_counts(elements: DataFrame) -> DataFrame:
     return holders.where("n = 1").groupBy("id").agg(F.count("*").alias("own"))
 
 
-def _pairs_across_groups(members: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """Pairs from different groups of a bucket whose overlap may reach the threshold."""
+def _tiled(members: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """The members that may be similar to another group's, and their bucket's count of ``tiles``."""
     extents = members.groupBy("bucket").agg(
         F.expr("min(size) AS smallest"),
         F.expr(f"ceil(count(*) / {TILE_MEMBERS}) AS tiles"),
@@ -192,15 +213,31 @@ def _pairs_across_groups(members: DataFrame, jaccard: Jaccard) -> DataFrame:
     able = members.join(splittable(extents.where("mixed")), "bucket").where(
         jaccard.reached("shared", "size + smallest")
     )
-    visitors = able.where("root != main").selectExpr("*", "explode(sequence(0L, tiles - 1)) tile")
-    hosts = able.selectExpr("*", "pmod(xxhash64(id), tiles) AS tile")
+    return able.drop("smallest", "mixed")
+
+
+def _pairs_across_groups(
+    members: DataFrame, profiles: DataFrame, reach: int, jaccard: Jaccard
+) -> DataFrame:
+    """Pairs from different groups that may be similar, in ``reach`` tiles of a large bucket."""
+    # Spark takes columns read from files as nullable, which doubles the code of a comparison.
+    words = (F.coalesce(name, F.lit(0)).alias(name) for name in _BITMAP)
+    profiled = members.join(profiles.select("id", "buckets", *words), "id")
+    n_tiles = f"IF(tiles > {reach * _WIDENING}, {reach}, tiles)"
+    visited = f"explode(sequence(0L, {n_tiles} - 1)) AS tile"
+    home = "pmod(xxhash64(id), tiles)"
+    placed = profiled.selectExpr("*", f"{home} < {n_tiles} AS is_host")
+    visitors = placed.where("root != main").selectExpr("*", visited)
+    hosts = placed.where("is_host").selectExpr("*", f"{home} AS tile")
 
     sizes = "v.size + h.size"
     differing = " + ".join(f"bit_count(v.{name} ^ h.{name})" for name in _BITMAP)
     possible = F.expr(
-        "v.bucket = h.bucket AND v.tile = h.tile AND (h.root = h.main OR h.root < v.root)"
+        "v.bucket = h.bucket AND v.tile = h.tile AND h.root != v.root"
+        " AND (h.root = h.main OR h.root < v.root OR NOT v.is_host)"
         f" AND {jaccard.reached('least(v.shared, h.shared)', sizes)}"
         f" AND {jaccard.reached(f'({sizes} - ({differing})) DIV 2', sizes)}"
+        " AND array_min(array_intersect(v.buckets, h.buckets)) = v.bucket"
     )
     met = visitors.alias("v").join(hosts.alias("h"), possible)
     return met.selectExpr("least(v.id, h.id) AS a", "greatest(v.id, h.id) AS b").distinct()

@@ -36,6 +36,12 @@ def find_roots(work: Workspace, links: DataFrame) -> DataFrame:
     return roots
 
 
+def with_links(work: Workspace, roots: DataFrame, links: DataFrame) -> DataFrame:
+    """The result of ``find_roots`` after more links. Only groups that these touch are merged."""
+    merged = find_roots(work, to_root(to_root(links, "a", roots), "b", roots))
+    return work.save(to_root(roots, "root", merged).unionByName(merged))
+
+
 def to_root(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     """Replace the node in a column by its root."""
     lookup = roots.select(F.col("id").alias(column), F.col("root").alias("found_root"))

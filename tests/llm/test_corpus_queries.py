@@ -6,6 +6,7 @@ from hashlib import sha256
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -138,3 +139,19 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, tokenizer):
     expected = {1: f"{story}\n{footer}", 2: f"{own} Ask [EMAIL].", 6: long}
     assert unpacked(found["odd"], tokenizer) == expected
     assert (found["empty"], found["length"]) == ([], len("to [EMAIL]"))
+
+
+def test_lines_are_deduplicated_without_python_in_any_task(spark, tmp_path, monkeypatch, capsys):
+    line, write = prose("line", 60), DataFrameWriter.parquet
+    docs = documents(spark, [line, f"ok\n{edited(line, 1, seed=1)}"])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+
+    def explained(writer, *arguments, **options):
+        writer._df.explain()
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    rows = by_id(queries.deduplicated_lines(spark, str(tmp_path)))
+    assert {n: row["text"] for n, row in rows.items()} == {0: line, 1: "ok"}
+    plans = capsys.readouterr().out
+    assert "Physical Plan" in plans and "Python" not in plans

@@ -1,5 +1,6 @@
 """Fuzzy line dedup against a comparison of all pairs of lines."""
 
+import re
 from collections import Counter
 from itertools import combinations
 from random import Random
@@ -25,6 +26,7 @@ from tillwatch.llm.line_signatures import (
     sign_in_sql,
     sign_with_numpy,
 )
+from tillwatch.operators import sieve
 
 SIGNERS = [sign_in_sql, sign_with_numpy]
 FIRST, SECOND = prose("first", 20), prose("second", 20)
@@ -148,3 +150,39 @@ def test_signing_in_sql_needs_no_python(spark, capsys):
 def test_impossible_settings_are_refused(setting):
     with pytest.raises(ValueError):
         LineMatching(**setting)
+
+
+def test_shingles_are_signed_in_compiled_code(spark, configure, capsys):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    lines = documents(spark, [FIRST], clashing=False).repartition(2)
+    signed = sign_in_sql(lines, LineMatching())
+    signed.explain()
+    hashing = [step for step in capsys.readouterr().out.split("\n") if "substring(wide" in step]
+    assert hashing and all("+- *(" in step for step in hashing)
+    signed.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(-?\d+)", capsys.readouterr().out)
+    assert sizes and all(0 < int(size) < 8_000 for size in sizes)
+
+
+def test_copies_are_signed_once_and_sifting_loses_no_line(spark, monkeypatch):
+    monkeypatch.setattr(sieve, "FEW_KEYS", 0)
+    line, signed = prose("line", 60), []
+    near = edited(line, 1, seed=1)
+
+    def recorded(lines, matching):
+        signed.extend(row["text"] for row in rows_of(lines))
+        return sign_in_sql(lines, matching)
+
+    docs = documents(spark, [f"{line}\n{FIRST}", f"{FIRST}\nok\n{near}", f" {FIRST}", SECOND])
+    rows = by_id(dedup_lines(docs, sign=recorded))
+    assert [rows[n]["removed_lines"] for n in range(4)] == [[], [0, 2], [0], []]
+    assert sorted(signed) == sorted([line, near, FIRST, SECOND, "ok"])
+
+
+def test_short_lines_at_the_threshold_share_a_band(spark):
+    lines = [prose(seed, 12)[:27] for seed in range(6_000)]
+    lines = [part for line in lines for part in (line[:-2], line[2:])]
+    table = spark.createDataFrame(pa.table({"n": range(len(lines)), "text": lines}))
+    rows = by_id(sign_in_sql(table, LineMatching()), "n")
+    firsts = range(0, len(lines), 2)
+    assert sum({*rows[n]["bands"]}.isdisjoint(rows[n + 1]["bands"]) for n in firsts) <= 6

@@ -75,3 +75,13 @@ def test_a_crowd_that_its_pivot_misses_is_linked_by_few_pairs(spark, monkeypatch
     couples = [(n + 1, n) for n in range(crowd + 1, len(sets), 2)]
     assert found == [(n, 1) for n in range(2, crowd + 1)] + couples
     assert sum(made) < 2 * tile * crowd
+
+
+def test_overlaps_and_unions_ignore_repeats(spark):
+    lists = [[0], [1, 1, 2], [2, 1], [2, 3, 3, 0], [-(2**63), 2**63 - 1, 2]]
+    pairs = [(a, b) for a in range(len(lists)) for b in range(len(lists))]
+    rows = [{"a": a, "b": b, "of_a": lists[a], "of_b": lists[b]} for a, b in pairs]
+    sizes = Jaccard(0.8, elements=str).sizes(spark.createDataFrame(pa.Table.from_pylist(rows)))
+    sets = list(map(set, lists))
+    expected = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in pairs]
+    assert sorted(map(tuple, sizes.collect())) == expected

@@ -1,9 +1,9 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
-Every line gets a MinHash signature over all its character shingles where it is read, so no text is
-shuffled for that. Exact copies then collapse into one item. Items that agree in a band are verified
-by their Jaccard similarity and merged by union-find, and each group keeps its first line. With the
-usual ``sign_in_sql``, no Python runs in any task. With ``sign_with_numpy``, numpy verifies too.
+Exact copies collapse into one item, which gets a MinHash signature over all its character shingles.
+Items that agree in a band are verified by their Jaccard similarity and merged by union-find, and
+each group keeps its first line. With the usual ``sign_in_sql``, no Python runs in any task. With
+``sign_with_numpy``, numpy verifies too.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ from tillwatch.llm.line_signatures import (
 )
 from tillwatch.llm.linking import Jaccard, group_similar
 from tillwatch.llm.workspace import keep, workspace
+from tillwatch.operators.sieve import sift
 from tillwatch.operators.skew import splittable
 
 _LINES = r"split(text, '\n')"
@@ -80,10 +81,13 @@ def _deduplicated(docs: DataFrame, matching: LineMatching, sign: Signer, removed
 def _repeated_lines(docs: DataFrame, matching: LineMatching, sign: Signer) -> DataFrame:
     """Each document that loses lines, with their numbers."""
     with workspace(docs.sparkSession) as work:
-        signed = work.save(sign(_lines(docs, matching), matching))
-        distinct = work.save(_distinct(signed))
+        lines = _lines(docs, matching)
+        signed = sign(_distinct(lines), matching)
+        distinct = work.save(signed.withColumn("id", F.monotonically_increasing_id()))
         roots = group_similar(work, distinct, partial(_texts_of, docs), _similarity(matching, sign))
-        losers = signed.join(work.save(_keepers(distinct, roots)), FINGERPRINT)
+        keepers = work.save(_keepers(distinct, roots))
+        places, _ = sift(lines.drop("text"), keepers.select(*FINGERPRINT))
+        losers = places.join(keepers, FINGERPRINT)
         numbers = F.sort_array(F.collect_list("line_no")).alias("line_numbers")
         return keep(losers.where("(doc_id, line_no) != keeper").groupBy("doc_id").agg(numbers))
 
@@ -102,20 +106,20 @@ def _lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     return lines.where(long_enough).select("*", *fingerprint("text"))
 
 
-def _distinct(signed: DataFrame) -> DataFrame:
-    """Each distinct line with its first place, its number of ``copies`` and an ``id``."""
-    distinct = signed.groupBy(*FINGERPRINT).agg(
-        F.expr("min(struct(doc_id, line_no, bands)) AS first"), F.expr("count(*) AS copies")
+def _distinct(lines: DataFrame) -> DataFrame:
+    """Each distinct line with its first place and its number of ``copies``."""
+    distinct = lines.groupBy(*FINGERPRINT).agg(
+        F.expr("min(struct(doc_id, line_no, text)) AS first"), F.expr("count(*) AS copies")
     )
-    lines = distinct.select(*FINGERPRINT, "first.*", "copies")
-    return lines.withColumn("id", F.monotonically_increasing_id())
+    return distinct.select(*FINGERPRINT, "first.*", "copies")
 
 
 def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Fetch some lines from their documents, splitting each of those once."""
     places = wanted.groupBy("doc_id").agg(F.expr("collect_list(struct(id, line_no)) AS places"))
     picked = "transform(places, place -> struct(place.id AS id, lines[place.line_no] AS line))"
-    holders = docs.join(hashed(places), "doc_id")
+    likely, _ = sift(docs, wanted.select("doc_id"))
+    holders = likely.join(hashed(places), "doc_id")
     lines = holders.selectExpr(f"inline({let('lines', _LINES, picked)})")
     return lines.select("id", _trimmed(F.col("line")).alias("payload"))
 
@@ -123,7 +127,9 @@ def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def _keepers(lines: DataFrame, roots: DataFrame) -> DataFrame:
     """For each distinct line that has copies or similar lines, the place of the one that stays."""
     in_groups = roots.unionByName(roots.selectExpr("root AS id", "root").distinct())
-    repeated = lines.join(in_groups, "id", "left").where("copies > 1 OR root IS NOT NULL")
+    likely, alone = sift(lines, in_groups.select("id"))
+    doubtful = likely.unionByName(alone.where("copies > 1"))
+    repeated = doubtful.join(in_groups, "id", "left").where("copies > 1 OR root IS NOT NULL")
     grouped = repeated.withColumn("root", F.coalesce("root", "id"))
     firsts = grouped.groupBy("root").agg(F.expr("min(struct(doc_id, line_no)) AS keeper"))
     return grouped.join(splittable(firsts), "root").select(*FINGERPRINT, "keeper")

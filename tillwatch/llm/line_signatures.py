@@ -1,20 +1,25 @@
 """MinHash bands over the character shingles of lines, in SQL alone or with numpy.
 
-Both forms use one permutation. Some bits of a shingle's hash deal it to a band, whose rows are its
-smallest hashes, and a band that has too few borrows from the next. Two lines agree in a band if the
-smallest hashes there of both together are common to them.
+Both forms use one permutation. Some bits of a shingle's hash deal it to a band, and a band that has
+too few rows borrows from the next. With numpy, a band's rows are its smallest hashes. In SQL, each
+row is a bin that keeps its smallest hash. Either way, two lines agree in a band if the rows there
+of both together are common to them.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
+from math import gcd
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillwatch.functions.expressions import columns
 from tillwatch.llm import arrays
 from tillwatch.llm.frames import let
 from tillwatch.llm.tasks import from_text
@@ -22,6 +27,13 @@ from tillwatch.llm.tasks import from_text
 # Lines are shingled as UTF-32, in which a character is found without scanning those before it.
 _CHAR_BYTES = 4
 
+# The JVM takes many seconds to compile an aggregate with more columns than this.
+_BINS_PER_PART = 32
+
+# A line that fills at most this share of its bins gets a band from each end of so many more orders.
+_SPARSE_SHARE = 7 / 8
+_SPARE_ORDERS = 4
+
 # With numpy, a line's number and this many bits of a hash are sorted as one integer.
 _HASH_BITS = 44
 
@@ -61,36 +73,25 @@ def shingle_hashes(matching: LineMatching, line: str) -> str:
 def sign_in_sql(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """Replace each line's ``text`` by its ``bands``, without any Python in the tasks.
 
-    Sorting is the costly step, so the hashes of a long line that are far too large to be among the
-    smallest are dropped before it, unless the line is so repetitive that too few would remain.
+    Spark compiles an aggregate but only interprets a lambda, so the shingles pass through one as
+    rows. The other columns must tell the lines apart. If the lines are partitioned by some of
+    these, nothing is shuffled, and otherwise just the signatures.
     """
-    keys = lines.drop("text").columns
-    rows, bits = matching.band_rows, matching.bands.bit_length() - 1
-    ample = 2 * matching.bands * rows
-    top = f"coalesce(try_cast(({ample} / size(starts) - 0.5) * {2**64}D AS long), {2**63 - 1}L)"
-    capped = let("wide", "wide", f"transform(starts, start -> least({_shingle(matching)}, top))")
-    small = (
-        lines.selectExpr(*keys, f"{_wide('text')} AS wide")
-        .selectExpr("*", f"{_starts(matching)} AS starts")
-        .selectExpr("*", f"{top} AS top")
-        .selectExpr("*", f"array_distinct(array_remove({capped}, top)) AS small")
+    keys, rows = lines.drop("text").columns, matching.band_rows
+    # Beyond 8,000 bytes the JVM stops compiling a method, so the last step does little but slice.
+    counts = {
+        f"n_{band}": " + ".join(f"int(bins[{band * rows + n}] IS NOT NULL)" for n in range(rows))
+        for band in range(matching.bands - 1)
+    }
+    rings = (
+        _smallest_in_bins(lines, keys, matching)
+        .select(*keys, *columns(filled="array_compact(bins)", **counts))
+        .selectExpr("*", f"concat(filled, slice(filled, 1, {rows})) AS ring")
+        .selectExpr("*", f"{_spare_bands(matching)} AS spare")
     )
-
-    every = let("wide", "wide", f"transform(starts, start -> {_shingle(matching)})")
-    too_few = f"size(starts) > {ample} AND size(small) < {3 * ample // 4}"
-    rank = f"shiftright(hash, {bits}) + {2 ** (63 - bits)}L"
-    band_first = f"hash -> shiftleft(hash, {64 - bits}) | ({rank})"
-    hashes = f"sort_array(transform(IF({too_few}, array_distinct({every}), small), {band_first}))"
-    rings = small.selectExpr(*keys, f"{hashes} AS hashes").selectExpr(
-        *keys,
-        f"concat(hashes, slice(hashes, 1, {rows})) AS ring",
-        f"transform(hashes, hash -> shiftrightunsigned(hash, {64 - bits})) AS dealt",
-    )
-    bands = (
-        f"xxhash64(slice(ring, greatest(int(array_position(dealt, {band}L)), 1), {rows}))"
-        for band in range(matching.bands)
-    )
-    return rings.selectExpr(*keys, f"array_distinct(array({', '.join(bands)})) AS bands")
+    places = accumulate(counts, "{} + {}".format, initial="1")
+    bands = ", ".join(f"xxhash64(slice(ring, {place}, {rows}))" for place in places)
+    return rings.selectExpr(*keys, f"array_distinct(concat(array({bands}), spare)) AS bands")
 
 
 def sign_with_numpy(lines: DataFrame, matching: LineMatching) -> DataFrame:
@@ -112,6 +113,35 @@ def expand_with_numpy(lines: DataFrame, matching: LineMatching) -> DataFrame:
     return lines.selectExpr("id", "payload AS text").select("id", sets.alias("elements"))
 
 
+def _smallest_in_bins(lines: DataFrame, keys: list[str], matching: LineMatching) -> DataFrame:
+    """Each line's ``bins``, one for each row of each band: the smallest hash there, or null."""
+    n_bins = matching.bands * matching.band_rows
+    width = gcd(n_bins, _BINS_PER_PART)
+    dealt = (
+        lines.selectExpr(*keys, f"{_wide('text')} AS wide")
+        .selectExpr("*", f"explode({_starts(matching)}) AS start")
+        .selectExpr(*keys, f"shiftrightunsigned({_shingle(matching)}, 1) AS hash")
+        .selectExpr("*", f"hash % {n_bins} DIV {width} AS part", f"int(hash % {width}) AS bin")
+    )
+    smallest = ", ".join(f"min(hash) FILTER (WHERE bin = {n})" for n in range(width))
+    parts = dealt.groupBy(*keys, "part").agg(F.expr(f"array({smallest}) AS bins"))
+    in_order = ", ".join(
+        f"coalesce(first(bins) FILTER (WHERE part = {n}), array_repeat(bigint(NULL), {width}))"
+        for n in range(n_bins // width)
+    )
+    return parts.groupBy(*keys).agg(F.expr(f"concat({in_order}) AS bins"))
+
+
+def _spare_bands(matching: LineMatching) -> str:
+    """SQL for more bands of a line with few ``filled`` bins, whose own bands overlap too much."""
+    order = "sort_array(transform(filled, hash -> xxhash64(seed, hash)))"
+    ends = (f"xxhash64(slice({x}, 1, {matching.band_rows}))" for x in ("mixed", "reverse(mixed)"))
+    both = let("mixed", order, f"array({', '.join(ends)})")
+    spare = f"flatten(transform(sequence(1, {_SPARE_ORDERS}), seed -> {both}))"
+    few = int(_SPARSE_SHARE * matching.bands * matching.band_rows)
+    return f"IF(size(filled) <= {few}, {spare}, array())"
+
+
 def _wide(line: str) -> str:
     return f"encode(lower({line}), 'UTF-32')"
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.union_find import find_roots, with_links, with_root
 from tillwatch.llm.workspace import Workspace
+from tillwatch.operators.sieve import sift
 from tillwatch.operators.skew import MAX_HOT_KEYS, splittable
 
 TILE_MEMBERS = 256
@@ -67,8 +68,14 @@ class Jaccard:
         if self.measure:
             return self.measure(pairs)
         x, y = self.elements("of_a"), self.elements("of_b")
-        return pairs.selectExpr("a", "b", f"{x} AS x", f"{y} AS y").selectExpr(
-            "a", "b", "size(array_intersect(x, y)) AS n", "size(array_union(x, y)) AS m"
+        # One more hash marks where x ends within the union, which spares building an intersection.
+        mark = "xxhash64(a, b)"
+        unions = pairs.selectExpr("a", "b", f"{x} AS x", f"{y} AS y").selectExpr(
+            "a", "b", "y", f"array_distinct(concat(x, array({mark}), y)) AS either"
+        )
+        only_in_y = f"size(either) - int(array_position(either, {mark}))"
+        return unions.selectExpr(
+            "a", "b", f"size(array_distinct(y)) - ({only_in_y}) AS n", "size(either) - 1 AS m"
         )
 
     def reached(self, overlap: str, both_sizes: str) -> str:
@@ -89,7 +96,9 @@ def group_similar(
     entries = work.save(_shared_buckets(signed))
     if entries.isEmpty():
         return entries.selectExpr("id", "id AS root")
-    candidates = work.save(signed.drop("bands").join(entries.select("id").distinct(), "id"))
+    ids = work.save(entries.select("id").distinct())
+    likely, _ = sift(signed.drop("bands"), ids)
+    candidates = work.save(likely.join(ids, "id"))
     members = entries.join(candidates.select("id", "copies"), "id")
     items = work.save(load(candidates))
     roots = find_roots(work, _verified(work, _pivot_pairs(members), items, jaccard))

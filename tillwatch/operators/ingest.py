@@ -160,10 +160,16 @@ def requested_uses(parsed: DataFrame) -> DataFrame:
     return assign(usable, used_at="received_at")
 
 
-def requested_sales(sales: DataFrame, requests: DataFrame) -> DataFrame:
-    """Each sale that a validation request names, once. Hardly any other sale is shuffled."""
+def requested_sales(sales: DataFrame, requests: DataFrame, **figures: str) -> DataFrame:
+    """Each sale that a validation request names, once. Hardly any other sale is shuffled.
+
+    ``figures`` adds named aggregates over the requests of each sale.
+    """
     named = requests.selectExpr("transaction_id AS id")
     likely, _ = sift(sales, named)
+    if figures:
+        per_sale = requests.groupBy(*columns(id="transaction_id")).agg(*columns(**figures))
+        return likely.join(per_sale, "id")
     return likely.join(named.distinct(), "id", "left_semi")
 
 

Keep a batch of stream_chained_audit_job to its own sales

Symptom: To audit the sales it had just captured, each batch of chained-audit searched and rewrote the earlier sales too, and counted their days twice.
Evidence: On the large input eleven scans of the sales table gave 19.8 of 30.0 million rows read, and 1.6 million unchanged sales were written again.
Fix: When the queue holds only the batch's own requests, audit and replace only the folders that capture wrote, and read the new sales from there; any other request still gets the full search. Capture adds to the day totals, and the audit still counts those days afresh.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1082 -> 784 s, shuffle 2.46 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 1.88 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 409 -> 240 MB; at 6 GB of input CPU 3776 -> 2241 s, shuffle 14.76 -> 7.47 GB, spill 0.00 -> 0.00 GB, read 29.29 -> 11.13 GB, longest task 35 -> 32 s, peak JVM execution memory of a task 475 -> 453 MB; with hot keys, at 1 GB of input CPU 1048 -> 796 s, shuffle 2.47 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 4.89 -> 1.88 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 409 -> 240 MB.

@@ -35,6 +35,16 @@ def sale_totals(sales: DataFrame) -> DataFrame:
     return assign(totals, leakage_percentage=share)
 
 
+def with_earlier_totals(totals: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The ``sale_totals`` of new sales, added to the totals that their days had before."""
+    names = ("total_transactions", "transactions_with_leakage", "total_leakage_amount")
+    before = earlier.selectExpr("report_date", *(f"{name} AS earlier_{name}" for name in names))
+    sums = {name: f"{name} + coalesce(earlier_{name}, 0)" for name in names}
+    summed = assign(totals.join(before, "report_date", "left"), **sums)
+    share = percentage("transactions_with_leakage", "total_transactions", places=1)
+    return assign(summed, leakage_percentage=share).select(*totals.columns)
+
+
 def leakage_by_type(findings: DataFrame) -> DataFrame:
     """Per day and leakage type: the findings, their amount and their counts by severity."""
     kind = "coalesce(nullif(leakage_type, ''), 'unknown')"

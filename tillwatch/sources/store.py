@@ -9,7 +9,8 @@ No row is overwritten or deleted, so Spark can always recompute a lost partition
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from typing import NamedTuple
 from uuid import uuid4
@@ -123,6 +124,16 @@ class Store:
         nearby = self._scan(table.stored_schema, self._holding(table, days))
         return nearby.where(f"{_day(table)} IN ({', '.join(map(repr, ['', *days]))})")
 
+    @contextmanager
+    def leaving_out(self, table: Table, folders: Collection[str]) -> Iterator[None]:
+        """Keep some folders of a table from being read or rewritten. The block must not commit."""
+        spared = sorted(set(folders) & set(self.folders(table)))
+        self._swap(table, spared, [])
+        try:
+            yield
+        finally:
+            self._swap(table, [], spared)
+
     def create(self, table: Table) -> None:
         """Add an empty table unless the store has it."""
         self._tables.setdefault(table.name, [])

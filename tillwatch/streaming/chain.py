@@ -49,10 +49,13 @@ def start_chained_audit(
     """
 
     def run_stages(store: Store, posts: DataFrame) -> None:
+        earlier, backlog = _sales_and_queue(store)
         added = capture_and_request(store, posts)
-        side_by_side(spark, partial(_total_days, store, added), partial(_add_uses, store, added))
+        side_by_side(spark, partial(_add_to_days, store, added), partial(_add_uses, store, added))
+        captured = _sales_and_queue(store)
         store.commit()
-        _audit_requested(store, run_at or utc_now(), policy)
+        only_new_wait = not backlog and _sales_and_queue(store) == captured
+        _audit_requested(store, run_at or utc_now(), policy, earlier if only_new_wait else None)
 
     posts = stream_table(spark, input_dir, POSTS)
     with Store(spark, store_dir) as store:
@@ -67,17 +70,45 @@ def start_chained_audit(
     return into_store(posts, store_dir, "chained_audit", run_stages, interval)
 
 
-def _audit_requested(store: Store, run_at: datetime, policy: AuditPolicy) -> None:
-    waiting = commission.pending(store.read(SALES))
-    requested = ingest.requested_sales(waiting, store.read(VALIDATION_REQUESTS))
-    marked = audit_sales(store, requested, run_at, policy, found_at="sold_at")
+def _sales_and_queue(store: Store) -> tuple[list[str], list[str]]:
+    """The folders of both tables, which differ as soon as any job changes a row of them."""
+    return store.folders(SALES), store.folders(VALIDATION_REQUESTS)
+
+
+def _audit_requested(
+    store: Store, run_at: datetime, policy: AuditPolicy, earlier: list[str] | None
+) -> None:
+    """Audit the pending sales that the queue names, and count their days afresh.
+
+    Args:
+        earlier: the folders of all other sales, if the queue names exactly those just captured.
+            They are then neither searched nor rewritten.
+    """
+
+    def audit(chosen_by: str | None = None) -> DataFrame:
+        waiting = commission.pending(store.read(SALES))
+        requested = ingest.requested_sales(waiting, store.read(VALIDATION_REQUESTS))
+        return audit_sales(store, requested, run_at, policy, chosen_by, found_at="sold_at")
+
+    if earlier is None:
+        marked = audit()
+        answered = marked.selectExpr("id AS transaction_id")
+    else:
+        with store.leaving_out(SALES, earlier):
+            marked = audit(chosen_by=commission.IS_PENDING)
+        answered = "true"
     side_by_side(
         store.spark,
-        partial(store.remove, VALIDATION_REQUESTS, marked.selectExpr("id AS transaction_id")),
+        partial(store.remove, VALIDATION_REQUESTS, answered),
         partial(_total_days, store, marked),
     )
 
 
+def _add_to_days(store: Store, added: DataFrame) -> None:
+    new = summaries.sale_totals(added)
+    store.upsert(DAILY_TOTALS, summaries.with_earlier_totals(new, store.read(DAILY_TOTALS)))
+
+
 def _total_days(store: Store, changed: DataFrame) -> None:
     store.upsert(DAILY_TOTALS, summaries.sale_totals(store.read_days_of(SALES, changed)))
 
